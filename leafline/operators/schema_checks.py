@@ -1,0 +1,44 @@
+"""Gates that refuse a table by its schema. They read no rows, so they fail before anything is written."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from leafline.functions.layout import Schema, as_struct
+
+logger = logging.getLogger(__name__)
+
+
+def require_columns(rows: DataFrame, schema: Schema | None) -> DataFrame:
+    """Raise one ``ValueError`` naming all missing columns. Extra columns get a warning and stay.
+
+    Names are case-sensitive and their order doesn't matter. No schema means no check.
+    """
+    if not schema:
+        return rows
+    declared, present = set(as_struct(schema).fieldNames()), set(rows.columns)
+    if missing := sorted(declared - present):
+        raise ValueError(f"The table lacks declared columns: {', '.join(missing)}")
+    if extra := sorted(present - declared):
+        logger.warning("Keeping columns that the schema doesn't declare: %s", ", ".join(extra))
+    return rows
+
+
+def require_types(rows: DataFrame, schema: Schema | None) -> DataFrame:
+    """Raise ``TypeError`` for the first declared column that is stored with another type.
+
+    Nothing is widened, so an int is no bigint. Nullability doesn't matter.
+    """
+    if not schema:
+        return rows
+    stored = dict(rows.dtypes)
+    for field in as_struct(schema):
+        declared = field.dataType.simpleString()
+        if stored.get(field.name, declared) != declared:
+            raise TypeError(f"{field.name} is stored as {stored[field.name]} but declared as {declared}")
+    return rows
+
+
+def require_schema(rows: DataFrame, schema: Schema | None) -> DataFrame:
+    """Both gates, columns first."""
+    return require_types(require_columns(rows, schema), schema)
