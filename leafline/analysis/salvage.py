@@ -28,19 +28,19 @@ def salvage_records(log: DataFrame) -> DataFrame:
     title and it agrees with the rest. ``outcome`` is whole, completed, partial or lost.
     """
     bad = F.col("xml_error").isNotNull()
-    judged = materialize(
+    checked = materialize(
         book_records(log, on_error="mark").select(
             *POSITION, *RECORD, bad.alias("bad"), F.when(bad, F.col("msg_value")).alias("payload")
         )
     )
-    refused = judged.where("bad").select(*POSITION, "payload", repaired(F.col("payload")).alias("mended"))
+    refused = checked.where("bad").select(*POSITION, "payload", repaired(F.col("payload")).alias("mended"))
     text = F.regexp_replace(readable_text(F.col("payload")), r"(?s)<!--.*?(?:-->|\z)", "")
     broken = check_documents(refused, "mended", "mark").where(bad).withColumn("text", text)
     pieces = [wrap(field.name, _last_whole_value(F.col("text"), field)) for field in flat_fields(BOOK_SCHEMA)]
     rebuilt = broken.select(*POSITION, _damage().alias("damage"), wrap("book", F.concat_ws("", *pieces)).alias("xml"))
     # Entities that a DOCTYPE defines stay unexpanded, so such a message's values can't be trusted.
     rebuilt = rebuilt.withColumn("xml", F.when(F.col("damage") != "doctype", F.col("xml")))
-    return _complete(flatten_declared(rebuilt, "xml", BOOK_SCHEMA, "mark"), judged.where(~F.col("bad")))
+    return _complete(flatten_declared(rebuilt, "xml", BOOK_SCHEMA, "mark"), checked.where(~F.col("bad")))
 
 
 def _damage() -> Column:

@@ -6,11 +6,12 @@ from datetime import date
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leafline.functions.layout import Schema, flat_schema
-from leafline.functions.names import TIME_COLUMNS
+from leafline.functions.names import TIME_COLUMNS, quoted
 from leafline.operators.columns import stamp_partition_date, today, trim_strings
 from leafline.operators.dedup import count_differences
 from leafline.operators.schema_checks import require_schema
@@ -97,4 +98,12 @@ def _write(due: dict[date, DataFrame], processed: ProcessedZone, max_files: int)
 
 
 def _together(tables: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    """All rows under the union of the columns, each with its metadata, which a plain union would lose."""
+    fields = {field.name: field for table in tables for field in table.schema}
+
+    def column(table: DataFrame, field: T.StructField) -> Column:
+        if field.name in table.columns:
+            return quoted(field.name)
+        return F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata)
+
+    return reduce(DataFrame.union, [table.select([column(table, f) for f in fields.values()]) for table in tables])

@@ -20,10 +20,10 @@ from leafline.streaming.ingest import DEDUP_DELAY
 
 def split_messages(log: DataFrame, good_table: str, quarantine: Quarantine) -> None:
     """Write the good messages to a new table, and the bad ones to the quarantine with their reason."""
-    judged = materialize(check_documents(log, "msg_value", "mark"))
+    checked = materialize(check_documents(log, "msg_value", "mark"))
     good = F.col("xml_error").isNull()
-    judged.where(good).drop("xml_error").write.parquet(good_table)
-    quarantine.add_missing(judged.where(~good).select(*log.columns, "xml_error.*"))
+    checked.where(good).drop("xml_error").write.parquet(good_table)
+    quarantine.add_missing(checked.where(~good).select(*log.columns, "xml_error.*"))
 
 
 def rebuild_raw_zone(
@@ -36,15 +36,15 @@ def rebuild_raw_zone(
     """
     packed = log.select(F.struct("*").alias("_message"), F.col("msg_value").alias("_xml"))
     record, good = flat_schema(schema).fieldNames(), F.col("refused").isNull()
-    judged = materialize(
+    checked = materialize(
         flatten_declared(packed, "_xml", schema, "mark").select(
             F.struct(*map(quoted, record)).alias("record"),
             "_message.processing_time",
             F.when(F.col("xml_error").isNotNull(), F.struct("_message.*", "xml_error.*")).alias("refused"),
         )
     )
-    quarantine.add_missing(judged.where(~good).select("refused.*"))
-    landed = keep_spaced(judged.where(good), ["record"], "processing_time", delay)
+    quarantine.add_missing(checked.where(~good).select("refused.*"))
+    landed = keep_spaced(checked.where(good), ["record"], "processing_time", delay)
     raw.replace_hours(with_hour_folders(landed.select("record.*", "processing_time")))
 
 

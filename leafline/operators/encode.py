@@ -75,7 +75,8 @@ def encode_nested(
 
     The children follow the parent's ``content``, inside a ``wrapper`` element if one is named.
     """
-    families = parents.join(children, key, "left").fillna(0, ["n_children"])
+    # Spark takes markup to be far smaller than it is, and would otherwise try to broadcast it.
+    families = parents.join(children.hint("merge"), key, "left").fillna(0, ["n_children"])
     markup = F.coalesce("markup", F.lit(""))
     document = _element(families, root, content, wrap(wrapper, markup) if wrapper else markup)
     return _with_document(families, document).drop("markup")

@@ -28,7 +28,7 @@ _PARSED = "_parsed"
 
 
 def check_documents(rows: DataFrame, column: str, on_error: OnError = "fail") -> DataFrame:
-    """Only judge the documents, which is about three times faster than reading them."""
+    """Only check the documents, which is about three times faster than reading them."""
     return _add(rows, check_xml(quoted(column)), {}, on_error)
 
 

@@ -138,8 +138,8 @@ def rebuild_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bad messages, replay them with the fixed repairs, and return each one's outcome."""
     work = Workspace(spark, data_dir)
-    judged = check_documents(read_spread(spark, data_dir, "topic_records"), "msg_value", "mark")
-    work.quarantine.add_missing(judged.where(F.col("xml_error").isNotNull()).select("*", "xml_error.*"))
+    checked = check_documents(read_spread(spark, data_dir, "topic_records"), "msg_value", "mark")
+    work.quarantine.add_missing(checked.where(F.col("xml_error").isNotNull()).select("*", "xml_error.*"))
     replay = QuarantineReplay(work.quarantine, work.raw, BOOK_SCHEMA, work.path("outcomes"))
     replay.start(work.drain_options()).awaitTermination()
     return replay.outcomes().drop("topic")

@@ -55,7 +55,8 @@ FROM compared GROUP BY date_partition
 HOUR_RANGE_SQL = """
 SELECT title, author_fname, author_lname, processing_time,
        zone_year AS year, zone_month AS month, zone_day AS day, zone_hour AS hour
-FROM raw_zone WHERE [year, month, day, hour] >= [2024, 12, 31, 18] AND NOT [year, month, day, hour] > [2025, 1, 1, 5]
+FROM raw_zone
+WHERE [year, month, day, hour] = least(greatest([year, month, day, hour], [2024, 12, 31, 18]), [2025, 1, 1, 5])
 """
 
 DEDUPLICATED_ZONE_SQL = f"""

@@ -19,9 +19,9 @@ _FILE_SIZING = {
 def write_by_folder(rows: DataFrame, folders: Sequence[str], save: Callable[[DataFrameWriter], None]) -> None:
     """Write few files of even size: one for a small folder, many in parallel for a crowded one."""
     spark = rows.sparkSession
-    if folders:
-        rows = rows.hint("rebalance", spark.sparkContext.defaultParallelism, *folders)
     with session_settings(spark, _FILE_SIZING):
+        if folders:
+            rows = rows.hint("rebalance", spark.sparkContext.defaultParallelism, *folders)
         save(rows.write.partitionBy(*folders))
 
 

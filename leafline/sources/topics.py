@@ -66,7 +66,7 @@ class KafkaTopic:
         return send
 
     def source_options(self, starting_offsets: StartingOffsets) -> dict[str, str]:
-        _check_offsets(starting_offsets)
+        starting_offsets = _checked(starting_offsets)
         if not isinstance(starting_offsets, str):
             # The connector insists on an offset for every partition.
             require_settings(partitions=self.partitions)
@@ -95,7 +95,7 @@ class FolderTopic:
         require_settings(folder=self.folder, topic=self.name)
 
     def read_stream(self, spark: SparkSession, starting_offsets: StartingOffsets = "earliest") -> DataFrame:
-        _check_offsets(starting_offsets)
+        starting_offsets = _checked(starting_offsets)
         if starting_offsets == "latest":
             raise ValueError("A folder can be read from 'earliest' or from given offsets, not from 'latest'")
         Folder(spark, self.folder).create()
@@ -152,10 +152,13 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _check_offsets(starting_offsets: StartingOffsets) -> None:
+def _checked(starting_offsets: StartingOffsets) -> StartingOffsets:
     require_settings(starting_offsets=starting_offsets)
-    if isinstance(starting_offsets, str) and starting_offsets not in ("earliest", "latest"):
+    if not isinstance(starting_offsets, str):
+        return {int(partition): int(offset) for partition, offset in starting_offsets.items()}
+    if starting_offsets not in ("earliest", "latest"):
         raise ValueError(f"Starting offsets must be 'earliest', 'latest' or a mapping, not {starting_offsets!r}")
+    return starting_offsets
 
 
 def _rising_offset() -> Column:

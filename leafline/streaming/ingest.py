@@ -91,14 +91,14 @@ class Ingest:
             raise ValueError(f"The zones keep these names for their time columns: {', '.join(clashes)}")
 
         good = F.col("xml_error").isNull()
-        judged = flat.select(
+        checked = flat.select(
             F.struct(*map(quoted, columns)).alias("record"),
             F.when(~good, F.struct("_message.*", "xml_error.*")).alias("refused"),
             F.when(good, F.col("_message.processing_time")).alias("processing_time"),
         )
         # Bad messages pass the same step, each under its own position and with no time to be late by.
         position = [F.col("refused")[name].alias(name) for name in ("topic", *POSITION)]
-        return drop_copies(judged, digest("record", *position), "processing_time", self.delay)
+        return drop_copies(checked, digest("record", *position), "processing_time", self.delay)
 
 
 def bad_position(error: Exception) -> tuple[int, int] | None:

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from leafline.plans import documents
 from tests.support.odd_tables import SCHEMAS
-from tests.support.plain_xml import judge, real_date, stripped
+from tests.support.plain_xml import real_date, stripped, why_bad
 from tests.support.tables import assert_same
 
 POSITION = "partition_id bigint, msg_offset bigint"
@@ -62,7 +62,7 @@ def test_xml_normalize(tables):
 
 def test_xml_quarantine_bad(tables):
     rows = tables.run(documents.xml_quarantine_bad, f"{POSITION}, msg_key string, reason string, detail string")
-    assert_same([row[:-1] for row in rows], [(*m.position, m.msg_key, judge(m.msg_value)) for m in tables.log if not m.doc])
+    assert_same([row[:-1] for row in rows], [(*m.position, m.msg_key, why_bad(m.msg_value)) for m in tables.log if not m.doc])
     assert all(row[-1] for row in rows)
 
 

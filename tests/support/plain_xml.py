@@ -50,7 +50,7 @@ class Node:
         return tuple(map(self.values().get, RECORD))
 
 
-def judge(payload):
+def why_bad(payload):
     """Why a payload is bad, or None."""
     if payload is None:
         return "null"
@@ -71,7 +71,7 @@ def judge(payload):
 
 def parse(payload):
     """The root of a good payload, or None."""
-    if judge(payload):
+    if why_bad(payload):
         return None
     return _node(minidom.parseString(payload if isinstance(payload, str) else payload.decode()).documentElement)
 
