@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leafline.functions.text import matches, strip_xml_space
+from leafline.functions.text import constant, matches, strip_xml_space
 from leafline.functions.typed import from_text
 from leafline.operators.columns import date_from_folders, trim_strings
 from leafline.operators.dedup import count_differences
@@ -35,7 +35,7 @@ def read_declared_schemas(fields: DataFrame) -> Declared:
 def check_tables(tables: Mapping[str, DataFrame], fields: DataFrame) -> DataFrame:
     """What ``require_schema`` would say of each table under each declared schema, as a report."""
     layouts = [
-        F.struct(F.lit(name).alias("table_name"), _text_map({k: v.lower() for k, v in table.dtypes}).alias("stored"))
+        {"table_name": name, "stored": {column: kind.lower() for column, kind in table.dtypes}}
         for name, table in tables.items()
     ]
     declared = F.sort_array(F.collect_set(F.struct("field_pos", "field_name", "field_type"))).alias("declared")
@@ -47,7 +47,7 @@ def check_tables(tables: Mapping[str, DataFrame], fields: DataFrame) -> DataFram
     return (
         fields.groupBy("schema_label")
         .agg(declared)
-        .select("*", F.inline(F.array(*layouts)))
+        .select("*", F.inline(constant(layouts, "array<struct<table_name: string, stored: map<string, string>>>")))
         .select(
             "table_name",
             "schema_label",
@@ -61,10 +61,9 @@ def check_tables(tables: Mapping[str, DataFrame], fields: DataFrame) -> DataFram
 
 def validate_documents(documents: DataFrame, schemas: Declared, column: str = "xml_content") -> DataFrame:
     """Add each document's ``verdict`` under its root's schema, and its missing, mistyped and extra fields."""
-    by_root = F.map_from_arrays(F.lit(list(schemas)), F.array(*map(_text_map, schemas.values())))
     listed = list_elements(documents, column, ["text", "childless", "last"], "mark", repeats=True)
     types = F.col("types")
-    listed = listed.withColumn("types", by_root.cast("map<string, map<string, string>>")[F.col("root")])
+    listed = listed.withColumn("types", constant(schemas, "map<string, map<string, string>>")[F.col("root")])
     listed = listed.withColumn("found", F.filter("elements", lambda e: e["last"] & types[e["path"]].isNotNull()))
     undeclared = F.filter("elements", lambda e: e["childless"] & (e["path"] != "") & types[e["path"]].isNull())
     counts = {
@@ -100,7 +99,3 @@ def _misfits(text: Column, field_type: Column) -> Column:
         .otherwise(True)
     )
     return ~fits & text.isNotNull()
-
-
-def _text_map(entries: Mapping[str, str]) -> Column:
-    return F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))

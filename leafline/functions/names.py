@@ -18,9 +18,14 @@ ERROR_COLUMN = "xml_error"
 _PLAIN = re.compile(r"[a-z][a-z0-9]*(_[a-z0-9]+)*")
 
 
+def backticked(name: str) -> str:
+    """A name as SQL and DDL text need it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quoted(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(backticked(name))
 
 
 def column_name(path: str, reserved: Collection[str] = ()) -> str:

@@ -1,5 +1,6 @@
 """Expressions on text."""
 
+import json
 import string
 
 from pyspark.sql import Column
@@ -18,6 +19,11 @@ _EXACT_JSON = {
 }
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested list or dictionary as one literal, which ``lit`` would build item by item or not at all."""
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+
+
 def strip_xml_space(text: Column) -> Column:
     """The text without outer XML white space; null if nothing is left."""
     return F.nullif(F.btrim(text, F.lit(XML_SPACE)), F.lit(""))

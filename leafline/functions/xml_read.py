@@ -179,9 +179,18 @@ def _record_type(fields: Sequence[FlatField]) -> T.StructType:
 
 def _record_reader(fields: Sequence[FlatField], sep: str) -> Callable[[Element], tuple]:
     steps = [(sep.join(f.tags), f.attribute, f.tags, f.items and _record_reader(f.items, sep)) for f in fields]
+    wanted_prefixes = {path[:end] for path, *_ in steps for end in range(len(path))}
+
+    def find(parent: Element, prefix: str, last: dict[str, Element]) -> None:
+        for child in parent:
+            path = prefix + child.tag
+            last[path] = child
+            if path in wanted_prefixes:
+                find(child, path + sep, last)
 
     def read_record(parent: Element) -> tuple:
-        last, values = dict(_walk(parent, sep)), []
+        last, values = {"": parent}, []
+        find(parent, "", last)
         for path, attribute, tags, read_item in steps:
             if read_item:
                 items = [parent]

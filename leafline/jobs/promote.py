@@ -1,22 +1,22 @@
 """The promote job: check and trim days of the raw zone, and replace them in the processed zone."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leafline.functions.layout import Schema, flat_schema
-from leafline.functions.names import TIME_COLUMNS, quoted
+from leafline.functions.names import TIME_COLUMNS
 from leafline.operators.columns import stamp_partition_date, today, trim_strings
 from leafline.operators.dedup import count_differences
 from leafline.operators.schema_checks import require_schema
-from leafline.runtime import materialize
-from leafline.sources.zones import MAX_FILES_PER_DATE, ProcessedZone, RawZone
+from leafline.sources.tables import small_table
+from leafline.sources.zones import MAX_FILES_PER_DATE, ProcessedZone, RawZone, on_dates
 
 logger = logging.getLogger(__name__)
 
@@ -56,23 +56,27 @@ def catch_up(
 
     ``action`` is added, rewritten, unchanged, or kept for a date that has left the raw zone.
     """
-    due = _due_by_date(raw, schema)
-    nothing = raw.spark.createDataFrame([], "date_partition date")
-    counts = count_differences(_together([nothing, *due.values()]), processed.read() or nothing, "_due", "_stored")
-    due_rows, before = F.sum("_due"), F.sum("_stored")
-    action = (
-        F.when(before == 0, "added")
-        .when(due_rows == 0, "kept")
-        .when(F.bool_and(F.col("_due") == F.col("_stored")), "unchanged")
-        .otherwise("rewritten")
-    )
-    after = F.when(due_rows == 0, before).otherwise(due_rows)
-    report = materialize(
-        counts.groupBy("date_partition").agg(action.alias("action"), before.alias("rows_before"), after.alias("rows_after"))
-    )
-    stale = report.where(F.col("action").isin("added", "rewritten")).select("date_partition").collect()
-    _write({day: due[day] for (day,) in sorted(stale)}, processed, max_files)
-    return report
+    due, stored = _due_by_date(raw, schema), processed.read()
+    due_rows, stored_rows = _rows_by_date(_together(due.values())), _rows_by_date(stored)
+    # Counting reads no column, and leaves only the dates with equal counts to compare row by row.
+    equal = {day for day, count in due_rows.items() if stored_rows.get(day) == count}
+    if equal:
+        counts = count_differences(_together([due[day] for day in equal]), stored.where(on_dates(equal)), "_due", "_stored")
+        differing = counts.where(F.col("_due") != F.col("_stored")).select("date_partition").distinct()
+        equal -= {day for (day,) in differing.collect()}
+    _write({day: due[day] for day in sorted(due_rows.keys() - equal)}, processed, max_files)
+
+    def action(day: date) -> str:
+        if day in due_rows and day in stored_rows:
+            return "unchanged" if day in equal else "rewritten"
+        return "added" if day in due_rows else "kept"
+
+    report = [(day, action(day), stored_rows.get(day, 0), after) for day, after in sorted((stored_rows | due_rows).items())]
+    return small_table(raw.spark, report, "date_partition date, action string, rows_before bigint, rows_after bigint")
+
+
+def _rows_by_date(rows: DataFrame | None) -> dict[date, int]:
+    return {} if rows is None else dict(rows.groupBy("date_partition").count().collect())
 
 
 def _due_by_date(raw: RawZone, schema: Schema | None, dates: Sequence[date] | None = None) -> dict[date, DataFrame]:
@@ -97,13 +101,10 @@ def _write(due: dict[date, DataFrame], processed: ProcessedZone, max_files: int)
         logger.info("Promoted %s", ", ".join(map(str, dates)))
 
 
-def _together(tables: Sequence[DataFrame]) -> DataFrame:
+def _together(tables: Collection[DataFrame]) -> DataFrame | None:
     """All rows under the union of the columns, each with its metadata, which a plain union would lose."""
-    fields = {field.name: field for table in tables for field in table.schema}
-
-    def column(table: DataFrame, field: T.StructField) -> Column:
-        if field.name in table.columns:
-            return quoted(field.name)
-        return F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata)
-
-    return reduce(DataFrame.union, [table.select([column(table, f) for f in fields.values()]) for table in tables])
+    if not tables:
+        return None
+    schema = T.StructType(list({field.name: field for table in tables for field in table.schema}.values()))
+    header = small_table(next(iter(tables)).sparkSession, [], schema)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables, header)

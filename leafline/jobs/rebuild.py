@@ -18,12 +18,19 @@ from leafline.sources.zones import Quarantine, RawZone
 from leafline.streaming.ingest import DEDUP_DELAY
 
 
+def quarantine_bad_messages(log: DataFrame, quarantine: Quarantine) -> None:
+    """Put a log's bad messages in the quarantine, with their reason."""
+    refused = check_documents(log, "msg_value", "mark").where(F.col("xml_error").isNotNull())
+    quarantine.add_missing(refused.select(*log.columns, "xml_error.*"))
+
+
 def split_messages(log: DataFrame, good_table: str, quarantine: Quarantine) -> None:
-    """Write the good messages to a new table, and the bad ones to the quarantine with their reason."""
-    checked = materialize(check_documents(log, "msg_value", "mark"))
-    good = F.col("xml_error").isNull()
-    checked.where(good).drop("xml_error").write.parquet(good_table)
-    quarantine.add_missing(checked.where(~good).select(*log.columns, "xml_error.*"))
+    """Write the good messages to a new table, and the bad ones to the quarantine.
+
+    Checking each message twice is cheaper than storing the whole log once more in between.
+    """
+    check_documents(log, "msg_value", "skip").write.parquet(good_table)
+    quarantine_bad_messages(log, quarantine)
 
 
 def rebuild_raw_zone(

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.names import quoted
 from leafline.operators.dedup import keep_first
 from leafline.runtime import materialize_measured
-from leafline.sources.zones import MAX_FILES_PER_DATE, ProcessedZone
+from leafline.sources.zones import MAX_FILES_PER_DATE, ProcessedZone, on_dates
 
 
 def compact(zone: ProcessedZone, max_files: int = MAX_FILES_PER_DATE) -> list[date]:
@@ -17,7 +17,7 @@ def compact(zone: ProcessedZone, max_files: int = MAX_FILES_PER_DATE) -> list[da
     zone.finish_rewrites()
     crowded = sorted(day for day, files in zone.file_counts().items() if files > max_files)
     if crowded:
-        zone.rewrite_dates(zone.read().where(_on(crowded)), max_files)
+        zone.rewrite_dates(zone.read().where(on_dates(crowded)), max_files)
     return crowded
 
 
@@ -41,7 +41,7 @@ def drop_duplicates(zone: ProcessedZone, record: Sequence[str], max_files: int =
     )
     dates = sorted(seen["dates"])
     if dates:
-        zone.rewrite_dates(cleaned.where(_on(dates)).select(*map(quoted, stored.columns)), max_files)
+        zone.rewrite_dates(cleaned.where(on_dates(dates)).select(*map(quoted, stored.columns)), max_files)
     return dates
 
 
@@ -53,7 +53,3 @@ def file_report(stored: DataFrame) -> DataFrame:
         F.count_distinct("row").alias("n_distinct_rows"),
         F.count_distinct("file").cast("int").alias("files"),
     )
-
-
-def _on(dates: Sequence[date]) -> Column:
-    return F.col("date_partition").isin(*dates)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leafline.functions.names import column_name, quoted
+from leafline.functions.names import backticked, column_name, quoted
+from leafline.functions.text import constant
 from leafline.operators.flatten import OnError, flatten_to_map
 from leafline.runtime import materialize
 
 MAX_COLUMNS = 10_000
 
+_WHOLE_JSON = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+
 # The stored column name of each path, in the order of the table.
 Columns = Mapping[str, str]
 
@@ -36,9 +39,12 @@ def discover_paths(flat: DataFrame, max_columns: int = MAX_COLUMNS) -> list[str]
 
 def widen(flat: DataFrame, columns: Columns) -> DataFrame:
     """Replace the ``fields`` map by the given columns, null where a document lacks the path."""
-    fields = F.col("fields")
-    values = [fields[path].alias(name, metadata={"path": path}) for path, name in columns.items()]
-    return flat.select(*[quoted(name) for name in flat.columns if name != "fields"], *values)
+    if not columns:
+        return flat.drop("fields")
+    # Going through JSON places all values in one pass. A lookup per column is over ten times slower.
+    by_path = T.StructType([T.StructField(path, T.StringType()) for path in columns])
+    row = F.from_json(F.to_json("fields"), by_path, _WHOLE_JSON).cast(wide_schema(columns))
+    return flat.select(*[quoted(name) for name in flat.columns if name != "fields"], F.inline(F.array(row)))
 
 
 def flatten_to_columns(
@@ -64,9 +70,9 @@ def stored_columns(wide: DataFrame) -> Columns:
 
 def to_cells(wide: DataFrame, columns: Columns, *keep: str) -> DataFrame:
     """The non-null cells as rows of ``path``, the column's ``position`` from 1, and ``value``."""
-    values = F.array(*map(quoted, columns.values())).cast("array<string>")
+    values = F.expr(f"array({', '.join(map(backticked, columns.values()))})").cast("array<string>")
     cells = wide.select(*keep, F.posexplode(values).alias("_index", "value")).where(F.col("value").isNotNull())
-    path = F.get(F.lit(list(columns)).cast("array<string>"), "_index")
+    path = F.get(constant(list(columns), "array<string>"), "_index")
     return cells.select(*keep, path.alias("path"), (F.col("_index") + 1).alias("position"), "value")
 
 
@@ -77,7 +83,7 @@ def column_statistics(wide: DataFrame, columns: Columns, *groups: str) -> DataFr
         .groupBy(*groups, "position")
         .agg(F.count("*").alias("filled"), F.count_distinct("value").alias("distinct_values"))
     )
-    paths = F.lit(list(columns)).cast("array<string>")
+    paths = constant(list(columns), "array<string>")
     every_column = (
         wide.groupBy(*groups)
         .agg(F.count("*").alias("n_rows"))

@@ -17,7 +17,7 @@ from leafline.functions.text import byte_length
 from leafline.functions.utc import HOUR, period_number
 from leafline.jobs import rebuild
 from leafline.operators.dedup import keep_first
-from leafline.operators.flatten import check_documents, flatten_to_map
+from leafline.operators.flatten import flatten_to_map
 from leafline.operators.wide import column_statistics, columns_for, discover_paths, wide_schema
 from leafline.plans.staging import Workspace
 from leafline.sources.appender import Appender
@@ -138,8 +138,7 @@ def rebuild_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bad messages, replay them with the fixed repairs, and return each one's outcome."""
     work = Workspace(spark, data_dir)
-    checked = check_documents(read_spread(spark, data_dir, "topic_records"), "msg_value", "mark")
-    work.quarantine.add_missing(checked.where(F.col("xml_error").isNotNull()).select("*", "xml_error.*"))
+    rebuild.quarantine_bad_messages(read_spread(spark, data_dir, "topic_records"), work.quarantine)
     replay = QuarantineReplay(work.quarantine, work.raw, BOOK_SCHEMA, work.path("outcomes"))
     replay.start(work.drain_options()).awaitTermination()
     return replay.outcomes().drop("topic")

@@ -1,5 +1,6 @@
 """Folders on whichever Hadoop file system a path names: HDFS, a cloud store or a mounted disk."""
 
+import copy
 import re
 import uuid
 from collections.abc import Callable
@@ -11,18 +12,19 @@ class Folder:
     """A path and the few file operations that Spark's readers and writers don't offer."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._to_hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._text = str(path).rstrip("/")
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def __truediv__(self, name: str) -> "Folder":
-        return self._at(self._path.suffix(f"/{name}"))
+        return self._at(f"{self._text}/{name}")
 
     @property
     def name(self) -> str:
-        return self._path.getName()
+        return self._text.rpartition("/")[2]
 
     @property
     def is_mounted(self) -> bool:
@@ -33,20 +35,20 @@ class Folder:
         return self._fs.exists(self._path)
 
     def create(self) -> "Folder":
-        if not self.exists():
-            self._fs.mkdirs(self._path)
+        self._fs.mkdirs(self._path)
         return self
 
     def children(self) -> list["Folder"]:
         """The entries that Spark's readers see, by name; none if the folder doesn't exist."""
         if not self.exists():
             return []
-        entries = {status.getPath().getName() for status in self._fs.listStatus(self._path)}
-        return [self / name for name in sorted(entries) if not name.startswith(("_", "."))]
+        entries = self._fs.listStatus(self._path)
+        names = sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        return [self / name for name in names if not name.startswith(("_", "."))]
 
     def count(self, pattern: str) -> int:
         """How many entries below the folder match a glob pattern."""
-        return len(self._fs.globStatus(self._path.suffix(f"/{pattern}")) or ())
+        return len(self._fs.globStatus((self / pattern)._path) or ())
 
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
@@ -54,20 +56,25 @@ class Folder:
 
     def as_glob(self) -> str:
         """A pattern that matches only this path. File streams take a single file only in this form."""
-        name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", self.name)
-        return f"{self._fs.makeQualified(self._path).getParent().toString()}/{{{name}}}"
+        return str(self._sibling("{" + re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", self.name) + "}"))
 
     def write_atomically(self, write: Callable[[str], None]) -> None:
         """Have ``write`` fill a hidden draft, then give it this name: the folder is whole or absent."""
-        draft = self._at(self._path.getParent()) / f"_draft-{uuid.uuid4().hex}"
+        draft = self._sibling(f"_draft-{uuid.uuid4().hex}")
         write(str(draft))
         draft.rename(self)
 
+    def rename(self, target: "Folder") -> None:
+        """Take a name that is free. Nothing is ever replaced."""
+        new_path = target._path
+        if self._fs.exists(new_path) or not self._fs.rename(self._path, new_path):
+            raise OSError(f"Could not rename {self} to {target}")
+
     def move_content_to(self, target: "Folder") -> None:
-        """Move the visible entries into ``target``, merging folders that it has already."""
+        """Move a table's files into another table, merging partition folders that both have."""
         for entry in self.children():
             twin = target / entry.name
-            if twin.exists() and self._fs.isDirectory(entry._path):
+            if "=" in entry.name and twin.exists():
                 entry.move_content_to(twin)
             else:
                 entry.rename(twin)
@@ -80,11 +87,14 @@ class Folder:
         """Remove a folder that this run made when the application ends."""
         self._fs.deleteOnExit(self._path)
 
-    def rename(self, target: "Folder") -> None:
-        if target.exists() or not self._fs.rename(self._path, target._path):
-            raise OSError(f"Could not rename {self} to {target}")
+    @property
+    def _path(self):
+        return self._to_hadoop(self._text)
+
+    def _sibling(self, name: str) -> "Folder":
+        return self._at(self._text.removesuffix(self.name) + name)
 
-    def _at(self, path) -> "Folder":
-        other = object.__new__(Folder)
-        other._path, other._fs = path, self._fs
+    def _at(self, text: str) -> "Folder":
+        other = copy.copy(self)
+        other._text = text
         return other

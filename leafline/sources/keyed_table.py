@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leafline.functions.layout import Schema, as_struct
 from leafline.sources.appender import consume
 from leafline.sources.files import Folder
+from leafline.sources.tables import small_table
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -43,7 +44,7 @@ class KeyedTable:
         """The current rows."""
         parts = [str(part) for part in self._generation().children()]
         if not parts:
-            return self._spark.createDataFrame([], self._schema)
+            return small_table(self._spark, [], self._schema)
         return self._combine(self._spark.read.schema(self._schema).parquet(*parts))
 
     def has_merged(self, name: str) -> bool:

@@ -1,9 +1,13 @@
 """Parquet tables that lie in a folder as ``<name>.parquet``, each a file or a folder of files."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from leafline.functions.layout import Schema, as_struct
 from leafline.sources.files import Folder
 
 # Stored bytes per task: less isn't worth starting a task for, and more splits well by itself.
@@ -46,8 +50,15 @@ def stream_table(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.parquet(path if folder.count("*") else folder.as_glob())
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: Schema) -> DataFrame:
+    """A few known rows, or none. Going through Arrow lets the optimiser see them and starts no task."""
+    struct = as_struct(schema).toNullable()
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """A table that a job appends to, which has no rows until the job has written some."""
     if not Folder(spark, path).exists():
-        return spark.createDataFrame([], schema)
+        return small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path)

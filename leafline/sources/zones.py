@@ -1,9 +1,9 @@
 """The stored tables of a feed: the raw zone by hour, the processed zone by date, and the quarantine."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,7 +13,7 @@ from leafline.functions.utc import utc_date
 from leafline.settings import require_settings
 from leafline.sources.appender import Appender, new_token, write_by_folder
 from leafline.sources.files import Folder
-from leafline.sources.tables import read_or_empty
+from leafline.sources.tables import read_or_empty, small_table
 from leafline.sources.topics import MESSAGE_SCHEMA
 
 MAX_FILES_PER_DATE = 8
@@ -80,7 +80,7 @@ class RawZone:
 
     def _read(self, folders: list[Folder], schema: Schema | None) -> DataFrame | None:
         if not folders:
-            return None if schema is None else self.spark.createDataFrame([], _raw_schema(schema))
+            return None if schema is None else small_table(self.spark, [], _raw_schema(schema))
         reader = self.spark.read.option("basePath", self.path)
         reader = reader.option("mergeSchema", True) if schema is None else reader.schema(_raw_schema(schema))
         return reader.parquet(*map(str, folders))
@@ -195,6 +195,11 @@ class Quarantine:
         return set_aside
 
 
+def on_dates(dates: Iterable[date]) -> Column:
+    """A filter on the processed zone that opens only these dates' folders."""
+    return F.col("date_partition").isin(*dates)
+
+
 def _raw_schema(record: Schema) -> T.StructType:
     times = [T.StructField(name, T.IntegerType()) for name in HOUR_FOLDERS]
     return T.StructType([*as_struct(record), T.StructField("processing_time", T.TimestampType()), *times])
