@@ -5,6 +5,8 @@ character, so the markup is concatenated from string functions instead.
 """
 
 import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,9 +56,15 @@ def wrap(tag: str, markup: Column) -> Column:
     return F.concat(F.lit(f"<{tag}>"), markup, F.lit(f"</{tag}>"))
 
 
-def xml_can_hold(text: Column) -> Column:
-    """Whether a text is valid UTF-8 and free of characters that XML forbids."""
-    return F.is_valid_utf8(text) & ~text.rlike(XML_FORBIDDEN)
+def xml_can_hold(value: Column, data_type: T.DataType) -> Column:
+    """Whether every text in a value is valid UTF-8 and free of characters that XML forbids."""
+    if isinstance(data_type, T.StructType):
+        return reduce(and_, [xml_can_hold(value[field.name], field.dataType) for field in data_type], F.lit(True))
+    if isinstance(data_type, T.ArrayType):
+        return value.isNull() | F.forall(value, lambda item: xml_can_hold(item, data_type.elementType))
+    if isinstance(data_type, T.StringType):
+        return value.isNull() | (F.is_valid_utf8(value) & ~value.rlike(XML_FORBIDDEN))
+    return F.lit(True)
 
 
 def _attribute(name: str, value: Column, data_type: T.DataType) -> Column:

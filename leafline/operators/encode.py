@@ -1,5 +1,6 @@
 """Turn table rows into XML documents, and read documents of our own making back."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,10 @@ from leafline.functions.xml_write import wrap, xml_can_hold, xml_element
 
 _IDS_PER_BLOCK = 4096
 
+# Longer documents are decoded in pieces of this many children.
+_WHOLE_DOCUMENT_BYTES = 32 * 1024
+_CHILDREN_PER_PIECE = 128
+
 _FROM_XML_OPTIONS = {
     "mode": "FAILFAST",
     "attributePrefix": ATTRIBUTE_MARK,
@@ -22,19 +27,25 @@ _FROM_XML_OPTIONS = {
 }
 
 
-def row_content(rows: DataFrame, attributes: Mapping[str, str] = {}, item_tags: Mapping[str, str] = {}) -> Column:
+def row_content(
+    rows: DataFrame, attributes: Mapping[str, str] | None = None, item_tags: Mapping[str, str] | None = None
+) -> Column:
     """A whole row as the content of a document, with one element per column.
 
     ``attributes`` names the columns that become attributes of the root instead, and ``item_tags``
     the tag that each item of an array column gets inside the column's element.
     """
-    parts = []
-    for name in rows.columns:
-        value = quoted(name)
-        if name in item_tags:
-            value = F.when(value.isNotNull(), F.struct(value.alias(item_tags[name])))
-        parts.append(value.alias(ATTRIBUTE_MARK + attributes[name] if name in attributes else name))
-    return F.struct(*parts)
+    parts = {name: quoted(name) for name in rows.columns}
+    for name, tag in (item_tags or {}).items():
+        parts[name] = F.when(parts[name].isNotNull(), F.struct(parts[name].alias(tag))).alias(name)
+    for name, attribute in (attributes or {}).items():
+        parts[name] = parts[name].alias(ATTRIBUTE_MARK + attribute)
+    return F.struct(*parts.values())
+
+
+def encodable(rows: DataFrame, content: Column) -> Column:
+    """Whether XML can hold all the texts in a row's ``content``."""
+    return xml_can_hold(content, type_of(rows, content))
 
 
 def encode_rows(rows: DataFrame, root: str, content: Column | None = None) -> DataFrame:
@@ -42,30 +53,31 @@ def encode_rows(rows: DataFrame, root: str, content: Column | None = None) -> Da
 
     It is null where a text holds a character that XML forbids. Works on tables and streams.
     """
-    return _with_document(rows, _element(rows, root, row_content(rows) if content is None else content))
+    return rows.withColumn("xml_content", _element(rows, root, row_content(rows) if content is None else content))
 
 
-def encode_children(children: DataFrame, key: str, tag: str, content: Column, child_id: str | None = None) -> DataFrame:
-    """One row per parent ``key``, with ``markup`` for all its children and ``n_children``.
+def encode_children(
+    children: DataFrame, key: str, tag: str, content: Column, child_id: str | None = None
+) -> DataFrame:
+    """One row per parent ``key``, with ``n_children`` and their ``markup``, null if XML cannot hold one.
 
-    With an integer ``child_id``, repeated rows count once and the children come in its order.
-    Children are spelled out before any shuffle, and are then ordered and joined in blocks of a
-    bounded number of ids, so the task of a crowded parent only strings finished blocks together.
-    That parent's document is still one value, which Spark limits to 2 GB.
+    With an integer ``child_id``, repeated rows count once and the children come in its order, which
+    is established within blocks of a bounded number of ids. Children are spelled out before any
+    shuffle, so the task of a crowded parent only strings finished markup together. That parent's
+    document is still one value, which Spark limits to 2 GB; ``encode_paged`` has no such limit.
     """
-    markup = _element(children, tag, content).alias("markup")
-    children = children.where(F.col(key).isNotNull())
+    children = children.where(F.col(key).isNotNull()).withColumn("markup", _element(children, tag, content))
     if child_id is None:
-        joined = F.array_join(F.collect_list("markup"), "")
-        return children.select(key, markup).groupBy(key).agg(joined.alias("markup"), F.count("*").alias("n_children"))
+        families = children.groupBy(key).agg(F.collect_list("markup").alias("parts"), F.count("*").alias("n_children"))
+        whole = F.size("parts") == F.col("n_children")
+        return families.select(key, F.when(whole, F.array_join("parts", "")).alias("markup"), "n_children")
     blocks = (
-        children.select(key, floor_div(F.col(child_id), _IDS_PER_BLOCK).alias("block"), child_id, markup)
-        .groupBy(key, "block")
-        .agg(F.sort_array(F.collect_set(F.struct(child_id, "markup")))["markup"].alias("parts"))
-        .select(key, "block", F.array_join("parts", "").alias("markup"), F.size("parts").alias("n_children"))
+        children.groupBy(key, floor_div(F.col(child_id), _IDS_PER_BLOCK).alias("block"))
+        .agg(F.collect_set(F.struct(child_id, "markup")).alias("parts"))
+        .select(key, "block", _in_order(F.col("parts")), F.size("parts").alias("n_children"))
     )
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "markup")))["markup"], "")
-    return blocks.groupBy(key).agg(joined.alias("markup"), F.sum("n_children").alias("n_children"))
+    parts = F.collect_list(F.struct("block", "markup"))
+    return blocks.groupBy(key).agg(_in_order(parts), F.sum("n_children").alias("n_children"))
 
 
 def encode_nested(
@@ -77,34 +89,62 @@ def encode_nested(
     """
     # Spark takes markup to be far smaller than it is, and would otherwise try to broadcast it.
     families = parents.join(children.hint("merge"), key, "left").fillna(0, ["n_children"])
-    markup = F.coalesce("markup", F.lit(""))
+    markup = F.when(F.col("n_children") == 0, "").otherwise(F.col("markup"))
     document = _element(families, root, content, wrap(wrapper, markup) if wrapper else markup)
-    return _with_document(families, document).drop("markup")
+    return families.withColumn("xml_content", F.when(markup.isNotNull(), document)).drop("markup")
 
 
 def decode_trusted(document: Column, schema: Schema) -> Column:
     """Read a document that these encoders wrote into a typed struct, without leaving the JVM.
 
     Spark's parser lets some ill-formed input through and fails on one invalid value, so messages
-    from other senders belong to ``flatten_declared``. Leaves are read as text and then cast,
-    because Spark's XML conversions lose infinities and microseconds.
+    from other senders belong to ``flatten_declared``. Leaves are read as text and then cast, so
+    that no value depends on the parser's number and time formats.
     """
     declared = as_struct(schema)
     return F.from_xml(document, _as_text(declared), _FROM_XML_OPTIONS).cast(declared.toNullable())
 
 
+def decode_nested(messages: DataFrame, schema: Schema, tag: str) -> DataFrame:
+    """Read the ``xml_content`` from ``encode_nested`` as one row per child ``tag``, or one for none.
+
+    Spark's parser takes quadratic time in the number of repeated elements. So a long document is
+    cut into short ones that each repeat the parent, and those are dealt out over all tasks.
+    """
+    document, start = F.col("xml_content"), f"<{re.escape(tag)}[ >]"
+    long = (F.octet_length(document) > _WHOLE_DOCUMENT_BYTES) & document.contains(f"</{tag}>")
+    runs = F.lit(f"(?s)(?:{start}.*?</{re.escape(tag)}>){{1,{_CHILDREN_PER_PIECE}}}")
+    pieces = (
+        messages.select(
+            F.when(long, F.regexp_extract(document, rf"(?s)\A(.*?){start}", 1)).alias("head"),
+            F.when(long, F.regexp_extract_all(document, runs, 0)).otherwise(F.array(document)).alias("bodies"),
+            F.when(long, F.substring_index(document, f"</{tag}>", -1)).alias("tail"),
+        )
+        .select("head", F.posexplode_outer("bodies").alias("number", "body"), "tail")
+        .repartition(F.col("number"), F.xxhash64("body"))
+    )
+    parents = pieces.select(F.inline(F.array(decode_trusted(F.concat_ws("", "head", "body", "tail"), schema))))
+    return parents.withColumn(tag, F.explode_outer(quoted(tag)))
+
+
+def type_of(rows: DataFrame, value: Column) -> T.DataType:
+    """The type that an expression has on these rows."""
+    return rows.select(value).schema[0].dataType
+
+
+def _element(rows: DataFrame, tag: str, content: Column, appended: Column | None = None) -> Column:
+    data_type = type_of(rows, content)
+    return F.when(xml_can_hold(content, data_type), xml_element(tag, content, data_type, appended))
+
+
+def _in_order(parts: Column) -> Column:
+    whole = F.forall(parts, lambda part: part["markup"].isNotNull())
+    return F.when(whole, F.array_join(F.sort_array(parts)["markup"], "")).alias("markup")
+
+
 def _as_text(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.StructType):
         return T.StructType([T.StructField(field.name, _as_text(field.dataType)) for field in data_type])
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(_as_text(data_type.elementType))
     return T.StringType()
-
-
-def _element(rows: DataFrame, tag: str, content: Column, appended: Column | None = None) -> Column:
-    return xml_element(tag, content, rows.select(content).schema[0].dataType, appended)
-
-
-def _with_document(rows: DataFrame, document: Column) -> DataFrame:
-    text = F.col("xml_content")
-    return rows.withColumn("xml_content", document).withColumn("xml_content", F.when(xml_can_hold(text), text))

@@ -71,7 +71,8 @@ def stored_columns(wide: DataFrame) -> Columns:
 def to_cells(wide: DataFrame, columns: Columns, *keep: str) -> DataFrame:
     """The non-null cells as rows of ``path``, the column's ``position`` from 1, and ``value``."""
     values = F.expr(f"array({', '.join(map(backticked, columns.values()))})").cast("array<string>")
-    cells = wide.select(*keep, F.posexplode(values).alias("_index", "value")).where(F.col("value").isNotNull())
+    packed = wide.select(*keep, values.alias("_values"))
+    cells = packed.select(*keep, F.posexplode_outer("_values").alias("_index", "value")).dropna(subset="value")
     path = F.get(constant(list(columns), "array<string>"), "_index")
     return cells.select(*keep, path.alias("path"), (F.col("_index") + 1).alias("position"), "value")
 

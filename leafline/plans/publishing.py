@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from leafline.books import BOOK_SCHEMA, BOOK_TOPIC, RECORD, RECORD_SCHEMA
 from leafline.functions.text import byte_length
 from leafline.jobs.promote import backfill
-from leafline.operators.encode import decode_trusted, encode_children, encode_nested, encode_rows, row_content
+from leafline.operators.encode import decode_nested, encode_children, encode_nested, encode_rows, row_content, type_of
 from leafline.plans.staging import Workspace
 from leafline.sources.tables import read_spread, read_table, stream_table, table_path
 from leafline.sources.topics import FolderTopic
@@ -92,12 +92,12 @@ def order_xml_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each order with its lines as one nested message, and read typed rows from the messages alone."""
     orders = read_table(spark, data_dir, "orders")
     lines = read_spread(spark, data_dir, "lineitem").withColumnRenamed("l_orderkey", "o_orderkey")
-    order, line = (F.struct(*[F.col(name).alias(tag) for name, tag in tags.items()]) for tags in (_ORDER_TAGS, _LINE_TAGS))
+    order = F.struct(*[F.col(name).alias(tag) for name, tag in _ORDER_TAGS.items()])
+    line = F.struct(*[F.col(name).alias(tag) for name, tag in _LINE_TAGS.items()])
     messages = encode_nested(orders, encode_children(lines, "o_orderkey", "line", line), "o_orderkey", "order", order)
 
-    schema = orders.select(order).schema[0].dataType.add("line", T.ArrayType(lines.select(line).schema[0].dataType))
-    received = messages.select(F.inline(F.array(decode_trusted(F.col("xml_content"), schema))))
-    return received.withColumn("line", F.explode_outer("line")).select(
+    schema = type_of(orders, order).add("line", T.ArrayType(type_of(lines, line)))
+    return decode_nested(messages, schema, "line").select(
         *[F.col(tag).alias(name) for name, tag in _ORDER_TAGS.items()],
         *[F.col("line")[tag].alias(name) for name, tag in _LINE_TAGS.items()],
     )
@@ -130,6 +130,6 @@ def publish_ingest_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_catalogue(spark: SparkSession, data_dir: str, work: Workspace) -> FolderTopic:
     topic = FolderTopic(work.path("topic"), BOOK_TOPIC)
-    books = read_table(spark, data_dir, "book_rows").select("book_id", "title", "author")
+    books = read_spread(spark, data_dir, "book_rows").select("book_id", "title", "author")
     publish_rows(books, topic, "book", work.path("rejects"), F.struct("title", "author"))
     return topic

@@ -24,16 +24,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for work that costs far more per row than the scan, such as parsing.
+    """Read a table for work that costs far more per row than the scan, such as parsing."""
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
-    A table of a few modest files may be a single row group, which one core would work through
-    alone, so it is dealt out over the cores. Any larger table is read as it lies, with no shuffle.
+
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows that were just read from ``path`` out over the cores, if the scan may not.
+
+    A table of a few modest files can be a single row group, which one core would work through
+    alone. Any larger table is left as it lies, with no shuffle.
     """
-    rows = read_table(spark, data_dir, name)
-    files, cores = len(rows.inputFiles()), spark.sparkContext.defaultParallelism
+    table, cores = Folder(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
+    files = max(table.count("[^_.]*"), 1)
     if files >= cores:
         return rows
-    size = Folder(spark, table_path(data_dir, name)).size()
+    size = table.size()
     tasks = min(cores, size // _LEAST_TASK_BYTES)
     if tasks <= files or size >= cores * _FULL_TASK_BYTES:
         return rows

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leafline.operators.encode import encode_rows
+from leafline.operators.encode import encodable, encode_rows, row_content
 from leafline.settings import require_settings
 from leafline.sources.appender import Appender, new_token
 from leafline.sources.topics import Topic
@@ -39,12 +39,12 @@ def publish_rows(
     """Encode each row as a document and send it. Rows that XML cannot hold go to the ``rejects`` table."""
     require_settings(topic=topic, root=root, rejects=rejects)
     send, set_aside = topic.sender(rows.sparkSession), Appender(rows.sparkSession, rejects)
+    content = row_content(rows) if content is None else content
+    fits = encodable(rows, content)
 
     def write(batch: DataFrame, token: str) -> None:
-        encoded = encode_rows(batch, root, content)
-        unfit = F.col("xml_content").isNull()
-        set_aside(encoded.where(unfit).drop("xml_content"), token)
-        send(_as_messages(encoded.where(~unfit), "xml_content"), token)
+        set_aside(batch.where(~fits), token)
+        send(_as_messages(encode_rows(batch.where(fits), root, content), "xml_content"), token)
 
     return _run(rows, write, options)
 
