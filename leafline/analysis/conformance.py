@@ -1,4 +1,4 @@
-"""How tables and documents measure up to their declared schemas, and the zones to each other."""
+"""How tables and documents measure up to their declared schemas."""
 
 from collections.abc import Mapping
 
@@ -8,8 +8,6 @@ from pyspark.sql import types as T
 
 from leafline.functions.text import constant, matches, strip_xml_space
 from leafline.functions.typed import from_text
-from leafline.operators.columns import date_from_folders, trim_strings
-from leafline.operators.dedup import count_differences
 from leafline.operators.flatten import list_elements
 
 # Declared schemas are configuration. A table beyond this size is something else.
@@ -81,15 +79,6 @@ def validate_documents(documents: DataFrame, schemas: Declared, column: str = "x
     return counted.select(*documents.columns, verdict.alias("verdict"), *counts)
 
 
-def reconcile(raw: DataFrame, processed: DataFrame) -> DataFrame:
-    """The rows whose counts differ between the zones, on dates that the raw zone still holds."""
-    due = trim_strings(date_from_folders(raw))
-    # The calendar bounds this list: there are under four million possible dates.
-    dates = F.broadcast(due.select("date_partition").distinct())
-    counts = count_differences(due, processed.join(dates, "date_partition", "left_semi"), "raw_rows", "processed_rows")
-    return counts.where(F.col("raw_rows") != F.col("processed_rows"))
-
-
 def _misfits(text: Column, field_type: Column) -> Column:
     fits = (
         F.when(field_type == "bigint", matches(text, _INTEGER))

@@ -1,4 +1,4 @@
-"""Salvage records from messages that stay broken after the quarantine replay's fixed repairs."""
+"""What is wrong with the bad messages, and what can be saved from those that no fixed repair mends."""
 
 import re
 from functools import reduce
@@ -11,6 +11,7 @@ from leafline.books import BOOK_SCHEMA, RECORD, book_records
 from leafline.functions.layout import FlatField, flat_fields
 from leafline.functions.xml_repair import escape_bare_ampersands, readable_text, repaired
 from leafline.functions.xml_write import wrap
+from leafline.operators.dedup import keep_first
 from leafline.operators.flatten import check_documents, flatten_declared
 from leafline.operators.joins import lookup
 from leafline.runtime import materialize
@@ -20,6 +21,31 @@ _ROOT_TAG = r"\A\x{FEFF}?\s*+(?:<\?[^>]*+>\s*+)*+<([\p{L}_][^\s<>/]*+)"
 _CDATA = r"<!\[CDATA\[.*?\]\]>"
 
 
+def triage(log: DataFrame) -> DataFrame:
+    """Per sender and kind of fault: the bad messages, how many a replay would recover, and the first of them.
+
+    This is the list to take to the senders, since only they can stop a fault.
+    """
+    refused = check_documents(log, "msg_value", "mark").where(F.col("xml_error").isNotNull())
+    fault = F.regexp_replace("xml_error.detail", r"(: line| at byte|(?<=DOCTYPE)) .*", "")
+    described = refused.select(
+        "msg_key",
+        "xml_error.reason",
+        fault.alias("fault"),
+        F.col("processing_time").alias("first_seen"),
+        *POSITION,
+        repaired(F.col("msg_value")).alias("mended"),
+    )
+    return keep_first(
+        check_documents(described, "mended", "mark"),
+        ["msg_key", "reason", "fault"],
+        ["first_seen", *POSITION],
+        F.max("first_seen").alias("last_seen"),
+        F.count("*").alias("messages"),
+        F.count_if(F.col("xml_error").isNull()).alias("recoverable"),
+    )
+
+
 def salvage_records(log: DataFrame) -> DataFrame:
     """One row per message that no fixed repair mends, with its ``damage`` and what could be saved.
 

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leafline.feed import Feed, FeedSettings
 from leafline.plans import audits, documents, ingestion, monitoring, profiling, promotion, publishing
 from leafline.sources.tables import stream_table
+from leafline.streaming.runner import await_logged
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -60,10 +62,11 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("table", help="a Parquet table of messages with their processing_time")
 
     commands.add_parser("plans", help=_summary(_list_plans)).set_defaults(run=_list_plans)
-    plan = commands.add_parser("plan", help="Run a plan on a folder of exported tables.")
-    plan.set_defaults(run=lambda args: named_plans()[args.name](_session(args), args.data_dir))
+    plan = commands.add_parser("plan", help=_summary(_run_plan))
+    plan.set_defaults(run=_run_plan)
     plan.add_argument("name", choices=named_plans(), metavar="name")
     plan.add_argument("data_dir")
+    plan.add_argument("parameters", nargs="*", help="further arguments of the plan in TOML, such as fraction=0.5")
     plan.add_argument("--output", help="write the result to this new Parquet table instead of showing it")
     return parser
 
@@ -76,7 +79,7 @@ def _publish(feed: Feed, args: argparse.Namespace) -> StreamingQuery | None:
 def _load(feed: Feed, args: argparse.Namespace) -> DataFrame:
     """Publish a table, ingest the topic and promote the stale dates, one after the other."""
     feed.publish(feed.spark.read.parquet(args.table))
-    feed.ingest(drain=True).awaitTermination()
+    await_logged(feed.ingest(drain=True))
     return feed.catch_up()
 
 
@@ -86,9 +89,15 @@ def _list_plans(args: argparse.Namespace) -> None:
         print(f"{name:27} {_summary(plan)}")
 
 
+def _run_plan(args: argparse.Namespace) -> DataFrame:
+    """Run a plan on a folder of exported tables."""
+    parameters = tomllib.loads("\n".join(args.parameters))
+    return named_plans()[args.name](_session(args), args.data_dir, **parameters)
+
+
 def _finish(result: object, output: str | None) -> None:
     if isinstance(result, StreamingQuery):
-        result.awaitTermination()
+        await_logged(result)
     elif isinstance(result, DataFrame) and output:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):

@@ -1,7 +1,8 @@
 """The promote job: check and trim days of the raw zone, and replace them in the processed zone."""
 
 import logging
-from collections.abc import Collection, Sequence
+import time
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from itertools import batched
@@ -57,11 +58,12 @@ def catch_up(
     ``action`` is added, rewritten, unchanged, or kept for a date that has left the raw zone.
     """
     due, stored = _due_by_date(raw, schema), processed.read()
-    due_rows, stored_rows = _rows_by_date(_together(due.values())), _rows_by_date(stored)
+    due_rows, stored_rows = _rows_by_date(_promoted(list(due.values()))), _rows_by_date(stored)
     # Counting reads no column, and leaves only the dates with equal counts to compare row by row.
     equal = {day for day, count in due_rows.items() if stored_rows.get(day) == count}
     if equal:
-        counts = count_differences(_together([due[day] for day in equal]), stored.where(on_dates(equal)), "_due", "_stored")
+        expected = _promoted([due[day] for day in equal])
+        counts = count_differences(expected, stored.where(on_dates(equal)), "_due", "_stored")
         differing = counts.where(F.col("_due") != F.col("_stored")).select("date_partition").distinct()
         equal -= {day for (day,) in differing.collect()}
     _write({day: due[day] for day in sorted(due_rows.keys() - equal)}, processed, max_files)
@@ -71,7 +73,8 @@ def catch_up(
             return "unchanged" if day in equal else "rewritten"
         return "added" if day in due_rows else "kept"
 
-    report = [(day, action(day), stored_rows.get(day, 0), after) for day, after in sorted((stored_rows | due_rows).items())]
+    rows_after = stored_rows | due_rows
+    report = [(day, action(day), stored_rows.get(day, 0), rows_after[day]) for day in sorted(rows_after)]
     return small_table(raw.spark, report, "date_partition date, action string, rows_before bigint, rows_after bigint")
 
 
@@ -80,31 +83,31 @@ def _rows_by_date(rows: DataFrame | None) -> dict[date, int]:
 
 
 def _due_by_date(raw: RawZone, schema: Schema | None, dates: Sequence[date] | None = None) -> dict[date, DataFrame]:
-    """The rows that each date should hold in the processed zone."""
+    """Each date's raw rows, checked and stamped."""
     if not raw.exists():
         raise FileNotFoundError(f"There is no raw zone at {raw.path}")
     record = flat_schema(schema) if schema else None
-    due = {}
-    for day in raw.dates() if dates is None else dates:
-        rows = raw.read_date(day)
-        if rows is None:
-            logger.info("The raw zone has no rows for %s", day)
-            continue
+    found = raw.read_each(raw.dates() if dates is None else dates)
+    for rows in found.values():
         require_schema(rows.drop(*TIME_COLUMNS), record)
-        due[day] = stamp_partition_date(trim_strings(rows.drop("year", "month", "day")), day)
-    return due
+    return {day: stamp_partition_date(rows, day) for day, rows in found.items()}
 
 
 def _write(due: dict[date, DataFrame], processed: ProcessedZone, max_files: int) -> None:
+    if not due:
+        logger.info("There is nothing to promote")
     for dates in batched(due, _DATES_PER_WRITE):
-        processed.replace_dates(_together([due[day] for day in dates]), max_files)
-        logger.info("Promoted %s", ", ".join(map(str, dates)))
+        started = time.monotonic()
+        processed.replace_dates(_promoted([due[day] for day in dates]), max_files)
+        logger.info("Promoted %s in %.1f s", ", ".join(map(str, dates)), time.monotonic() - started)
 
 
-def _together(tables: Collection[DataFrame]) -> DataFrame | None:
-    """All rows under the union of the columns, each with its metadata, which a plain union would lose."""
-    if not tables:
+def _promoted(days: Sequence[DataFrame]) -> DataFrame | None:
+    """Several days' rows as the processed zone holds them, under the union of their columns."""
+    if not days:
         return None
-    schema = T.StructType(list({field.name: field for table in tables for field in table.schema}.values()))
-    header = small_table(next(iter(tables)).sparkSession, [], schema)
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables, header)
+    # A union takes column metadata, such as a wide table's paths, from its first table alone.
+    schema = T.StructType(list({field.name: field for rows in days for field in rows.schema}.values()))
+    header = small_table(days[0].sparkSession, [], schema)
+    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), days, header)
+    return trim_strings(together.drop("year", "month", "day"))

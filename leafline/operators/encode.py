@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,8 @@ from leafline.functions.layout import ATTRIBUTE_MARK, OWN_TEXT, Schema, as_struc
 from leafline.functions.names import quoted
 from leafline.functions.utc import floor_div
 from leafline.functions.xml_write import wrap, xml_can_hold, xml_element
-
-_IDS_PER_BLOCK = 4096
+from leafline.operators.joins import lookup
+from leafline.operators.ordered import IDS_PER_BLOCK, rank_by_id
 
 # Longer documents are decoded in pieces of this many children.
 _WHOLE_DOCUMENT_BYTES = 32 * 1024
@@ -43,6 +45,22 @@ def row_content(
     return F.struct(*parts.values())
 
 
+def nested_content(schema: Schema, sep: str = "_", parents: tuple[str, ...] = ()) -> Column:
+    """The content that ``flatten_declared`` would turn into a row's flat columns.
+
+    A parent whose leaves are all null is left out.
+    """
+    parts = []
+    for field in as_struct(schema):
+        tags = parents if field.name == OWN_TEXT else (*parents, field.name.removeprefix(ATTRIBUTE_MARK))
+        if isinstance(getattr(field.dataType, "elementType", None), T.StructType):
+            raise TypeError(f"{sep.join(tags)} is a list of records; encode those with encode_children")
+        nested = isinstance(field.dataType, T.StructType)
+        parts.append((nested_content(field.dataType, sep, tags) if nested else quoted(sep.join(tags)), field.name))
+    content = F.struct(*[part.alias(name) for part, name in parts])
+    return F.when(reduce(or_, [part.isNotNull() for part, _ in parts]), content) if parents else content
+
+
 def encodable(rows: DataFrame, content: Column) -> Column:
     """Whether XML can hold all the texts in a row's ``content``."""
     return xml_can_hold(content, type_of(rows, content))
@@ -72,7 +90,7 @@ def encode_children(
         whole = F.size("parts") == F.col("n_children")
         return families.select(key, F.when(whole, F.array_join("parts", "")).alias("markup"), "n_children")
     blocks = (
-        children.groupBy(key, floor_div(F.col(child_id), _IDS_PER_BLOCK).alias("block"))
+        children.groupBy(key, floor_div(F.col(child_id), IDS_PER_BLOCK).alias("block"))
         .agg(F.collect_set(F.struct(child_id, "markup")).alias("parts"))
         .select(key, "block", _in_order(F.col("parts")), F.size("parts").alias("n_children"))
     )
@@ -80,6 +98,17 @@ def encode_children(
     return blocks.groupBy(key).agg(_in_order(parts), F.sum("n_children").alias("n_children"))
 
 
+def page_children(children: DataFrame, key: str, tag: str, content: Column, child_id: str, page_size: int) -> DataFrame:
+    """Like ``encode_children``, but with one row for every ``page_size`` children of a parent."""
+    distinct = children.where(F.col(key).isNotNull()).select(key, child_id, content.alias("_child")).distinct()
+    ranked = rank_by_id(distinct, key, child_id)
+    page, pages = (floor_div(F.col(name) - 1, page_size) + 1 for name in ("rank", "total"))
+    parts = F.collect_list(F.struct(child_id, _element(ranked, tag, F.col("_child")).alias("markup")))
+    return ranked.groupBy(key, page.alias("page"), pages.alias("pages")).agg(
+        _in_order(parts), F.count("*").alias("n_children")
+    )
+
+
 def encode_nested(
     parents: DataFrame, children: DataFrame, key: str, root: str, content: Column, wrapper: str | None = None
 ) -> DataFrame:
@@ -88,10 +117,21 @@ def encode_nested(
     The children follow the parent's ``content``, inside a ``wrapper`` element if one is named.
     """
     # Spark takes markup to be far smaller than it is, and would otherwise try to broadcast it.
-    families = parents.join(children.hint("merge"), key, "left").fillna(0, ["n_children"])
-    markup = F.when(F.col("n_children") == 0, "").otherwise(F.col("markup"))
-    document = _element(families, root, content, wrap(wrapper, markup) if wrapper else markup)
-    return families.withColumn("xml_content", F.when(markup.isNotNull(), document)).drop("markup")
+    return _with_children(parents.join(children.hint("merge"), key, "left"), root, content, wrapper)
+
+
+def encode_paged(
+    parents: DataFrame, pages: DataFrame, key: str, root: str, content: Column, wrapper: str | None = None
+) -> DataFrame:
+    """``encode_nested`` for the output of ``page_children``: one document of bounded size per page.
+
+    Each repeats the parent and says which ``page`` of how many ``pages`` it is.
+    """
+    crowded = lookup(pages.hint("merge"), parents, [key], "inner")
+    childless = parents.join(pages.where(F.col("page") == 1), key, "left_anti")
+    families = crowded.unionByName(childless, allowMissingColumns=True).fillna(1, ["page", "pages"])
+    numbered = content.withField("`@page`", F.col("page")).withField("`@pages`", F.col("pages"))
+    return _with_children(families, root, numbered, wrapper)
 
 
 def decode_trusted(document: Column, schema: Schema) -> Column:
@@ -137,6 +177,13 @@ def _element(rows: DataFrame, tag: str, content: Column, appended: Column | None
     return F.when(xml_can_hold(content, data_type), xml_element(tag, content, data_type, appended))
 
 
+def _with_children(families: DataFrame, root: str, content: Column, wrapper: str | None) -> DataFrame:
+    families = families.fillna(0, ["n_children"])
+    markup = F.when(F.col("n_children") == 0, "").otherwise(F.col("markup"))
+    document = _element(families, root, content, wrap(wrapper, markup) if wrapper else markup)
+    return families.withColumn("xml_content", F.when(markup.isNotNull(), document)).drop("markup")
+
+
 def _in_order(parts: Column) -> Column:
     whole = F.forall(parts, lambda part: part["markup"].isNotNull())
     return F.when(whole, F.array_join(F.sort_array(parts)["markup"], "")).alias("markup")

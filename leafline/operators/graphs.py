@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.operators.joins import lookup
-from leafline.runtime import materialize, materialize_measured
+from leafline.runtime import materialize_measured
 
-_JUMPS_PER_PASS = 5
+_JUMPS_PER_PASS = 3
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def least_connected(edges: DataFrame) -> DataFrame:
         edges, seen = materialize_measured(ordered.where(F.col("high") != F.col("low")).distinct(), edges=F.count("*"))
         if not seen["edges"]:
             return edges.toDF("node", "least") if labels is None else labels
-        hooks = materialize(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target")))
+        hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target"))
         roots = chain_ends(hooks).select("node", F.col("end").alias("least"))
         edges = _relabel(_relabel(edges, "high", roots), "low", roots)
         labels = roots if labels is None else _relabel(labels, "least", roots).union(roots)

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafline.functions.utc import MINUTE, period_number
+from leafline.functions.utc import MINUTE, floor_div, period_number
 from leafline.operators.joins import lookup
 from leafline.runtime import materialize
 
+IDS_PER_BLOCK = 4096
+
 
 def greatest_before(rows: DataFrame, time: str, value: str, name: str) -> DataFrame:
     """For each distinct ``time``, the greatest ``value`` of all strictly earlier rows, as ``name``.
@@ -23,6 +25,21 @@ def greatest_before(rows: DataFrame, time: str, value: str, name: str) -> DataFr
     return instants.join(minutes, "_minute").select(time, greatest.alias(name))
 
 
+def rank_by_id(rows: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Add each row's ``rank`` within its key by a unique integer id, and the key's ``total`` of rows.
+
+    Rows are ordered within blocks of a bounded number of ids, and only the blocks' counts along the key.
+    """
+    blocked = rows.withColumn("_block", floor_div(F.col(row_id), IDS_PER_BLOCK))
+    size, of_key = F.count("*"), Window.partitionBy(key)
+    blocks = blocked.groupBy(key, "_block").agg(
+        (F.sum(size).over(of_key.orderBy("_block")) - size).alias("_before"), F.sum(size).over(of_key).alias("total")
+    )
+    in_block = F.row_number().over(Window.partitionBy(key, "_block").orderBy(row_id))
+    ranked = blocked.join(blocks, [key, "_block"]).withColumn("rank", F.col("_before") + in_block)
+    return ranked.drop("_block", "_before")
+
+
 def with_slices(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:
     """Add ``slice``, which cuts the ordered rows into even parts however often their values repeat."""
     ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)

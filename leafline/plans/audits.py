@@ -6,8 +6,8 @@ from leafline.analysis import arrivals, catalog, estimates, forecast, offsets
 from leafline.books import RECORD, book_records
 from leafline.operators.bloom import bloom_filter, screen
 from leafline.operators.columns import trim_strings
-from leafline.plans.staging import Workspace
-from leafline.sources.tables import read_spread, read_table
+from leafline.plans.staging import processed_rows, raw_rows
+from leafline.sources.tables import read_or_build, read_spread, read_table
 
 OFFSET_GAPS_SQL = """
 SELECT partition_id, previous + 1 AS first_missing, msg_offset - 1 AS last_missing,
@@ -97,18 +97,23 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.sender_quantiles(read_table(spark, data_dir, "topic_records"))
 
 
-def approx_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a summary of each raw hour, and estimate distinct records by hour, day and overall from them."""
-    summaries = estimates.hourly_summaries(read_table(spark, data_dir, "raw_zone"), RECORD)
-    return estimates.distinct_records(Workspace(spark, data_dir).store(summaries, "summaries"))
+def approx_distinct_records(spark: SparkSession, data_dir: str, summaries: str | None = None) -> DataFrame:
+    """Distinct raw records by hour, by day and overall, estimated from one stored summary per hour.
 
+    Name a path as ``summaries`` to keep them, and later runs won't read the raw zone.
+    """
+    stored = read_or_build(spark, summaries, lambda: estimates.hourly_summaries(raw_rows(spark, data_dir), RECORD))
+    return estimates.distinct_records(stored)
 
-def approx_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a Bloom filter of the processed zone, and screen the topic's distinct records against it."""
-    history = trim_strings(read_table(spark, data_dir, "processed_zone").select(*RECORD))
-    summary = Workspace(spark, data_dir).store(bloom_filter(history, RECORD), "summary")
+
+def approx_seen_before(spark: SparkSession, data_dir: str, summary: str | None = None) -> DataFrame:
+    """The topic's distinct records, screened against a stored Bloom filter of the processed zone.
+
+    Name a path as ``summary`` to keep the filter, and later runs won't read the processed zone.
+    """
+    stored = read_or_build(spark, summary, lambda: bloom_filter(trim_strings(processed_rows(spark, data_dir)), RECORD))
     incoming = trim_strings(book_records(read_spread(spark, data_dir, "topic_records")).select(*RECORD)).distinct()
-    return screen(incoming, RECORD, summary, "maybe_seen")
+    return screen(incoming, RECORD, stored, "maybe_seen")
 
 
 def forecast_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:

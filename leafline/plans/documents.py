@@ -9,6 +9,7 @@ from leafline.functions.text import byte_length
 from leafline.jobs.rebuild import split_messages
 from leafline.operators import columns, flatten, wide
 from leafline.plans.staging import Workspace
+from leafline.runtime import materialize
 from leafline.sources.tables import read_spread, read_table
 from leafline.sources.topics import POSITION
 
@@ -67,8 +68,7 @@ def xml_flatten_paths(spark: SparkSession, data_dir: str, sep: str = "_") -> Dat
 
 def xml_flatten_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the good documents as a wide table with columns from the data, and return its cells."""
-    table = wide.flatten_inferred(_documents(spark, data_dir), "xml_content", "skip")
-    stored = Workspace(spark, data_dir).store(table, "wide")
+    stored = materialize(wide.flatten_inferred(_documents(spark, data_dir), "xml_content", "skip"))
     return wide.to_cells(stored, wide.stored_columns(stored), "message_id")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leafline.analysis.offsets import saved_offsets
-from leafline.analysis.salvage import salvage_records
+from leafline.analysis.salvage import salvage_records, triage
 from leafline.books import BOOK_SCHEMA, BOOK_TOPIC, RECORD, RECORD_SCHEMA
 from leafline.functions.names import HOUR_FOLDERS
 from leafline.functions.text import byte_length
@@ -135,6 +135,11 @@ def rebuild_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.raw.read(RECORD_SCHEMA)
 
 
+def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's kinds of bad messages, with a first example and how many a replay would recover."""
+    return triage(read_spread(spark, data_dir, "topic_records"))
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bad messages, replay them with the fixed repairs, and return each one's outcome."""
     work = Workspace(spark, data_dir)

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafline.analysis.conformance import read_declared_schemas
-from leafline.plans.staging import Workspace
+from leafline.plans.staging import Workspace, declared_roots
 from leafline.sources.tables import read_table, spread, stream_table, table_path
 from leafline.streaming.catalog import CurrentCatalog, UnseenRecords
 from leafline.streaming.monitors import BadRateAlerts, HourlyVolume, NewPaths, SenderSessions
@@ -80,7 +79,7 @@ def stream_unseen_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_route_by_root(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the documents to one table per declared root, and return where each one went."""
     work = Workspace(spark, data_dir)
-    router = Router(spark, work.path("routed"), read_declared_schemas(read_table(spark, data_dir, "declared_fields")))
+    router = Router(spark, work.path("routed"), declared_roots(spark, data_dir))
     path = table_path(data_dir, "xml_messages")
     router.start(spread(stream_table(spark, path), path), work.drain_options()).awaitTermination()
     return router.overview()

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafline.analysis import conformance, estimates, mappings, structure, surprise
 from leafline.books import RECORD
-from leafline.plans.staging import Workspace
-from leafline.sources.tables import read_spread, read_table
+from leafline.plans.staging import declared_roots
+from leafline.runtime import materialize
+from leafline.sources.tables import read_or_build, read_spread, read_table
 
 
 def path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +54,13 @@ def suggest_path_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     return mappings.suggest_mappings(read_spread(spark, data_dir, "topic_records"), RECORD)
 
 
-def score_unusual_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store how often each sender uses each path, and score every message's shape by it."""
-    work = Workspace(spark, data_dir)
-    shapes = work.store(surprise.message_shapes(read_spread(spark, data_dir, "topic_records")), "shapes")
-    return surprise.score(shapes, work.store(surprise.learn_frequencies(shapes), "frequencies"))
+def score_unusual_messages(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Learn and store how often each sender uses each path, and score every message's shape by it.
+
+    Name a path as ``model`` to keep the frequencies, and later runs will score by those.
+    """
+    shapes = materialize(surprise.message_shapes(read_spread(spark, data_dir, "topic_records")))
+    return surprise.score(shapes, read_or_build(spark, model, lambda: surprise.learn_frequencies(shapes)))
 
 
 def check_declared_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +71,5 @@ def check_declared_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's missing, mistyped and extra fields under the schema of its root."""
-    schemas = conformance.read_declared_schemas(read_table(spark, data_dir, "declared_fields"))
     documents = read_spread(spark, data_dir, "xml_messages").select("message_id", "xml_content")
-    return conformance.validate_documents(documents, schemas).drop("xml_content")
+    return conformance.validate_documents(documents, declared_roots(spark, data_dir)).drop("xml_content")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.analysis.conformance import reconcile
+from leafline.analysis import zones
 from leafline.books import BOOK_SCHEMA, RECORD, RECORD_SCHEMA
 from leafline.jobs import upkeep
 from leafline.jobs.promote import backfill, catch_up, promote
@@ -65,6 +65,17 @@ QUALIFY row_number() OVER (
     PARTITION BY date_partition, title, author_fname, author_lname ORDER BY processing_time, hour) = 1
 """
 
+FOLDER_HEALTH_SQL = """
+SELECT zone_year AS year, zone_month AS month, zone_day AS day, zone_hour AS hour,
+       year BETWEEN 1 AND 9999 AND try(make_date(year, month, day)) IS NOT NULL AS promotable, count(*) AS n_rows,
+       count(*) - count(DISTINCT (texts, processing_time)) AS repeated,
+       count(*) FILTER ([year(t), month(t), day(t), hour(t)] <> [zone_year, zone_month, zone_day, zone_hour]) AS misfiled,
+       count(*) FILTER (trim(concat(title, author_fname, author_lname), ' ') = '') AS empty,
+       count(*) FILTER (texts IS DISTINCT FROM [trim(text, ' ') FOR text IN texts]) AS padded
+FROM (SELECT *, processing_time AT TIME ZONE 'UTC' AS t, [title, author_fname, author_lname] AS texts FROM raw_zone)
+GROUP BY zone_year, zone_month, zone_day, zone_hour
+"""
+
 RECORD_REGISTER_SQL = f"""{_ZONES_SQL}
 SELECT {_TRIMMED_SQL}, min(date_partition) AS first_date, max(date_partition) AS last_date, count(*) AS n_rows,
        CASE WHEN last_date < DATE '2025-01-01' THEN 'kept' WHEN first_date >= DATE '2025-01-01' THEN 'inserted'
@@ -128,10 +139,20 @@ def dedup_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that were never promoted, were promoted too often, or have left the raw zone."""
-    differences = reconcile(raw_rows(spark, data_dir), processed_rows(spark, data_dir))
+    differences = zones.reconcile(raw_rows(spark, data_dir), processed_rows(spark, data_dir))
     return differences.select("date_partition", "hour", "processing_time", *RECORD, "raw_rows", "processed_rows")
 
 
+def raw_zone_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw hour: whether promotion will skip it, and its misfiled, repeated, empty and padded rows."""
+    return zones.folder_health(raw_rows(spark, data_dir), RECORD)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed records that differ only in case, spacing or Unicode form, with their usual spelling."""
+    return zones.spelling_variants(processed_rows(spark, data_dir), RECORD)
+
+
 def merge_record_register(spark: SparkSession, data_dir: str, first_merged: date = _NEW_YEAR) -> DataFrame:
     """Start a register from earlier processed dates, merge in each later raw date, and return it."""
     work = Workspace(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from leafline.books import BOOK_SCHEMA, BOOK_TOPIC, RECORD, RECORD_SCHEMA
 from leafline.functions.text import byte_length
 from leafline.jobs.promote import backfill
-from leafline.operators.encode import decode_nested, encode_children, encode_nested, encode_rows, row_content, type_of
+from leafline.operators import encode
 from leafline.plans.staging import Workspace
 from leafline.sources.tables import read_spread, read_table, stream_table, table_path
 from leafline.sources.topics import FolderTopic
@@ -27,6 +27,9 @@ def _element_sql(tag: str, text: str) -> str:
 _FITS_XML_SQL = r"NOT regexp_matches(document, '[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]')"
 _AUTHOR_SQL = f"""CASE WHEN author IS NOT NULL THEN concat(
     '<author>', {_element_sql("fname", "author.fname")}, {_element_sql("lname", "author.lname")}, '</author>') END"""
+_OFFERS_SQL = f"""string_agg(
+    concat('<offer id="', offer_id, '">', {_element_sql("shop", "shop")}, '<price>' || price || '</price>',
+           '<stock>' || stock || '</stock>', '</offer>'), '' ORDER BY offer_id)"""
 
 PUBLISHED_MESSAGES_SQL = """
 SELECT 'books' AS topic, NULL::VARCHAR AS msg_key, xml_content, strlen(xml_content) AS payload_bytes FROM xml_messages
@@ -55,9 +58,7 @@ FROM (
 
 NESTED_DOCUMENTS_SQL = f"""
 WITH offers AS (
-    SELECT book_id, count(*) AS n_offers, string_agg(
-        concat('<offer id="', offer_id, '">', {_element_sql("shop", "shop")}, '<price>' || price || '</price>',
-               '<stock>' || stock || '</stock>', '</offer>'), '' ORDER BY offer_id) AS markup
+    SELECT book_id, count(*) AS n_offers, {_OFFERS_SQL} AS markup
     FROM (SELECT DISTINCT * FROM book_offers) GROUP BY book_id)
 SELECT book_id, CASE WHEN {_FITS_XML_SQL} THEN document END AS xml_content, coalesce(n_offers, 0) AS n_offers
 FROM (
@@ -66,6 +67,29 @@ FROM (
     FROM book_rows LEFT JOIN offers USING (book_id))
 """
 
+PAGED_DOCUMENTS_SQL = f"""
+WITH offers AS (
+    SELECT book_id, page, count(*) AS n_offers, {_OFFERS_SQL} AS markup
+    FROM (SELECT *, (row_number() OVER (PARTITION BY book_id ORDER BY offer_id) + 49) // 50 AS page
+          FROM (SELECT DISTINCT * FROM book_offers))
+    GROUP BY book_id, page)
+SELECT book_id, number AS page, pages, CASE WHEN {_FITS_XML_SQL} THEN document END AS xml_content,
+       coalesce(n_offers, 0) AS n_offers
+FROM (
+    SELECT book_id, n_offers, coalesce(page, 1) AS number, count(*) OVER (PARTITION BY book_id) AS pages,
+           concat('<book id="', book_id, '" page="', number, '" pages="', pages, '">',
+                  {_element_sql("title", "title")}, '<offers>', markup, '</offers></book>') AS document
+    FROM book_rows LEFT JOIN offers USING (book_id))
+"""
+
+REPUBLISHED_RECORDS_SQL = f"""
+WITH book_rows AS (
+    SELECT title, CASE WHEN coalesce(author_fname, author_lname) IS NOT NULL
+                       THEN struct_pack(fname := author_fname, lname := author_lname) END AS author
+    FROM processed_zone)
+{PUBLISHED_BOOKS_SQL}
+"""
+
 ORDER_LINES_SQL = """
 SELECT o_orderkey, o_totalprice, o_orderdate, l_linenumber, l_partkey, l_quantity, l_extendedprice, l_shipdate
 FROM orders LEFT JOIN lineitem ON l_orderkey = o_orderkey
@@ -75,29 +99,39 @@ FROM orders LEFT JOIN lineitem ON l_orderkey = o_orderkey
 def xml_encode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each whole catalogue row as a document, with its numbers, dates, struct and list."""
     books = read_spread(spark, data_dir, "book_rows")
-    content = row_content(books, attributes={"book_id": "id"}, item_tags={"subjects": "subject"})
-    return encode_rows(books, "book", content).select("book_id", "xml_content")
+    content = encode.row_content(books, attributes={"book_id": "id"}, item_tags={"subjects": "subject"})
+    return encode.encode_rows(books, "book", content).select("book_id", "xml_content")
 
 
 def xml_encode_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book with all its offers as one document."""
     offer = F.struct(F.col("offer_id").alias("@id"), "shop", "price", "stock")
-    offers = encode_children(read_table(spark, data_dir, "book_offers"), "book_id", "offer", offer, child_id="offer_id")
+    offers = encode.encode_children(read_table(spark, data_dir, "book_offers"), "book_id", "offer", offer, child_id="offer_id")
     book = F.struct(F.col("book_id").alias("@id"), "title")
-    nested = encode_nested(read_table(spark, data_dir, "book_rows"), offers, "book_id", "book", book, wrapper="offers")
+    nested = encode.encode_nested(read_table(spark, data_dir, "book_rows"), offers, "book_id", "book", book, wrapper="offers")
     return nested.select("book_id", "xml_content", F.col("n_children").alias("n_offers"))
 
 
+def xml_encode_paged(spark: SparkSession, data_dir: str, page_size: int = 50) -> DataFrame:
+    """Each book's offers spread over numbered documents, so that no message outgrows a broker's limit."""
+    offer = F.struct(F.col("offer_id").alias("@id"), "shop", "price", "stock")
+    offers = read_table(spark, data_dir, "book_offers")
+    pages = encode.page_children(offers, "book_id", "offer", offer, "offer_id", page_size)
+    book = F.struct(F.col("book_id").alias("@id"), "title")
+    paged = encode.encode_paged(read_table(spark, data_dir, "book_rows"), pages, "book_id", "book", book, "offers")
+    return paged.select("book_id", "page", "pages", "xml_content", F.col("n_children").alias("n_offers"))
+
+
 def order_xml_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each order with its lines as one nested message, and read typed rows from the messages alone."""
     orders = read_table(spark, data_dir, "orders")
     lines = read_spread(spark, data_dir, "lineitem").withColumnRenamed("l_orderkey", "o_orderkey")
     order = F.struct(*[F.col(name).alias(tag) for name, tag in _ORDER_TAGS.items()])
     line = F.struct(*[F.col(name).alias(tag) for name, tag in _LINE_TAGS.items()])
-    messages = encode_nested(orders, encode_children(lines, "o_orderkey", "line", line), "o_orderkey", "order", order)
+    messages = encode.encode_nested(orders, encode.encode_children(lines, "o_orderkey", "line", line), "o_orderkey", "order", order)
 
-    schema = type_of(orders, order).add("line", T.ArrayType(type_of(lines, line)))
-    return decode_nested(messages, schema, "line").select(
+    schema = encode.type_of(orders, order).add("line", T.ArrayType(encode.type_of(lines, line)))
+    return encode.decode_nested(messages, schema, "line").select(
         *[F.col(tag).alias(name) for name, tag in _ORDER_TAGS.items()],
         *[F.col("line")[tag].alias(name) for name, tag in _LINE_TAGS.items()],
     )
@@ -119,6 +153,15 @@ def publish_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read(spark).select(F.col("msg_value").cast("string").alias("xml_content"))
 
 
+def republish_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nest the processed zone's flat records again and publish them, to refill a topic that has expired."""
+    work = Workspace(spark, data_dir)
+    topic = FolderTopic(work.path("topic"), BOOK_TOPIC)
+    records = read_spread(spark, data_dir, "processed_zone")
+    publish_rows(records, topic, "book", work.path("rejects"), encode.nested_content(BOOK_SCHEMA))
+    return topic.read(spark).select(F.col("msg_value").cast("string").alias("xml_content"))
+
+
 def publish_ingest_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three jobs in a row on the catalogue, and return the processed zone."""
     work = Workspace(spark, data_dir)

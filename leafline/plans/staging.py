@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from leafline.analysis.conformance import Declared, read_declared_schemas
 from leafline.functions.names import HOUR_FOLDERS
 from leafline.runtime import scratch_folder
 from leafline.sources.appender import write_by_folder
@@ -29,6 +30,12 @@ def processed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "processed_zone").withColumnRenamed("zone_hour", "hour")
 
 
+def declared_roots(spark: SparkSession, data_dir: str) -> Declared:
+    """The declared schemas by root tag. A root in a namespace counts as undeclared."""
+    schemas = read_declared_schemas(read_table(spark, data_dir, "declared_fields"))
+    return {label: fields for label, fields in schemas.items() if not label.startswith("{")}
+
+
 class Workspace:
     """The zones, quarantine and checkpoint of one run, all empty at first."""
 
@@ -43,11 +50,6 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
 
-    def store(self, rows: DataFrame, name: str) -> DataFrame:
-        """Write a table and read it back."""
-        rows.write.parquet(self.path(name))
-        return self._spark.read.schema(rows.schema).parquet(self.path(name))
-
     def load_raw_zone(self) -> RawZone:
         write_by_folder(raw_rows(self._spark, self._data_dir), HOUR_FOLDERS, lambda out: out.parquet(self.raw.path))
         return self.raw

@@ -1,6 +1,6 @@
 """Parquet tables that lie in a folder as ``<name>.parquet``, each a file or a folder of files."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from leafline.functions.layout import Schema, as_struct
+from leafline.runtime import scratch_folder
 from leafline.sources.files import Folder
 
 # Stored bytes per task: less isn't worth starting a task for, and more splits well by itself.
@@ -67,3 +68,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     if not Folder(spark, path).exists():
         return small_table(spark, [], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def read_or_build(spark: SparkSession, path: str | None, build: Callable[[], DataFrame]) -> DataFrame:
+    """A summary or model that is stored by the first run and only read by later ones.
+
+    Without a ``path`` it goes to scratch space, and so lasts as long as the application.
+    """
+    table = Folder(spark, path or f"{scratch_folder(spark)}/rows")
+    if not table.exists():
+        table.write_atomically(build().write.parquet)
+    return spark.read.parquet(str(table))

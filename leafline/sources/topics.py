@@ -5,14 +5,15 @@ Both give rows with the columns of ``MESSAGE_SCHEMA``, so jobs don't know which
 
 import json
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leafline.functions.text import constant
 from leafline.settings import require_settings
-from leafline.sources.appender import Appender
+from leafline.sources.appender import Appender, BatchWriter
 from leafline.sources.files import Folder
 
 MESSAGE_SCHEMA = (
@@ -29,9 +30,6 @@ EVERY_TOPIC = "*"
 # "earliest", "latest", or the first offset to read by partition. Others start at their earliest.
 StartingOffsets = str | Mapping[int, int]
 
-# Sends the ``msg_value`` column of a batch. The token tells a repeated batch from a new one.
-Sender = Callable[[DataFrame, str], None]
-
 _KAFKA_EARLIEST = -2
 
 
@@ -58,7 +56,9 @@ class KafkaTopic:
         """All messages that the topic holds now."""
         return from_kafka_rows(spark.read.format("kafka").options(**self.source_options("earliest")).load())
 
-    def sender(self, spark: SparkSession) -> Sender:
+    def sender(self, spark: SparkSession) -> BatchWriter:
+        """Sends the ``msg_value`` of each row as a keyless message."""
+
         def send(messages: DataFrame, token: str) -> None:
             values = messages.select(F.col("msg_value").alias("value"))
             values.write.format("kafka").options(**self.sink_options()).save()
@@ -105,15 +105,15 @@ class FolderTopic:
         messages = self._subscribe(reader)
         if isinstance(starting_offsets, str) or not starting_offsets:
             return messages
-        starts = F.create_map(*[F.lit(number).cast("bigint") for pair in starting_offsets.items() for number in pair])
-        start = F.try_element_at(starts, F.col("partition_id"))
+        start = constant(starting_offsets, "map<string, bigint>").cast("map<bigint, bigint>")[F.col("partition_id")]
         return messages.where(start.isNull() | (F.col("msg_offset") >= start))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
         return self._subscribe(spark.read)
 
-    def sender(self, spark: SparkSession) -> Sender:
+    def sender(self, spark: SparkSession) -> BatchWriter:
+        """Sends the ``msg_value`` of each row as a keyless message."""
         append = Appender(spark, str(Folder(spark, self.folder).create()))
 
         def send(messages: DataFrame, token: str) -> None:

@@ -1,9 +1,12 @@
 """The stored tables of a feed: the raw zone by hour, the processed zone by date, and the quarantine."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,13 +14,15 @@ from leafline.functions.layout import Schema, as_struct
 from leafline.functions.names import HOUR_FOLDERS, quoted
 from leafline.functions.utc import utc_date
 from leafline.settings import require_settings
-from leafline.sources.appender import Appender, new_token, write_by_folder
+from leafline.sources.appender import Appender, BatchWriter, new_token, write_by_folder
 from leafline.sources.files import Folder
 from leafline.sources.tables import read_or_empty, small_table
 from leafline.sources.topics import MESSAGE_SCHEMA
 
 MAX_FILES_PER_DATE = 8
 
+_PARALLEL_LISTINGS = 8
+
 # Year, month, day and hour.
 Hour = tuple[int, int, int, int]
 
@@ -49,6 +54,12 @@ class RawZone:
         parts = (day.year, day.month, day.day)
         return self._read(list(_folders_between(self._root, (), parts, parts)), schema)
 
+    def read_each(self, dates: Sequence[date]) -> dict[date, DataFrame]:
+        """Each of these dates that has rows, with the columns of its own files."""
+        with ThreadPoolExecutor(_PARALLEL_LISTINGS) as pool:
+            tables = pool.map(inheritable_thread_target(self.spark)(self.read_date), dates)
+            return {day: rows for day, rows in zip(dates, tables) if rows is not None}
+
     def read_hours(self, first: Hour, last: Hour, schema: Schema | None = None) -> DataFrame | None:
         """The rows from one hour's folder to another's, both included. No other hour is opened."""
         return self._read(list(_folders_between(self._root, (), tuple(first), tuple(last))), schema)
@@ -82,8 +93,9 @@ class RawZone:
         if not folders:
             return None if schema is None else small_table(self.spark, [], _raw_schema(schema))
         reader = self.spark.read.option("basePath", self.path)
-        reader = reader.option("mergeSchema", True) if schema is None else reader.schema(_raw_schema(schema))
-        return reader.parquet(*map(str, folders))
+        if schema is None:
+            return _read_merged(reader, folders)
+        return reader.schema(_raw_schema(schema)).parquet(*map(str, folders))
 
 
 class ProcessedZone:
@@ -105,7 +117,7 @@ class ProcessedZone:
         if schema is not None:
             stored = read_or_empty(self.spark, self.path, _processed_schema(schema))
         elif self._root.children():
-            stored = self.spark.read.option("mergeSchema", True).parquet(self.path)
+            stored = _read_merged(self.spark.read, [self._root])
         for copy in self._unfinished_rewrites():
             reader = self.spark.read if schema is None else self.spark.read.schema(stored.schema)
             rows = reader.parquet(str(copy))
@@ -185,14 +197,10 @@ class Quarantine:
             refused = refused.join(self.read(), ["topic", "partition_id", "msg_offset"], "left_anti")
         self.appender()(refused, new_token())
 
-    def appender(self):
+    def appender(self) -> BatchWriter:
         append = Appender(self.spark, self.path, ["arrival_date"])
-        columns = as_struct(self.SCHEMA).fieldNames()
-
-        def set_aside(refused: DataFrame, token: str) -> None:
-            append(refused.withColumn("arrival_date", utc_date("processing_time")).select(*columns), token)
-
-        return set_aside
+        columns = [*as_struct(self.SCHEMA).fieldNames()[:-1], utc_date("processing_time").alias("arrival_date")]
+        return lambda refused, token: append(refused.select(*columns), token)
 
 
 def on_dates(dates: Iterable[date]) -> Column:
@@ -200,6 +208,15 @@ def on_dates(dates: Iterable[date]) -> Column:
     return F.col("date_partition").isin(*dates)
 
 
+def _read_merged(reader: DataFrameReader, folders: Sequence[Folder]) -> DataFrame | None:
+    try:
+        return reader.option("mergeSchema", True).parquet(*map(str, folders))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
 def _raw_schema(record: Schema) -> T.StructType:
     times = [T.StructField(name, T.IntegerType()) for name in HOUR_FOLDERS]
     return T.StructType([*as_struct(record), T.StructField("processing_time", T.TimestampType()), *times])

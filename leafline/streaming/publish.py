@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leafline.operators.encode import encodable, encode_rows, row_content
 from leafline.settings import require_settings
-from leafline.sources.appender import Appender, new_token
+from leafline.sources.appender import Appender, BatchWriter, new_token
 from leafline.sources.topics import Topic
-from leafline.streaming.runner import BatchWriter, StreamOptions, start_stream
+from leafline.streaming.runner import StreamOptions, start_stream
 
 PUBLISH_EVERY = timedelta(seconds=10)
 

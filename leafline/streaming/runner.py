@@ -1,19 +1,22 @@
 """Starting streams: checkpoint, trigger and state settings in one place."""
 
-from collections.abc import Callable
+import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from leafline.functions.utc import interval
 from leafline.runtime import session_settings
 from leafline.settings import require_settings
+from leafline.sources.appender import BatchWriter
 from leafline.sources.files import Folder
 
-# Takes a batch and a token that is the same only when Spark repeats that very batch.
-BatchWriter = Callable[[DataFrame, str], None]
+logger = logging.getLogger(__name__)
+
+_LOG_EVERY_SECONDS = 10
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -75,6 +78,25 @@ def start_stream(rows: DataFrame, write: BatchWriter, options: StreamOptions, mo
         return writer.start(checkpointLocation=str(options.checkpoint))
 
 
+def await_logged(query: StreamingQuery) -> None:
+    """Wait for a stream to end, logging each batch. Its failure is raised."""
+    logged, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(_LOG_EVERY_SECONDS)
+        for batch in query.recentProgress:
+            if batch.batchId > logged and batch.numInputRows:
+                logged = batch.batchId
+                remembered = sum(state.numRowsTotal for state in batch.stateOperators)
+                logger.info(
+                    "Batch %d: %d rows read in %d ms, %d dropped as late, %d keys in state",
+                    *(logged, batch.numInputRows, batch.batchDuration, _late_rows(batch), remembered),
+                )
+
+
 def dropped_as_late(query: StreamingQuery) -> int:
-    """How many rows the query's recent batches dropped for being behind the watermark."""
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    """How many rows the query's recent batches, by default a hundred, dropped as behind the watermark."""
+    return sum(map(_late_rows, query.recentProgress))
+
+
+def _late_rows(batch: StreamingQueryProgress) -> int:
+    return sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)

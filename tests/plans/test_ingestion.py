@@ -2,7 +2,7 @@ import re
 from datetime import UTC, datetime, timedelta
 
 from leafline.plans import ingestion
-from tests.support.plain_xml import FORBIDDEN, parse
+from tests.support.plain_xml import FORBIDDEN, parse, why_bad
 from tests.support.tables import assert_same, grouped
 
 HOUR = timedelta(hours=1)
@@ -104,6 +104,22 @@ def test_quarantine_replay(tables):
     assert_same(rows, [(*at, bool(doc), *(doc.record() if doc else [None] * 3)) for at, doc in repaired.items()])
 
 
+def test_quarantine_triage(tables):
+    schema = (
+        f"msg_key string, reason string, fault string, first_seen timestamp, {POSITION}, last_seen timestamp, "
+        "messages bigint, recoverable bigint"
+    )
+    found = grouped((row[:2], row[2:]) for row in tables.run(ingestion.quarantine_triage, schema))
+    bad = grouped(((m.msg_key, why_bad(m.msg_value)), m) for m in tables.log if not m.doc)
+    assert found.keys() == bad.keys()
+    for key, messages in bad.items():
+        faults, *first, last, counts, recoverable = zip(*found[key])
+        assert len(set(faults)) == len(faults) and not re.search("line|byte", " ".join(faults))
+        assert min(zip(*first)) == (messages[0].processing_time, *messages[0].position)
+        assert (max(last), sum(counts)) == (messages[-1].processing_time, len(messages))
+        assert sum(recoverable) == sum(bool(_repaired(m.msg_value)) for m in messages)
+
+
 def test_repair_broken_markup(tables):
     rows = tables.run(ingestion.repair_broken_markup, f"{POSITION}, damage string, outcome string, {RECORD}")
     assert_same([row[:2] for row in rows], [m.position for m in tables.log if not m.doc and not _repaired(m.msg_value)])

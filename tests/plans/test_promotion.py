@@ -1,3 +1,6 @@
+import unicodedata
+from collections import Counter
+
 from leafline.plans import promotion
 from tests.support.plain_xml import stripped, trimmed
 from tests.support.tables import assert_same, grouped
@@ -49,6 +52,28 @@ def test_reconcile_zones(tables):
     assert_same(tables.run(promotion.reconcile_zones, schema), tables.sql(promotion.ZONE_DIFFERENCES_SQL))
 
 
+def test_raw_zone_health(tables):
+    schema = (
+        "year int, month int, day int, hour int, promotable boolean, n_rows bigint, repeated bigint, "
+        "misfiled bigint, empty bigint, padded bigint"
+    )
+    assert_same(tables.run(promotion.raw_zone_health, schema), tables.sql(promotion.FOLDER_HEALTH_SQL))
+
+
+def test_spelling_variants(tables):
+    def loosely(record):
+        return tuple(" ".join(unicodedata.normalize("NFC", text or "").casefold().split()) for text in record)
+
+    def preference(record):
+        return -counts[record], len("".join(filter(None, record))), [(text is not None, text) for text in record]
+
+    counts = Counter((row.title, row.author_fname, row.author_lname) for row in tables.rows("processed_zone"))
+    groups = [sorted(group, key=preference) for group in grouped((loosely(r), r) for r in counts).values()]
+    schema = f"{RECORD}, n_rows bigint, usual_title string, usual_author_fname string, usual_author_lname string"
+    expected = [(*variant, counts[variant], *usual) for usual, *variants in groups for variant in variants]
+    assert_same(tables.run(promotion.spelling_variants, schema), expected)
+
+
 def test_merge_record_register(tables):
     rows = tables.run(promotion.merge_record_register, f"{RECORD}, first_date date, last_date date, n_rows bigint, status string")
     assert_same(rows, tables.sql(promotion.RECORD_REGISTER_SQL))

@@ -219,10 +219,10 @@ def _books(pick, log):
 
 
 def _offers(pick):
-    books = [None, 999, *range(30), *[4] * 15]
+    books = [None, 999, *range(30), *[4] * 25]
     offers = [
         (number, pick.choice(books), pick.choice(TEXTS), pick.choice([None, Decimal("5.00")]), pick.choice([None, -2]))
-        for number in pick.sample(range(-9_000, 9_000), 120)
+        for number in pick.sample(range(-9_000, 9_000), 300)
     ]
     return offers + offers[:15] + [(10_000, 9, "bell\x07", None, None)]
 
@@ -270,7 +270,7 @@ def _orders(pick):
     keys = [*range(15), 99, *[3] * 8]
     lines = [
         (pick.choice(keys), pick.choice([None, 1]), pick.choice([None, -(2**63)]), *pick.sample(doubles, 2), pick.choice(times))
-        for _ in range(90)
+        for _ in range(1500)
     ]
     return {
         "orders": [(number, pick.choice(doubles), pick.choice(times)) for number in range(20)],

@@ -65,7 +65,7 @@ def test_offset_reports_are_the_same_in_tiny_blocks(tables):
     assert_same(rows_of(consumer_lag(log, commits, block_size=4)), tables.sql(CONSUMER_LAG_SQL))
 
 
-@pytest.mark.parametrize("length", [5, 6, 700])
+@pytest.mark.parametrize("length", [3, 4, 5, 6, 16, 700])
 def test_long_chains_hubs_and_loops(spark, length):
     chain = [(node, node - 1) for node in range(1, length + 1)]
     spokes = [(node, 1) for node in range(10_000, 10_300)]
