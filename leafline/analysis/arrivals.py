@@ -26,11 +26,8 @@ def first_arrivals(log: DataFrame) -> DataFrame:
 def hourly_accounting(log: DataFrame) -> DataFrame:
     """Per arrival hour, the messages ``received``, split into ``bad``, ``new_records`` and ``repeats``."""
     good = F.col("good")
-    per_record = (
-        book_records(log, on_error="mark")
-        .groupBy(F.col("xml_error").isNull().alias("good"), *RECORD, period_start("processing_time", HOUR).alias("hour_start"))
-        .count()
-    )
+    messages = book_records(log, on_error="mark").withColumn("good", F.col("xml_error").isNull())
+    per_record = messages.groupBy(good, *RECORD, period_start("processing_time", HOUR).alias("hour_start")).count()
     # By now even the most repeated record has only one row per hour.
     first_hour = F.min("hour_start").over(Window.partitionBy(good, *RECORD))
     return (
@@ -74,8 +71,6 @@ def late_messages(log: DataFrame, limit: timedelta = HOUR) -> DataFrame:
     """The messages whose sender's time is over ``limit`` behind that of an earlier arrival."""
     newest = greatest_before(log, "processing_time", "msg_time", "newest_seen")
     behind = micros_between("msg_time", "newest_seen")
-    return (
-        lookup(log, newest, ["processing_time"], "inner")
-        .where(behind > micros(limit))
-        .select(*POSITION, "msg_key", "msg_time", "newest_seen", floor_div(behind, micros(SECOND)).alias("behind_seconds"))
-    )
+    late = lookup(log, newest, ["processing_time"], "inner").where(behind > micros(limit))
+    seconds = floor_div(behind, micros(SECOND))
+    return late.select(*POSITION, "msg_key", "msg_time", "newest_seen", seconds.alias("behind_seconds"))

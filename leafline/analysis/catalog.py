@@ -24,7 +24,9 @@ def delivery_status(books: DataFrame, log: DataFrame) -> DataFrame:
     messages = book_records(log, "isbn").select(isbn_digits("isbn").alias("isbn"), _comparable(*RECORD))
     by_record = materialize(messages.dropna().groupBy("isbn", "record").agg(F.count("*").alias("intact")))
     by_isbn = by_record.groupBy("isbn").agg(F.sum("intact").alias("messages"))
-    wanted = books.select("book_id", isbn_digits("isbn").alias("isbn"), _comparable("title", "author.fname", "author.lname"))
+    wanted = books.select(
+        "book_id", isbn_digits("isbn").alias("isbn"), _comparable("title", "author.fname", "author.lname")
+    )
     counted = lookup(lookup(wanted, by_record, ["isbn", "record"]), by_isbn, ["isbn"]).fillna(0, ["messages", "intact"])
     status = (
         F.when(F.col("isbn").isNull(), "no_isbn")

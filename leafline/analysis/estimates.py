@@ -34,7 +34,9 @@ def distinct_records(summaries: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_records"),
     ]
     starts = {"hour": F.col("hour_start"), "day": period_start("hour_start", DAY)}
-    periods = F.array(*[F.struct(F.lit(name).alias("level"), start.alias("period_start")) for name, start in starts.items()])
+    periods = F.array(
+        *[F.struct(F.lit(name).alias("level"), start.alias("period_start")) for name, start in starts.items()]
+    )
     by_period = summaries.select("*", F.inline(periods)).groupBy("level", "period_start").agg(*totals)
     return by_period.unionByName(summaries.agg(F.lit("all").alias("level"), *totals), allowMissingColumns=True)
 

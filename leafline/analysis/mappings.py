@@ -30,19 +30,23 @@ def suggest_mappings(log: DataFrame, fields: Sequence[str]) -> DataFrame:
         _weigh(values, sizes),
         **{field: F.max(F.when(path == field, F.col("fit")[index])) for index, field in enumerate(fields)},
     )
-    candidates = []
-    for index, field in enumerate(fields):
-        shared, fit = F.col("shared")[index], F.col("fit")[index]
-        likeness = F.least(F.exp(fit - own_fit[field]), F.lit(1.0)) if sizes[field] else F.lit(0.0)
-        confidence = F.round(F.when(shared > 0.5, (1 + shared) / 2).otherwise(likeness / 2), 6)
-        candidate = F.struct(
-            (shared > 0.5).alias("overlaps"), fit.alias("fit"), F.lit(field).alias("field"), confidence.alias("confidence")
-        )
-        candidates.append(F.when(F.col("letters") & ((shared > 0.5) | (likeness >= _LEAST_LIKENESS)), candidate))
-    best = F.array_max(F.array(*candidates))
-    return evidence.where(~path.isin(*fields)).select(
-        path, "n_values", best["field"].alias("suggested_field"), F.coalesce(best["confidence"], F.lit(0.0)).alias("confidence")
+    # The best candidate has shared values, or else the best fit.
+    best = F.array_max(F.array(*[_candidate(index, field, own_fit[field]) for index, field in enumerate(fields)]))
+    confidence = F.coalesce(best["confidence"], F.lit(0.0))
+    others = evidence.where(~path.isin(*fields))
+    return others.select(path, "n_values", best["field"].alias("suggested_field"), confidence.alias("confidence"))
+
+
+def _candidate(index: int, field: str, own_fit: float | None) -> Column:
+    """One field as a path's match, or null. Confidence is above a half only for shared values."""
+    shared, fit = F.col("shared")[index], F.col("fit")[index]
+    likeness = F.lit(0.0) if own_fit is None else F.least(F.exp(fit - own_fit), F.lit(1.0))
+    overlaps = shared > 0.5
+    confidence = F.round(F.when(overlaps, (1 + shared) / 2).otherwise(likeness / 2), 6)
+    candidate = F.struct(
+        overlaps.alias("overlaps"), fit.alias("fit"), F.lit(field).alias("field"), confidence.alias("confidence")
     )
+    return F.when(F.col("letters") & (overlaps | (likeness >= _LEAST_LIKENESS)), candidate)
 
 
 def _weigh(values: DataFrame, sizes: dict[str, int]) -> DataFrame:
@@ -60,7 +64,9 @@ def _weigh(values: DataFrame, sizes: dict[str, int]) -> DataFrame:
     )
     seen = [F.coalesce(F.col("learned")[index], F.lit(0)) for index in range(len(sizes))]
     weight = F.when(~whole, count)
-    fits = [F.sum(weight * F.log((times + 0.5) / (size + 1))) / F.sum(weight) for times, size in zip(seen, sizes.values())]
+    fits = [
+        F.sum(weight * F.log((times + 0.5) / (size + 1))) / F.sum(weight) for times, size in zip(seen, sizes.values())
+    ]
     return (
         lookup(traits, learned, ["kind", "trait"])
         .groupBy("path")

@@ -105,4 +105,5 @@ def _complete(salvaged: DataFrame, good: DataFrame) -> DataFrame:
         .otherwise("partial")
     )
     values = [F.when(F.col("outcome") == "completed", twin[name]).otherwise(F.col(name)).alias(name) for name in RECORD]
-    return lookup(salvaged, unambiguous, ["title"]).withColumn("outcome", outcome).select(*POSITION, "damage", "outcome", *values)
+    matched = lookup(salvaged, unambiguous, ["title"]).withColumn("outcome", outcome)
+    return matched.select(*POSITION, "damage", "outcome", *values)

@@ -59,7 +59,11 @@ def path_types(documents: DataFrame, column: str = "xml_content") -> DataFrame:
         .select("root", F.inline(F.transform("leaves", with_repeat)))
         .withColumn("text", strip_xml_space(text))
         .groupBy("root", "path")
-        .agg(inferred.alias("inferred_type"), F.bool_or("again").alias("repeated"), F.count_if(~F.col("again")).alias("have"))
+        .agg(
+            inferred.alias("inferred_type"),
+            F.bool_or("again").alias("repeated"),
+            F.count_if(~F.col("again")).alias("have"),
+        )
     )
     roots = paths.where(F.col("path") == "").select("root", F.col("have").alias("documents"))
     return lookup(paths.where(F.col("path") != ""), roots, ["root"]).select(

@@ -32,7 +32,7 @@ def column_name(path: str, reserved: Collection[str] = ()) -> str:
     """The name under which a path is stored in a wide table.
 
     A plain lower-case path is its own name. Any other path, and one that a time column or
-    ``reserved`` takes, gets a readable stem and a hash, as in ``bin_code__5f1d0c9ab2``. The name
+    ``reserved`` takes, gets a readable stem and a hash, as in ``bin_code__11c7126057``. The name
     depends on the path alone, so files written on different days always agree, and no two names
     differ only by case.
     """

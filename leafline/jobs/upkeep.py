@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafline.functions.layout import Schema
 from leafline.functions.names import quoted
 from leafline.operators.dedup import keep_first
 from leafline.runtime import materialize_measured
+from leafline.sources.tables import small_table
 from leafline.sources.zones import MAX_FILES_PER_DATE, ProcessedZone, on_dates
 
 
@@ -45,11 +47,10 @@ def drop_duplicates(zone: ProcessedZone, record: Sequence[str], max_files: int =
     return dates
 
 
-def file_report(stored: DataFrame) -> DataFrame:
-    """Per date of a zone that was just read: ``n_rows``, ``n_distinct_rows`` and the ``files`` they lie in."""
-    rows = stored.select("date_partition", F.struct("*").alias("row"), F.col("_metadata.file_name").alias("file"))
-    return rows.groupBy("date_partition").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("row").alias("n_distinct_rows"),
-        F.count_distinct("file").cast("int").alias("files"),
-    )
+def file_report(zone: ProcessedZone, schema: Schema) -> DataFrame:
+    """Per date: ``n_rows``, ``n_distinct_rows`` and the number of data ``files``."""
+    stored = zone.read(schema)
+    copies = stored.groupBy(*map(quoted, stored.columns)).agg(F.count("*").alias("_copies"))
+    rows = copies.groupBy("date_partition").agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_distinct_rows"))
+    files = small_table(zone.spark, zone.file_counts().items(), "date_partition date, files int")
+    return rows.join(files, "date_partition")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leafline.functions.names import quoted
 from leafline.functions.utc import floor_div, micros
 from leafline.operators.joins import lookup
 from leafline.runtime import materialize
@@ -20,9 +21,9 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *meas
 
 def count_differences(left: DataFrame, right: DataFrame, left_count: str, right_count: str) -> DataFrame:
     """Every distinct row of two tables with how often each holds it. Null equals null."""
-    both = left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False)), True)
-    columns = [both[index] for index, name in enumerate(both.columns) if name != "_left"]
-    return both.groupBy(*columns).agg(F.count_if("_left").alias(left_count), F.count_if(~F.col("_left")).alias(right_count))
+    both = left.withColumn("_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
+    rows = both.groupBy(*[quoted(name) for name in both.columns if name != "_left"])
+    return rows.agg(F.count("_left").alias(left_count), F.count_if(F.col("_left").isNull()).alias(right_count))
 
 
 def keep_spaced(

@@ -26,7 +26,9 @@ def columns_for(paths: Iterable[str], reserved: Collection[str] = ()) -> Columns
 
 def wide_schema(columns: Columns) -> T.StructType:
     """The columns as a schema. Each field keeps its path in the metadata, which Parquet stores."""
-    return T.StructType([T.StructField(name, T.StringType(), metadata={"path": path}) for path, name in columns.items()])
+    return T.StructType(
+        [T.StructField(name, T.StringType(), metadata={"path": path}) for path, name in columns.items()]
+    )
 
 
 def discover_paths(flat: DataFrame, max_columns: int = MAX_COLUMNS) -> list[str]:

@@ -49,7 +49,8 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each consumer group has left to read, and where its position has expired."""
-    return offsets.consumer_lag(read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "offset_commits"))
+    log = read_table(spark, data_dir, "topic_records")
+    return offsets.consumer_lag(log, read_table(spark, data_dir, "offset_commits"))
 
 
 def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,8 @@ def watermark_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which catalogue books reached the topic intact, altered or not at all."""
-    return catalog.delivery_status(read_table(spark, data_dir, "book_rows"), read_spread(spark, data_dir, "topic_records"))
+    books = read_table(spark, data_dir, "book_rows")
+    return catalog.delivery_status(books, read_spread(spark, data_dir, "topic_records"))
 
 
 def field_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

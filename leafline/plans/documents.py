@@ -38,9 +38,8 @@ def stamp_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's arrival time and hour folder, beside the stamp it would get if it had none."""
     kept = columns.with_hour_folders(columns.stamp_processing_time(read_table(spark, data_dir, "topic_records")))
     by_clock = columns.stamp_processing_time(kept.withColumnRenamed("processing_time", "kept_time"))
-    return by_clock.select(
-        *POSITION, F.col("kept_time").alias("processing_time"), *HOUR_FOLDERS, F.col("processing_time").alias("clock_time")
-    )
+    both = by_clock.select(*POSITION, "kept_time", *HOUR_FOLDERS, F.col("processing_time").alias("clock_time"))
+    return both.withColumnRenamed("kept_time", "processing_time")
 
 
 def trim_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,9 @@ def ingest_discovered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_statistics(records, columns).drop("n_rows")
 
 
-def ingest_restart(spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 2, 1, tzinfo=UTC)) -> DataFrame:
+def ingest_restart(
+    spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 2, 1, tzinfo=UTC)
+) -> DataFrame:
     """Ingest up to ``stop_at``, restart for the rest and once more for nothing, and return the zone."""
     work = Workspace(spark, data_dir)
     run = F.when(F.col("processing_time") < F.lit(stop_at), 1).otherwise(2)

@@ -71,7 +71,8 @@ def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unseen_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's records that the processed zone has never held."""
     work = Workspace(spark, data_dir)
-    unseen, history = UnseenRecords(spark, work.path("unseen")), stream_table(spark, table_path(data_dir, "processed_zone"))
+    unseen = UnseenRecords(spark, work.path("unseen"))
+    history = stream_table(spark, table_path(data_dir, "processed_zone"))
     work.stream_log(lambda messages, options: unseen.start(messages, history, options))
     return unseen.read()
 

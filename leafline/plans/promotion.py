@@ -19,7 +19,7 @@ from leafline.streaming.promote import start_promotion
 
 _NEW_YEAR = date(2025, 1, 1)
 
-_TRIMMED_SQL = "trim(title, ' ') AS title, trim(author_fname, ' ') AS author_fname, trim(author_lname, ' ') AS author_lname"
+_TRIMMED_SQL = ", ".join(f"trim({name}, ' ') AS {name}" for name in RECORD)
 _ZONES_SQL = f"""
 WITH due AS (
     SELECT {_TRIMMED_SQL}, processing_time, zone_hour AS hour,
@@ -69,7 +69,8 @@ FOLDER_HEALTH_SQL = """
 SELECT zone_year AS year, zone_month AS month, zone_day AS day, zone_hour AS hour,
        year BETWEEN 1 AND 9999 AND try(make_date(year, month, day)) IS NOT NULL AS promotable, count(*) AS n_rows,
        count(*) - count(DISTINCT (texts, processing_time)) AS repeated,
-       count(*) FILTER ([year(t), month(t), day(t), hour(t)] <> [zone_year, zone_month, zone_day, zone_hour]) AS misfiled,
+       count(*) FILTER (
+           [year(t), month(t), day(t), hour(t)] <> [zone_year, zone_month, zone_day, zone_hour]) AS misfiled,
        count(*) FILTER (trim(concat(title, author_fname, author_lname), ' ') = '') AS empty,
        count(*) FILTER (texts IS DISTINCT FROM [trim(text, ' ') FOR text IN texts]) AS padded
 FROM (SELECT *, processing_time AT TIME ZONE 'UTC' AS t, [title, author_fname, author_lname] AS texts FROM raw_zone)

@@ -1,6 +1,6 @@
 """Encode table rows as XML and publish them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +16,9 @@ from leafline.streaming.publish import publish_documents, publish_rows
 
 # The tag that carries each column of an order and of its lines.
 _ORDER_TAGS = {"o_orderkey": "key", "o_totalprice": "total", "o_orderdate": "placed"}
-_LINE_TAGS = {"l_linenumber": "no", "l_partkey": "part", "l_quantity": "qty", "l_extendedprice": "price", "l_shipdate": "sent"}
+_LINE_TAGS = {
+    "l_linenumber": "no", "l_partkey": "part", "l_quantity": "qty", "l_extendedprice": "price", "l_shipdate": "sent"
+}
 
 
 def _element_sql(tag: str, text: str) -> str:
@@ -63,7 +65,8 @@ WITH offers AS (
 SELECT book_id, CASE WHEN {_FITS_XML_SQL} THEN document END AS xml_content, coalesce(n_offers, 0) AS n_offers
 FROM (
     SELECT book_id, n_offers, concat(
-        '<book id="', book_id, '">', {_element_sql("title", "title")}, '<offers>', markup, '</offers></book>') AS document
+        '<book id="', book_id, '">', {_element_sql("title", "title")},
+        '<offers>', markup, '</offers></book>') AS document
     FROM book_rows LEFT JOIN offers USING (book_id))
 """
 
@@ -105,20 +108,17 @@ def xml_encode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_encode_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book with all its offers as one document."""
-    offer = F.struct(F.col("offer_id").alias("@id"), "shop", "price", "stock")
-    offers = encode.encode_children(read_table(spark, data_dir, "book_offers"), "book_id", "offer", offer, child_id="offer_id")
-    book = F.struct(F.col("book_id").alias("@id"), "title")
-    nested = encode.encode_nested(read_table(spark, data_dir, "book_rows"), offers, "book_id", "book", book, wrapper="offers")
+    books, offers = read_table(spark, data_dir, "book_rows"), read_table(spark, data_dir, "book_offers")
+    children = encode.encode_children(offers, "book_id", "offer", _offer_content(), child_id="offer_id")
+    nested = encode.encode_nested(books, children, "book_id", "book", _book_heading(), wrapper="offers")
     return nested.select("book_id", "xml_content", F.col("n_children").alias("n_offers"))
 
 
 def xml_encode_paged(spark: SparkSession, data_dir: str, page_size: int = 50) -> DataFrame:
     """Each book's offers spread over numbered documents, so that no message outgrows a broker's limit."""
-    offer = F.struct(F.col("offer_id").alias("@id"), "shop", "price", "stock")
-    offers = read_table(spark, data_dir, "book_offers")
-    pages = encode.page_children(offers, "book_id", "offer", offer, "offer_id", page_size)
-    book = F.struct(F.col("book_id").alias("@id"), "title")
-    paged = encode.encode_paged(read_table(spark, data_dir, "book_rows"), pages, "book_id", "book", book, "offers")
+    books, offers = read_table(spark, data_dir, "book_rows"), read_table(spark, data_dir, "book_offers")
+    pages = encode.page_children(offers, "book_id", "offer", _offer_content(), "offer_id", page_size)
+    paged = encode.encode_paged(books, pages, "book_id", "book", _book_heading(), wrapper="offers")
     return paged.select("book_id", "page", "pages", "xml_content", F.col("n_children").alias("n_offers"))
 
 
@@ -128,7 +128,8 @@ def order_xml_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_spread(spark, data_dir, "lineitem").withColumnRenamed("l_orderkey", "o_orderkey")
     order = F.struct(*[F.col(name).alias(tag) for name, tag in _ORDER_TAGS.items()])
     line = F.struct(*[F.col(name).alias(tag) for name, tag in _LINE_TAGS.items()])
-    messages = encode.encode_nested(orders, encode.encode_children(lines, "o_orderkey", "line", line), "o_orderkey", "order", order)
+    children = encode.encode_children(lines, "o_orderkey", "line", line)
+    messages = encode.encode_nested(orders, children, "o_orderkey", "order", order)
 
     schema = encode.type_of(orders, order).add("line", T.ArrayType(encode.type_of(lines, line)))
     return encode.decode_nested(messages, schema, "line").select(
@@ -171,6 +172,14 @@ def publish_ingest_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.processed.read(RECORD_SCHEMA).select(*RECORD, "date_partition")
 
 
+def _book_heading() -> Column:
+    return F.struct(F.col("book_id").alias("@id"), "title")
+
+
+def _offer_content() -> Column:
+    return F.struct(F.col("offer_id").alias("@id"), "shop", "price", "stock")
+
+
 def _publish_catalogue(spark: SparkSession, data_dir: str, work: Workspace) -> FolderTopic:
     topic = FolderTopic(work.path("topic"), BOOK_TOPIC)
     books = read_spread(spark, data_dir, "book_rows").select("book_id", "title", "author")

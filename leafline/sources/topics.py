@@ -30,6 +30,7 @@ EVERY_TOPIC = "*"
 # "earliest", "latest", or the first offset to read by partition. Others start at their earliest.
 StartingOffsets = str | Mapping[int, int]
 
+_KAFKA_FORMAT = "kafka"
 _KAFKA_EARLIEST = -2
 
 
@@ -50,18 +51,18 @@ class KafkaTopic:
         require_settings(bootstrap_servers=self.bootstrap_servers, topic=self.name)
 
     def read_stream(self, spark: SparkSession, starting_offsets: StartingOffsets = "earliest") -> DataFrame:
-        return from_kafka_rows(spark.readStream.format("kafka").options(**self.source_options(starting_offsets)).load())
+        return from_kafka_rows(spark.readStream.load(format=_KAFKA_FORMAT, **self.source_options(starting_offsets)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return from_kafka_rows(spark.read.format("kafka").options(**self.source_options("earliest")).load())
+        return from_kafka_rows(spark.read.load(format=_KAFKA_FORMAT, **self.source_options("earliest")))
 
     def sender(self, spark: SparkSession) -> BatchWriter:
         """Sends the ``msg_value`` of each row as a keyless message."""
 
         def send(messages: DataFrame, token: str) -> None:
             values = messages.select(F.col("msg_value").alias("value"))
-            values.write.format("kafka").options(**self.sink_options()).save()
+            values.write.save(format=_KAFKA_FORMAT, **self.sink_options())
 
         return send
 

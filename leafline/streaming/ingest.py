@@ -84,7 +84,8 @@ class Ingest:
 
     def outcomes(self, messages: DataFrame) -> DataFrame:
         """A ``record`` for each message that isn't a copy, or ``refused`` for each bad one."""
-        packed = stamp_processing_time(messages).select(F.struct("*").alias("_message"), F.col("msg_value").alias("_xml"))
+        stamped = stamp_processing_time(messages)
+        packed = stamped.select(F.struct("*").alias("_message"), F.col("msg_value").alias("_xml"))
         flat = self.flatten(packed, "_xml", on_error="mark")
         columns = [name for name in flat.columns if name not in (*packed.columns, "xml_error")]
         if clashes := [name for name in columns if name.lower() in TIME_COLUMNS]:

@@ -34,7 +34,8 @@ class QuarantineReplay:
         )
         tried = flatten_declared(mended, "_xml", self._schema, "mark")
         record = [quoted(name) for name in self._record.fieldNames()]
-        tried = tried.select("topic", *POSITION, F.col("xml_error").isNull().alias("recovered"), *record, "processing_time")
+        recovered = F.col("xml_error").isNull().alias("recovered")
+        tried = tried.select("topic", *POSITION, recovered, *record, "processing_time")
         land, note = self._raw.appender(), Appender(self._raw.spark, self._outcomes)
 
         def write(batch: DataFrame, token: str) -> None:

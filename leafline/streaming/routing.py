@@ -73,7 +73,8 @@ class Router:
         filled = F.lit(None).cast("int")
         if destination in self._columns:
             filled = F.size(F.array_compact(F.array(*self._columns[destination].values())))
-        return self.read(destination).select("message_id", F.lit(destination).alias("destination"), filled.alias("filled"))
+        table = self.read(destination)
+        return table.select("message_id", F.lit(destination).alias("destination"), filled.alias("filled"))
 
     def _table_rows(self, routed: DataFrame, destination: str) -> DataFrame:
         if destination in self._columns:

@@ -33,7 +33,9 @@ _DEFAULTS = {
 
 # On a mounted disk the usual manager starts several shell commands for every checkpoint file.
 _MOUNTED_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 

@@ -46,7 +46,10 @@ def test_late_record_audit(tables):
 
 
 def test_dedup_records(tables):
-    schema = f"{RECORD_COLUMNS}, partition_id bigint, msg_offset bigint, processing_time timestamp, copies bigint, spellings bigint"
+    schema = (
+        f"{RECORD_COLUMNS}, partition_id bigint, msg_offset bigint, processing_time timestamp, "
+        "copies bigint, spellings bigint"
+    )
     expected = [
         (*record, *copies[0].position, copies[0].processing_time, len(copies), len({m.msg_value for m in copies}))
         for record, copies in grouped((m.doc.record(), m) for m in tables.good).items()
@@ -70,7 +73,9 @@ def test_watermark_sizing(tables):
     arrivals = grouped((m.doc.record(), m.processing_time) for m in tables.good)
     gaps = [later - earlier for times in arrivals.values() for earlier, later in pairwise(times)]
     caught = {minutes: sum(gap <= timedelta(minutes=minutes) for gap in gaps) for minutes in (1, 10, 60, 360, 1440)}
-    assert_same(rows, [(minutes, len(gaps), count, count / len(gaps) if gaps else None) for minutes, count in caught.items()])
+    assert_same(
+        rows, [(minutes, len(gaps), count, count / len(gaps) if gaps else None) for minutes, count in caught.items()]
+    )
 
 
 def test_delivery_audit(tables):
@@ -81,9 +86,13 @@ def test_delivery_audit(tables):
     for book in tables.rows("book_rows"):
         record = comparable([book.title, *(book.author.values() if book.author else [None] * 2)])
         sent = [comparable(map(values.get, RECORD)) for values in messages[isbn(book.isbn)]]
-        status = "no_isbn" if not isbn(book.isbn) else "delivered" if record in sent else "altered" if sent else "missing"
+        status = "no_isbn" if not isbn(
+            book.isbn
+        ) else "delivered" if record in sent else "altered" if sent else "missing"
         expected.append((book.book_id, len(sent), sent.count(record), status))
-    assert_same(tables.run(audits.delivery_audit, "book_id bigint, messages bigint, intact bigint, status string"), expected)
+    assert_same(
+        tables.run(audits.delivery_audit, "book_id bigint, messages bigint, intact bigint, status string"), expected
+    )
 
 
 def test_field_change_history(tables):
@@ -134,14 +143,19 @@ def test_approx_delay_quantiles(tables):
     assert_same([row[:3] for row in rows], [(key, p, len(sent)) for key, sent in senders.items() for p in (50, 95, 99)])
     for key, percentile, count, delay, size in rows:
         ranks = slice(max((percentile - 1) * count // 100 - 1, 0), math.ceil((percentile + 1) * count / 100))
-        assert delay in sorted((m.processing_time - m.msg_time) // timedelta(microseconds=1) for m in senders[key])[ranks]
+        delays = [(m.processing_time - m.msg_time) // timedelta(microseconds=1) for m in senders[key]]
+        assert delay in sorted(delays)[ranks]
         assert size in sorted(len(m.msg_value or b"") for m in senders[key])[ranks]
 
 
 def test_approx_distinct_records(tables):
-    rows = tables.run(audits.approx_distinct_records, "level string, period_start timestamp, n_rows bigint, approx_records bigint")
+    rows = tables.run(
+        audits.approx_distinct_records, "level string, period_start timestamp, n_rows bigint, approx_records bigint"
+    )
     stored = [(_hour(row.processing_time), _record(row)) for row in tables.rows("raw_zone")]
-    periods = grouped((key, record) for hour, record in stored for key in [("hour", hour), ("day", hour.replace(hour=0))])
+    periods = grouped(
+        (key, record) for hour, record in stored for key in [("hour", hour), ("day", hour.replace(hour=0))]
+    )
     periods["all", None] = [record for _, record in stored]
     assert_same([row[:3] for row in rows], [(*key, len(records)) for key, records in periods.items()])
     for level, start, _, guess in rows:

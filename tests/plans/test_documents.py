@@ -13,7 +13,9 @@ RECORD = "title string, author_fname string, author_lname string"
 
 
 def test_decode_payload(tables):
-    rows = tables.run(documents.decode_payload, f"{POSITION}, xml_content string, valid_utf8 boolean, payload_bytes bigint")
+    rows = tables.run(
+        documents.decode_payload, f"{POSITION}, xml_content string, valid_utf8 boolean, payload_bytes bigint"
+    )
     assert_same(rows, tables.sql(documents.DECODED_PAYLOADS_SQL))
 
 
@@ -48,7 +50,8 @@ def _normalized(root):
             return escaped(node)
         tag, more = name(node.tag), {'"': "&quot;", "\n": "&#10;", "\r": "&#13;", "\t": "&#09;"}
         attributes = "".join(f' {name(key)}="{escaped(value, more)}"' for key, value in node.attributes.items())
-        return f"<{tag}{attributes}>{''.join(map(write, node.content))}</{tag}>" if node.content else f"<{tag}{attributes} />"
+        content = "".join(map(write, node.content))
+        return f"<{tag}{attributes}>{content}</{tag}>" if content else f"<{tag}{attributes} />"
 
     body, after_tag = write(root), len(name(root.tag)) + 1
     declarations = "".join(f' xmlns:{prefixes[uri]}="{uri}"' for uri in sorted(prefixes, key=prefixes.get))
@@ -62,7 +65,9 @@ def test_xml_normalize(tables):
 
 def test_xml_quarantine_bad(tables):
     rows = tables.run(documents.xml_quarantine_bad, f"{POSITION}, msg_key string, reason string, detail string")
-    assert_same([row[:-1] for row in rows], [(*m.position, m.msg_key, why_bad(m.msg_value)) for m in tables.log if not m.doc])
+    assert_same(
+        [row[:-1] for row in rows], [(*m.position, m.msg_key, why_bad(m.msg_value)) for m in tables.log if not m.doc]
+    )
     assert all(row[-1] for row in rows)
 
 
@@ -92,7 +97,9 @@ def _nodes(node, location, position):
 
 def test_xml_flatten_lossless(tables):
     schema = "message_id bigint, location string, kind string, position int, value string"
-    expected = [(number, *node) for number, doc in tables.documents.items() for node in _nodes(doc, f"/{doc.tag}[1]", 1)]
+    expected = [
+        (number, *node) for number, doc in tables.documents.items() for node in _nodes(doc, f"/{doc.tag}[1]", 1)
+    ]
     assert_same(tables.run(documents.xml_flatten_lossless, schema), expected)
 
 
@@ -118,13 +125,17 @@ def test_xml_flatten_typed(tables):
 
 
 def test_xml_repeated_to_rows(tables):
-    rows = tables.run(documents.xml_repeated_to_rows, f"{POSITION}, position int, shop string, price string, stock string")
+    rows = tables.run(
+        documents.xml_repeated_to_rows, f"{POSITION}, position int, shop string, price string, stock string"
+    )
     expected = []
     for message in tables.good:
         offers = [offer for group in message.doc.named("offers") for offer in group.named("offer")]
         for place, offer in enumerate(offers, 1):
             values = offer.values()
-            expected.append((*message.position, place, offer.attributes.get("shop"), values.get("price"), values.get("stock")))
+            expected.append(
+                (*message.position, place, offer.attributes.get("shop"), values.get("price"), values.get("stock"))
+            )
     assert_same(rows, expected)
 
 

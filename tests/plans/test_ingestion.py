@@ -31,7 +31,9 @@ def test_ingest_any_shape(tables):
 
 
 def test_ingest_discovered_columns(tables):
-    rows = tables.run(ingestion.ingest_discovered_columns, "path string, position int, filled bigint, distinct_values bigint")
+    rows = tables.run(
+        ingestion.ingest_discovered_columns, "path string, position int, filled bigint, distinct_values bigint"
+    )
     paths = sorted({path for m in tables.good for path in m.doc.fields()})
     records = {frozenset(field for field in m.doc.fields().items() if field[1]) for m in tables.good}
     values = grouped(field for record in records for field in record)
@@ -41,7 +43,9 @@ def test_ingest_discovered_columns(tables):
 def test_ingest_restart(tables):
     rows = tables.run(ingestion.ingest_restart, f"{RECORD}, run int, processing_time timestamp")
     arrivals, stop = _arrivals(tables), datetime(2025, 2, 1, tzinfo=UTC)
-    assert_same([row[:4] for row in rows], [(*record, 1 if times[0] < stop else 2) for record, times in arrivals.items()])
+    assert_same(
+        [row[:4] for row in rows], [(*record, 1 if times[0] < stop else 2) for record, times in arrivals.items()]
+    )
     assert all(row[4] in arrivals[row[:3]] and (row[4] < stop) == (row[3] == 1) for row in rows)
 
 

@@ -22,7 +22,9 @@ def test_stream_bad_rate_alerts(tables):
         latest = time.replace(minute=time.minute // 15 * 15, second=0, microsecond=0)
         return [latest - timedelta(minutes=back) for back in (0, 15, 30, 45)]
 
-    rows = tables.run(monitoring.stream_bad_rate_alerts, "msg_key string, window_start timestamp, messages bigint, bad bigint")
+    rows = tables.run(
+        monitoring.stream_bad_rate_alerts, "msg_key string, window_start timestamp, messages bigint, bad bigint"
+    )
     windows = grouped(((m.msg_key, start), not m.doc) for m in tables.log for start in starts(m.processing_time))
     assert_same(rows, [(*key, len(bad), sum(bad)) for key, bad in windows.items() if sum(bad) >= max(5, len(bad) / 5)])
 
@@ -48,7 +50,9 @@ def test_stream_catalog_upsert(tables):
 
 def test_stream_unseen_records(tables):
     known = {trimmed((row.title, row.author_fname, row.author_lname)) for row in tables.rows("processed_zone")}
-    assert_same(tables.run(monitoring.stream_unseen_records, RECORD), {trimmed(m.doc.record()) for m in tables.good} - known)
+    assert_same(
+        tables.run(monitoring.stream_unseen_records, RECORD), {trimmed(m.doc.record()) for m in tables.good} - known
+    )
 
 
 def test_stream_route_by_root(tables):
@@ -58,4 +62,6 @@ def test_stream_route_by_root(tables):
             expected.append((number, doc.tag, sum(doc.values().get(path) is not None for path in schemas[doc.tag])))
         else:
             expected.append((number, "_undeclared" if doc else "_bad", None))
-    assert_same(tables.run(monitoring.stream_route_by_root, "message_id bigint, destination string, filled int"), expected)
+    assert_same(
+        tables.run(monitoring.stream_route_by_root, "message_id bigint, destination string, filled int"), expected
+    )

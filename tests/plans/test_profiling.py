@@ -17,11 +17,17 @@ def _elements(tables):
 
 def _schemas(tables):
     fields = sorted(tables.rows("declared_fields"), key=lambda field: (field.field_pos, field.field_name))
-    return {label: dict(pairs) for label, pairs in grouped((f.schema_label, (f.field_name, f.field_type)) for f in fields).items()}
+    return {
+        label: dict(pairs)
+        for label, pairs in grouped((f.schema_label, (f.field_name, f.field_type)) for f in fields).items()
+    }
 
 
 def test_path_profile(tables):
-    schema = "root string, path string, documents bigint, elements bigint, filled bigint, distinct_values bigint, max_length int"
+    schema = (
+        "root string, path string, documents bigint, elements bigint, filled bigint, "
+        "distinct_values bigint, max_length int"
+    )
     expected = []
     for (root, path), docs in _elements(tables).items():
         filled = [nodes[-1].text for nodes in docs if stripped(nodes[-1].text)]
@@ -85,7 +91,8 @@ def test_schema_drift_daily(tables):
     for day, docs in grouped((m.processing_time.date(), m.doc) for m in tables.good).items():
         counts = Counter(path for doc in docs for path in doc.paths())
         for path in counts | previous:
-            status = "gone" if not counts[path] else "steady" if previous[path] else "returned" if path in ever else "new"
+            arrival = "returned" if path in ever else "new"
+            status = "gone" if not counts[path] else "steady" if previous[path] else arrival
             expected.append((day, path, counts[path], previous[path], status))
         previous, ever = counts, ever | counts.keys()
     schema = "arrival_date date, path string, messages bigint, previous_messages bigint, status string"
@@ -96,12 +103,18 @@ def test_sampled_path_discovery(tables):
     found = dict(tables.run(profiling.sampled_path_discovery, "path string, approx_messages bigint"))
     true = Counter(path for m in tables.good for path in m.doc.paths())
     assert {path for path, count in true.items() if count >= 200} <= found.keys() <= true.keys()
-    assert all(guess % 10 == 0 and abs(guess - true[path]) <= 20 + 15 * true[path] ** 0.5 for path, guess in found.items())
+    assert all(
+        guess % 10 == 0 and abs(guess - true[path]) <= 20 + 15 * true[path] ** 0.5 for path, guess in found.items()
+    )
 
 
 def test_approx_frequent_values(tables):
-    rows = tables.run(profiling.approx_frequent_values, "path string, value string, n_values bigint, approx_count bigint")
-    true = Counter((path, value) for m in tables.good for path, value in m.doc.values().items() if path and stripped(value))
+    rows = tables.run(
+        profiling.approx_frequent_values, "path string, value string, n_values bigint, approx_count bigint"
+    )
+    true = Counter(
+        (path, value) for m in tables.good for path, value in m.doc.values().items() if path and stripped(value)
+    )
     totals = Counter(path for path, _ in true.elements())
     assert {key for key, count in true.items() if count * 50 >= totals[key[0]]} <= {row[:2] for row in rows}
     for path, value, total, guess in rows:
@@ -109,7 +122,9 @@ def test_approx_frequent_values(tables):
 
 
 def test_suggest_path_mappings(tables):
-    rows = tables.run(profiling.suggest_path_mappings, "path string, n_values bigint, suggested_field string, confidence double")
+    rows = tables.run(
+        profiling.suggest_path_mappings, "path string, n_values bigint, suggested_field string, confidence double"
+    )
     pairs = {(path, stripped(value)) for m in tables.good for path, value in m.doc.values().items()}
     values = grouped(pair for pair in pairs if all(pair))
     assert_same([row[:2] for row in rows], [(path, len(found)) for path, found in values.items() if path not in RECORD])
@@ -123,7 +138,9 @@ def test_suggest_path_mappings(tables):
 
 
 def test_score_unusual_messages(tables):
-    rows = tables.run(profiling.score_unusual_messages, "partition_id bigint, msg_offset bigint, msg_key string, surprise double")
+    rows = tables.run(
+        profiling.score_unusual_messages, "partition_id bigint, msg_offset bigint, msg_key string, surprise double"
+    )
     expected = {}
     for key, messages in grouped((m.msg_key, (m.position, m.doc.paths())) for m in tables.good).items():
         used = Counter(path for _, paths in messages for path in paths)
@@ -163,6 +180,8 @@ def _validated(doc, schemas):
 
 
 def test_validate_documents(tables):
-    rows = tables.run(profiling.validate_documents, "message_id bigint, verdict string, n_missing int, n_mistyped int, n_extra int")
+    rows = tables.run(
+        profiling.validate_documents, "message_id bigint, verdict string, n_missing int, n_mistyped int, n_extra int"
+    )
     schemas = _schemas(tables)
     assert_same(rows, [(number, *_validated(doc, schemas)) for number, doc in tables.all_documents.items()])

@@ -22,7 +22,9 @@ def test_stream_promote(tables):
 
 
 def test_promote_catch_up(tables):
-    rows = tables.run(promotion.promote_catch_up, "date_partition date, action string, rows_before bigint, rows_after bigint")
+    rows = tables.run(
+        promotion.promote_catch_up, "date_partition date, action string, rows_before bigint, rows_after bigint"
+    )
     assert_same(rows, tables.sql(promotion.STALE_DATES_SQL))
 
 
@@ -48,7 +50,10 @@ def test_dedup_processed_zone(tables):
 
 
 def test_reconcile_zones(tables):
-    schema = f"date_partition date, hour int, processing_time timestamp, {RECORD}, raw_rows bigint, processed_rows bigint"
+    schema = (
+        f"date_partition date, hour int, processing_time timestamp, {RECORD}, raw_rows bigint, "
+        "processed_rows bigint"
+    )
     assert_same(tables.run(promotion.reconcile_zones, schema), tables.sql(promotion.ZONE_DIFFERENCES_SQL))
 
 
@@ -75,5 +80,7 @@ def test_spelling_variants(tables):
 
 
 def test_merge_record_register(tables):
-    rows = tables.run(promotion.merge_record_register, f"{RECORD}, first_date date, last_date date, n_rows bigint, status string")
+    rows = tables.run(
+        promotion.merge_record_register, f"{RECORD}, first_date date, last_date date, n_rows bigint, status string"
+    )
     assert_same(rows, tables.sql(promotion.RECORD_REGISTER_SQL))

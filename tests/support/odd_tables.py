@@ -36,7 +36,8 @@ GOOD_DOCUMENTS = [
     '<book xmlns="urn:x"><title>spaced</title><author><fname>F</fname></author></book>',
     '<book xmlns:n="http://e.example/v1.0" xmlns:unused="urn:u" n:a="1" xml:lang="en"><n:title>x</n:title></book>',
     '<book q="&quot;&#10;&#9;&#13;&lt;>"><Title>cased</Title><TITLE>loud</TITLE><title>plain</title></book>',
-    "<book><year>2020</year><Hour>3</Hour><processing_time>t</processing_time><date_partition>d</date_partition></book>",
+    "<book><year>2020</year><Hour>3</Hour><processing_time>t</processing_time></book>",
+    "<book><date_partition>d</date_partition></book>",
     "<book><message_id>m</message_id><fields>f</fields><value>v</value><path>p</path><_text>t</_text></book>",
     "<book><xml_error>e</xml_error><record>r</record><topic>t</topic><date>d</date><position>1</position></book>",
     "<stock><isbn>007</isbn><on-hand> 12 </on-hand><bin.code>0370</bin.code><reorder>true</reorder><größe/></stock>",
@@ -49,7 +50,8 @@ GOOD_DOCUMENTS = [
     "<catalog><book><author><lname>L</lname></author><book><title>inner</title></book></book></catalog>",
     "<book><title>outer</title><book><title>inner</title></book></book>",
     '<book><pages> 007 </pages><price currency="">-1.5</price><published>2024-02-29</published></book>',
-    '<book><pages>2147483648</pages><price currency="EUR">1</price><price>1.005</price><published>2024-1-1</published></book>',
+    '<book><pages>2147483648</pages><price currency="EUR">1</price><price>1.005</price>'
+    "<published>2024-1-1</published></book>",
     "<book><pages>+1</pages><price>12345678</price><published>2023-02-29</published></book>",
     "<book><pages>-2147483648</pages><price>.5</price><published>\n</published></book>",
     "<book><pages>٣</pages><price>9999999.99\n</price><published>2024-01-01T00</published></book>",
@@ -124,7 +126,9 @@ def write_odd_tables(folder, empty=False, seed=7):
     rows = {
         "topic_records": log,
         "offset_commits": _commits(pick, log),
-        "xml_messages": [(n, text, None) for n, text in enumerate(GOOD_DOCUMENTS + BAD_DOCUMENTS + GOOD_DOCUMENTS[8:16])],
+        "xml_messages": [
+            (n, text, None) for n, text in enumerate(GOOD_DOCUMENTS + BAD_DOCUMENTS + GOOD_DOCUMENTS[8:16])
+        ],
         "book_rows": _books(pick, log),
         "book_offers": _offers(pick),
         "raw_zone": raw,
@@ -153,7 +157,9 @@ def _payloads(pick):
     documents += [_book(isbn=new, replaces=old) for old, new in zip(editions, editions[1:])]
     documents += [_book(isbn=a, replaces=b) for a, b in [(1, 1), (2, 3), (3, 2), (4, 3), (5, "0-0"), (6, 999)]]
     linked = pick.sample(range(990, 1020), 20)
-    documents += [_book(title=f"Twin {n}", author_lname="T", isbn=code) for n in range(19) for code in linked[n : n + 2]]
+    documents += [
+        _book(title=f"Twin {n}", author_lname="T", isbn=code) for n in range(19) for code in linked[n : n + 2]
+    ]
     documents += [_book(title=f"Tale of {n}", name=f" Tale of {n}", code=n) for n in range(22)]
     for _ in range(90):
         documents.append(
@@ -191,7 +197,12 @@ def _log(pick):
 def _commits(pick, log):
     rows = [("raw_ingest", 9, 5, _START), ("expired", 0, 1, _START), ("ahead", 1, 2**40, _START)]
     for _, _, _, partition, offset, *_ in pick.sample([row for row in log if row[3] < 5], 14):
-        commit = (pick.choice(["raw_ingest", "audit"]), partition, offset + pick.randrange(2), _START + pick.randrange(2) * _TICK)
+        commit = (
+            pick.choice(["raw_ingest", "audit"]),
+            partition,
+            offset + pick.randrange(2),
+            _START + pick.randrange(2) * _TICK,
+        )
         rows += [commit] * pick.choice([1, 2])
     return rows
 
@@ -232,7 +243,10 @@ def _raw_zone(pick):
     folders += [(2024, 13, 1, 0), (2025, 1, 1, 0), (2025, 1, 1, 5), (2025, 1, 1, 6), (2025, 1, 1, 10), (2025, 1, 1, -1)]
     folders += [(2025, 1, 2, 9), (2025, 1, 10, 24), (2025, 2, 30, 1)]
     times = [datetime(2024, 12, 29, 5, tzinfo=UTC) + timedelta(hours=hours) - _TICK for hours in (1, 60, 67, 73, 100)]
-    rows = [(pick.choice(TEXTS), pick.choice(TEXTS[:5]), None, pick.choice(times), *pick.choice(folders)) for _ in range(160)]
+    rows = [
+        (pick.choice(TEXTS), pick.choice(TEXTS[:5]), None, pick.choice(times), *pick.choice(folders))
+        for _ in range(160)
+    ]
     return rows + rows[:30] + [("Stuck", "S", "S", times[2], 2025, 1, 1, 0)] * 90
 
 
@@ -243,7 +257,10 @@ def _processed_zone(pick, raw):
     current = [promoted(row) for row in raw if row[4:7] == (2024, 12, 29)]
     untrimmed = [(*row[:4], row[7], date(2024, 12, 31)) for row in raw if row[4:7] == (2024, 12, 31)]
     partial = [promoted(row) for row in raw if row[4:] == (2025, 1, 1, 0)] * 2
-    old = [(pick.choice(TEXTS), None, None, _START + pick.randrange(2) * _TICK, n % 12, date(2024, 12, 1)) for n in range(40)]
+    old = [
+        (pick.choice(TEXTS), None, None, _START + pick.randrange(2) * _TICK, n % 12, date(2024, 12, 1))
+        for n in range(40)
+    ]
     return current + untrimmed + partial + old + [("Clean", "C", "C", _START, 1, date(2024, 12, 2))]
 
 
@@ -266,10 +283,21 @@ def _declared_fields():
 
 def _orders(pick):
     doubles = [None, 0.1, -0.0, 1e-320, 1.7e308, 12345678.9, float("nan"), float("inf"), float("-inf")]
-    times = [None, datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 1), datetime(1500, 1, 1, 0, 0, 0, 120_000)]
+    times = [
+        None,
+        datetime(2024, 3, 10, 2, 30),
+        datetime(1969, 12, 31, 23, 59, 59, 1),
+        datetime(1500, 1, 1, 0, 0, 0, 120_000),
+    ]
     keys = [*range(15), 99, *[3] * 8]
     lines = [
-        (pick.choice(keys), pick.choice([None, 1]), pick.choice([None, -(2**63)]), *pick.sample(doubles, 2), pick.choice(times))
+        (
+            pick.choice(keys),
+            pick.choice([None, 1]),
+            pick.choice([None, -(2**63)]),
+            *pick.sample(doubles, 2),
+            pick.choice(times),
+        )
         for _ in range(1500)
     ]
     return {

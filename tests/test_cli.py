@@ -17,7 +17,9 @@ FOLDERS = ["topic_folder", "raw_zone", "processed_zone", "quarantine", "replay_o
 
 
 def write_settings(folder, **changes):
-    values = {"topic": "books", "root": "book", "schema": BOOK_SCHEMA, **{name: folder / name for name in FOLDERS}, **changes}
+    values = {
+        "topic": "books", "root": "book", "schema": BOOK_SCHEMA, **{name: folder / name for name in FOLDERS}, **changes
+    }
     (folder / "feed.toml").write_text("".join(f'{name} = "{value}"\n' for name, value in values.items() if value))
     return str(folder / "feed.toml")
 
@@ -73,6 +75,7 @@ def test_the_example_settings_load(spark):
 def test_plans_can_be_listed_and_run(spark, tmp_path, capsys):
     main(["plans"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_plans())
-    write_table(frame(spark, [(" a ",)], "title string"), tmp_path / "book_rows.parquet")
-    main(["plan", "trim_strings", str(tmp_path), "--output", str(tmp_path / "result")])
-    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [("a",)]
+    documents = frame(spark, [(1, "<r><a><b>x</b></a></r>")], "message_id bigint, xml_content string")
+    write_table(documents, tmp_path / "xml_messages.parquet")
+    main(["plan", "xml_flatten_paths", str(tmp_path), "sep='/'", "--output", str(tmp_path / "result")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result")).dropna()) == [(1, "a/b", "x")]

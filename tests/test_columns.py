@@ -11,7 +11,9 @@ DECLARED = "title string, pages int"
 
 
 def test_only_outer_spaces_of_top_level_strings_go(spark):
-    rows = frame(spark, [(1, text, [text]) for text in ("  a ", " \ta\n ", "   ", None)], "n int, `a.b` string, l array<string>")
+    rows = frame(
+        spark, [(1, text, [text]) for text in ("  a ", " \ta\n ", "   ", None)], "n int, `a.b` string, l array<string>"
+    )
     trimmed = trim_strings(rows)
     assert trimmed.schema == rows.schema
     assert rows_of(trimmed) == [(1, "a", ["  a "]), (1, "\ta\n", [" \ta\n "]), (1, "", ["   "]), (1, None, [None])]

@@ -20,7 +20,8 @@ NOON = at("12:00")
 
 
 def _word(pick, ending=""):
-    return ("".join(pick.choice("bdgklmnrst") + pick.choice("aeiou") for _ in range(pick.randint(2, 3))) + ending).title()
+    syllables = [pick.choice("bdgklmnrst") + pick.choice("aeiou") for _ in range(pick.randint(2, 3))]
+    return "".join([*syllables, ending]).title()
 
 
 def _record(pick):
@@ -38,7 +39,9 @@ def test_the_bloom_filter_is_small_and_rarely_wrong(spark, tmp_path):
 
 
 def test_distinct_records_are_estimated_from_bounded_summaries(spark):
-    rows = spark.range(400_000).select((F.col("id") % 250_000).alias("a"), F.timestamp_seconds(F.col("id") / 50).alias("processing_time"))
+    rows = spark.range(400_000).select(
+        (F.col("id") % 250_000).alias("a"), F.timestamp_seconds(F.col("id") / 50).alias("processing_time")
+    )
     summaries = estimates.hourly_summaries(rows, ["a"])
     assert summaries.agg(F.max(F.length("sketch"))).first()[0] < 40_000
     total = estimates.distinct_records(summaries).where("level = 'all'").first()
@@ -101,19 +104,27 @@ def test_salvage_recovers_what_the_damage_left_and_invents_nothing(spark):
             f'<book><title lang="en">{title} &amp; <![CDATA[<Co>]]></title>'
             f"<author><fname>{first}</fname><lname>{last}</lname></author></book>"
         )
-        damages = [text[: pick.randrange(6, len(text))], text.replace("<fname>", "<fname><br>"), text.replace("</title>", "")]
+        damages = [
+            text[: pick.randrange(6, len(text))], text.replace("<fname>", "<fname><br>"), text.replace("</title>", "")
+        ]
         messages.append(damages[number % 3])
         truths.append((f"{title} & <Co>", first, last))
     rows = rows_of(salvage_records(log_of(spark, [(text, NOON) for text in messages])))
     assert Counter(row[2] for row in rows) == {"cut_off": 100, "bad_markup": 200}
     for _, offset, damage, _, *record in rows:
         ends = ["]]></", f"{truths[offset][1]}</", f"{truths[offset][2]}</"]
-        assert record == [v if damage != "cut_off" or end in messages[offset] else None for v, end in zip(truths[offset], ends)]
+        assert record == [
+            v if damage != "cut_off" or end in messages[offset] else None for v, end in zip(truths[offset], ends)
+        ]
 
 
 def test_salvage_completes_a_cut_only_from_an_unambiguous_twin(spark):
-    good = [book("One", author_fname="A", author_lname="B"), book("Two", author_fname="C"), book("Two", author_fname="D")]
-    broken = ["<book><title>One</title><au", "<book><title>Two</title><au", "<book><title>One</title><author><fname>Z</fname>"]
+    good = [
+        book("One", author_fname="A", author_lname="B"), book("Two", author_fname="C"), book("Two", author_fname="D")
+    ]
+    broken = [
+        "<book><title>One</title><au", "<book><title>Two</title><au", "<book><title>One</title><author><fname>Z</fname>"
+    ]
     broken += ["<!DOCTYPE b><book><title>One</title></book>", "plain text", None]
     expected = [
         (3, "cut_off", "completed", "One", "A", "B"),
@@ -123,4 +134,6 @@ def test_salvage_completes_a_cut_only_from_an_unambiguous_twin(spark):
         (7, "no_markup", "lost", None, None, None),
         (8, "no_markup", "lost", None, None, None),
     ]
-    assert_same(rows_of(salvage_records(log_of(spark, [(text, NOON) for text in good + broken])).drop("partition_id")), expected)
+    assert_same(
+        rows_of(salvage_records(log_of(spark, [(text, NOON) for text in good + broken])).drop("partition_id")), expected
+    )

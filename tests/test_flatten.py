@@ -52,7 +52,10 @@ def test_parents_can_be_kept_and_the_separator_chosen(spark):
 
 
 def test_declared_columns_follow_the_schema(spark):
-    schema = "`@id` int, z string, tag array<int>, a struct<`@on`: date, line: array<struct<`@n`: int, p: array<string>>>>"
+    schema = (
+        "`@id` int, z string, tag array<int>, a struct<`@on`: date, "
+        "line: array<struct<`@n`: int, p: array<string>>>>"
+    )
     text = '<b id="4"><a on="2024-02-29"><line n="x"><p>1</p><p/></line></a><tag> 1 </tag><tag>no</tag><z>z</z></b>'
     flat = flatten_declared(documents(spark, text).select("xml"), "xml", schema).drop("xml")
     assert flat.schema.simpleString() == flat_schema(schema).simpleString()
@@ -71,7 +74,7 @@ def test_a_bad_document_fails_the_job_unless_told_otherwise(spark):
     with pytest.raises(SparkRuntimeException, match="malformed"):
         flatten_declared(rows, "xml", BOOK_SCHEMA).count()
     assert flatten_declared(rows, "xml", BOOK_SCHEMA, "skip").count() == 1
-    assert [row.xml_error and row.xml_error.reason for row in flatten_paths(rows, "xml", "mark").collect()][-1] == "malformed"
+    assert flatten_paths(rows, "xml", "mark").collect()[-1].xml_error.reason == "malformed"
     with pytest.raises(ValueError, match="on_error"):
         check_documents(rows, "xml", "ignore")
 
@@ -116,7 +119,9 @@ def test_inferred_values_bind_by_path(spark):
     rows = documents(spark, "<b><p>1</p><q>007</q></b>", "<b><q>4</q><p>3</p></b>", "<b><r>5</r></b>", "<b/>")
     wide = flatten_inferred(rows, "xml")
     assert wide.columns == ["id", "p", "q", "r"]
-    assert_same(rows_of(wide), [(0, "1", "007", None), (1, "3", "4", None), (2, None, None, "5"), (3, None, None, None)])
+    assert_same(
+        rows_of(wide), [(0, "1", "007", None), (1, "3", "4", None), (2, None, None, "5"), (3, None, None, None)]
+    )
     with pytest.raises(ValueError, match="over 2 paths"):
         flatten_inferred(rows, "xml", max_columns=2)
 

@@ -55,7 +55,9 @@ def test_copies_are_dropped_for_an_hour_and_then_forgotten(feed):
     expected = zip("abcda", map(at, ["10:00", "10:40", "13:00", "13:05", "13:10"]))
     assert_same(feed.landed(), expected)
     assert remembered == 3
-    assert {str(path.parent) for path in data_files(feed.raw.path)} == {f"year=2024/month=1/day=1/hour={h}" for h in (10, 13)}
+    assert {str(path.parent) for path in data_files(feed.raw.path)} == {
+        f"year=2024/month=1/day=1/hour={h}" for h in (10, 13)
+    }
 
 
 def test_without_a_delay_records_are_remembered_for_ever(feed):
@@ -93,7 +95,9 @@ def test_messages_without_an_arrival_time_are_stamped_by_the_clock(feed):
 def test_any_shape_compares_fields_and_not_markup(feed):
     texts = ["<a><x>1</x><y>2</y></a>", '<b id="1">\n<y>2</y><x>1</x></b>', "<a><x>1</x><y/></a>", "<a><x>1</x></a>"]
     feed.run(*[(text, at("10:00")) for text in texts], flatten=any_shape())
-    assert_same(rows_of(feed.raw.read().select("fields")), zip([{"x": "1", "y": "2"}, {"x": "1", "y": None}, {"x": "1"}]))
+    assert_same(
+        rows_of(feed.raw.read().select("fields")), zip([{"x": "1", "y": "2"}, {"x": "1", "y": None}, {"x": "1"}])
+    )
 
 
 def test_the_job_refuses_incomplete_settings(feed):
@@ -128,14 +132,18 @@ def test_a_replay_lands_each_recovered_record_once_under_its_own_hour(feed, tmp_
     quarantined = data_files(feed.quarantine.path)
     for _ in range(2):
         replay.start(options).awaitTermination()
-    assert_same(rows_of(feed.raw.read().select("title", "day", "hour")), [("good", 1, 10), ("Q & A", 1, 10), ("é", 2, 15)])
+    assert_same(
+        rows_of(feed.raw.read().select("title", "day", "hour")), [("good", 1, 10), ("Q & A", 1, 10), ("é", 2, 15)]
+    )
     assert rows_of(replay.unresolved().select("msg_value")) == [(b"<book>",)]
     assert data_files(feed.quarantine.path) == quarantined
 
 
 def test_a_rebuild_replaces_its_hours_and_can_be_repeated(spark, feed):
     feed.run((book("stale"), at("10:00")), (book("elsewhere"), at("20:00")))
-    log = log_of(spark, [*[(book("a"), at(clock)) for clock in ("10:00", "10:00", "11:00", "11:01", "12:01")], ("", at("9:00"))])
+    log = log_of(
+        spark, [*[(book("a"), at(clock)) for clock in ("10:00", "10:00", "11:00", "11:01", "12:01")], ("", at("9:00"))]
+    )
     for _ in range(2):
         rebuild_raw_zone(log, feed.raw, feed.quarantine, SCHEMA)
         assert_same(feed.landed(), [("a", at("10:00")), ("a", at("11:01")), ("elsewhere", at("20:00"))])

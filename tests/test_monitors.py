@@ -93,7 +93,9 @@ def test_each_document_is_routed_to_one_table(spark, table, feed, tmp_path):
         forget_last_commit(feed.options)
     assert router.read("book").columns == ["message_id", "title", "isbn"]
     assert_same(rows_of(router.read("book")), [(1, " a", "7"), (4, None, None)])
-    assert [rows_of(router.read(name)) for name in (UNDECLARED, BAD, "unused")] == [[(2, "<other/>")], [(3, "<book>")], []]
+    assert [rows_of(router.read(name)) for name in (UNDECLARED, BAD, "unused")] == [
+        [(2, "<other/>")], [(3, "<book>")], []
+    ]
 
 
 def test_a_replay_delivers_whole_batches_in_arrival_order(spark, tmp_path):
@@ -103,5 +105,7 @@ def test_a_replay_delivers_whole_batches_in_arrival_order(spark, tmp_path):
     def note(batch, token):
         seen.append(rows_of(batch.select("processing_time")))
 
-    replay.feed(lambda: start_stream(replay.topic.read_stream(spark), note, StreamOptions(str(tmp_path / "checkpoint"))))
+    replay.feed(
+        lambda: start_stream(replay.topic.read_stream(spark), note, StreamOptions(str(tmp_path / "checkpoint")))
+    )
     assert seen == [[(at(f"{hour}:00"),)] * 3 for hour in range(12)]

@@ -101,7 +101,11 @@ def test_one_unfit_date_fails_the_job_before_any_write(raw, processed, tmp_path,
 def test_a_date_gets_several_writers_but_no_more_than_the_limit(spark, raw, processed):
     for hour in range(12):
         land(raw, FIRST, *map(str, range(50)), hour=hour)
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 50, "spark.sql.files.maxRecordsPerFile": 5}
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": 50,
+        "spark.sql.files.maxRecordsPerFile": 5,
+    }
     with session_settings(spark, settings):
         promote(raw, processed, SCHEMA, FIRST)
     assert 1 < len(files_of(processed, FIRST)) <= 8 and len(titles(processed)) == 600
@@ -152,7 +156,9 @@ def test_continuous_promotion_can_start_before_the_first_file(raw, processed, tm
 
 
 def test_a_range_opens_only_its_own_hours(raw):
-    hours = [(date(2023, 12, 31), 9), (date(2023, 12, 31), 10), (FIRST, 2), (date(2024, 1, 10), 2), (date(2024, 1, 10), 11)]
+    hours = [
+        (date(2023, 12, 31), 9), (date(2023, 12, 31), 10), (FIRST, 2), (date(2024, 1, 10), 2), (date(2024, 1, 10), 11)
+    ]
     for number, (day, hour) in enumerate(hours):
         land(raw, day, str(number), hour=hour)
     rows = raw.read_hours((2023, 12, 31, 10), (2024, 1, 10, 3))
@@ -213,5 +219,7 @@ def test_the_register_counts_a_date_once_in_any_order(spark, tmp_path, monkeypat
         register.merge_date(rows("new", "new"), SECOND)
     for _ in range(2):
         register.merge_date(rows("new", "new"), SECOND)
-    expected = [("old", FIRST, FIRST, 1, "kept"), ("both", FIRST, THIRD, 2, "updated"), ("new", SECOND, THIRD, 3, "inserted")]
+    expected = [
+        ("old", FIRST, FIRST, 1, "kept"), ("both", FIRST, THIRD, 2, "updated"), ("new", SECOND, THIRD, 3, "inserted")
+    ]
     assert_same(rows_of(register.read()), expected)

@@ -8,7 +8,7 @@ from leafline.runtime import materialize, scratch_folder, session_settings
 from leafline.sources.appender import Appender
 from leafline.sources.files import Folder
 from leafline.sources.keyed_table import KeyedTable, latest_per_key
-from leafline.sources.tables import read_spread
+from leafline.sources.tables import read_or_build, read_spread
 from tests.support.feeds import data_files, executed_plan, frame
 from tests.support.tables import assert_same, rows_of
 
@@ -61,6 +61,11 @@ def test_a_keyed_table_keeps_the_latest_rows_through_folds(spark, tmp_path):
     assert len(list(tmp_path.glob("*/base"))) == 2
 
 
+def test_a_kept_table_is_built_only_once(spark, tmp_path):
+    path = str(tmp_path / "kept")
+    assert [read_or_build(spark, path, lambda: spark.range(size)).count() for size in (3, 5)] == [3, 3]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     folder = scratch_folder(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -8,9 +8,12 @@ from leafline.functions.layout import as_struct
 from leafline.settings import MissingSettings
 from leafline.sources.tables import stream_table
 from leafline.sources.topics import MESSAGE_SCHEMA, FolderTopic, KafkaTopic, from_kafka_rows
+from leafline.sources.zones import RawZone
+from leafline.streaming.ingest import Ingest, declared
 from leafline.streaming.publish import publish_documents, publish_rows
 from leafline.streaming.runner import StreamOptions
-from tests.support.feeds import at, forget_last_commit, frame
+from tests.support.feeds import at, book, forget_last_commit, frame
+from tests.support.kafka_stand_in import KAFKA_COLUMNS, StandInConnector
 from tests.support.tables import assert_same, rows_of
 
 
@@ -19,7 +22,9 @@ def test_kafka_options():
     connection = {"kafka.bootstrap.servers": "broker:9092", "maxOffsetsPerTrigger": "5"}
     assert topic.sink_options() == {**connection, "topic": "books"}
     assert topic.source_options("earliest") == {**connection, "subscribe": "books", "startingOffsets": "earliest"}
-    assert json.loads(topic.source_options({"1": 2**33})["startingOffsets"]) == {"books": {"0": -2, "1": 2**33, "2": -2}}
+    assert json.loads(topic.source_options({"1": 2**33})["startingOffsets"]) == {
+        "books": {"0": -2, "1": 2**33, "2": -2}
+    }
     with pytest.raises(MissingSettings, match="partitions"):
         replace(topic, partitions=None).source_options({1: 5})
     with pytest.raises(ValueError, match="oldest"):
@@ -27,12 +32,22 @@ def test_kafka_options():
 
 
 def test_kafka_rows_become_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
-    messages = from_kafka_rows(frame(spark, [(b"k", b"\xff", "books", 2, 9, at("10:00"), 0)], schema))
+    messages = from_kafka_rows(frame(spark, [(b"k", b"\xff", "books", 2, 9, at("10:00"), 0)], KAFKA_COLUMNS))
     assert messages.schema == as_struct(MESSAGE_SCHEMA)
     assert rows_of(messages) == [("k", b"\xff", "books", 2, 9, at("10:00"), 0)]
 
 
+def test_publish_and_ingest_through_the_kafka_options(spark, tmp_path, monkeypatch):
+    spark.dataSource.register(StandInConnector)
+    monkeypatch.setattr("leafline.sources.topics._KAFKA_FORMAT", StandInConnector.name())
+    topic, raw = KafkaTopic(str(tmp_path), "books"), RawZone(spark, tmp_path / "raw")
+    publish_documents(frame(spark, zip([book("a"), book("a"), book("é")]), "xml_content string"), topic)
+    assert topic.read(spark).count() == 3
+    options = StreamOptions(str(tmp_path / "checkpoint"), drain=True, state_partitions=1)
+    Ingest(topic, raw.path, declared("title string")).start(spark, options).awaitTermination()
+    assert_same(rows_of(raw.read().select("title")), zip("aé"))
+
+
 @pytest.mark.parametrize("kind", [KafkaTopic, FolderTopic])
 def test_a_topic_needs_a_place_and_a_name(kind):
     with pytest.raises(MissingSettings, match="(bootstrap_servers|folder), topic"):
@@ -69,7 +84,9 @@ def test_a_stream_needs_a_checkpoint_and_publishes_every_ten_seconds(spark, tmp_
 
 def test_rows_that_xml_cannot_hold_are_set_aside(spark, tmp_path):
     topic, rejects = FolderTopic(str(tmp_path / "topic"), "books"), str(tmp_path / "rejects")
-    publish_rows(frame(spark, [(1, "fine"), (2, "bell\x07")], "id int, title string"), topic, "b", rejects, F.struct("title"))
+    publish_rows(
+        frame(spark, [(1, "fine"), (2, "bell\x07")], "id int, title string"), topic, "b", rejects, F.struct("title")
+    )
     assert rows_of(topic.read(spark).select("msg_key", "msg_value")) == [(None, b"<b><title>fine</title></b>")]
     assert rows_of(spark.read.parquet(rejects)) == [(2, "bell\x07")]
     assert replace(topic, name="other").read(spark).isEmpty()
