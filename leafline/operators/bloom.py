@@ -19,12 +19,16 @@ _WORDS = [f"word_{number}" for number in range(8)]
 # About 2.3 bytes per row, and about one false alarm in a thousand.
 _ROWS_PER_BLOCK = 32
 
+# Enough for the Parquet footers not to matter.
+_BLOCKS_PER_FILE = 10_000
+
 
 def bloom_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The filter of all keys in ``rows``, ready to be stored."""
     blocks = max(1, math.ceil(rows.count() / _ROWS_PER_BLOCK))
     words = [F.bit_or(_bit(number)).alias(word) for number, word in enumerate(_WORDS)]
-    return _hashed(rows, keys, blocks).groupBy("block").agg(*words).withColumn("blocks", F.lit(blocks).cast("bigint"))
+    table = _hashed(rows, keys, blocks).groupBy("block").agg(*words, F.lit(blocks).cast("bigint").alias("blocks"))
+    return table.coalesce(math.ceil(blocks / _BLOCKS_PER_FILE))
 
 
 def screen(rows: DataFrame, keys: Sequence[str], bloom: DataFrame, name: str) -> DataFrame:

@@ -62,7 +62,7 @@ class KafkaTopic:
 
         def send(messages: DataFrame, token: str) -> None:
             values = messages.select(F.col("msg_value").alias("value"))
-            values.write.save(format=_KAFKA_FORMAT, **self.sink_options())
+            values.write.save(format=_KAFKA_FORMAT, mode="append", **self.sink_options())
 
         return send
 

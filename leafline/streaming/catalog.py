@@ -10,6 +10,7 @@ from leafline.books import RECORD, RECORD_SCHEMA, book_records, isbn_digits
 from leafline.functions.text import digest
 from leafline.functions.utc import HOUR
 from leafline.operators.columns import trim_strings
+from leafline.runtime import session_settings
 from leafline.sources.appender import Appender
 from leafline.sources.keyed_table import KeyedTable, latest_per_key
 from leafline.sources.tables import read_or_empty
@@ -100,7 +101,9 @@ class TimelyRecords:
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
         records = book_records(messages).select(*RECORD, "msg_time")
         passed = drop_copies(records, digest(*RECORD), "msg_time", self._delay)
-        return start_stream(passed, Appender(self._spark, self._path), options)
+        # Spark otherwise applies a watermark one batch late, for the sake of chained stateful steps.
+        with session_settings(self._spark, {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}):
+            return start_stream(passed, Appender(self._spark, self._path), options)
 
     def read(self) -> DataFrame:
         return read_or_empty(self._spark, self._path, f"{RECORD_SCHEMA}, msg_time timestamp")

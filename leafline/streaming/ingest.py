@@ -70,9 +70,9 @@ class Ingest:
         """Start the stream. Each message is read and parsed once, for both tables."""
         land = RawZone(spark, self.raw_zone).appender()
         set_aside = Quarantine(spark, self.quarantine).appender() if self.quarantine else _fail_on_any
+        refused = F.col("refused").isNotNull()
 
         def write(batch: DataFrame, token: str) -> None:
-            refused = F.col("refused").isNotNull()
             batch.persist()
             try:
                 set_aside(batch.where(refused).select("refused.*"), token)
@@ -80,7 +80,9 @@ class Ingest:
             finally:
                 batch.unpersist()
 
-        return start_stream(self.outcomes(self.topic.read_stream(spark, self.starting_offsets)), write, options)
+        outcomes = self.outcomes(self.topic.read_stream(spark, self.starting_offsets))
+        counts = [F.count_if(~refused).alias("landed"), F.count_if(refused).alias("quarantined")]
+        return start_stream(outcomes.observe("ingest", *counts), write, options)
 
     def outcomes(self, messages: DataFrame) -> DataFrame:
         """A ``record`` for each message that isn't a copy, or ``refused`` for each bad one."""

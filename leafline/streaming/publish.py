@@ -1,9 +1,10 @@
 """The publish job: send XML documents to a topic as keyless messages, from a table or a stream."""
 
+import logging
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +14,8 @@ from leafline.sources.appender import Appender, BatchWriter, new_token
 from leafline.sources.topics import Topic
 from leafline.streaming.runner import StreamOptions, start_stream
 
+logger = logging.getLogger(__name__)
+
 PUBLISH_EVERY = timedelta(seconds=10)
 
 
@@ -43,7 +46,10 @@ def publish_rows(
     fits = encodable(rows, content)
 
     def write(batch: DataFrame, token: str) -> None:
-        set_aside(batch.where(~fits), token)
+        unfit = Observation()
+        set_aside(batch.where(~fits).observe(unfit, F.count("*").alias("rows")), token)
+        if count := unfit.get.get("rows"):
+            logger.warning("Set aside %d rows that XML cannot hold in %s", count, rejects)
         send(_as_messages(encode_rows(batch.where(fits), root, content), "xml_content"), token)
 
     return _run(rows, write, options)

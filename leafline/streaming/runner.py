@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from leafline.functions.utc import interval
-from leafline.runtime import session_settings
+from leafline.runtime import runs_locally, session_settings
 from leafline.settings import require_settings
 from leafline.sources.appender import BatchWriter
 from leafline.sources.files import Folder
@@ -73,6 +73,9 @@ def start_stream(rows: DataFrame, write: BatchWriter, options: StreamOptions, mo
         writer = writer.trigger(processingTime=interval(options.every))
 
     defaults = _DEFAULTS | (_MOUNTED_DEFAULTS if Folder(spark, options.checkpoint).is_mounted else {})
+    if runs_locally(spark):
+        # Every state partition writes files in every batch, so Spark's 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = options.state_partitions
@@ -88,11 +91,7 @@ def await_logged(query: StreamingQuery) -> None:
         for batch in query.recentProgress:
             if batch.batchId > logged and batch.numInputRows:
                 logged = batch.batchId
-                remembered = sum(state.numRowsTotal for state in batch.stateOperators)
-                logger.info(
-                    "Batch %d: %d rows read in %d ms, %d dropped as late, %d keys in state",
-                    *(logged, batch.numInputRows, batch.batchDuration, _late_rows(batch), remembered),
-                )
+                logger.info("Batch %d took %d ms: %s", logged, batch.batchDuration, _describe(batch))
 
 
 def dropped_as_late(query: StreamingQuery) -> int:
@@ -100,5 +99,14 @@ def dropped_as_late(query: StreamingQuery) -> int:
     return sum(map(_late_rows, query.recentProgress))
 
 
+def _describe(batch: StreamingQueryProgress) -> str:
+    counts = {"read": batch.numInputRows}
+    for observed in batch.observedMetrics.values():
+        counts |= observed.asDict()
+    for state in batch.stateOperators:
+        counts |= {"dropped as late": _late_rows(batch), "keys in state": state.numRowsTotal}
+    return ", ".join(f"{count} {label}" for label, count in counts.items())
+
+
 def _late_rows(batch: StreamingQueryProgress) -> int:
     return sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)

@@ -112,12 +112,12 @@ def test_the_job_refuses_incomplete_settings(feed):
 def test_every_late_message_is_counted_and_a_timely_copy_still_passes(spark, feed, tmp_path):
     timely, dropped = TimelyRecords(spark, str(tmp_path / "passed")), 0
     late_copies = [("b", f"8:{minute}") for minute in range(30)]
-    for batch in ([("a", "12:00")], [("a", "12:01")], [*late_copies, ("b", "12:02"), ("c", "9:00")]):
+    for batch in ([("a", "12:00")], [("a", "12:01"), ("d", "10:59")], [*late_copies, ("b", "12:02"), ("c", "9:00")]):
         feed.add(*[(book(title), at("13:00"), at(sent)) for title, sent in batch])
         query = timely.start(feed.topic.read_stream(spark), feed.options)
         query.awaitTermination()
         dropped += dropped_as_late(query)
-    assert dropped == 31
+    assert dropped == 32
     assert_same(rows_of(timely.read().select("title", "msg_time")), [("a", at("12:00")), ("b", at("12:02"))])
 
 
