@@ -1,7 +1,6 @@
 """Turn table rows into XML documents, and read documents of our own making back."""
 
-import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,12 +12,7 @@ from leafline.functions.layout import ATTRIBUTE_MARK, OWN_TEXT, Schema, as_struc
 from leafline.functions.names import quoted
 from leafline.functions.utc import floor_div
 from leafline.functions.xml_write import wrap, xml_can_hold, xml_element
-from leafline.operators.joins import lookup
-from leafline.operators.ordered import IDS_PER_BLOCK, rank_by_id
-
-# Longer documents are decoded in pieces of this many children.
-_WHOLE_DOCUMENT_BYTES = 32 * 1024
-_CHILDREN_PER_PIECE = 128
+from leafline.operators.ordered import IDS_PER_BLOCK
 
 _FROM_XML_OPTIONS = {
     "mode": "FAILFAST",
@@ -75,98 +69,53 @@ def encode_rows(rows: DataFrame, root: str, content: Column | None = None) -> Da
 
 
 def encode_children(
-    children: DataFrame, key: str, tag: str, content: Column, child_id: str | None = None
+    children: DataFrame, keys: Sequence[str], tag: str, content: Column, child_id: str | None = None
 ) -> DataFrame:
-    """One row per parent ``key``, with ``n_children`` and their ``markup``, null if XML cannot hold one.
+    """One row per parent, with ``n_children`` and their ``markup``, which is null if XML cannot hold one.
 
-    With an integer ``child_id``, repeated rows count once and the children come in its order, which
-    is established within blocks of a bounded number of ids. Children are spelled out before any
-    shuffle, so the task of a crowded parent only strings finished markup together. That parent's
-    document is still one value, which Spark limits to 2 GB; ``encode_paged`` has no such limit.
+    With an integer ``child_id``, repeated rows count once and the children come in its order. They
+    are spelled out before any shuffle and ordered within blocks of a bounded number of ids, so the
+    task of a crowded parent only strings finished blocks together. The result is still one value,
+    which Spark limits to 2 GB. Where a parent may take several documents, use ``paging`` first.
     """
-    children = children.where(F.col(key).isNotNull()).withColumn("markup", _element(children, tag, content))
+    children = children.dropna(subset=keys).withColumn("markup", _element(children, tag, content))
     if child_id is None:
-        families = children.groupBy(key).agg(F.collect_list("markup").alias("parts"), F.count("*").alias("n_children"))
-        whole = F.size("parts") == F.col("n_children")
-        return families.select(key, F.when(whole, F.array_join("parts", "")).alias("markup"), "n_children")
+        markup = F.when(F.count("markup") == F.count("*"), F.array_join(F.collect_list("markup"), ""))
+        return children.groupBy(*keys).agg(markup.alias("markup"), F.count("*").alias("n_children"))
     blocks = (
-        children.groupBy(key, floor_div(F.col(child_id), IDS_PER_BLOCK).alias("block"))
+        children.groupBy(*keys, floor_div(F.col(child_id), IDS_PER_BLOCK).alias("block"))
         .agg(F.collect_set(F.struct(child_id, "markup")).alias("parts"))
-        .select(key, "block", _in_order(F.col("parts")), F.size("parts").alias("n_children"))
+        .select(*keys, "block", _in_order(F.col("parts")), F.size("parts").alias("n_children"))
     )
     parts = F.collect_list(F.struct("block", "markup"))
-    return blocks.groupBy(key).agg(_in_order(parts), F.sum("n_children").alias("n_children"))
-
-
-def page_children(children: DataFrame, key: str, tag: str, content: Column, child_id: str, page_size: int) -> DataFrame:
-    """Like ``encode_children``, but with one row for every ``page_size`` children of a parent."""
-    distinct = children.where(F.col(key).isNotNull()).select(key, child_id, content.alias("_child")).distinct()
-    ranked = rank_by_id(distinct, key, child_id)
-    page, pages = (floor_div(F.col(name) - 1, page_size) + 1 for name in ("rank", "total"))
-    parts = F.collect_list(F.struct(child_id, _element(ranked, tag, F.col("_child")).alias("markup")))
-    return ranked.groupBy(key, page.alias("page"), pages.alias("pages")).agg(
-        _in_order(parts), F.count("*").alias("n_children")
-    )
+    return blocks.groupBy(*keys).agg(_in_order(parts), F.sum("n_children").alias("n_children"))
 
 
 def encode_nested(
-    parents: DataFrame, children: DataFrame, key: str, root: str, content: Column, wrapper: str | None = None
+    parents: DataFrame, children: DataFrame, keys: Sequence[str], root: str, content: Column, wrapper: str | None = None
 ) -> DataFrame:
     """Add ``xml_content`` and ``n_children``: each parent with its markup from ``encode_children``.
 
     The children follow the parent's ``content``, inside a ``wrapper`` element if one is named.
     """
     # Spark takes markup to be far smaller than it is, and would otherwise try to broadcast it.
-    return _with_children(parents.join(children.hint("merge"), key, "left"), root, content, wrapper)
-
-
-def encode_paged(
-    parents: DataFrame, pages: DataFrame, key: str, root: str, content: Column, wrapper: str | None = None
-) -> DataFrame:
-    """``encode_nested`` for the output of ``page_children``: one document of bounded size per page.
-
-    Each repeats the parent and says which ``page`` of how many ``pages`` it is.
-    """
-    crowded = lookup(pages.hint("merge"), parents, [key], "inner")
-    childless = parents.join(pages.where(F.col("page") == 1), key, "left_anti")
-    families = crowded.unionByName(childless, allowMissingColumns=True).fillna(1, ["page", "pages"])
-    numbered = content.withField("`@page`", F.col("page")).withField("`@pages`", F.col("pages"))
-    return _with_children(families, root, numbered, wrapper)
+    families = parents.join(children.hint("merge"), list(keys), "left").fillna(0, ["n_children"])
+    markup = F.when(F.col("n_children") == 0, "").otherwise(F.col("markup"))
+    document = _element(families, root, content, wrap(wrapper, markup) if wrapper else markup)
+    return families.withColumn("xml_content", F.when(markup.isNotNull(), document)).drop("markup")
 
 
 def decode_trusted(document: Column, schema: Schema) -> Column:
     """Read a document that these encoders wrote into a typed struct, without leaving the JVM.
 
-    Spark's parser lets some ill-formed input through and fails on one invalid value, so messages
-    from other senders belong to ``flatten_declared``. Leaves are read as text and then cast, so
-    that no value depends on the parser's number and time formats.
+    Spark's parser lets some ill-formed input through, fails on one invalid value and takes quadratic
+    time in a document's repeats, so messages from other senders belong to ``flatten_declared``.
+    Leaves are read as text and then cast, so that no value depends on the parser's formats.
     """
     declared = as_struct(schema)
     return F.from_xml(document, _as_text(declared), _FROM_XML_OPTIONS).cast(declared.toNullable())
 
 
-def decode_nested(messages: DataFrame, schema: Schema, tag: str) -> DataFrame:
-    """Read the ``xml_content`` from ``encode_nested`` as one row per child ``tag``, or one for none.
-
-    Spark's parser takes quadratic time in the number of repeated elements. So a long document is
-    cut into short ones that each repeat the parent, and those are dealt out over all tasks.
-    """
-    document, start = F.col("xml_content"), f"<{re.escape(tag)}[ >]"
-    long = (F.octet_length(document) > _WHOLE_DOCUMENT_BYTES) & document.contains(f"</{tag}>")
-    runs = F.lit(f"(?s)(?:{start}.*?</{re.escape(tag)}>){{1,{_CHILDREN_PER_PIECE}}}")
-    pieces = (
-        messages.select(
-            F.when(long, F.regexp_extract(document, rf"(?s)\A(.*?){start}", 1)).alias("head"),
-            F.when(long, F.regexp_extract_all(document, runs, 0)).otherwise(F.array(document)).alias("bodies"),
-            F.when(long, F.substring_index(document, f"</{tag}>", -1)).alias("tail"),
-        )
-        .select("head", F.posexplode_outer("bodies").alias("number", "body"), "tail")
-        .repartition(F.col("number"), F.xxhash64("body"))
-    )
-    parents = pieces.select(F.inline(F.array(decode_trusted(F.concat_ws("", "head", "body", "tail"), schema))))
-    return parents.withColumn(tag, F.explode_outer(quoted(tag)))
-
-
 def type_of(rows: DataFrame, value: Column) -> T.DataType:
     """The type that an expression has on these rows."""
     return rows.select(value).schema[0].dataType
@@ -177,13 +126,6 @@ def _element(rows: DataFrame, tag: str, content: Column, appended: Column | None
     return F.when(xml_can_hold(content, data_type), xml_element(tag, content, data_type, appended))
 
 
-def _with_children(families: DataFrame, root: str, content: Column, wrapper: str | None) -> DataFrame:
-    families = families.fillna(0, ["n_children"])
-    markup = F.when(F.col("n_children") == 0, "").otherwise(F.col("markup"))
-    document = _element(families, root, content, wrap(wrapper, markup) if wrapper else markup)
-    return families.withColumn("xml_content", F.when(markup.isNotNull(), document)).drop("markup")
-
-
 def _in_order(parts: Column) -> Column:
     whole = F.forall(parts, lambda part: part["markup"].isNotNull())
     return F.when(whole, F.array_join(F.sort_array(parts)["markup"], "")).alias("markup")

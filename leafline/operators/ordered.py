@@ -26,15 +26,13 @@ def greatest_before(rows: DataFrame, time: str, value: str, name: str) -> DataFr
 
 
 def rank_by_id(rows: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Add each row's ``rank`` within its key by a unique integer id, and the key's ``total`` of rows.
+    """Add each row's ``rank`` within its key by a unique integer id.
 
     Rows are ordered within blocks of a bounded number of ids, and only the blocks' counts along the key.
     """
     blocked = rows.withColumn("_block", floor_div(F.col(row_id), IDS_PER_BLOCK))
-    size, of_key = F.count("*"), Window.partitionBy(key)
-    blocks = blocked.groupBy(key, "_block").agg(
-        (F.sum(size).over(of_key.orderBy("_block")) - size).alias("_before"), F.sum(size).over(of_key).alias("total")
-    )
+    up_to_here = F.sum(F.count("*")).over(Window.partitionBy(key).orderBy("_block"))
+    blocks = blocked.groupBy(key, "_block").agg((up_to_here - F.count("*")).alias("_before"))
     in_block = F.row_number().over(Window.partitionBy(key, "_block").orderBy(row_id))
     ranked = blocked.join(blocks, [key, "_block"]).withColumn("rank", F.col("_before") + in_block)
     return ranked.drop("_block", "_before")

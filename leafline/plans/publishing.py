@@ -8,8 +8,10 @@ from leafline.books import BOOK_SCHEMA, BOOK_TOPIC, RECORD, RECORD_SCHEMA
 from leafline.functions.text import byte_length
 from leafline.jobs.promote import backfill
 from leafline.operators import encode
+from leafline.operators.paging import page_by_hash, page_in_order
 from leafline.plans.staging import Workspace
-from leafline.sources.tables import read_spread, read_table, stream_table, table_path
+from leafline.runtime import materialize
+from leafline.sources.tables import read_spread, read_table, row_place, spread, stream_table, table_path
 from leafline.sources.topics import FolderTopic
 from leafline.streaming.ingest import Ingest, declared
 from leafline.streaming.publish import publish_documents, publish_rows
@@ -109,30 +111,40 @@ def xml_encode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def xml_encode_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book with all its offers as one document."""
     books, offers = read_table(spark, data_dir, "book_rows"), read_table(spark, data_dir, "book_offers")
-    children = encode.encode_children(offers, "book_id", "offer", _offer_content(), child_id="offer_id")
-    nested = encode.encode_nested(books, children, "book_id", "book", _book_heading(), wrapper="offers")
+    children = encode.encode_children(offers, ["book_id"], "offer", _offer_content(), child_id="offer_id")
+    nested = encode.encode_nested(books, children, ["book_id"], "book", _book_heading(), wrapper="offers")
     return nested.select("book_id", "xml_content", F.col("n_children").alias("n_offers"))
 
 
 def xml_encode_paged(spark: SparkSession, data_dir: str, page_size: int = 50) -> DataFrame:
     """Each book's offers spread over numbered documents, so that no message outgrows a broker's limit."""
-    books, offers = read_table(spark, data_dir, "book_rows"), read_table(spark, data_dir, "book_offers")
-    pages = encode.page_children(offers, "book_id", "offer", _offer_content(), "offer_id", page_size)
-    paged = encode.encode_paged(books, pages, "book_id", "book", _book_heading(), wrapper="offers")
-    return paged.select("book_id", "page", "pages", "xml_content", F.col("n_children").alias("n_offers"))
+    offers = materialize(read_table(spark, data_dir, "book_offers").distinct())
+    books, offers = page_in_order(read_table(spark, data_dir, "book_rows"), offers, "book_id", "offer_id", page_size)
+    keys = ["book_id", "page"]
+    children = encode.encode_children(offers, keys, "offer", _offer_content(), child_id="offer_id")
+    paged = encode.encode_nested(books, children, keys, "book", _book_heading("page", "pages"), wrapper="offers")
+    return paged.select(*keys, "pages", "xml_content", F.col("n_children").alias("n_offers"))
+
+
+def order_xml_round_trip(spark: SparkSession, data_dir: str, page_size: int = 10_000) -> DataFrame:
+    """Send each order with its lines as one nested message, and read typed rows from the messages alone.
 
+    Only an order with over ``page_size`` lines, more than a broker takes in a message, gets several.
+    """
+    lines = read_table(spark, data_dir, "lineitem").withColumn("place", row_place())
+    lines = spread(lines, table_path(data_dir, "lineitem")).withColumnRenamed("l_orderkey", "o_orderkey")
+    orders, lines = page_by_hash(read_table(spark, data_dir, "orders"), lines, "o_orderkey", "place", page_size)
 
-def order_xml_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send each order with its lines as one nested message, and read typed rows from the messages alone."""
-    orders = read_table(spark, data_dir, "orders")
-    lines = read_spread(spark, data_dir, "lineitem").withColumnRenamed("l_orderkey", "o_orderkey")
     order = F.struct(*[F.col(name).alias(tag) for name, tag in _ORDER_TAGS.items()])
     line = F.struct(*[F.col(name).alias(tag) for name, tag in _LINE_TAGS.items()])
-    children = encode.encode_children(lines, "o_orderkey", "line", line)
-    messages = encode.encode_nested(orders, children, "o_orderkey", "order", order)
+    keys = ["o_orderkey", "page"]
+    messages = encode.encode_nested(orders, encode.encode_children(lines, keys, "line", line), keys, "order", order)
+    # A further page that happened to get no line would read as an order without lines.
+    messages = messages.where((F.col("pages") == 1) | (F.col("n_children") > 0))
 
     schema = encode.type_of(orders, order).add("line", T.ArrayType(encode.type_of(lines, line)))
-    return encode.decode_nested(messages, schema, "line").select(
+    received = messages.select(F.inline(F.array(encode.decode_trusted(F.col("xml_content"), schema))))
+    return received.withColumn("line", F.explode_outer("line")).select(
         *[F.col(tag).alias(name) for name, tag in _ORDER_TAGS.items()],
         *[F.col("line")[tag].alias(name) for name, tag in _LINE_TAGS.items()],
     )
@@ -172,8 +184,8 @@ def publish_ingest_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.processed.read(RECORD_SCHEMA).select(*RECORD, "date_partition")
 
 
-def _book_heading() -> Column:
-    return F.struct(F.col("book_id").alias("@id"), "title")
+def _book_heading(*attributes: str) -> Column:
+    return F.struct(F.col("book_id").alias("@id"), *[F.col(name).alias(f"@{name}") for name in attributes], "title")
 
 
 def _offer_content() -> Column:

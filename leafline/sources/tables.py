@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -43,8 +43,12 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     tasks = min(cores, size // _LEAST_TASK_BYTES)
     if tasks <= files or size >= cores * _FULL_TASK_BYTES:
         return rows
-    # A row's place in its file spreads even identical rows, and is the same when a task is retried.
-    return rows.withColumn("_place", F.col("_metadata.row_index")).repartition(tasks, "_place").drop("_place")
+    return rows.withColumn("_place", row_place()).repartition(tasks, "_place").drop("_place")
+
+
+def row_place() -> Column:
+    """Where a row that was just read is stored. It tells identical rows apart, also when a task is retried."""
+    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
 
 
 def stream_table(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -99,7 +99,7 @@ class RawZone:
 
 
 class ProcessedZone:
-    """Checked and trimmed records, in Parquet under ``date_partition=``. One writer per date at a time."""
+    """Checked and trimmed records, in Parquet under ``date_partition=``. One writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         require_settings(processed_zone=path)

@@ -6,8 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from leafline import encode_rows, flatten_declared
-from leafline.operators.encode import decode_nested, decode_trusted, encode_children, encode_nested, nested_content
-from leafline.runtime import session_settings
+from leafline.operators.encode import decode_trusted, nested_content
 from tests.support.feeds import executed_plan, frame
 from tests.support.plain_xml import FORBIDDEN
 from tests.support.tables import assert_same, rows_of
@@ -59,19 +58,6 @@ def test_flat_records_nest_again_by_their_schema(spark):
     assert [row.xml_content for row in encode_rows(flat, "b", nested_content(schema)).collect()] == texts
 
 
-def test_a_crowded_parent_is_decoded_whole_and_by_many_tasks(spark):
-    parents = frame(spark, [(1, "<c> & </c>"), (2, "x" * 50_000)], "key int, note string")
-    children = spark.range(20_000).select(F.lit(1).alias("key"), "id", F.lit("</c>\n<c>").alias("cc"))
-    markup = encode_children(children, "key", "c", F.struct(F.col("id").alias("@id"), "cc"))
-    messages = encode_nested(parents, markup, "key", "p", F.struct("key", "note"))
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        decoded = decode_nested(messages, "key int, note string, c array<struct<`@id`: int, cc: string>>", "c")
-        rows = rows_of(decoded.select("key", "note", "c.*", F.spark_partition_id()))
-    expected = [(1, "<c> & </c>", number, "</c>\n<c>") for number in range(20_000)] + [(2, "x" * 50_000, None, None)]
-    assert_same([row[:-1] for row in rows], expected)
-    assert len({row[-1] for row in rows}) == 8
-
-
 def test_text_that_xml_cannot_hold_gives_no_document(spark):
     rows = frame(spark, [(b"bell\x07",), (b"\xff",)], "t binary").select(F.col("t").cast("string"))
     assert rows_of(encode_rows(rows, "b").select("xml_content")) == [(None,), (None,)]

@@ -12,7 +12,9 @@ from leafline.operators.dedup import keep_spaced
 from leafline.operators.graphs import chain_ends, least_connected
 from leafline.operators.joins import lookup
 from leafline.operators.ordered import value_runs, with_slices
+from leafline.operators.paging import page_by_hash, page_in_order
 from leafline.plans.audits import CONSUMER_LAG_SQL, OFFSET_GAPS_SQL
+from leafline.plans.publishing import ORDER_LINES_SQL, order_xml_round_trip
 from leafline.runtime import session_settings
 from leafline.sources.tables import read_table
 from tests.support.feeds import at, executed_plan, frame
@@ -65,6 +67,19 @@ def test_offset_reports_are_the_same_in_tiny_blocks(tables):
     assert_same(rows_of(consumer_lag(log, commits, block_size=4)), tables.sql(CONSUMER_LAG_SQL))
 
 
+def test_orders_come_back_the_same_from_tiny_pages(tables):
+    assert_same(rows_of(order_xml_round_trip(tables.spark, tables.folder, page_size=2)), tables.sql(ORDER_LINES_SQL))
+
+
+@pytest.mark.parametrize("paging, largest", [(page_in_order, 1_000), (page_by_hash, 1_200)])
+def test_pages_are_bounded_and_each_has_its_parent(spark, paging, largest):
+    children = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50 + 1))
+    parents, paged = paging(spark.range(52).toDF("key"), children, "key", "id", 1_000)
+    sizes = rows_of(paged.groupBy("key", "page").count())
+    assert max(size for *_, size in sizes) <= largest and sum(size for *_, size in sizes) == 30_000
+    assert_same(rows_of(parents.select("key", "page")), [row[:2] for row in sizes] + [(51, 1)])
+
+
 @pytest.mark.parametrize("length", [3, 4, 5, 6, 16, 700])
 def test_long_chains_hubs_and_loops(spark, length):
     chain = [(node, node - 1) for node in range(1, length + 1)]
