@@ -60,7 +60,7 @@ def salvage_records(log: DataFrame) -> DataFrame:
         )
     )
     refused = checked.where("bad").select(*POSITION, "payload", repaired(F.col("payload")).alias("mended"))
-    text = F.regexp_replace(readable_text(F.col("payload")), r"(?s)<!--.*?(?:-->|\z)", "")
+    text = F.regexp_replace(readable_text(_without_half_character(F.col("payload"))), r"(?s)<!--.*?(?:-->|\z)", "")
     broken = check_documents(refused, "mended", "mark").where(bad).withColumn("text", text)
     pieces = [wrap(field.name, _last_whole_value(F.col("text"), field)) for field in flat_fields(BOOK_SCHEMA)]
     rebuilt = broken.select(*POSITION, _damage().alias("damage"), wrap("book", F.concat_ws("", *pieces)).alias("xml"))
@@ -69,6 +69,12 @@ def salvage_records(log: DataFrame) -> DataFrame:
     return _complete(flatten_declared(rebuilt, "xml", BOOK_SCHEMA, "mark"), checked.where(~F.col("bad")))
 
 
+def _without_half_character(payload: Column) -> Column:
+    """A cut can fall inside a UTF-8 character, which would make the whole payload read as Latin-1."""
+    shortened = [F.substr(payload, F.lit(1), F.length(payload) - lost) for lost in range(4)]
+    return F.coalesce(*[F.when(F.is_valid_utf8(rest.cast("string")), rest) for rest in shortened], payload)
+
+
 def _damage() -> Column:
     text = F.col("text")
     root = F.regexp_extract(text, _ROOT_TAG, 1)

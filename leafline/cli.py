@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leafline.feed import Feed, FeedSettings
 from leafline.plans import audits, documents, ingestion, monitoring, profiling, promotion, publishing
 from leafline.sources.tables import stream_table
+from leafline.streaming.monitors import MONITORS
 from leafline.streaming.runner import await_logged
 
 
@@ -60,6 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     job("replay", Feed.replay, lambda feed, args: feed.replay(args.drain), stream=True)
     rebuild = job("rebuild", Feed.rebuild, lambda feed, args: feed.rebuild(feed.spark.read.parquet(args.table)))
     rebuild.add_argument("table", help="a Parquet table of messages with their processing_time")
+    monitor = job("monitor", Feed.monitor, lambda feed, args: feed.monitor(args.name, args.drain), stream=True)
+    monitor.add_argument("name", choices=MONITORS)
+    job("show", Feed.monitored, lambda feed, args: feed.monitored(args.name)).add_argument("name", choices=MONITORS)
 
     commands.add_parser("plans", help=_summary(_list_plans)).set_defaults(run=_list_plans)
     plan = commands.add_parser("plan", help=_summary(_run_plan))

@@ -11,10 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from leafline.functions.layout import as_struct, flat_schema
 from leafline.functions.names import quoted
 from leafline.jobs import promote, rebuild, upkeep
+from leafline.operators.columns import stamp_processing_time
+from leafline.operators.flatten import flatten_to_map
+from leafline.operators.wide import columns_for, discover_paths
 from leafline.settings import require_settings
 from leafline.sources.topics import FolderTopic, KafkaTopic, StartingOffsets, Topic
 from leafline.sources.zones import MAX_FILES_PER_DATE, ProcessedZone, Quarantine, RawZone
-from leafline.streaming.ingest import Ingest, any_shape, declared
+from leafline.streaming.ingest import Flatten, Ingest, any_shape, declared, discovered
+from leafline.streaming.monitors import MONITORS
 from leafline.streaming.promote import start_promotion
 from leafline.streaming.publish import publish_documents, publish_rows
 from leafline.streaming.recovery import QuarantineReplay
@@ -36,17 +40,24 @@ class FeedSettings:
     starting_offsets: StartingOffsets = "earliest"
     root: str | None = None
     schema: str | None = None
+    discover_columns: bool = False
     raw_zone: str | None = None
     processed_zone: str | None = None
     quarantine: str | None = None
     replay_outcomes: str | None = None
     rejects: str | None = None
+    monitors: str | None = None
     checkpoints: str | None = None
     dedup_minutes: float | str = 60
     trigger_seconds: float | None = None
     state_partitions: int | None = None
     max_files_per_date: int = MAX_FILES_PER_DATE
 
+    @property
+    def delay(self) -> timedelta | None:
+        """How long a landed record's copies are dropped; ``None`` for ever."""
+        return None if self.dedup_minutes == "forever" else timedelta(minutes=self.dedup_minutes)
+
     @classmethod
     def load(cls, path: str) -> "FeedSettings":
         """Read a TOML file. An unknown key is an error, since it is most likely a typing mistake."""
@@ -94,12 +105,12 @@ class Feed:
         return publish_rows(rows, self.topic, settings.root, settings.rejects, content, options)
 
     def ingest(self, drain: bool = False) -> StreamingQuery:
-        """Land the topic's records by the schema, or in one map column if there is none."""
-        settings = self.settings
-        flatten = declared(settings.schema) if settings.schema else any_shape()
-        delay = None if settings.dedup_minutes == "forever" else timedelta(minutes=settings.dedup_minutes)
-        job = Ingest(self.topic, settings.raw_zone, flatten, settings.quarantine, settings.starting_offsets, delay)
-        return job.start(self.spark, self._options("ingest", drain))
+        """Land the topic's records: by the schema, in discovered columns, or else in one map column."""
+        settings, options = self.settings, self._options("ingest", drain)
+        job = Ingest(
+            self.topic, self.raw.path, self._flatten(), settings.quarantine, settings.starting_offsets, settings.delay
+        )
+        return job.start(self.spark, options)
 
     def promote(self, run_date: date | None = None) -> None:
         """Promote one date, today by default."""
@@ -134,9 +145,30 @@ class Feed:
 
     def rebuild(self, log: DataFrame) -> None:
         """Rebuild the raw zone from an archive of the topic's messages."""
-        minutes = self.settings.dedup_minutes
-        delay = timedelta(days=36_500) if minutes == "forever" else timedelta(minutes=minutes)
-        rebuild.rebuild_raw_zone(log, self.raw, self.quarantine, self._schema(), delay)
+        rebuild.rebuild_raw_zone(log, self.raw, self.quarantine, self._schema(), self.settings.delay)
+
+    def monitor(self, name: str, drain: bool = False) -> StreamingQuery:
+        """Keep a table of the senders' volume, alerts, sessions or new paths."""
+        messages = stamp_processing_time(self.topic.read_stream(self.spark, self.settings.starting_offsets))
+        return self._monitor(name).start(messages, self._options(f"monitor-{name}", drain))
+
+    def monitored(self, name: str) -> DataFrame:
+        """Show what a monitor has found so far."""
+        return self._monitor(name).read()
+
+    def _monitor(self, name: str):
+        require_settings(monitors=self.settings.monitors)
+        return MONITORS[name](self.spark, f"{self.settings.monitors}/{name}")
+
+    def _flatten(self) -> Flatten:
+        if self.settings.schema:
+            return declared(self.settings.schema)
+        if not self.settings.discover_columns:
+            return any_shape()
+        paths = discover_paths(flatten_to_map(self.topic.read(self.spark), "msg_value", "skip"))
+        if not paths:
+            raise ValueError("The topic holds no good message yet from which to discover columns")
+        return discovered(columns_for(paths))
 
     def _schema(self) -> str:
         require_settings(schema=self.settings.schema)

@@ -34,7 +34,7 @@ def split_messages(log: DataFrame, good_table: str, quarantine: Quarantine) -> N
 
 
 def rebuild_raw_zone(
-    log: DataFrame, raw: RawZone, quarantine: Quarantine, schema: Schema, delay: timedelta = DEDUP_DELAY
+    log: DataFrame, raw: RawZone, quarantine: Quarantine, schema: Schema, delay: timedelta | None = DEDUP_DELAY
 ) -> None:
     """Land each record's first copy, and every copy over ``delay`` after the last one landed.
 

@@ -16,7 +16,7 @@ from leafline.sources.zones import MAX_FILES_PER_DATE, ProcessedZone, on_dates
 
 def compact(zone: ProcessedZone, max_files: int = MAX_FILES_PER_DATE) -> list[date]:
     """Rewrite the dates that have more than ``max_files`` files, and return them. No row changes."""
-    zone.finish_rewrites()
+    zone.finish_rewrites(max_files)
     crowded = sorted(day for day, files in zone.file_counts().items() if files > max_files)
     if crowded:
         zone.rewrite_dates(zone.read().where(on_dates(crowded)), max_files)
@@ -28,7 +28,7 @@ def drop_duplicates(zone: ProcessedZone, record: Sequence[str], max_files: int =
 
     Only the dates whose rows change are rewritten, and those are returned.
     """
-    zone.finish_rewrites()
+    zone.finish_rewrites(max_files)
     stored = zone.read()
     if stored is None:
         return []

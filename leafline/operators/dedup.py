@@ -27,15 +27,18 @@ def count_differences(left: DataFrame, right: DataFrame, left_count: str, right_
 
 
 def keep_spaced(
-    rows: DataFrame, keys: Sequence[str], time: str, delay: timedelta, max_instants: int = 250_000
+    rows: DataFrame, keys: Sequence[str], time: str, delay: timedelta | None, max_instants: int = 250_000
 ) -> DataFrame:
     """Per key, keep the first copy and then each one that is over ``delay`` after the last one kept.
 
     Each choice depends on the one before, so a key's times have to be walked in order. To bound
     that walk for a key with any number of copies, history is cut into stretches of about
     ``max_instants`` distinct times, and each stretch starts from what the previous one kept. At a
-    batch every ten seconds, a month is one stretch. ``rows`` are read more than once.
+    batch every ten seconds, a month is one stretch. ``rows`` are read more than once. Without a
+    delay only the first copy is kept.
     """
+    if delay is None:
+        return keep_first(rows, keys, [time])
     gap, at = micros(delay), F.col("_at")
     copies = rows.select(*keys, F.unix_micros(time).alias("_at"))
     stretches = _stretches(copies, gap, max_instants)

@@ -2,7 +2,6 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -13,9 +12,7 @@ from leafline.sources.files import Folder
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir``, which is removed when the application ends."""
-    folder = (Folder(spark, _shared_folder(spark)) / f"leafline-{uuid.uuid4().hex}").create()
-    folder.discard_at_exit()
-    return str(folder)
+    return str(Folder(spark, _shared_folder(spark)).create_temporary("leafline"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

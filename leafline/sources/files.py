@@ -9,12 +9,16 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path and the few file operations that Spark's readers and writers don't offer."""
+    """A path and the few file operations that Spark's readers and writers don't offer.
+
+    Only a folder that this very object has made, and what lies in it, can be removed through it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._to_hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._text = str(path).rstrip("/")
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made_here = False
 
     def __str__(self) -> str:
         return self._text
@@ -38,6 +42,12 @@ class Folder:
         self._fs.mkdirs(self._path)
         return self
 
+    def create_temporary(self, prefix: str) -> "Folder":
+        """A new folder inside this one, which is removed when the application ends."""
+        folder = (self / f"{prefix}-{uuid.uuid4().hex}").create()
+        self._fs.deleteOnExit(folder._path)
+        return folder
+
     def children(self) -> list["Folder"]:
         """The entries that Spark's readers see, by name; none if the folder doesn't exist."""
         if not self.exists():
@@ -63,6 +73,7 @@ class Folder:
         draft = self._sibling(f"_draft-{uuid.uuid4().hex}")
         write(str(draft))
         draft.rename(self)
+        self._made_here = True
 
     def rename(self, target: "Folder") -> None:
         """Take a name that is free. Nothing is ever replaced."""
@@ -80,13 +91,11 @@ class Folder:
                 entry.rename(twin)
 
     def discard(self) -> None:
-        """Remove a folder that this run made."""
+        """Remove what ``write_atomically`` wrote, or a part of it."""
+        if not self._made_here:
+            raise PermissionError(f"{self} wasn't made by this run")
         self._fs.delete(self._path, True)
 
-    def discard_at_exit(self) -> None:
-        """Remove a folder that this run made when the application ends."""
-        self._fs.deleteOnExit(self._path)
-
     @property
     def _path(self):
         return self._to_hadoop(self._text)

@@ -44,7 +44,7 @@ class RawZone:
 
     def dates(self) -> list[date]:
         """The dates that have a folder. Folders that name no real date are passed over."""
-        return sorted({day for day, _ in self._day_folders()})
+        return sorted(set(self._folder_dates()))
 
     def read(self, schema: Schema | None = None) -> DataFrame | None:
         return self._read(self._root.children(), schema)
@@ -80,12 +80,12 @@ class RawZone:
     def appender(self) -> Appender:
         return Appender(self.spark, str(self._root.create()), HOUR_FOLDERS)
 
-    def _day_folders(self) -> Iterator[tuple[date, Folder]]:
+    def _folder_dates(self) -> Iterator[date]:
         for year, year_folder in _numbered(self._root):
             for month, month_folder in _numbered(year_folder):
-                for day, folder in _numbered(month_folder):
+                for day, _ in _numbered(month_folder):
                     try:
-                        yield date(year, month, day), folder
+                        yield date(year, month, day)
                     except ValueError:
                         continue
 
@@ -134,7 +134,7 @@ class ProcessedZone:
 
     def replace_dates(self, rows: DataFrame, max_files: int = MAX_FILES_PER_DATE) -> None:
         """Replace the dates for which there are rows, with at most ``max_files`` files for each."""
-        self.finish_rewrites()
+        self.finish_rewrites(max_files)
         self._replace(rows, max_files)
 
     def rewrite_dates(self, rows: DataFrame, max_files: int = MAX_FILES_PER_DATE) -> None:
@@ -147,15 +147,16 @@ class ProcessedZone:
         copy = self._rewrites / new_token()
         copy.write_atomically(rows.write.parquet)
         self._replace(self.spark.read.schema(rows.schema).parquet(str(copy)), max_files)
+        # The mark is removed last, so that a half-removed copy is never taken for an unfinished rewrite.
         (copy / "_finished").create()
         for part in copy.children():
             part.discard()
         copy.discard()
 
-    def finish_rewrites(self) -> None:
+    def finish_rewrites(self, max_files: int = MAX_FILES_PER_DATE) -> None:
         """Complete rewrites that were cut short. Their safety copies are marked, not removed."""
         for copy in self._unfinished_rewrites():
-            self._replace(self.spark.read.parquet(str(copy)), MAX_FILES_PER_DATE)
+            self._replace(self.spark.read.parquet(str(copy)), max_files)
             (copy / "_finished").create()
 
     def appender(self) -> Appender:

@@ -36,7 +36,7 @@ class HourlyVolume:
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
         totals = messages.groupBy("msg_key", period_start("msg_time", HOUR).alias("hour_start")).agg(
             F.count("*").alias("messages"),
-            _total_bytes(),
+            F.sum(_payload_size()).alias("payload_bytes"),
             F.count_if(micros_between("msg_time", "processing_time") > micros(HOUR)).alias("delayed"),
         )
         return start_stream(totals, self._table.merge, options, "update")
@@ -89,7 +89,7 @@ class SenderSessions:
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
         sessions = (
             messages.where(F.col("msg_key").isNotNull())
-            .select("msg_key", "processing_time", F.coalesce(byte_length("msg_value"), F.lit(0)).alias("size"))
+            .select("msg_key", "processing_time", _payload_size().alias("size"))
             .withWatermark("processing_time", _ARRIVAL_SLACK)
             .groupBy("msg_key", F.session_window("processing_time", interval(self._gap)))
             .agg(
@@ -102,15 +102,12 @@ class SenderSessions:
         )
         return start_stream(sessions, Appender(self._spark, self._path), options)
 
-    def read_closed(self) -> DataFrame:
-        return read_or_empty(self._spark, self._path, self._SCHEMA)
-
-    def read(self, checkpoint: str) -> DataFrame:
-        """The closed sessions and those that the stream at ``checkpoint`` still holds open."""
-        if not (Folder(self._spark, checkpoint) / "commits").children():
-            return self.read_closed()
+    def read(self, checkpoint: str | None = None) -> DataFrame:
+        """The closed sessions and, given the stream's ``checkpoint``, those that it still holds open."""
+        closed = read_or_empty(self._spark, self._path, self._SCHEMA)
+        if not checkpoint or not (Folder(self._spark, checkpoint) / "commits").children():
+            return closed
         state = self._spark.read.format("statestore").load(str(checkpoint))
-        closed = self.read_closed()
         still_open = state.select("value.msg_key", "value.min", "value.max", "value.count", "value.sum")
         # A session shows in both while the batch that closes it is being committed.
         return latest_per_key(["msg_key", "session_start"], ["messages"])(closed.union(still_open))
@@ -134,5 +131,8 @@ class NewPaths:
         return read_or_empty(self._spark, self._path, self._SCHEMA)
 
 
-def _total_bytes() -> Column:
-    return F.sum(F.coalesce(byte_length("msg_value"), F.lit(0))).alias("payload_bytes")
+MONITORS = {"volume": HourlyVolume, "alerts": BadRateAlerts, "sessions": SenderSessions, "paths": NewPaths}
+
+
+def _payload_size() -> Column:
+    return F.coalesce(byte_length("msg_value"), F.lit(0))

@@ -1,5 +1,6 @@
 import subprocess
 import sys
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -48,6 +49,25 @@ def test_all_jobs_work_on_the_same_zones(spark, tmp_path):
     assert_same(processed(spark, tmp_path), [("A", "L"), ("B", None), ("Q & A", None), ("Old", None)])
 
 
+@pytest.mark.parametrize("discover, columns", [(False, ["fields"]), (True, ["isbn", "title"])])
+def test_a_feed_without_a_schema(spark, tmp_path, discover, columns):
+    feed = Feed(spark, replace(FeedSettings.load(write_settings(tmp_path, schema=None)), discover_columns=discover))
+    feed.publish(frame(spark, [("a", "1"), ("b", None)], "title string, isbn string"))
+    feed.ingest(drain=True).awaitTermination()
+    feed.backfill()
+    stored = feed.processed.read()
+    assert stored.columns == [*columns, "processing_time", "hour", "date_partition"] and stored.count() == 2
+
+
+def test_a_monitor_runs_on_the_live_topic(spark, tmp_path, capsys):
+    settings = write_settings(tmp_path, monitors=tmp_path / "monitors")
+    documents = frame(spark, zip([book("a", binding="cloth")]), "xml_content string")
+    main(["publish", settings, write_table(documents, tmp_path / "documents")])
+    main(["monitor", settings, "paths", "--drain"])
+    main(["show", settings, "paths"])
+    assert "binding" in capsys.readouterr().out
+
+
 def test_errors_reach_the_caller(spark, tmp_path):
     with pytest.raises(MissingSettings, match="bootstrap_servers or topic_folder, topic"):
         main(["ingest", write_settings(tmp_path, topic=None, topic_folder=None)])

@@ -126,6 +126,7 @@ def test_salvage_completes_a_cut_only_from_an_unambiguous_twin(spark):
         "<book><title>One</title><au", "<book><title>Two</title><au", "<book><title>One</title><author><fname>Z</fname>"
     ]
     broken += ["<!DOCTYPE b><book><title>One</title></book>", "plain text", None]
+    broken += ["<book><title>Größe</title><blurb>書".encode()[:-1]]
     expected = [
         (3, "cut_off", "completed", "One", "A", "B"),
         (4, "cut_off", "partial", "Two", None, None),
@@ -133,6 +134,7 @@ def test_salvage_completes_a_cut_only_from_an_unambiguous_twin(spark):
         (6, "doctype", "lost", None, None, None),
         (7, "no_markup", "lost", None, None, None),
         (8, "no_markup", "lost", None, None, None),
+        (9, "cut_off", "partial", "Größe", None, None),
     ]
     assert_same(
         rows_of(salvage_records(log_of(spark, [(text, NOON) for text in good + broken])).drop("partition_id")), expected

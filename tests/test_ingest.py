@@ -1,3 +1,5 @@
+"""The ingest job across batches, failures and restarts. The corrupt payloads are made up for the tests."""
+
 from dataclasses import replace
 from datetime import UTC, datetime
 

@@ -54,7 +54,7 @@ def test_sessions_carry_over_batches_and_restarts(spark, table, feed, run):
     run(sessions.start, ("b", at("10:10")), ("c", at("10:21")), ("d", at("15:00")))
     run(sessions.start, (None, at("15:00")))
     closed = [("sender", at("10:00"), at("10:10"), 2, 2), ("sender", at("10:21"), at("10:21"), 1, 1)]
-    assert_same(rows_of(sessions.read_closed()), closed)
+    assert_same(rows_of(sessions.read()), closed)
     assert_same(rows_of(sessions.read(feed.options.checkpoint)), [*closed, ("sender", at("15:00"), at("15:00"), 2, 1)])
 
 

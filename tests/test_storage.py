@@ -61,6 +61,12 @@ def test_a_keyed_table_keeps_the_latest_rows_through_folds(spark, tmp_path):
     assert len(list(tmp_path.glob("*/base"))) == 2
 
 
+def test_a_folder_from_elsewhere_cannot_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Folder(spark, tmp_path).create().discard()
+    assert tmp_path.exists()
+
+
 def test_a_kept_table_is_built_only_once(spark, tmp_path):
     path = str(tmp_path / "kept")
     assert [read_or_build(spark, path, lambda: spark.range(size)).count() for size in (3, 5)] == [3, 3]
