@@ -143,7 +143,7 @@ def _add(rows: DataFrame, reader: Column, added: Mapping[str, Column], on_error:
     taken = {name.lower() for name in rows.columns}
     if clashes := [name for name in added if name.lower() in taken]:
         raise ValueError(f"The input already has columns named {', '.join(clashes)}")
-    return parsed.select(*map(quoted, rows.columns), *[value.alias(name) for name, value in added.items()])
+    return parsed.select("*", *[value.alias(name) for name, value in added.items()]).drop(_PARSED)
 
 
 def _zipped(facts: Sequence[str]) -> Column:
@@ -152,7 +152,7 @@ def _zipped(facts: Sequence[str]) -> Column:
 
 def _unnest(rows: DataFrame, column: str, on_error: OnError, *names: str) -> DataFrame:
     inline = F.inline_outer if on_error == "mark" else F.inline
-    return rows.select(*[quoted(name) for name in rows.columns if name != column], inline(column).alias(*names))
+    return rows.select("*", inline(column).alias(*names)).drop(column)
 
 
 def _is_converted(field: FlatField) -> bool:

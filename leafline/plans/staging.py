@@ -11,13 +11,16 @@ from leafline.functions.names import HOUR_FOLDERS
 from leafline.runtime import scratch_folder
 from leafline.sources.appender import write_by_folder
 from leafline.sources.files import Folder
-from leafline.sources.tables import read_spread, read_table, table_path
+from leafline.sources.tables import read_table, spread, table_path
 from leafline.sources.topics import EVERY_TOPIC
 from leafline.sources.zones import ProcessedZone, Quarantine, RawZone
 from leafline.streaming.replay import Replay, even_batches
 from leafline.streaming.runner import StreamOptions
 
-_MIB = 1024 * 1024
+# How much of the stored log a replay gives each core per batch, and each state partition in all.
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+_LEAST_BYTES_PER_STATE = 2 * 2**20
+_MOST_BYTES_PER_STATE = 512 * 2**20
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +44,8 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark, self._data_dir = spark, data_dir
+        self._log = Folder(spark, table_path(data_dir, "topic_records"))
+        self._cores = spark.sparkContext.defaultParallelism
         self._root = scratch_folder(spark)
         self.raw = RawZone(spark, self.path("raw"))
         self.processed = ProcessedZone(spark, self.path("processed"))
@@ -61,11 +66,13 @@ class Workspace:
 
     def replay(self, batch_number: Column | None = None, subscribe: str = EVERY_TOPIC) -> Replay:
         """The topic's log, ready to arrive: by default in at least two batches, more if it is large."""
+        log = read_table(self._spark, self._data_dir, "topic_records")
         if batch_number is None:
-            batches = math.ceil(self._log_bytes() / (self._cores() * 256 * _MIB))
-            batch_number = even_batches(read_table(self._spark, self._data_dir, "topic_records"), max(batches, 2))
-        log = read_spread(self._spark, self._data_dir, "topic_records")
-        return Replay(log, self.path("replay"), batch_number, subscribe)
+            batches = max(2, math.ceil(self._log.size() / (self._cores * _BATCH_BYTES_PER_CORE)))
+            batch_number = even_batches(log, batches)
+        else:
+            batches = max(1, log.select(batch_number).distinct().count())
+        return Replay(spread(log, str(self._log), batches), self.path("replay"), batch_number, subscribe)
 
     def stream_log(
         self, start: Callable[[DataFrame, StreamOptions], StreamingQuery], batch_number: Column | None = None
@@ -76,16 +83,11 @@ class Workspace:
 
     def replay_options(self) -> StreamOptions:
         """Options for a stream that is fed by ``replay``, with state partitions in step with the log's size."""
-        size = self._log_bytes()
-        partitions = max(min(self._cores(), math.ceil(size / (2 * _MIB))), size // (512 * _MIB), 1)
+        size = self._log.size()
+        worthwhile = min(self._cores, math.ceil(size / _LEAST_BYTES_PER_STATE))
+        partitions = max(worthwhile, size // _MOST_BYTES_PER_STATE, 1)
         return StreamOptions(self.checkpoint, state_partitions=partitions)
 
     def drain_options(self) -> StreamOptions:
         """Options for a stream that handles what is there and stops."""
-        return StreamOptions(self.checkpoint, drain=True, state_partitions=self._cores())
-
-    def _log_bytes(self) -> int:
-        return Folder(self._spark, table_path(self._data_dir, "topic_records")).size()
-
-    def _cores(self) -> int:
-        return self._spark.sparkContext.defaultParallelism
+        return StreamOptions(self.checkpoint, drain=True, state_partitions=self._cores)

@@ -29,18 +29,19 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
-def spread(rows: DataFrame, path: str) -> DataFrame:
+def spread(rows: DataFrame, path: str, batches: int = 1) -> DataFrame:
     """Deal the rows that were just read from ``path`` out over the cores, if the scan may not.
 
     A table of a few modest files can be a single row group, which one core would work through
-    alone. Any larger table is left as it lies, with no shuffle.
+    alone. Any larger table is left as it lies, with no shuffle. Rows that will be handled in
+    several ``batches`` get only as many tasks as one batch is worth.
     """
     table, cores = Folder(rows.sparkSession, path), rows.sparkSession.sparkContext.defaultParallelism
     files = max(table.count("[^_.]*"), 1)
     if files >= cores:
         return rows
     size = table.size()
-    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    tasks = min(cores, size // (batches * _LEAST_TASK_BYTES))
     if tasks <= files or size >= cores * _FULL_TASK_BYTES:
         return rows
     return rows.withColumn("_place", row_place()).repartition(tasks, "_place").drop("_place")
