@@ -57,7 +57,8 @@ def _parser() -> argparse.ArgumentParser:
     job("catch-up", Feed.catch_up, lambda feed, args: feed.catch_up())
     job("follow", Feed.follow, lambda feed, args: feed.follow(args.drain), stream=True)
     job("compact", Feed.compact, lambda feed, args: feed.compact())
-    job("deduplicate", Feed.deduplicate, lambda feed, args: feed.deduplicate())
+    deduplicate = job("deduplicate", Feed.deduplicate, lambda feed, args: feed.deduplicate(args.date))
+    deduplicate.add_argument("--date", type=date.fromisoformat, action="append", help="only this date; can be repeated")
     job("replay", Feed.replay, lambda feed, args: feed.replay(args.drain), stream=True)
     rebuild = job("rebuild", Feed.rebuild, lambda feed, args: feed.rebuild(feed.spark.read.parquet(args.table)))
     rebuild.add_argument("table", help="a Parquet table of messages with their processing_time")

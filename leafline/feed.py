@@ -1,6 +1,7 @@
 """One feed's settings, and its jobs run from them."""
 
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass, field, fields
 from datetime import date, timedelta
 
@@ -11,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from leafline.functions.layout import as_struct, flat_schema
 from leafline.functions.names import quoted
 from leafline.jobs import promote, rebuild, upkeep
+from leafline.operators.cleaning import Flatten
 from leafline.operators.columns import stamp_processing_time
 from leafline.operators.flatten import flatten_to_map
 from leafline.operators.wide import columns_for, discover_paths
 from leafline.settings import require_settings
 from leafline.sources.topics import FolderTopic, KafkaTopic, StartingOffsets, Topic
 from leafline.sources.zones import MAX_FILES_PER_DATE, ProcessedZone, Quarantine, RawZone
-from leafline.streaming.ingest import Flatten, Ingest, any_shape, declared, discovered
+from leafline.streaming.ingest import Ingest, any_shape, declared, discovered
 from leafline.streaming.monitors import MONITORS
 from leafline.streaming.promote import start_promotion
 from leafline.streaming.publish import publish_documents, publish_rows
@@ -132,10 +134,10 @@ class Feed:
         """Merge the small files of the processed zone."""
         return upkeep.compact(self.processed, self.settings.max_files_per_date)
 
-    def deduplicate(self) -> list[date]:
-        """Remove the duplicates within each processed date."""
+    def deduplicate(self, dates: Sequence[date] | None = None) -> list[date]:
+        """Remove the duplicates within each processed date, or within some."""
         record = flat_schema(self._schema()).fieldNames()
-        return upkeep.drop_duplicates(self.processed, record, self.settings.max_files_per_date)
+        return upkeep.drop_duplicates(self.processed, record, dates, self.settings.max_files_per_date)
 
     def replay(self, drain: bool = False) -> StreamingQuery:
         """Repair quarantined messages and land the records that this recovers."""

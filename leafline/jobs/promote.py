@@ -17,7 +17,7 @@ from leafline.operators.columns import stamp_partition_date, today, trim_strings
 from leafline.operators.dedup import count_differences
 from leafline.operators.schema_checks import require_schema
 from leafline.sources.tables import small_table
-from leafline.sources.zones import MAX_FILES_PER_DATE, ProcessedZone, RawZone, on_dates
+from leafline.sources.zones import MAX_FILES_PER_DATE, ProcessedZone, RawZone, rows_by_date
 
 logger = logging.getLogger(__name__)
 
@@ -57,13 +57,13 @@ def catch_up(
 
     ``action`` is added, rewritten, unchanged, or kept for a date that has left the raw zone.
     """
-    due, stored = _due_by_date(raw, schema), processed.read()
-    due_rows, stored_rows = _rows_by_date(_promoted(list(due.values()))), _rows_by_date(stored)
+    due, stored_rows = _due_by_date(raw, schema), processed.row_counts()
+    due_rows = rows_by_date(_promoted(list(due.values()))) if due else {}
     # Counting reads no column, and leaves only the dates with equal counts to compare row by row.
     equal = {day for day, count in due_rows.items() if stored_rows.get(day) == count}
     if equal:
         expected = _promoted([due[day] for day in equal])
-        counts = count_differences(expected, stored.where(on_dates(equal)), "_due", "_stored")
+        counts = count_differences(expected, processed.read(dates=equal), "_due", "_stored")
         differing = counts.where(F.col("_due") != F.col("_stored")).select("date_partition").distinct()
         equal -= {day for (day,) in differing.collect()}
     _write({day: due[day] for day in sorted(due_rows.keys() - equal)}, processed, max_files)
@@ -73,15 +73,11 @@ def catch_up(
             return "unchanged" if day in equal else "rewritten"
         return "added" if day in due_rows else "kept"
 
-    rows_after = stored_rows | due_rows
+    rows_after = processed.row_counts()
     report = [(day, action(day), stored_rows.get(day, 0), rows_after[day]) for day in sorted(rows_after)]
     return small_table(raw.spark, report, "date_partition date, action string, rows_before bigint, rows_after bigint")
 
 
-def _rows_by_date(rows: DataFrame | None) -> dict[date, int]:
-    return {} if rows is None else dict(rows.groupBy("date_partition").count().collect())
-
-
 def _due_by_date(raw: RawZone, schema: Schema | None, dates: Sequence[date] | None = None) -> dict[date, DataFrame]:
     """Each date's raw rows, checked and stamped."""
     if not raw.exists():
@@ -102,10 +98,8 @@ def _write(due: dict[date, DataFrame], processed: ProcessedZone, max_files: int)
         logger.info("Promoted %s in %.1f s", ", ".join(map(str, dates)), time.monotonic() - started)
 
 
-def _promoted(days: Sequence[DataFrame]) -> DataFrame | None:
+def _promoted(days: Sequence[DataFrame]) -> DataFrame:
     """Several days' rows as the processed zone holds them, under the union of their columns."""
-    if not days:
-        return None
     # A union takes column metadata, such as a wide table's paths, from its first table alone.
     schema = T.StructType(list({field.name: field for rows in days for field in rows.schema}.values()))
     header = small_table(days[0].sparkSession, [], schema)

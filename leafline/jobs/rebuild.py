@@ -5,17 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafline.functions.layout import Schema, flat_schema
-from leafline.functions.names import quoted
+from leafline.functions.layout import Schema
 from leafline.functions.text import has_text
 from leafline.functions.utc import utc_date
+from leafline.operators.cleaning import records_or_refusals
 from leafline.operators.columns import with_hour_folders
 from leafline.operators.dedup import keep_spaced
-from leafline.operators.flatten import check_documents, flatten_declared, flatten_to_map
-from leafline.operators.wide import MAX_COLUMNS, Columns, columns_for, widen
+from leafline.operators.flatten import check_documents, flatten_to_map
+from leafline.operators.wide import MAX_COLUMNS, columns_for, widen
 from leafline.runtime import materialize, scratch_folder
 from leafline.sources.zones import Quarantine, RawZone
-from leafline.streaming.ingest import DEDUP_DELAY
+from leafline.streaming.ingest import DEDUP_DELAY, declared
 
 
 def quarantine_bad_messages(log: DataFrame, quarantine: Quarantine) -> None:
@@ -41,25 +41,16 @@ def rebuild_raw_zone(
     Unlike the stream's, this result doesn't depend on batches. The hours that get rows are
     replaced, so running again changes nothing.
     """
-    packed = log.select(F.struct("*").alias("_message"), F.col("msg_value").alias("_xml"))
-    record, good = flat_schema(schema).fieldNames(), F.col("refused").isNull()
-    checked = materialize(
-        flatten_declared(packed, "_xml", schema, "mark").select(
-            F.struct(*map(quoted, record)).alias("record"),
-            "_message.processing_time",
-            F.when(F.col("xml_error").isNotNull(), F.struct("_message.*", "xml_error.*")).alias("refused"),
-        )
-    )
+    checked, good = materialize(records_or_refusals(log, declared(schema))), F.col("refused").isNull()
     quarantine.add_missing(checked.where(~good).select("refused.*"))
     landed = keep_spaced(checked.where(good), ["record"], "processing_time", delay)
     raw.replace_hours(with_hour_folders(landed.select("record.*", "processing_time")))
 
 
-def land_daily_columns(log: DataFrame, raw: RawZone, max_columns: int = MAX_COLUMNS) -> Columns:
+def land_daily_columns(log: DataFrame, raw: RawZone, max_columns: int = MAX_COLUMNS) -> None:
     """Land every good message, giving each date only the columns that hold text on it.
 
-    Returns the columns of all dates together. A path has the same column name on every date, so
-    the dates can be read as one table.
+    A path has the same column name on every date, so the dates can be read as one table.
     """
     spark, scratch = log.sparkSession, f"{scratch_folder(log.sparkSession)}/rows"
     flat = flatten_to_map(log.select("msg_value", "processing_time"), "msg_value", "skip", keep_interior=True)
@@ -77,4 +68,3 @@ def land_daily_columns(log: DataFrame, raw: RawZone, max_columns: int = MAX_COLU
     for day in sorted(all_dates):
         columns = columns_for(path for path, dates in dates_by_path.items() if day in dates)
         raw.replace_hours(with_hour_folders(widen(flat.where(F.col("date") == day).drop("date"), columns)))
-    return columns_for(dates_by_path)

@@ -19,17 +19,19 @@ def compact(zone: ProcessedZone, max_files: int = MAX_FILES_PER_DATE) -> list[da
     zone.finish_rewrites(max_files)
     crowded = sorted(day for day, files in zone.file_counts().items() if files > max_files)
     if crowded:
-        zone.rewrite_dates(zone.read().where(on_dates(crowded)), max_files)
+        zone.rewrite_dates(zone.read(dates=crowded), max_files)
     return crowded
 
 
-def drop_duplicates(zone: ProcessedZone, record: Sequence[str], max_files: int = MAX_FILES_PER_DATE) -> list[date]:
+def drop_duplicates(
+    zone: ProcessedZone, record: Sequence[str], dates: Sequence[date] | None = None, max_files: int = MAX_FILES_PER_DATE
+) -> list[date]:
     """Trim the ``record`` columns and keep each record's earliest row per date.
 
-    Only the dates whose rows change are rewritten, and those are returned.
+    Of the given ``dates``, by default all, only those whose rows change are rewritten and returned.
     """
     zone.finish_rewrites(max_files)
-    stored = zone.read()
+    stored = zone.read(dates=dates)
     if stored is None:
         return []
     trimmed = {name: F.trim(quoted(name)) for name in record}
@@ -41,10 +43,10 @@ def drop_duplicates(zone: ProcessedZone, record: Sequence[str], max_files: int =
         keep_first(stored.withColumns({"_padded": padded, **trimmed}), keys, [*order, *others], changed),
         dates=F.collect_set(F.when(F.col("_changed"), F.col("date_partition"))),
     )
-    dates = sorted(seen["dates"])
-    if dates:
-        zone.rewrite_dates(cleaned.where(on_dates(dates)).select(*map(quoted, stored.columns)), max_files)
-    return dates
+    rewritten = sorted(seen["dates"])
+    if rewritten:
+        zone.rewrite_dates(cleaned.where(on_dates(rewritten)).select(*map(quoted, stored.columns)), max_files)
+    return rewritten
 
 
 def file_report(zone: ProcessedZone, schema: Schema) -> DataFrame:

@@ -1,14 +1,38 @@
-"""What ingest and promotion do to records, in one step for a table of messages."""
+"""From messages to records: the steps that the ingest stream and the batch jobs share."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leafline.functions.layout import Schema
-from leafline.functions.names import quoted
+from leafline.functions.names import TIME_COLUMNS, quoted
 from leafline.operators.columns import trim_strings
 from leafline.operators.flatten import OnError, flatten_declared
 
+# A flattening operator that still takes the rows, the payload's column and ``on_error``.
+Flatten = Callable[..., DataFrame]
+
+
+def records_or_refusals(messages: DataFrame, flatten: Flatten) -> DataFrame:
+    """A good message's ``record`` and ``processing_time``, or a bad one whole as ``refused``.
+
+    Both are structs, so a document's fields can't be confused with the message's own columns.
+    """
+    packed = messages.select(F.struct("*").alias("_message"), F.col("msg_value").alias("_xml"))
+    flat = flatten(packed, "_xml", on_error="mark")
+    columns = [name for name in flat.columns if name not in (*packed.columns, "xml_error")]
+    if clashes := [name for name in columns if name.lower() in TIME_COLUMNS]:
+        raise ValueError(f"The zones keep these names for their time columns: {', '.join(clashes)}")
+    good = F.col("xml_error").isNull()
+    return flat.select(
+        F.struct(*map(quoted, columns)).alias("record"),
+        F.when(good, F.col("_message.processing_time")).alias("processing_time"),
+        F.when(~good, F.struct("_message.*", "xml_error.*")).alias("refused"),
+    )
+
 
 def clean_records(messages: DataFrame, column: str, schema: Schema, on_error: OnError = "fail") -> DataFrame:
-    """Decode, flatten, de-duplicate and then trim, in the jobs' order."""
+    """Decode, flatten, de-duplicate and then trim a table of messages, as ingest and promotion would."""
     records = flatten_declared(messages.select(quoted(column)), column, schema, on_error).drop(column)
     return trim_strings(records.distinct())

@@ -1,12 +1,12 @@
 """The stored tables of a feed: the raw zone by hour, the processed zone by date, and the quarantine."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,12 +90,7 @@ class RawZone:
                         continue
 
     def _read(self, folders: list[Folder], schema: Schema | None) -> DataFrame | None:
-        if not folders:
-            return None if schema is None else small_table(self.spark, [], _raw_schema(schema))
-        reader = self.spark.read.option("basePath", self.path)
-        if schema is None:
-            return _read_merged(reader, folders)
-        return reader.schema(_raw_schema(schema)).parquet(*map(str, folders))
+        return _read_folders(self.spark, self.path, folders, None if schema is None else _raw_schema(schema))
 
 
 class ProcessedZone:
@@ -107,30 +102,34 @@ class ProcessedZone:
         self._root = Folder(spark, self.path)
         self._rewrites = self._root / "_rewrites"
 
-    def read(self, schema: Schema | None = None) -> DataFrame | None:
-        """All dates, by the record's ``schema`` or else with the union of their columns.
+    def read(self, schema: Schema | None = None, dates: Collection[date] | None = None) -> DataFrame | None:
+        """All dates or just some, by the record's ``schema`` or else with the union of their columns.
 
-        Without a schema, an empty zone gives ``None``. Dates whose rewrite was cut short are read
-        from its safety copy, so no row goes missing in the meantime.
+        Without a schema and without files the result is ``None``. Dates whose rewrite was cut short
+        are read from its safety copy, so no row goes missing in the meantime.
         """
-        stored = None
-        if schema is not None:
-            stored = read_or_empty(self.spark, self.path, _processed_schema(schema))
-        elif self._root.children():
-            stored = _read_merged(self.spark.read, [self._root])
-        for copy in self._unfinished_rewrites():
-            reader = self.spark.read if schema is None else self.spark.read.schema(stored.schema)
-            rows = reader.parquet(str(copy))
-            if stored is not None:
-                others = stored.join(rows.select("date_partition").distinct(), "date_partition", "left_anti")
-                rows = others.select(*map(quoted, stored.columns)).unionByName(rows, allowMissingColumns=True)
-            stored = rows
-        return stored
+        copies = [self.spark.read.parquet(str(copy)) for copy in self._unfinished_rewrites()]
+        if dates is not None:
+            copies = [rows.where(on_dates(dates)) for rows in copies]
+        saved = {day for rows in copies for day in rows_by_date(rows)}
+        wanted = [
+            folder
+            for day, folder in self._date_folders().items()
+            if day not in saved and (dates is None or day in dates)
+        ]
+        full_schema = None if schema is None else _processed_schema(schema)
+        stored = _read_folders(self.spark, self.path, wanted, full_schema)
+        for rows in copies:
+            stored = rows if stored is None else stored.unionByName(rows, allowMissingColumns=True)
+        return stored.to(full_schema) if copies and full_schema else stored
+
+    def row_counts(self) -> dict[date, int]:
+        """The number of rows on each date, found without reading any column."""
+        return rows_by_date(self.read(T.StructType()))
 
     def file_counts(self) -> dict[date, int]:
         """The number of data files in each date's folder."""
-        folders = self._root.children()
-        return {date.fromisoformat(folder.name.partition("=")[2]): folder.count("[^_.]*") for folder in folders}
+        return {day: folder.count("[^_.]*") for day, folder in self._date_folders().items()}
 
     def replace_dates(self, rows: DataFrame, max_files: int = MAX_FILES_PER_DATE) -> None:
         """Replace the dates for which there are rows, with at most ``max_files`` files for each."""
@@ -163,6 +162,9 @@ class ProcessedZone:
         self.finish_rewrites()
         return Appender(self.spark, self.path, ["date_partition"])
 
+    def _date_folders(self) -> dict[date, Folder]:
+        return {date.fromisoformat(folder.name.partition("=")[2]): folder for folder in self._root.children()}
+
     def _unfinished_rewrites(self) -> list[Folder]:
         return [copy for copy in self._rewrites.children() if copy.children() and not (copy / "_finished").exists()]
 
@@ -204,12 +206,24 @@ class Quarantine:
         return lambda refused, token: append(refused.select(*columns), token)
 
 
-def on_dates(dates: Iterable[date]) -> Column:
-    """A filter on the processed zone that opens only these dates' folders."""
+def on_dates(dates: Collection[date]) -> Column:
+    """Whether a row's ``date_partition`` is one of these."""
     return F.col("date_partition").isin(*dates)
 
 
-def _read_merged(reader: DataFrameReader, folders: Sequence[Folder]) -> DataFrame | None:
+def rows_by_date(rows: DataFrame) -> dict[date, int]:
+    """The number of rows for each ``date_partition``."""
+    return dict(rows.groupBy("date_partition").count().collect())
+
+
+def _read_folders(
+    spark: SparkSession, zone: str, folders: Sequence[Folder], schema: T.StructType | None
+) -> DataFrame | None:
+    if not folders:
+        return None if schema is None else small_table(spark, [], schema)
+    reader = spark.read.option("basePath", zone)
+    if schema is not None:
+        return reader.schema(schema).parquet(*map(str, folders))
     try:
         return reader.option("mergeSchema", True).parquet(*map(str, folders))
     except AnalysisException as error:

@@ -1,7 +1,6 @@
 """The ingest job: from a topic of XML messages to flat, de-duplicated records in the raw zone."""
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leafline.functions.layout import Schema
-from leafline.functions.names import TIME_COLUMNS, quoted
 from leafline.functions.text import digest
+from leafline.operators.cleaning import Flatten, records_or_refusals
 from leafline.operators.columns import stamp_processing_time, with_hour_folders
 from leafline.operators.flatten import flatten_declared, flatten_to_map
 from leafline.operators.wide import Columns, flatten_to_columns
@@ -24,9 +23,6 @@ from leafline.streaming.state import drop_copies
 
 DEDUP_DELAY = timedelta(hours=1)
 
-# A flattening operator that still takes the rows, the payload's column and ``on_error``.
-Flatten = Callable[..., DataFrame]
-
 
 def declared(schema: Schema, sep: str = "_") -> Flatten:
     """Land the leaves of a declared nested schema."""
@@ -86,19 +82,7 @@ class Ingest:
 
     def outcomes(self, messages: DataFrame) -> DataFrame:
         """A ``record`` for each message that isn't a copy, or ``refused`` for each bad one."""
-        stamped = stamp_processing_time(messages)
-        packed = stamped.select(F.struct("*").alias("_message"), F.col("msg_value").alias("_xml"))
-        flat = self.flatten(packed, "_xml", on_error="mark")
-        columns = [name for name in flat.columns if name not in (*packed.columns, "xml_error")]
-        if clashes := [name for name in columns if name.lower() in TIME_COLUMNS]:
-            raise ValueError(f"The zones keep these names for their time columns: {', '.join(clashes)}")
-
-        good = F.col("xml_error").isNull()
-        checked = flat.select(
-            F.struct(*map(quoted, columns)).alias("record"),
-            F.when(~good, F.struct("_message.*", "xml_error.*")).alias("refused"),
-            F.when(good, F.col("_message.processing_time")).alias("processing_time"),
-        )
+        checked = records_or_refusals(stamp_processing_time(messages), self.flatten)
         # Bad messages pass the same step, each under its own position and with no time to be late by.
         position = [F.col("refused")[name].alias(name) for name in ("topic", *POSITION)]
         return drop_copies(checked, digest("record", *position), "processing_time", self.delay)

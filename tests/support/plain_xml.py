@@ -1,9 +1,8 @@
-"""A slow, obvious reading of documents on the DOM, against which the library's readers are compared."""
+"""A slow, obvious reading of documents, against which the library's readers are compared."""
 
 import re
 from dataclasses import dataclass
 from datetime import date
-from xml.dom import minidom
 from xml.parsers import expat
 
 SPACE = " \t\r\n"
@@ -73,7 +72,21 @@ def parse(payload):
     """The root of a good payload, or None."""
     if why_bad(payload):
         return None
-    return _node(minidom.parseString(payload if isinstance(payload, str) else payload.decode()).documentElement)
+    open_nodes, parser = [Node("", {}, [])], expat.ParserCreate("utf-8", "\x01")
+
+    def start(tag, attributes):
+        node = Node(_name(tag), {_name(name): value for name, value in attributes.items()}, [])
+        open_nodes[-1].content.append(node)
+        open_nodes.append(node)
+
+    def text(data):
+        content = open_nodes[-1].content
+        content.append(content.pop() + data if content and isinstance(content[-1], str) else data)
+
+    parser.StartElementHandler, parser.CharacterDataHandler = start, text
+    parser.EndElementHandler = lambda tag: open_nodes.pop()
+    parser.Parse(payload, True)
+    return open_nodes[0].children[0]
 
 
 def stripped(text):
@@ -96,17 +109,5 @@ def real_date(text):
         return None
 
 
-def _name(node):
-    return f"{{{node.namespaceURI}}}{node.localName}" if node.namespaceURI else node.localName
-
-
-def _node(element):
-    content = []
-    for child in element.childNodes:
-        if child.nodeType == child.ELEMENT_NODE:
-            content.append(_node(child))
-        elif child.nodeType in (child.TEXT_NODE, child.CDATA_SECTION_NODE) and child.data:
-            before = content.pop() if content and isinstance(content[-1], str) else ""
-            content.append(before + child.data)
-    attributes = {_name(a): a.value for a in element.attributes.values() if a.name.partition(":")[0] != "xmlns"}
-    return Node(_name(element), attributes, content)
+def _name(expanded):
+    return "{" + expanded.replace("\x01", "}") if "\x01" in expanded else expanded

@@ -1,3 +1,4 @@
+import random
 from datetime import date
 
 import pytest
@@ -19,7 +20,7 @@ from leafline.functions.names import TIME_COLUMNS, column_name
 from leafline.operators.wide import stored_columns
 from tests.support.feeds import executed_plan, frame
 from tests.support.odd_tables import BAD_DOCUMENTS, GOOD_DOCUMENTS
-from tests.support.plain_xml import why_bad
+from tests.support.plain_xml import parse, why_bad
 from tests.support.tables import assert_same, rows_of
 
 
@@ -86,6 +87,24 @@ def test_all_readers_give_the_same_reasons(spark, operator):
     assert_same(rows_of(marked), enumerate(map(why_bad, texts)))
 
 
+def test_randomly_damaged_documents_match_the_plain_reading(spark):
+    # The damage is made up for the test: pieces of markup and stray bytes, put anywhere.
+    pick, payloads = random.Random(8), []
+    pieces = [
+        b"", b"<", b"&", b"]]>", b"\r", b"\0", b"\xc3", b"<!DOCTYPE a>", b"<!--x-->", b"<n:a/>", b"<title/>", b"&#32;"
+    ]
+    for _ in range(4_000):
+        payload = pick.choice(GOOD_DOCUMENTS[:-1]).encode()
+        place = pick.randrange(len(payload) + 1)
+        payloads.append(payload[:place] + pick.choice(pieces) + payload[place + pick.randrange(2) :])
+    rows = frame(spark, list(enumerate(payloads)), "id int, xml binary")
+    reasons = check_documents(rows, "xml", "mark").select("id", "xml_error.reason")
+    assert_same(rows_of(reasons), enumerate(map(why_bad, payloads)))
+    expected = [(number, sorted(doc.fields().items())) for number, doc in enumerate(map(parse, payloads)) if doc]
+    assert_same(rows_of(flatten_to_map(rows, "xml", "skip").select("id", "fields")), expected)
+    assert len(expected) > 300
+
+
 def test_declared_entities_are_neither_expanded_nor_fetched(spark, tmp_path):
     # Both attacks are made up for the test.
     (tmp_path / "private").write_text("leaked")

@@ -190,6 +190,7 @@ def test_a_compaction_that_stops_at_the_worst_moment_loses_no_row(processed, mon
         patch.setattr("leafline.sources.zones._replace_folders", stop_after_removing_the_old_files)
         compact(processed, max_files=1)
     assert_same(titles(processed), before)
+    assert processed.row_counts() == {FIRST: 3, SECOND: 1} and processed.read(dates=[FIRST]).count() == 3
     compact(processed, max_files=1)
     assert_same(rows_of(processed.spark.read.parquet(processed.path).select("date_partition", "title")), before)
 
@@ -199,6 +200,7 @@ def test_cleaning_rewrites_only_dates_that_change(processed):
     store(processed, SECOND, " padded")
     store(processed, THIRD, None, None)
     untouched = files_of(processed, FIRST)
+    assert drop_duplicates(processed, ["title"], [FIRST]) == []
     assert [drop_duplicates(processed, ["title"]) for _ in range(2)] == [[SECOND, THIRD], []]
     assert_same(titles(processed), [(FIRST, "a"), (FIRST, None), (FIRST, ""), (SECOND, "padded"), (THIRD, None)])
     assert files_of(processed, FIRST) == untouched
