@@ -19,7 +19,7 @@ from leafline.operators.flatten import (
     normalize,
     repeated_to_rows,
 )
-from leafline.operators.schema_checks import require_columns, require_schema, require_types
+from leafline.operators.gates import require_columns, require_schema, require_types
 from leafline.operators.wide import flatten_inferred
 
 __all__ = [

@@ -15,7 +15,7 @@ from leafline.functions.layout import Schema, flat_schema
 from leafline.functions.names import TIME_COLUMNS
 from leafline.operators.columns import stamp_partition_date, today, trim_strings
 from leafline.operators.dedup import count_differences
-from leafline.operators.schema_checks import require_schema
+from leafline.operators.gates import require_schema
 from leafline.sources.tables import small_table
 from leafline.sources.zones import MAX_FILES_PER_DATE, ProcessedZone, RawZone, rows_by_date
 

@@ -14,6 +14,7 @@ from leafline.operators.dedup import keep_spaced
 from leafline.operators.flatten import check_documents, flatten_to_map
 from leafline.operators.wide import MAX_COLUMNS, columns_for, widen
 from leafline.runtime import materialize, scratch_folder
+from leafline.sources.files import Folder
 from leafline.sources.zones import Quarantine, RawZone
 from leafline.streaming.ingest import DEDUP_DELAY, declared
 
@@ -52,11 +53,11 @@ def land_daily_columns(log: DataFrame, raw: RawZone, max_columns: int = MAX_COLU
 
     A path has the same column name on every date, so the dates can be read as one table.
     """
-    spark, scratch = log.sparkSession, f"{scratch_folder(log.sparkSession)}/rows"
+    scratch = Folder(raw.spark, scratch_folder(raw.spark)) / "by_date"
     flat = flatten_to_map(log.select("msg_value", "processing_time"), "msg_value", "skip", keep_interior=True)
     flat = flat.select("fields", "processing_time", utc_date("processing_time").alias("date"))
-    flat.write.partitionBy("date").parquet(scratch)
-    flat = spark.read.schema(flat.schema).parquet(scratch)
+    scratch.write_atomically(flat.write.partitionBy("date").parquet)
+    flat = raw.spark.read.schema(flat.schema).parquet(str(scratch))
 
     # The root is in every document, so its row lists all dates, even those without any text.
     in_use = F.map_keys(F.map_filter("fields", lambda path, value: (path == "") | has_text(value)))
@@ -68,3 +69,4 @@ def land_daily_columns(log: DataFrame, raw: RawZone, max_columns: int = MAX_COLU
     for day in sorted(all_dates):
         columns = columns_for(path for path, dates in dates_by_path.items() if day in dates)
         raw.replace_hours(with_hour_folders(widen(flat.where(F.col("date") == day).drop("date"), columns)))
+    scratch.discard()

@@ -78,10 +78,10 @@ def flatten_to_map(
     indentation, unless ``keep_interior`` is set.
     """
     parsed, facts = F.col(_PARSED), ["text"] if keep_interior else ["text", "childless"]
-    elements = _zipped(facts)
+    entries = _zipped(facts)
     if not keep_interior:
-        elements = F.filter(elements, lambda e: (e["childless"] & (e["path"] != "")) | has_text(e["text"]))
-    entries = F.transform(elements, lambda e: F.struct(e["path"], e["text"]))
+        kept = F.filter(entries, lambda e: (e["childless"] & (e["path"] != "")) | has_text(e["text"]))
+        entries = F.transform(kept, lambda e: F.struct(e["path"], e["text"]))
     added = {"fields": F.map_from_entries(F.sort_array(entries))}
     if root_column:
         added[root_column] = parsed["root"]

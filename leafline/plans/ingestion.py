@@ -16,6 +16,7 @@ from leafline.functions.names import HOUR_FOLDERS
 from leafline.functions.text import byte_length
 from leafline.functions.utc import HOUR, period_number
 from leafline.jobs import rebuild
+from leafline.operators.cleaning import Flatten
 from leafline.operators.dedup import keep_first
 from leafline.operators.flatten import flatten_to_map
 from leafline.operators.wide import column_statistics, columns_for, discover_paths, wide_schema
@@ -44,8 +45,7 @@ WHERE topic = 'books' AND (next_offset IS NULL OR msg_offset >= next_offset)
 def ingest_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the book messages, and return each record with how often and when it first landed."""
     work = Workspace(spark, data_dir)
-    replay = work.replay()
-    _feed(work, replay, Ingest(replay.topic, work.raw.path, declared(BOOK_SCHEMA), work.quarantine.path))
+    _ingest_log(work, declared(BOOK_SCHEMA))
     first_row = ["processing_time", *HOUR_FOLDERS]
     records = keep_first(work.raw.read(RECORD_SCHEMA), RECORD, first_row, F.count("*").alias("landed"))
     return records.select(*RECORD, "landed", *first_row)
@@ -54,8 +54,7 @@ def ingest_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_any_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest without a schema, and return each distinct record as lines of ``path=value``."""
     work = Workspace(spark, data_dir)
-    replay = work.replay()
-    _feed(work, replay, Ingest(replay.topic, work.raw.path, any_shape(), work.quarantine.path))
+    _ingest_log(work, any_shape())
     records = work.raw.read("fields map<string, string>").select(F.map_entries("fields").alias("entries")).distinct()
     lines = F.transform("entries", lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
     return records.select(F.array_join(lines, "\n").alias("fields"), F.size("entries").alias("n_fields"))
@@ -66,8 +65,7 @@ def ingest_discovered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     log = read_spread(spark, data_dir, "topic_records")
     columns = columns_for(discover_paths(flatten_to_map(log, "msg_value", "skip")))
-    replay = work.replay()
-    _feed(work, replay, Ingest(replay.topic, work.raw.path, discovered(columns), work.quarantine.path))
+    _ingest_log(work, discovered(columns))
     records = work.raw.read(wide_schema(columns)).select(*columns.values()).distinct()
     return column_statistics(records, columns).drop("n_rows")
 
@@ -78,25 +76,25 @@ def ingest_restart(
     """Ingest up to ``stop_at``, restart for the rest and once more for nothing, and return the zone."""
     work = Workspace(spark, data_dir)
     run = F.when(F.col("processing_time") < F.lit(stop_at), 1).otherwise(2)
-    replay = work.replay(run)
-    job = Ingest(replay.topic, work.raw.path, declared(BOOK_SCHEMA), work.quarantine.path, delay=None)
-    for number in (1, 2, 3):
-        _feed(work, replay, job, before=number + 1)
+    with work.replay(run) as replay:
+        job = Ingest(replay.topic, work.raw.path, declared(BOOK_SCHEMA), work.quarantine.path, delay=None)
+        for number in (1, 2, 3):
+            _feed(work, replay, job, before=number + 1)
     return work.raw.read(RECORD_SCHEMA).select(*RECORD, run.alias("run"), "processing_time")
 
 
 def ingest_stop_on_bad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest strictly, resume with a quarantine, and report where it stopped and what it stored."""
     work = Workspace(spark, data_dir)
-    replay = work.replay()
-    strict, position = Ingest(replay.topic, work.raw.path, declared(BOOK_SCHEMA)), None
-    try:
-        _feed(work, replay, strict)
-    except StreamingQueryException as error:
-        position = bad_position(error)
-        if position is None:
-            raise
-    _feed(work, replay, replace(strict, quarantine=work.quarantine.path))
+    with work.replay() as replay:
+        strict, position = Ingest(replay.topic, work.raw.path, declared(BOOK_SCHEMA)), None
+        try:
+            _feed(work, replay, strict)
+        except StreamingQueryException as error:
+            position = bad_position(error)
+            if position is None:
+                raise
+        _feed(work, replay, replace(strict, quarantine=work.quarantine.path))
     partition, offset = position or (None, None)
     records = work.raw.read(RECORD_SCHEMA).select(*RECORD).distinct().select(F.lit(True).alias("landed"))
     return records.union(work.quarantine.read().select(F.lit(False))).agg(
@@ -122,11 +120,11 @@ def topic_read_from_offsets(
 ) -> DataFrame:
     """Subscribe from a consumer group's saved offsets, and return the messages that were delivered."""
     work = Workspace(spark, data_dir)
-    replay = work.replay(subscribe=topic)
     offsets = saved_offsets(read_table(spark, data_dir, "offset_commits"), consumer_group)
-    unread = replay.topic.read_stream(spark, offsets)
-    unread = unread.select(*POSITION, "msg_key", byte_length("msg_value").alias("payload_bytes"))
-    replay.feed(lambda: start_stream(unread, Appender(spark, work.path("delivered")), work.replay_options()))
+    with work.replay(subscribe=topic) as replay:
+        unread = replay.topic.read_stream(spark, offsets)
+        unread = unread.select(*POSITION, "msg_key", byte_length("msg_value").alias("payload_bytes"))
+        replay.feed(lambda: start_stream(unread, Appender(spark, work.path("delivered")), work.replay_options()))
     return read_or_empty(spark, work.path("delivered"), unread.schema)
 
 
@@ -156,5 +154,10 @@ def repair_broken_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     return salvage_records(read_spread(spark, data_dir, "topic_records"))
 
 
+def _ingest_log(work: Workspace, flatten: Flatten) -> None:
+    with work.replay() as replay:
+        _feed(work, replay, Ingest(replay.topic, work.raw.path, flatten, work.quarantine.path))
+
+
 def _feed(work: Workspace, replay: Replay, job: Ingest, before: int | None = None) -> StreamingQuery:
     return replay.feed(lambda: job.start(work.raw.spark, work.replay_options()), before)

@@ -78,8 +78,8 @@ class Workspace:
         self, start: Callable[[DataFrame, StreamOptions], StreamingQuery], batch_number: Column | None = None
     ) -> StreamingQuery:
         """Run a stream over the whole log."""
-        replay = self.replay(batch_number)
-        return replay.feed(lambda: start(replay.topic.read_stream(self._spark), self.replay_options()))
+        with self.replay(batch_number) as replay:
+            return replay.feed(lambda: start(replay.topic.read_stream(self._spark), self.replay_options()))
 
     def replay_options(self) -> StreamOptions:
         """Options for a stream that is fed by ``replay``, with state partitions in step with the log's size."""

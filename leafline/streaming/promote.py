@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leafline.functions.layout import Schema, flat_schema
 from leafline.functions.names import TIME_COLUMNS
 from leafline.operators.columns import date_from_folders, trim_strings
-from leafline.operators.schema_checks import require_schema
+from leafline.operators.gates import require_schema
 from leafline.sources.zones import ProcessedZone, RawZone
 from leafline.streaming.runner import StreamOptions, start_stream
 

@@ -22,17 +22,25 @@ class Replay:
     """A folder topic that receives a log one batch at a time.
 
     The log is sorted into batches by one parallel write, without a shuffle. A batch arrives by the
-    rename of its folder, so the stream sees all of its files at once, however many they are.
+    rename of its folder, so the stream sees all of its files at once, however many they are. Use
+    it in a ``with`` block, at whose end this copy of the log is removed. ``folder`` must be new.
     """
 
     def __init__(self, log: DataFrame, folder: str, batch_number: Column, subscribe: str = EVERY_TOPIC):
-        root = Folder(log.sparkSession, folder)
-        log.withColumn("batch", batch_number).write.partitionBy("batch").parquet(str(root / "waiting"))
+        self._root = root = Folder(log.sparkSession, folder)
+        by_batch = log.withColumn("batch", batch_number).write.partitionBy("batch")
+        root.write_atomically(lambda draft: by_batch.parquet(f"{draft}/waiting"))
         numbered = {int(batch.name.removeprefix("batch=")): batch for batch in (root / "waiting").children()}
         self._waiting = sorted(numbered.items())
         self._arrived = (root / "topic").create()
         self.topic = FolderTopic(str(self._arrived), subscribe, stamped=True)
 
+    def __enter__(self) -> "Replay":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._root.discard()
+
     def feed(self, start: Callable[[], StreamingQuery], before: int | None = None) -> StreamingQuery:
         """Start a job, let it handle the waiting batches (those ``before`` a number), and stop it.
 

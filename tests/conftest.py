@@ -29,6 +29,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Half an hour off the full hour and with summer time, so that relying on UTC would show.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

@@ -100,12 +100,12 @@ def test_each_document_is_routed_to_one_table(spark, table, feed, tmp_path):
 
 def test_a_replay_delivers_whole_batches_in_arrival_order(spark, tmp_path):
     log, seen = log_of(spark, [("", at(f"{hour % 12}:00")) for hour in range(36)]).repartition(3), []
-    replay = Replay(log, str(tmp_path), even_batches(log, 12))
+    options = StreamOptions(str(tmp_path / "checkpoint"))
 
     def note(batch, token):
         seen.append(rows_of(batch.select("processing_time")))
 
-    replay.feed(
-        lambda: start_stream(replay.topic.read_stream(spark), note, StreamOptions(str(tmp_path / "checkpoint")))
-    )
+    with Replay(log, str(tmp_path / "replay"), even_batches(log, 12)) as replay:
+        replay.feed(lambda: start_stream(replay.topic.read_stream(spark), note, options))
     assert seen == [[(at(f"{hour}:00"),)] * 3 for hour in range(12)]
+    assert not (tmp_path / "replay").exists()
