@@ -170,7 +170,7 @@ def republish_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nest the processed zone's flat records again and publish them, to refill a topic that has expired."""
     work = Workspace(spark, data_dir)
     topic = FolderTopic(work.path("topic"), BOOK_TOPIC)
-    records = read_spread(spark, data_dir, "processed_zone")
+    records = read_table(spark, data_dir, "processed_zone")
     publish_rows(records, topic, "book", work.path("rejects"), encode.nested_content(BOOK_SCHEMA))
     return topic.read(spark).select(F.col("msg_value").cast("string").alias("xml_content"))
 

@@ -100,7 +100,7 @@ class TimelyRecords:
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
         records = book_records(messages).select(*RECORD, "msg_time")
-        passed = drop_copies(records, digest(*RECORD), "msg_time", self._delay)
+        passed = drop_copies(records, digest(*RECORD), "msg_time", self._delay, count_late=True)
         # Spark otherwise applies a watermark one batch late, for the sake of chained stateful steps.
         with session_settings(self._spark, {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}):
             return start_stream(passed, Appender(self._spark, self._path), options)

@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 from leafline.functions.names import quoted
 from leafline.functions.utc import interval
 
+# The Arrow step travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Keys per input task for the rows that are only there to be counted.
+_SCATTER = 16
 
-def drop_copies(rows: DataFrame, key: Column, time: str, delay: timedelta | None) -> DataFrame:
+
+def drop_copies(
+    rows: DataFrame, key: Column, time: str, delay: timedelta | None, count_late: bool = False
+) -> DataFrame:
     """Pass on one row for each binary ``key``, such as a ``digest`` of the record.
 
     With a ``delay``, a key is remembered for that long after the ``time`` of the row that passed,
@@ -24,25 +30,23 @@ def drop_copies(rows: DataFrame, key: Column, time: str, delay: timedelta | None
     never late and isn't remembered. With no delay, keys are remembered for ever.
 
     Spark's operator sends all copies of a key to one task. So each input task first picks the
-    earliest and latest copy of a key from every Arrow batch, and only those compete. The latest is
-    there in case the earliest is late.
+    earliest and latest copy of a key from every Arrow batch, and only those are shuffled. The latest
+    is there in case the earliest is late. With ``count_late`` the others go along as empty rows
+    under scattered keys, so that the stream's count of late rows includes them.
     """
-    pick = F.arrow_udf(_earliest_or_latest, "boolean").asNondeterministic()
-    keyed = rows.withColumn("_key", key)
-    keyed = keyed.withColumn("_picked", pick("_key", F.coalesce(F.unix_micros(time), F.lit(0))))
-    picked = F.col("_picked")
+    pick, picked = F.arrow_udf(_earliest_or_latest, "boolean").asNondeterministic(), F.col("_picked")
+    keyed = rows.withColumn("_key", key).withColumn("_picked", pick("_key", F.coalesce(F.unix_micros(time), F.lit(0))))
+    if count_late:
+        emptied = [F.when(picked, quoted(name)).alias(name) for name in rows.columns if name != time]
+        scattered = F.concat_ws("-", F.spark_partition_id(), F.floor(F.rand(0) * _SCATTER)).cast("binary")
+        keyed = keyed.select(*emptied, time, picked, F.when(picked, F.col("_key")).otherwise(scattered).alias("_key"))
+    else:
+        keyed = keyed.where(picked)
     if delay is None:
-        return keyed.where(picked).dropDuplicates(["_key"]).drop("_key", "_picked")
-    # The other copies go on as empty rows under their task's number, so late ones still get counted.
-    emptied = [F.when(picked, quoted(name)).alias(name) for name in rows.columns if name != time]
-    scattered = F.when(picked, F.col("_key")).otherwise(F.spark_partition_id().cast("string").cast("binary"))
-    return (
-        keyed.select(*emptied, time, picked, scattered.alias("_key"))
-        .withWatermark(time, interval(delay))
-        .dropDuplicatesWithinWatermark(["_key"])
-        .where(picked)
-        .select(*map(quoted, rows.columns))
-    )
+        passed = keyed.dropDuplicates(["_key"])
+    else:
+        passed = keyed.withWatermark(time, interval(delay)).dropDuplicatesWithinWatermark(["_key"])
+    return passed.where(picked).select(*map(quoted, rows.columns))
 
 
 def first_sightings(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:

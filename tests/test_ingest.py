@@ -76,6 +76,12 @@ def test_a_batch_that_spark_repeats_lands_and_quarantines_once(feed):
     assert sum(batch.numInputRows for batch in feed.run().recentProgress) == 0
 
 
+def test_a_stuck_message_is_thinned_out_before_the_shuffle(feed):
+    query = feed.run(*[(book("stuck", note=number), at(f"10:{number % 60}")) for number in range(5_000)])
+    assert len(feed.landed()) == 1
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 1
+
+
 def test_a_strict_run_lands_nothing_of_a_bad_batch_and_can_be_resumed(feed):
     feed.run((book("a"), at("10:00")), quarantine=None)
     with pytest.raises(StreamingQueryException) as stop:
