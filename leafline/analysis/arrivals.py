@@ -11,6 +11,7 @@ from leafline.functions.utc import HOUR, MINUTE, SECOND, floor_div, micros, micr
 from leafline.operators.dedup import keep_first
 from leafline.operators.joins import lookup
 from leafline.operators.ordered import greatest_before
+from leafline.runtime import materialize
 from leafline.sources.topics import POSITION
 
 
@@ -69,7 +70,7 @@ def repeats_within(log: DataFrame, delay_minutes: Sequence[int] = (1, 10, 60, 36
 
 def late_messages(log: DataFrame, limit: timedelta = HOUR) -> DataFrame:
     """The messages whose sender's time is over ``limit`` behind that of an earlier arrival."""
-    newest = greatest_before(log, "processing_time", "msg_time", "newest_seen")
+    newest = materialize(greatest_before(log, "processing_time", "msg_time", "newest_seen"))
     behind = micros_between("msg_time", "newest_seen")
     late = lookup(log, newest, ["processing_time"], "inner").where(behind > micros(limit))
     seconds = floor_div(behind, micros(SECOND))

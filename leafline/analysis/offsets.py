@@ -7,6 +7,7 @@ are unique, which bounds a block, and only one summary per block is ordered alon
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leafline.functions.text import constant
 from leafline.functions.utc import floor_div
 from leafline.runtime import materialize
 
@@ -58,39 +59,36 @@ def consumer_lag(log: DataFrame, commits: DataFrame, block_size: int = BLOCK_SIZ
     totals = [F.count("msg_offset").alias("pending"), F.min("msg_time").alias("oldest")]
     blocks = materialize(messages.groupBy("partition_id", "block").agg(*totals, F.min("msg_offset").alias("least")))
 
-    partitions = F.lit([number for (number,) in _per_partition(blocks.select("partition_id").distinct())])
-    uncommitted = commits.select("consumer_group").distinct()
-    uncommitted = uncommitted.withColumn("partition_id", F.explode(partitions.cast("array<bigint>")))
+    # Every group gets a row for every partition of the log, also where it has never committed.
+    numbers = [number for (number,) in _per_partition(blocks.select("partition_id").distinct())]
+    partitions = constant(numbers, "array<bigint>")
+    uncommitted = commits.select("consumer_group").distinct().withColumn("partition_id", F.explode(partitions))
     positions = latest_commits(commits.unionByName(uncommitted, allowMissingColumns=True))
-    positions = positions.select("*", _block("next_offset", block_size))
+    positions = materialize(positions.select("*", _block("next_offset", block_size)))
 
     # Single messages are looked at only in the block where a position lies.
     rest_of_block = (
-        (F.col("at.partition_id") == F.col("log.partition_id"))
-        & (F.col("at.block") == F.col("log.block"))
-        & (F.col("msg_offset") >= F.col("next_offset"))
-    )
-    positions = (
-        positions.alias("at")
-        .join(messages.alias("log"), rest_of_block, "left")
-        .groupBy("consumer_group", "at.partition_id", "at.block", "next_offset")
+        messages.join(positions, ["partition_id", "block"])
+        .where(F.col("msg_offset") >= F.col("next_offset"))
+        .groupBy("consumer_group", "partition_id")
         .agg(F.struct(*totals).alias("own"))
     )
+    positions = positions.join(rest_of_block, ["consumer_group", "partition_id"], "left")
 
     # From the newest block down, a position comes just before its own block, or last if it has none.
-    whole = Window.partitionBy("partition_id")
-    later = whole.orderBy(F.desc_nulls_last("block"), F.col("own").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    whole, is_block = Window.partitionBy("partition_id"), F.col("consumer_group").isNull()
+    later = whole.orderBy(F.desc_nulls_last("block"), is_block).rowsBetween(Window.unboundedPreceding, 0)
     return (
         positions.unionByName(blocks, allowMissingColumns=True)
         .select(
             "consumer_group",
             "partition_id",
             "next_offset",
-            (F.col("own.pending") + F.coalesce(F.sum("pending").over(later), F.lit(0))).alias("pending"),
+            (F.zeroifnull("own.pending") + F.coalesce(F.sum("pending").over(later), F.lit(0))).alias("pending"),
             F.least("own.oldest", F.min("oldest").over(later)).alias("oldest_pending"),
             F.coalesce(F.col("next_offset") < F.min("least").over(whole), F.lit(False)).alias("expired"),
         )
-        .where(F.col("consumer_group").isNotNull())
+        .where(~is_block)
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leafline.functions.text import digest
 from leafline.operators.flatten import list_paths
 from leafline.operators.joins import lookup
+from leafline.runtime import materialize
 from leafline.sources.topics import POSITION
 
 
@@ -52,4 +53,4 @@ def score(shapes: DataFrame, frequencies: DataFrame) -> DataFrame:
     )
     surprise = F.greatest(F.coalesce("bare", F.lit(0.0)) + F.col("correction"), F.lit(0.0))
     scored = lookup(corrections, bare, ["msg_key"]).select("msg_key", "shape", surprise.alias("surprise"))
-    return lookup(messages, scored, ["msg_key", "shape"]).select(*POSITION, "msg_key", "surprise")
+    return lookup(messages, materialize(scored), ["msg_key", "shape"]).select(*POSITION, "msg_key", "surprise")

@@ -18,6 +18,7 @@ from leafline.streaming.runner import await_logged
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("leafline").setLevel(logging.INFO)

@@ -16,6 +16,7 @@ def readable_text(payload: Column) -> Column:
 
 
 def escape_bare_ampersands(text: Column) -> Column:
+    """The text with ``&amp;`` for every ampersand that a parser would stumble over."""
     return F.regexp_replace(text, _BARE_AMPERSAND, "&amp;")
 
 

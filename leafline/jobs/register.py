@@ -34,6 +34,7 @@ class RecordRegister:
         self._add(stamp_partition_date(rows, day), day.isoformat(), seeded=False)
 
     def read(self) -> DataFrame:
+        """The register. ``status`` is kept, inserted or updated, compared with the seed."""
         status = F.when(~F.col("merged"), "kept").when(~F.col("seeded"), "inserted").otherwise("updated")
         return self._table.read().withColumn("status", status).drop("seeded", "merged")
 

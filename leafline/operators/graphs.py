@@ -23,21 +23,19 @@ def chain_ends(links: DataFrame) -> DataFrame:
     """
     jumps = links.select("node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended"))
     finished: list[DataFrame] = []
-    unfinished, reach = jumps, 1
+    unfinished, reach, ended = jumps, 1, F.col("ended")
+    advanced = [
+        F.coalesce("next_target", "target").alias("target"),
+        (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
+        F.coalesce("next_ended", F.lit(True)).alias("ended"),
+    ]
+    measures = {"left": F.count_if(~ended), "longest": F.max(F.when(ended, F.col("hops")))}
     while True:
         table = jumps.toDF("target", "next_target", "next_hops", "next_ended")
         for _ in range(_JUMPS_PER_PASS):
-            unfinished = lookup(unfinished, table, ["target"]).select(
-                "node",
-                F.coalesce("next_target", "target").alias("target"),
-                (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
-                F.coalesce("next_ended", F.lit(True)).alias("ended"),
-            )
+            unfinished = lookup(unfinished, table, ["target"]).select("node", *advanced)
         reach *= _JUMPS_PER_PASS + 1
-        ended = F.col("ended")
-        stored, seen = materialize_measured(
-            unfinished, left=F.count_if(~ended), longest=F.max(F.when(ended, F.col("hops")))
-        )
+        stored, seen = materialize_measured(unfinished, **measures)
         finished.append(stored.where(ended))
         unfinished = stored.where(~ended)
         jumps = reduce(DataFrame.union, finished[:-1], stored)

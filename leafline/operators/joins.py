@@ -12,6 +12,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Adaptive execution broadcasts ``table`` if it measures small, and otherwise splits a hot key of
     ``rows`` over many tasks. It can only split a join whose sides have shuffles of their own, which
     a plain join with an aggregate on the same keys hasn't. The null-safe condition provides them.
+    A ``table`` that has been stored is measured beforehand, which can spare ``rows`` their shuffle.
     """
     twins = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]

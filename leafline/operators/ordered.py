@@ -65,7 +65,7 @@ def value_runs(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
     continued = (F.col("number") == 1) & F.coalesce("continues", F.lit(False))
     return (
-        lookup(runs, _seams(runs, keys), [*keys, "slice"])
+        lookup(runs, materialize(_seams(runs, keys)), [*keys, "slice"])
         .where(~continued)
         .select(
             *keys,

@@ -51,6 +51,7 @@ class KafkaTopic:
         require_settings(bootstrap_servers=self.bootstrap_servers, topic=self.name)
 
     def read_stream(self, spark: SparkSession, starting_offsets: StartingOffsets = "earliest") -> DataFrame:
+        """Subscribe. The offsets apply to a new checkpoint only."""
         return from_kafka_rows(spark.readStream.load(format=_KAFKA_FORMAT, **self.source_options(starting_offsets)))
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -96,6 +97,7 @@ class FolderTopic:
         require_settings(folder=self.folder, topic=self.name)
 
     def read_stream(self, spark: SparkSession, starting_offsets: StartingOffsets = "earliest") -> DataFrame:
+        """Subscribe to the files that are there and those that come."""
         starting_offsets = _checked(starting_offsets)
         if starting_offsets == "latest":
             raise ValueError("A folder can be read from 'earliest' or from given offsets, not from 'latest'")

@@ -47,6 +47,7 @@ class RawZone:
         return sorted(set(self._folder_dates()))
 
     def read(self, schema: Schema | None = None) -> DataFrame | None:
+        """All rows."""
         return self._read(self._root.children(), schema)
 
     def read_date(self, day: date, schema: Schema | None = None) -> DataFrame | None:
@@ -78,6 +79,7 @@ class RawZone:
         write_by_folder(rows, HOUR_FOLDERS, lambda writer: _replace_folders(writer, self._root))
 
     def appender(self) -> Appender:
+        """A writer that appends each batch of one stream once, under the hours of its rows."""
         return Appender(self.spark, str(self._root.create()), HOUR_FOLDERS)
 
     def _folder_dates(self) -> Iterator[date]:
@@ -159,6 +161,7 @@ class ProcessedZone:
             (copy / "_finished").create()
 
     def appender(self) -> Appender:
+        """A writer that appends each batch of one stream once, under the dates of its rows."""
         self.finish_rewrites()
         return Appender(self.spark, self.path, ["date_partition"])
 
@@ -201,6 +204,7 @@ class Quarantine:
         self.appender()(refused, new_token())
 
     def appender(self) -> BatchWriter:
+        """A writer that appends each batch of refused messages once."""
         append = Appender(self.spark, self.path, ["arrival_date"])
         columns = [*as_struct(self.SCHEMA).fieldNames()[:-1], utc_date("processing_time").alias("arrival_date")]
         return lambda refused, token: append(refused.select(*columns), token)

@@ -50,6 +50,7 @@ class CurrentCatalog:
         self._merge(rows, "seed")
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """Merge the latest message per ISBN of each batch into the table."""
         changes = book_records(messages, "isbn", "status").select(
             isbn_digits("isbn").alias("isbn"),
             *RECORD,
@@ -62,6 +63,7 @@ class CurrentCatalog:
         return start_stream(changes, self._merge, options)
 
     def read(self) -> DataFrame:
+        """The books that aren't withdrawn."""
         return self._table.read().where(~F.col("withdrawn")).select("isbn", *RECORD, "as_of")
 
     def _merge(self, changes: DataFrame, name: str) -> None:
@@ -99,6 +101,7 @@ class TimelyRecords:
         self._spark, self._path, self._delay = spark, path, delay
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """Append the records that pass to the table."""
         records = book_records(messages).select(*RECORD, "msg_time")
         passed = drop_copies(records, digest(*RECORD), "msg_time", self._delay, count_late=True)
         # Spark otherwise applies a watermark one batch late, for the sake of chained stateful steps.

@@ -34,6 +34,7 @@ class HourlyVolume:
         self._table = KeyedTable(spark, path, self._SCHEMA, latest_per_key(["msg_key", "hour_start"], ["messages"]))
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """Upsert the totals that each batch changes."""
         totals = messages.groupBy("msg_key", period_start("msg_time", HOUR).alias("hour_start")).agg(
             F.count("*").alias("messages"),
             F.sum(_payload_size()).alias("payload_bytes"),
@@ -58,6 +59,7 @@ class BadRateAlerts:
         self._min_bad, self._one_in = min_bad, one_in
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """Upsert the windows with enough bad messages that each batch changes."""
         total, bad = F.col("messages"), F.col("bad")
         alerts = (
             check_documents(messages, "msg_value", "mark")
@@ -72,6 +74,7 @@ class BadRateAlerts:
         return start_stream(alerts, self._table.merge, options, "update")
 
     def read(self) -> DataFrame:
+        """The alerts that stand."""
         return self._table.read().where("raised").drop("raised")
 
 
@@ -87,6 +90,7 @@ class SenderSessions:
         self._spark, self._path, self._gap = spark, path, gap
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """Append each session once it can no longer grow."""
         sessions = (
             messages.where(F.col("msg_key").isNotNull())
             .select("msg_key", "processing_time", _payload_size().alias("size"))
@@ -122,6 +126,7 @@ class NewPaths:
         self._spark, self._path = spark, path
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """Append the pairs of sender and path that each batch is the first to have."""
         uses = list_paths(messages, "msg_value", "skip").withColumn("path", F.explode("paths"))
         first = F.min(F.struct(F.col("processing_time").alias("first_seen"), *POSITION)).alias("first")
         announcements = first_sightings(uses, ["msg_key", "path"], first).select("msg_key", "path", "first.*")

@@ -29,6 +29,7 @@ class QuarantineReplay:
         self._record = flat_schema(schema)
 
     def start(self, options: StreamOptions) -> StreamingQuery:
+        """Land each recovered record under the hour in which its message first arrived."""
         mended = self._quarantine.read_stream().select(
             "topic", *POSITION, "processing_time", repaired(F.col("msg_value")).alias("_xml")
         )

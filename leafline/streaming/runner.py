@@ -1,6 +1,7 @@
 """Starting streams: checkpoint, trigger and state settings in one place."""
 
 import logging
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -59,12 +60,11 @@ class StreamOptions:
 
 def start_stream(rows: DataFrame, write: BatchWriter, options: StreamOptions, mode: str = "append") -> StreamingQuery:
     """Start a stream that hands each batch to ``write``."""
-    spark = rows.sparkSession
+    spark, started = rows.sparkSession, Future()
 
     def write_batch(batch: DataFrame, number: int) -> None:
         # The query's id comes from the checkpoint, so a new checkpoint never reuses a token.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{query_id}-{number}")
+        write(batch, f"{started.result().id}-{number}")
 
     writer = rows.writeStream.foreachBatch(write_batch).outputMode(mode)
     if options.drain:
@@ -80,7 +80,8 @@ def start_stream(rows: DataFrame, write: BatchWriter, options: StreamOptions, mo
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = options.state_partitions
     with session_settings(spark, settings):
-        return writer.start(checkpointLocation=str(options.checkpoint))
+        started.set_result(writer.start(checkpointLocation=str(options.checkpoint)))
+    return started.result()
 
 
 def await_logged(query: StreamingQuery) -> None:

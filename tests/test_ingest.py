@@ -76,6 +76,13 @@ def test_a_batch_that_spark_repeats_lands_and_quarantines_once(feed):
     assert sum(batch.numInputRows for batch in feed.run().recentProgress) == 0
 
 
+def test_a_new_checkpoint_is_not_mistaken_for_a_repeated_batch(feed, tmp_path):
+    feed.run((book("a"), at("10:00")))
+    feed.options = replace(feed.options, checkpoint=str(tmp_path / "another"))
+    feed.run((book("b"), at("10:01")), starting_offsets={0: 1})
+    assert_same(feed.landed(), [("a", at("10:00")), ("b", at("10:01"))])
+
+
 def test_a_stuck_message_is_thinned_out_before_the_shuffle(feed):
     query = feed.run(*[(book("stuck", note=number), at(f"10:{number % 60}")) for number in range(5_000)])
     assert len(feed.landed()) == 1
