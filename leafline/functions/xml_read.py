@@ -15,6 +15,7 @@ from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from xml.parsers import expat
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -27,6 +28,9 @@ from leafline.functions.layout import FlatField
 # The readers travel with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Python objects take many times the room of the XML, so results go back into Arrow this often.
+_PORTION_BYTES = 2**19
+
 _TEXT = T.StringType()
 _ERROR = T.StructType().add("reason", _TEXT).add("detail", _TEXT)
 _NODE = T.StructType().add("location", _TEXT).add("kind", _TEXT).add("position", "integer").add("value", _TEXT)
@@ -106,8 +110,10 @@ def _read_each(payload: Column, content: dict[str, T.DataType], read: Callable[[
     @F.arrow_udf(result_type)
     def read_xml(documents: pa.Array) -> pa.Array:
         distinct = documents.dictionary_encode(null_encoding="encode")
-        outcomes = [outcome(document) for document in distinct.dictionary.to_numpy(zero_copy_only=False)]
-        return pa.array(outcomes, arrow_type).take(distinct.indices)
+        payloads = distinct.dictionary
+        portions = np.array_split(payloads.to_numpy(zero_copy_only=False), payloads.nbytes // _PORTION_BYTES + 1)
+        outcomes = pa.concat_arrays([pa.array(list(map(outcome, portion)), arrow_type) for portion in portions])
+        return outcomes.take(distinct.indices)
 
     # Without this mark, Spark copies the call into filters on its result and parses twice.
     return read_xml.asNondeterministic()(payload.cast("binary"))

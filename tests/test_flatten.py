@@ -123,6 +123,13 @@ def test_depth_has_no_limit(spark):
     assert flatten_lossless(rows, "xml").count() == 3001
 
 
+def test_large_and_repeated_documents_keep_their_rows(spark):
+    sizes = [400_000, 1, 400_000, 700_000, 2, 1]
+    rows = documents(spark, *[f"<b><t>{'x' * size}</t></b>" for size in sizes], None).coalesce(1)
+    flat = flatten_declared(rows, "xml", "t string", "mark").selectExpr("id", "length(t)")
+    assert_same(rows_of(flat), enumerate([*sizes, None]))
+
+
 def test_normalising_twice_changes_nothing(spark):
     texts = [text for text in GOOD_DOCUMENTS if "&#13;" not in text]
     once = normalize(documents(spark, *texts), "xml").selectExpr("normalized AS xml")
