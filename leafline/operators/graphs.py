@@ -1,7 +1,8 @@
 """Chains and groups of any length, in a number of passes that grows with its logarithm.
 
-Every pass is stored in shared scratch space, so plans stay short and a lost executor costs at most
-one pass. A node that much of the graph points at is a hot join key, which ``lookup`` splits.
+Every pass is kept in shared scratch space until the result is stored, so plans stay short and a lost
+executor costs at most one pass. A node that much of the graph points at is a hot join key, which
+``lookup`` splits.
 """
 
 from functools import reduce
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.operators.joins import lookup
-from leafline.runtime import materialize_measured
+from leafline.runtime import Scratch, materialize
 
 _JUMPS_PER_PASS = 3
 
@@ -21,6 +22,11 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Returns ``node``, ``end`` and ``hops``. The last two are null if the chain runs into a loop.
     ``links`` are read more than once, so they should be stored.
     """
+    with Scratch(links.sparkSession) as scratch:
+        return materialize(_follow(links, scratch))
+
+
+def _follow(links: DataFrame, scratch: Scratch) -> DataFrame:
     jumps = links.select("node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended"))
     finished: list[DataFrame] = []
     unfinished, reach, ended = jumps, 1, F.col("ended")
@@ -35,7 +41,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
         for _ in range(_JUMPS_PER_PASS):
             unfinished = lookup(unfinished, table, ["target"]).select("node", *advanced)
         reach *= _JUMPS_PER_PASS + 1
-        stored, seen = materialize_measured(unfinished, **measures)
+        stored, seen = scratch.store_measured(unfinished, **measures)
         finished.append(stored.where(ended))
         unfinished = stored.where(~ended)
         jumps = reduce(DataFrame.union, finished[:-1], stored)
@@ -54,15 +60,16 @@ def least_connected(edges: DataFrame) -> DataFrame:
     """
     edges = edges.toDF("high", "low")
     labels = None
-    while True:
-        ordered = edges.select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low"))
-        edges, seen = materialize_measured(ordered.where(F.col("high") != F.col("low")).distinct(), edges=F.count("*"))
-        if not seen["edges"]:
-            return edges.toDF("node", "least") if labels is None else labels
-        hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target"))
-        roots = chain_ends(hooks).select("node", F.col("end").alias("least"))
-        edges = _relabel(_relabel(edges, "high", roots), "low", roots)
-        labels = roots if labels is None else _relabel(labels, "least", roots).union(roots)
+    with Scratch(edges.sparkSession) as scratch:
+        while True:
+            ordered = edges.select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low"))
+            edges, seen = scratch.store_measured(ordered.where("high != low").distinct(), edges=F.count("*"))
+            if not seen["edges"]:
+                return materialize(edges.toDF("node", "least") if labels is None else labels)
+            hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target"))
+            roots = _follow(hooks, scratch).select("node", F.col("end").alias("least"))
+            edges = _relabel(_relabel(edges, "high", roots), "low", roots)
+            labels = roots if labels is None else _relabel(labels, "least", roots).union(roots)
 
 
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -1,36 +1,72 @@
 """What jobs need from the running application: shared scratch space and scoped settings."""
 
+import itertools
 import re
 import tempfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from leafline.sources.files import Folder
 
 
+class Scratch:
+    """A new folder under ``spark.checkpoint.dir`` for intermediate tables.
+
+    It is removed at the end of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.folder = Folder(spark, _shared_folder(spark)).create_temporary("leafline")
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.folder.discard()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows and read them back.
+
+        Later steps neither repeat the work nor lose it with an executor, and Spark plans them by the
+        table's real size instead of an estimate.
+        """
+        path = str(self.folder / f"table-{next(self._numbers)}")
+        with freeing_shuffles(rows.sparkSession):
+            rows.write.parquet(path, compression="zstd")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def store_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """``store``, also returning aggregates that are taken during the write."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
+        return stored, observation.get
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir``, which is removed when the application ends."""
-    return str(Folder(spark, _shared_folder(spark)).create_temporary("leafline"))
+    return str(Scratch(spark).folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to shared scratch space and read them back.
-
-    Later steps neither repeat the work nor lose it with an executor, and Spark plans them by the
-    table's real size instead of an estimate.
-    """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Store rows in shared scratch space for as long as the application runs."""
+    return Scratch(rows.sparkSession).store(rows)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also returning aggregates that are taken during the write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
-    return stored, observation.get
+    return Scratch(rows.sparkSession).store_measured(rows, **measures)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within a block, free each query's shuffle files as it ends instead of at some garbage collection."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 @contextmanager
@@ -55,11 +91,7 @@ def runs_locally(spark: SparkSession) -> bool:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not runs_locally(spark):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not runs_locally(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="leafline-"))
-    return context.getCheckpointDir()
+    return folder or f"file:{tempfile.gettempdir()}"

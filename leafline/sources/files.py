@@ -30,6 +30,11 @@ class Folder:
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    @property
+    def location(self) -> str:
+        """The absolute path with its scheme, which needs no default file system to be understood."""
+        return self._fs.makeQualified(self._path).toString()
+
     @property
     def is_mounted(self) -> bool:
         """Whether the folder lies on a disk or share that the operating system has mounted."""
@@ -46,6 +51,7 @@ class Folder:
         """A new folder inside this one, which is removed when the application ends."""
         folder = (self / f"{prefix}-{uuid.uuid4().hex}").create()
         self._fs.deleteOnExit(folder._path)
+        folder._made_here = True
         return folder
 
     def children(self) -> list["Folder"]:
@@ -91,10 +97,11 @@ class Folder:
                 entry.rename(twin)
 
     def discard(self) -> None:
-        """Remove what ``write_atomically`` wrote, or a part of it."""
+        """Remove what ``create_temporary`` or ``write_atomically`` made, or a part of it."""
         if not self._made_here:
             raise PermissionError(f"{self} wasn't made by this run")
         self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
     @property
     def _path(self):
