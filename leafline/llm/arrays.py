@@ -56,10 +56,10 @@ def strings(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
-def cut_before_runs(texts: pa.Array, marked: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+def cut_before_runs(texts: pa.Array, marked: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
     """Cut texts before each run of the bytes that a table of 256 flags marks, losing nothing.
 
-    Returns the parts of all texts in order, as codes into the distinct parts, and each text's number of parts.
+    Returns the parts of all texts in order, and each text's number of parts.
     """
     texts = texts.cast(pa.string())
     _, offset_buffer, data_buffer = texts.buffers()
@@ -70,4 +70,4 @@ def cut_before_runs(texts: pa.Array, marked: np.ndarray) -> tuple[pa.DictionaryA
     cuts[1:] &= ~cuts[:-1]
     cuts[bounds] = True
     cuts = np.flatnonzero(cuts)
-    return strings(data, cuts).dictionary_encode(), np.diff(np.searchsorted(cuts, bounds))
+    return strings(data, cuts), np.diff(np.searchsorted(cuts, bounds))

@@ -57,9 +57,12 @@ def encode_pieces(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = 2**25,
+    round_trip: bool = False,
 ) -> DataFrame:
     """For each row its id and ``ids``: what the model gives for the whole text, and then the end id.
 
+    With ``round_trip``, ``decoded`` is what ``decode_pieces`` gives, without a second Python worker per task.
+
     Null and empty texts have the end id alone. Ids are only carried along, so null and repeated ones
     get their rows like any other. A text of over ``block_bytes`` is a block of its own. Other columns
     are ignored, and an empty table gives no rows. There is one bucket per shuffle partition.
@@ -77,11 +80,14 @@ def encode_pieces(
         for batch in batches:
             for rows in text_portions(batch["text"], block_bytes):
                 yield pa.RecordBatch.from_pylist(list(_cut_block(batch[rows], buckets)), to_arrow_schema(schema))
+                pa.default_memory_pool().release_unused()
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, block_answers in zip(batch["layout"], batch["answers"]):
-                yield from _lay_out(block, block_answers.as_py() or [], model)
+                for rows in _lay_out(block, block_answers.as_py() or [], model):
+                    yield rows.append_column("decoded", _decode(rows["ids"], model)) if round_trip else rows
+                pa.default_memory_pool().release_unused()
 
     # Blocks depend on how rows happen to be batched, so they are stored before anything refers to them.
     folder = scratch.folder / "blocks"
@@ -93,8 +99,9 @@ def encode_pieces(
     (folder / "kind=request").discard()
     answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "ids"))).ids.alias("answers"))
     joined = blocks.where("kind = 'layout'").select("block", "layout").join(answers.hint("merge"), "block", "left")
-    encoded = joined.mapInArrow(lay_out, T.StructType().add("id", id_type).add("ids", T.ArrayType(T.IntegerType())))
-    return encoded.toDF(id_column, "ids")
+    outputs = T.StructType.fromDDL("ids array<int>, decoded string" if round_trip else "ids array<int>")
+    encoded = joined.mapInArrow(lay_out, T.StructType([T.StructField("id", id_type), *outputs]))
+    return encoded.toDF(id_column, *outputs.names)
 
 
 def decode_pieces(ids: Column, model: SentencePieceProcessor) -> Column:
@@ -102,8 +109,7 @@ def decode_pieces(ids: Column, model: SentencePieceProcessor) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        texts = (model.decode(row.values.drop_null().to_numpy().tolist()) if row.is_valid else None for row in rows)
-        return pa.array(texts, pa.string(), size=len(rows))
+        return _decode(rows, model)
 
     return decode(ids)
 
@@ -115,9 +121,14 @@ def id_dtype(model: SentencePieceProcessor) -> np.dtype:
 
 def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct chunks, with spaces for markers; which stands at each position; and each text's number."""
-    marked = pc.binary_replace_slice(pc.replace_substring(texts, _MARKER, " "), 0, 0, " ")
-    chunks, counts = cut_before_runs(pc.if_else(pc.equal(texts, ""), texts, marked), _SPACE)
-    return chunks.dictionary.cast(pa.binary()), chunks.indices.to_numpy(), counts
+    parts, counts = [], []
+    for rows in text_portions(texts):
+        marked = pc.binary_replace_slice(pc.replace_substring(texts[rows], _MARKER, " "), 0, 0, " ")
+        chunks, numbers = cut_before_runs(pc.if_else(pc.equal(texts[rows], ""), texts[rows], marked), _SPACE)
+        parts.append(chunks.cast(pa.binary()).dictionary_encode())
+        counts.append(numbers)
+    chunks = pa.concat_arrays(parts)
+    return chunks.dictionary, chunks.indices.to_numpy(), np.concatenate(counts)
 
 
 def segment_chunks(chunks: pa.Array, model: SentencePieceProcessor) -> pa.ListArray:
@@ -142,6 +153,11 @@ def join_ids(chunk_ids: pa.ListArray, codes: np.ndarray, counts: np.ndarray, end
         yield lists(found.offsets.to_numpy()[offsets_of(counts[rows] + 1)], found.values)
 
 
+def _decode(rows: pa.ListArray, model: SentencePieceProcessor) -> pa.Array:
+    texts = (model.decode(row.values.drop_null().to_numpy().tolist()) if row.is_valid else None for row in rows)
+    return pa.array(texts, pa.string(), size=len(rows))
+
+
 def _cut_block(rows: pa.RecordBatch, bucket_count: int) -> Iterator[dict]:
     """A block's layout, and its request to each bucket."""
     block = rows["row"][0].as_py()

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from leafline.llm import mixing, warc
 from leafline.llm.embedding_duplicates import embedding_components
 from leafline.llm.near_duplicates import near_duplicate_classes
-from leafline.llm.pieces import decode_pieces, encode_pieces, load_piece_model
+from leafline.llm.pieces import encode_pieces, load_piece_model
 from leafline.llm.pii import PATTERN_KINDS, find_personal_data, train_pii_tagger
 from leafline.llm.pii_examples import made_up_examples
 from leafline.llm.quality import judge_quality
@@ -76,11 +76,11 @@ def toxic_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode each document, and report its number of ids and digests of both results."""
     model, ids = piece_model(model_path), F.col("ids")
-    return encode_pieces(read_spread(spark, data_dir, "documents"), model).select(
+    return encode_pieces(read_spread(spark, data_dir, "documents"), model, round_trip=True).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces(ids, model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -110,6 +110,7 @@ class _Sentences:
 
     def __init__(self, texts: pa.Array):
         tokens, counts = cut_before_runs(texts, _WORD_BYTES)
+        tokens = tokens.dictionary_encode()
         self.distinct, self.codes = tokens.dictionary, tokens.indices.to_numpy()
         closing = pc.match_substring_regex(self.distinct, r"[.!?]\S*\s|\n").to_numpy(zero_copy_only=False)
         opens = np.append(True, closing[self.codes])
