@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leafline.llm import mixing
 from leafline.llm.near_duplicates import drop_near_duplicates
-from leafline.llm.pieces import decode_pieces, encode_pieces
+from leafline.llm.pieces import encode_pieces
 from leafline.llm.pii import mask_personal_data, train_pii_tagger
 from leafline.llm.pii_examples import made_up_examples
 from leafline.llm.plans import SOURCE_WEIGHTS, held_out, piece_model
@@ -49,9 +49,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has the end id alone.
     """
-    model = piece_model()
-    decoded = F.sha2(decode_pieces(F.col("ids"), model), 256)
-    return encode_pieces(docs, model).withColumns({"n_tokens": F.size("ids").cast("bigint"), "decoded_sha256": decoded})
+    encoded = encode_pieces(docs, piece_model(), round_trip=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) as n_tokens", "sha2(decoded, 256) as decoded_sha256")
 
 
 STAGES = [
