@@ -23,12 +23,14 @@ from leafline.runtime import Scratch, shuffle_partitions
 
 _WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _PUNCTUATION = string.punctuation + string.whitespace + "\xa0¡¿«»‘’‚“”„–—…"
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 10)
 
-_LOWEST_BIAS = -16.0
-# In nats of evidence: less is put down to chance, and a feature's weight is penalised in inverse proportion.
+_LOWEST_BIAS, _FIRST_BIAS = -16.0, -6.0
+# Weights start high. From zero, the first few words would explain every toxic document and leave the rest unlearnt.
+_FIRST_WEIGHT = 3.0
+# In nats of evidence: less is put down to chance, and a feature's squared weight is penalised in inverse proportion.
 _LEAST_EVIDENCE = 5.0
-_PENALTY = 2.0
+_LEAST_DOCUMENTS = 3
 
 
 @dataclass(frozen=True)
@@ -72,8 +74,9 @@ def train_toxicity(
         chosen = _telling_features(sample, seen["share"]).limit(max_features).toArrow()
         features = chosen["feature"].to_pylist()
         bags = _bags(sample, features, max_occurrences).toArrow()
-    *weights, bias = _fit_noisy_or(bags, _PENALTY / chosen["evidence"].to_numpy())
-    return ToxicityModel(list(np.compress(weights, np.array(features, object))), np.compress(weights, weights), bias)
+    fitted = _fit_noisy_or(bags, 1 / chosen["evidence"].to_numpy())
+    used = np.flatnonzero(fitted[:-1])
+    return ToxicityModel([features[number] for number in used], fitted[used], float(fitted[-1]))
 
 
 def score_toxicity(
@@ -119,21 +122,26 @@ class _Sentences:
         self.first_sentence = np.searchsorted(self.first_token, offsets_of(counts))
         self.text, _ = expand(np.diff(self.first_sentence))
 
-    def features(self) -> Iterator[pa.Array]:
-        """For the distinct tokens, their lower-case words and then each kind of stem; null where there is none."""
+    def features(self) -> tuple[np.ndarray, pa.Array]:
+        """The lower-case word and the stems of every distinct token, and for each of them that token's code."""
         words = pc.utf8_lower(pc.utf8_trim(self.distinct, _PUNCTUATION))
-        lengths = pc.utf8_length(words)
-        yield pc.if_else(pc.greater(lengths, 0), words, None)
-        for length in _STEM_LENGTHS:
-            stems = pc.utf8_replace_slice(words, length, 2**31, "*")
-            yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+        lengths = pc.utf8_length(words).to_numpy()
+        codes = [np.flatnonzero(lengths >= length) for length in (1, *_STEM_LENGTHS)]
+        stems = [pc.utf8_replace_slice(words.take(at), size, 2**31, "*") for at, size in zip(codes[1:], _STEM_LENGTHS)]
+        return np.concatenate(codes), pa.concat_arrays([words.take(codes[0]), *stems])
 
     def occurrences(self, wanted: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each occurrence of a wanted feature, the sentence and the feature's number."""
-        found = [pc.index_in(kind, wanted).fill_null(-1).to_numpy()[self.codes] for kind in self.features()]
-        found = np.column_stack(found)
-        tokens, kinds = np.nonzero(found >= 0)
-        return np.searchsorted(self.first_token, tokens, "right") - 1, found[tokens, kinds]
+        codes, names = self.features()
+        numbers = pc.index_in(names, wanted).fill_null(-1).to_numpy()
+        return self.locate(codes[numbers >= 0], numbers[numbers >= 0])
+
+    def locate(self, codes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``occurrences``, given pairs of a distinct token's code and the number of a feature that it has."""
+        counts = np.bincount(codes, minlength=len(self.distinct))
+        tokens, places = expand(counts[self.codes])
+        found = numbers[np.argsort(codes, kind="stable")][offsets_of(counts)[self.codes[tokens]] + places]
+        return np.searchsorted(self.first_token, tokens, "right") - 1, found
 
     def spans(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where these sentences start and end in their texts, without the white space that follows them."""
@@ -169,8 +177,9 @@ def _telling_features(sample: DataFrame, toxic_share: float) -> DataFrame:
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, cut in _each_portion(batches):
-            names = pc.unique(pa.concat_arrays(list(cut.features()))).drop_null()
-            sentences, features = cut.occurrences(names)
+            codes, names = cut.features()
+            names = names.dictionary_encode()
+            names, (sentences, features) = names.dictionary, cut.locate(codes, names.indices.to_numpy())
             pairs = pc.unique(pa.array(features.astype(np.int64) * len(rows) + cut.text[sentences])).to_numpy()
             features, texts = np.divmod(pairs, len(rows))
             in_toxic = features[rows["toxic"].to_numpy(zero_copy_only=False)[texts]]
@@ -182,7 +191,7 @@ def _telling_features(sample: DataFrame, toxic_share: float) -> DataFrame:
     rate = toxic / documents
     evidence = toxic * F.log(rate / toxic_share)
     evidence += F.zeroifnull((documents - toxic) * F.log((1 - rate) / (1 - toxic_share)))
-    leaning = rate >= min(3 * toxic_share, (1 + toxic_share) / 2)
+    leaning = (toxic >= _LEAST_DOCUMENTS) & (rate >= min(3 * toxic_share, (1 + toxic_share) / 2))
     weighed = counted.groupBy("feature").agg(F.when(leaning, evidence).alias("evidence"))
     return weighed.where(F.col("evidence") >= _LEAST_EVIDENCE).orderBy(F.desc("evidence"), "feature")
 
@@ -226,7 +235,9 @@ def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> np.ndarray:
         by_bag = 1 + toxic / np.expm1(-totals)
         by_sentence = by_bag[bag] * -np.expm1(-hazards)
         by_bias = by_sentence.sum() + by_bag @ plain * -np.expm1(-plain_hazard)
-        return np.append(np.bincount(features, by_sentence[sentences], len(penalties)) + penalties, by_bias)
+        by_weight = np.bincount(features, by_sentence[sentences], len(penalties)) + penalties * point[:-1]
+        return np.append(by_weight, by_bias)
 
     zeros = np.zeros(len(penalties))
-    return minimize(gradient, np.append(zeros, -6.0), steps=500, rate=0.3, lowest=np.append(zeros, _LOWEST_BIAS))
+    start, lowest = np.append(zeros + _FIRST_WEIGHT, _FIRST_BIAS), np.append(zeros, _LOWEST_BIAS)
+    return minimize(gradient, start, steps=500, rate=0.3, lowest=lowest)
