@@ -21,7 +21,7 @@ Span = tuple[str, int, int]
 _REACH = 2
 _OUTSIDE = 0
 _LINES_AT_ONCE = 2048
-_OPENING, _CLOSING = "\"'`([{<", "\"'`)]}>.,;:!?"
+_OPENING, _CLOSING = "\"'`([{<", "\"'`)]}>.,;:!?#*$%&|"
 
 
 def _shape_of(character: str) -> str:
@@ -62,8 +62,10 @@ class ShapeTagger:
         opens |= np.isin(tagged, words.line_starts)
         for first, last in zip(tagged[opens], tagged[np.roll(opens, -1)]):
             text = int(np.searchsorted(words.text_starts, words.starts[first], "right")) - 1
-            origin = words.text_starts[text]
-            yield text, (self.tags[path[first]][0], int(words.starts[first] - origin), int(words.ends[last] - origin))
+            start, end = (int(edge - words.text_starts[text]) for edge in (words.starts[first], words.ends[last]))
+            # A bracket that closes within the span belongs to it, as in a phone number's area code.
+            start -= bool(start and re.match(r"\([^(]*\)", texts[text][start - 1 : end]))
+            yield text, (self.tags[path[first]][0], start, end)
 
 
 def train_tagger(

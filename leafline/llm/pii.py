@@ -67,8 +67,8 @@ def find_personal_data(documents: DataFrame, tagger: ShapeTagger, text_column: s
     """Add ``spans``: structs of ``kind``, ``start``, ``end`` (code points, exclusive) and ``by_pattern``.
 
     Each pattern gives its leftmost matches that don't overlap, less those that fail its test; spans of
-    different kinds may overlap. The tagger adds its spans that touch none of those. Spans are ordered by
-    kind, the ``PATTERN_KINDS`` first, and then by start. Nothing is shuffled.
+    different kinds may overlap. The tagger adds its spans that touch none of those and fail no such
+    test. Spans are ordered by kind, the ``PATTERN_KINDS`` first, and then by start. Nothing is shuffled.
 
     Null and empty texts have no spans. Texts of any length are searched whole, and repeated rows alike.
     An existing ``spans`` column is replaced, and an empty table stays empty.
@@ -102,8 +102,9 @@ def _search(texts: pa.Array, tagger: ShapeTagger) -> Iterator[tuple[str, list[tu
     ranks = {kind: rank for rank, kind in enumerate(PATTERN_KINDS)}
     for rows in text_portions(texts):
         portion, tagged = texts[rows].to_pylist(), {}
-        for number, span in tagger.find(portion):
-            tagged.setdefault(number, []).append(span)
+        for number, (kind, start, end) in tagger.find(portion):
+            if not _is_disproved(kind, portion[number][start:end]):
+                tagged.setdefault(number, []).append((kind, start, end))
         may_match = pc.match_substring_regex(texts[rows], "[0-9@]").to_pylist()
         for number, text in enumerate(portion):
             matched = _match_patterns(text) if may_match[number] else []
@@ -121,6 +122,15 @@ def _match_patterns(text: str) -> list[Span]:
     ]
 
 
+def _is_disproved(kind: str, value: str) -> bool:
+    """Whether a value has its kind's pattern but fails the test, which shape alone can't show."""
+    if kind not in _PATTERNS:
+        return False
+    pattern, passes = _PATTERNS[kind]
+    match = pattern.fullmatch(value)
+    return bool(match) and not passes(match)
+
+
 def _apart_from(taken: list[Span], spans: list[Span]) -> list[Span]:
     ranges = sorted(span[1:] for span in taken)
     reach = list(accumulate((end for _, end in ranges), max, initial=0))
