@@ -9,8 +9,6 @@ hundred sums before it reaches a single task.
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +44,10 @@ def fit_estimates(
     Two starts, from the medians and from the means, are refined together, and the one that ends
     with the smaller determinant wins. Rows with a null component take no part.
     """
-    values = [F.col(f"x{number}") for number in range(len(vector))]
+    values = [f"x{number}" for number in range(len(vector))]
     points = rows.select(
         F.explode(F.array(*_scopes(by))).alias("scope"),
-        *[value.cast("double").alias(f"x{number}") for number, value in enumerate(vector)],
+        *[value.cast("double").alias(name) for name, value in zip(values, vector)],
     ).dropna()
 
     def nearest(counts: np.ndarray, _: np.ndarray) -> np.ndarray:
@@ -72,7 +70,7 @@ def fit_estimates(
 
 def with_distances(rows: DataFrame, by: Sequence[str], vector: Sequence[Column], estimates: DataFrame) -> DataFrame:
     """Add the Mahalanobis ``distance`` from the estimate of the row's narrowest scope; null if none has one."""
-    values = [F.col("vector")[number] for number in range(len(vector))]
+    values = [f"vector[{number}]" for number in range(len(vector))]
     measured = rows.select(
         F.struct("*").alias("row"),
         F.array(*_scopes(by)).alias("scopes"),
@@ -108,24 +106,24 @@ def _scopes(by: Sequence[str]) -> list[Column]:
     return [F.to_json(F.array(*keys[:depth])) for depth in range(len(keys), 0, -1)] + [F.lit("[]")]
 
 
-def _deviations(values: Sequence[Column]) -> list[Column]:
-    return [value - F.col("center")[number] for number, value in enumerate(values)]
+def _deviations(values: Sequence[str]) -> list[str]:
+    return [f"({value} - center[{number}])" for number, value in enumerate(values)]
 
 
-def _squared_distance(values: Sequence[Column]) -> Column:
-    deviations, whitening = _deviations(values), F.col("whitening")
-    whitened = [reduce(add, [whitening[i][j] * deviations[j] for j in range(i + 1)]) for i in range(len(values))]
-    return reduce(add, [F.pow(value, 2) for value in whitened])
+def _squared_distance(values: Sequence[str]) -> Column:
+    deviations = _deviations(values)
+    rows = (" + ".join(f"whitening[{i}][{j}] * {deviations[j]}" for j in range(i + 1)) for i in range(len(values)))
+    return F.expr(" + ".join(f"pow({row}, 2)" for row in rows))
 
 
-def _starts(points: DataFrame, values: Sequence[Column], least_spread: Sequence[float], least_rows: int) -> DataFrame:
+def _starts(points: DataFrame, values: Sequence[str], least_spread: Sequence[float], least_rows: int) -> DataFrame:
     def start(number: int, centers: Sequence[Column], spreads: Sequence[Column]) -> Column:
         scales = [1 / F.hypot(spread, least) for spread, least in zip(spreads, least_spread)]
         diagonal = [F.array(*[F.lit(0.0)] * row, scale) for row, scale in enumerate(scales)]
         return F.struct(F.lit(number), F.array(*centers), F.array(*diagonal), F.lit(math.inf))
 
     # On a grid, exact quartiles need one counter per grid point instead of one per row.
-    gridded = [F.rint(value * (10 / least)) * (least / 10) for value, least in zip(values, least_spread)]
+    gridded = [F.rint(F.col(value) * (10 / least)) * (least / 10) for value, least in zip(values, least_spread)]
     quartiles = [F.percentile(value, [0.25, 0.5, 0.75]) for value in gridded]
     robust = start(0, [quartile[1] for quartile in quartiles], [(each[2] - each[0]) / 1.349 for each in quartiles])
     plain = start(1, [F.avg(value) for value in values], [F.stddev_pop(value) for value in values])
@@ -135,7 +133,7 @@ def _starts(points: DataFrame, values: Sequence[Column], least_spread: Sequence[
 
 def _estimate_again(
     points: DataFrame,
-    values: Sequence[Column],
+    values: Sequence[str],
     estimates: DataFrame,
     least_spread: Sequence[float],
     choose: Callable[[np.ndarray, np.ndarray], np.ndarray],
@@ -147,10 +145,10 @@ def _estimate_again(
     """
     size, deviations = len(values), _deviations(values)
     lower = np.tril_indices(size)
-    moments = [F.lit(1.0), *deviations, *[deviations[i] * deviations[j] for i, j in zip(*lower)]]
+    moments = ["1d", *deviations, *[f"{deviations[i]} * {deviations[j]}" for i, j in zip(*lower)]]
     ring = F.floor(F.log2(_squared_distance(values) + 2.0**-8) * _RINGS_PER_DOUBLING)
     rings = lookup(points, estimates, ["scope"], "inner").groupBy("scope", "start", ring.alias("ring"))
-    rings = rings.agg(F.array(*map(F.sum, moments)).alias("sums"))
+    rings = rings.agg(F.expr(f"array({', '.join(f'sum({moment})' for moment in moments)})").alias("sums"))
     widening = share / _chi_square_share(chi_square_quantile(share, size), size + 2)
 
     def solve(group: pa.Table) -> pa.Table:
@@ -171,6 +169,5 @@ def _estimate_again(
         }
         return pa.table(new)
 
-    return lookup(rings, estimates.drop("whitening"), ["scope", "start"]).groupBy("scope", "start").applyInArrow(
-        solve, _ESTIMATE
-    )
+    rings = lookup(rings, estimates.drop("whitening"), ["scope", "start"])
+    return rings.groupBy("scope", "start").applyInArrow(solve, _ESTIMATE)

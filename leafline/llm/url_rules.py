@@ -6,22 +6,22 @@ Everything runs in the JVM. Both kinds of rules are tables of any size and are m
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.functions.names import quoted
+from leafline.functions.text import ascii_lower
 from leafline.operators.joins import lookup
 from leafline.runtime import Scratch, materialize, shuffle_partitions
 from leafline.sources.tables import small_table
 
 _RULES = "items array<string>, anchor string, support bigint, confidence double"
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; else empty."""
-    return F.translate(_part(url, 1), _CAPITALS, _CAPITALS.lower())
+    return ascii_lower(_part(url, 1))
 
 
 def url_path(url: Column) -> Column:
@@ -113,7 +113,7 @@ def judge_urls(
     )
 
 
-def listed_rules(spark, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+def listed_rules(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
     """A table of rules from tuples of host, path and verdict."""
     return small_table(spark, rules, "host string, path string, verdict string")
 
