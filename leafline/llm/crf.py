@@ -101,9 +101,18 @@ def train_tagger(
 
 
 def viterbi(scores: np.ndarray, line_starts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Each word's tag on its line's best path, given its score for each tag. A line starts as if after tag 0."""
-    path = np.zeros(len(scores), np.intp)
-    for steps in _steps(line_starts):
+    """Each word's tag on its line's best path, given its score for each tag. A line starts as if after tag 0.
+
+    A word whose tag 0 leads by more than any transitions could make up has that tag on the best path.
+    Lines are cut after such words, which leaves only short stretches to decode even of a very long line.
+    """
+    into, out_of = transitions - transitions[:, :1], transitions - transitions[:1]
+    certain = (scores + (into.max(axis=0) + out_of.max(axis=1).clip(0))).argmax(axis=1) == _OUTSIDE
+    cuts = np.append(True, certain)
+    cuts[line_starts] = True
+    cuts = np.flatnonzero(cuts)
+    doubtful, path = ~certain[cuts[:-1]], np.zeros(len(scores), np.intp)
+    for steps in _steps(cuts[:-1][doubtful], np.diff(cuts)[doubtful]):
         reached, history = transitions[_OUTSIDE][:, None], []
         for words in steps:
             history.append(np.ascontiguousarray(scores[words].T) + reached[:, : len(words)])
@@ -119,7 +128,7 @@ def marginals(scores: np.ndarray, line_starts: np.ndarray, transitions: np.ndarr
     """By forward-backward, each word's probability of each tag, and the expected count of each transition."""
     emitted, moved = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(transitions)
     forward, backward, moves = np.empty_like(emitted), np.ones_like(emitted), np.zeros_like(moved)
-    for steps in _steps(line_starts):
+    for steps in _steps(line_starts[:-1], np.diff(line_starts)):
         before, history = np.eye(len(moved))[[_OUTSIDE] * len(steps[0])], []
         for words in steps:
             reached = before[: len(words)] @ moved * emitted[words]
@@ -134,9 +143,8 @@ def marginals(scores: np.ndarray, line_starts: np.ndarray, transitions: np.ndarr
     return forward * backward, moves
 
 
-def _steps(line_starts: np.ndarray) -> Iterator[list[np.ndarray]]:
+def _steps(line_starts: np.ndarray, lengths: np.ndarray) -> Iterator[list[np.ndarray]]:
     """For batches of lines, longest first: the first word of each, then the second of those that have one, and so on."""
-    lengths = np.diff(line_starts)
     order = np.argsort(-lengths, kind="stable")
     for first in range(0, len(order), _LINES_AT_ONCE):
         lines = order[first : first + _LINES_AT_ONCE]

@@ -117,6 +117,7 @@ def _match_patterns(text: str) -> list[Span]:
     return [
         (kind, *match.span())
         for kind, (pattern, passes) in _PATTERNS.items()
+        if kind != "email" or "@" in text
         for match in pattern.finditer(text)
         if passes(match)
     ]

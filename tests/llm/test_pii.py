@@ -41,9 +41,10 @@ def tagger(spark):
     return train_pii_tagger(made_up_examples(spark))
 
 
-def test_viterbi_and_the_marginals_are_those_of_all_paths():
-    draw, starts = np.random.default_rng(8), np.array([0, 1, 6, 8, 11, 16])
-    scores, transitions = draw.normal(size=(16, 3)), draw.normal(size=(3, 3))
+@pytest.mark.parametrize("seed", range(30))
+def test_viterbi_and_the_marginals_are_those_of_all_paths(seed):
+    draw, starts = np.random.default_rng(seed), np.array([0, 1, 6, 8, 11, 16])
+    scores, transitions = draw.normal(scale=1 + seed % 5, size=(16, 3)), draw.normal(size=(3, 3))
     best, probabilities, moves = [], np.zeros_like(scores), np.zeros_like(transitions)
     for start, end in pairwise(starts):
         words, paths = np.arange(start, end), list(product(range(3), repeat=end - start))
