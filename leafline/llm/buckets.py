@@ -23,7 +23,8 @@ def with_pivots(members: DataFrame, least_size: int = 2) -> DataFrame:
 
     All buckets draw by the same lots, so a family that shares many of them has few pivots.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min_by("node", F.xxhash64("node")).alias("pivot"))
+    pivot = F.min_by("node", F.xxhash64("node"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), pivot.alias("pivot"))
     return lookup(members, sizes.where(F.col("size") >= least_size).drop("size"), ["bucket"], "inner")
 
 
@@ -72,7 +73,12 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
         "bucket", "node", "group", block.alias("block"), F.explode(partners).alias("partner")
     )
     return paired.selectExpr(
-        "bucket", "node", "group", "least(block, partner) low", "greatest(block, partner) high", "block <= partner in_low"
+        "bucket",
+        "node",
+        "group",
+        "least(block, partner) as low",
+        "greatest(block, partner) as high",
+        "block <= partner as in_low",
     )
 
 

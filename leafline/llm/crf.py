@@ -144,7 +144,7 @@ def marginals(scores: np.ndarray, line_starts: np.ndarray, transitions: np.ndarr
 
 
 def _steps(line_starts: np.ndarray, lengths: np.ndarray) -> Iterator[list[np.ndarray]]:
-    """For batches of lines, longest first: the first word of each, then the second of those that have one, and so on."""
+    """For batches of lines, longest first: their first words, then the second of those that have one, and so on."""
     order = np.argsort(-lengths, kind="stable")
     for first in range(0, len(order), _LINES_AT_ONCE):
         lines = order[first : first + _LINES_AT_ONCE]

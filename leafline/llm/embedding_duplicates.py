@@ -166,7 +166,8 @@ def _cliques(members: DataFrame, payloads: DataFrame, threshold: float) -> DataF
         return pa.array(cosines)
 
     vectors = payloads.select("node", "vector")
-    pairs = members.select("node", "pivot").distinct().join(vectors, "node").join(vectors.toDF("pivot", "axis"), "pivot")
+    pairs = members.select("node", "pivot").distinct().join(vectors, "node")
+    pairs = pairs.join(vectors.toDF("pivot", "axis"), "pivot")
     pairs = pairs.select("node", "pivot", cosine.asNondeterministic()("vector", "axis").alias("cosine"))
     close = pairs.where(F.col("cosine") >= math.sqrt((1 + threshold) / 2) + 1e-12)
     return close.groupBy("node").agg(F.min_by("pivot", F.xxhash64("pivot")).alias("group"))

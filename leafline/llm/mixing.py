@@ -70,7 +70,8 @@ def fair_schedule(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFr
     takes = wanted.withColumn("epoch", F.explode(epochs))
     budget = round(targets.agg(F.sum("target")).first()[0] or 0)
     with Scratch(sizes.sparkSession) as scratch:
-        shuffled = with_offsets(takes, "size", lottery(F.lit(seed), "epoch", "id"), ["id"], scratch, ["source", "epoch"])
+        place = lottery(F.lit(seed), "epoch", "id")
+        shuffled = with_offsets(takes, "size", place, ["id"], scratch, keys=["source", "epoch"])
         ahead = F.col("epoch") * F.col("source_size") + F.col("offset")
         finish = ((ahead + F.col("size")) / F.col("target")).alias("finish")
         queued = shuffled.where(ahead < F.col("target")).select("id", "source", "size", "epoch", finish)

@@ -9,6 +9,8 @@ Every link is checked on the shingles themselves, and the classes are exactly th
 all pairs in all buckets would give. Only texts that share a bucket have their shingles stored.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -110,7 +112,7 @@ def _numbered_shingles(text: Column, shingle_words: int) -> Column:
     return _hashes_of_each(text, number)
 
 
-def _hashes_of_each(text: Column, hashes_of) -> Column:
+def _hashes_of_each(text: Column, hashes_of: Callable[[bytes], np.ndarray]) -> Column:
     @F.arrow_udf("array<bigint>")
     def apply(texts: pa.Array) -> pa.Array:
         found = [hashes_of(text) for text in each_utf8(texts)]
@@ -133,7 +135,7 @@ def _pivot_links(members: DataFrame, shingles: DataFrame, threshold: float) -> D
     return pairs.where(_similar(shared, F.col("size") + F.col("pivot_size"), threshold)).select("node", "pivot")
 
 
-def _similar(shared, sizes, threshold: float):
+def _similar[Values: (Column, np.ndarray)](shared: Values, sizes: Values, threshold: float) -> Values:
     """Whether two sets that share this many items, and have this many together, reach the threshold."""
     return shared * (1 + threshold) >= sizes * threshold - 1e-6
 

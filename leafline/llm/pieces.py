@@ -195,7 +195,8 @@ def _lay_out(layout: pa.StructScalar, answers: list[bytes], model: SentencePiece
     by_bucket = lists(np.append(0, ends - np.arange(len(ends))), np.delete(answered, ends))
     chunk_ids = by_bucket.take(np.argsort(np.argsort(_unpack(layout["buckets"].as_py()), kind="stable")))
     done = 0
-    for ids in join_ids(chunk_ids, _unpack(layout["codes"].as_py()), layout["counts"].values.to_numpy(), model.eos_id()):
+    codes, counts = _unpack(layout["codes"].as_py()), layout["counts"].values.to_numpy()
+    for ids in join_ids(chunk_ids, codes, counts, model.eos_id()):
         yield pa.record_batch({"id": layout["ids"].values.slice(done, len(ids)), "ids": ids})
         done += len(ids)
 

@@ -91,7 +91,8 @@ def mask_personal_data(documents: DataFrame, tagger: ShapeTagger, text_column: s
 
     @F.arrow_udf("string")
     def mask(texts: pa.Array) -> pa.Array:
-        return pa.array([_masked(text, spans) if spans else None for text, spans in _search(texts, tagger)], pa.string())
+        changed = [_masked(text, spans) if spans else None for text, spans in _search(texts, tagger)]
+        return pa.array(changed, pa.string())
 
     masked = mask.asNondeterministic()(text_of(text_column))
     return documents.withColumn(text_column, F.coalesce(masked, quoted(text_column)))

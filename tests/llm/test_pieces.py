@@ -60,6 +60,7 @@ def test_the_digests_of_a_corpus(corpus, model):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    rows = corpus.run(plans.piece_round_trip, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    rows = corpus.run(plans.piece_round_trip, schema)
     encoded = [(row.doc_id, model.encode(row.text or "", add_eos=True)) for row in corpus.rows("documents")]
     assert_same(rows, [(n, len(ids), digest(" ".join(map(str, ids))), digest(model.decode(ids))) for n, ids in encoded])

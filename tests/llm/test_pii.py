@@ -71,7 +71,8 @@ def test_the_patterns_match_as_the_plain_expressions_do(spark, tagger):
     for row in find_personal_data(documents(spark, enumerate(texts)), tagger).select("text", "spans").collect():
         matched = [span[:3] for span in row.spans if span.by_pattern]
         assert matched == plain_spans(row.text)
-        assert not any(s.start < end and start < s.end for s in row.spans if not s.by_pattern for _, start, end in matched)
+        added = [span for span in row.spans if not span.by_pattern]
+        assert not any(span.start < end and start < span.end for span in added for _, start, end in matched)
 
 
 def test_masking_replaces_personal_data_and_nothing_else(spark, tagger):
@@ -82,7 +83,8 @@ def test_masking_replaces_personal_data_and_nothing_else(spark, tagger):
         "1.2.3.4@host.test and 4111 1111 1111 1111": "[EMAIL] and [CARD]",
         "word " * 60_000 + "+1 (555) 010-0199": "word " * 60_000 + "[PHONE]",
     }
-    clean = [*ODD_TEXTS, "order 4111111111111112 at 300.1.1.1 on 2024-01-01", "Apache License, Version 2.0.", "a" * 10**6 + "@"]
+    clean = [*ODD_TEXTS, "order 4111111111111112 at 300.1.1.1 on 2024-01-01", "Apache License, Version 2.0."]
+    clean.append("a" * 10**6 + "@")
     rows = [*enumerate([*masked, *clean]), (None, "one"), (None, "one")]
     expected = documents(spark, [(number, masked.get(text, text)) for number, text in rows])
     assert_same(rows_of(mask_personal_data(documents(spark, rows), tagger)), rows_of(expected))
@@ -91,7 +93,8 @@ def test_masking_replaces_personal_data_and_nothing_else(spark, tagger):
 
 @pytest.mark.parametrize("rows", [[], [(None, None), ("a b", None), ("c", [None, ("x", None, 1)])]])
 def test_without_marked_examples_only_the_patterns_find_anything(spark, rows):
-    tagger = train_pii_tagger(frame(spark, rows, "text string, spans array<struct<kind: string, start: int, end: int>>"))
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    tagger = train_pii_tagger(frame(spark, rows, schema))
     found = find_personal_data(documents(spark, [(1, "Mr. Lee a@b.c", 0), (2, None, 0)], ", spans int"), tagger)
     assert_same([row.spans for row in found.collect()], [[("email", 8, 13, True)], []])
 

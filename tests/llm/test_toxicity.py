@@ -29,7 +29,8 @@ def test_offending_sentences_are_learnt_from_document_labels(spark):
     rows.append((501, ". ".join(prose(pick, 3_000))))
     labels = [(number, int(number in planted)) for number in range(350)] + [(None, 1), (400, None), (0, 1)]
     docs = documents(spark, rows)
-    for row in score_toxicity(docs, train_toxicity(docs, frame(spark, labels, LABELS))).where("doc_id >= 350").collect():
+    model = train_toxicity(docs, frame(spark, labels, LABELS))
+    for row in score_toxicity(docs, model).where("doc_id >= 350").collect():
         found = [row.text[span.start : span.end] for span in row.toxicity.offending]
         assert found == [planted[row.doc_id]] if row.doc_id in planted else not found and row.toxicity.score < 0.5
 
@@ -61,7 +62,8 @@ def test_too_few_labels_give_a_model_that_rejects_nothing(spark, labels):
 def test_held_out_documents_are_told_apart(spark):
     corpus = Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
     spans = "array<struct<start: bigint, end: bigint, score: double>>"
-    rows = corpus.run(plans.toxic_sentences, f"doc_id bigint, held_out boolean, score double, predicted int, offending {spans}")
+    schema = f"doc_id bigint, held_out boolean, score double, predicted int, offending {spans}"
+    rows = corpus.run(plans.toxic_sentences, schema)
     assert_same([row[0] for row in rows], [row.doc_id for row in corpus.rows("documents")])
     for number, held_out, score, predicted, offending in rows:
         assert held_out == (zlib.crc32(str(number).encode()) % 5 == 0)

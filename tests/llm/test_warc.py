@@ -33,7 +33,8 @@ def response(payload, digested):
 
 def test_pages_come_back_with_their_revisits(spark, tmp_path):
     payloads = [*ODD_TEXTS, "é" * 500, "a" * 999, "\r\n\r\nWARC/1.1\r\n\r\n", "ab" * 2**15, "long " * 2_000_000] * 3
-    rows = [(number - 20, None if number % 2 else "http://a.test/\r\nX: 1", html) for number, html in enumerate(payloads)]
+    urls = [None, "http://a.test/\r\nX: 1"]
+    rows = [(number - 20, urls[number % 2], html) for number, html in enumerate(payloads)]
     pages = with_clashes(frame(spark, [*rows, rows[-5], rows[13], (None, "", "nameless")], PAGES))
     pages.write.parquet(str(tmp_path / "pages.parquet"))
     tables = Tables(spark, tmp_path)

@@ -23,7 +23,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for columns of their own.
-_CLASHING = "id node row size kept bucket group offset score lot tokens sequence distance weight digest epoch a.b".split()
+_CLASHING = "id node row size kept bucket group offset score lot tokens sequence distance weight digest epoch a.b"
 
 
 def prose(pick, count):
@@ -35,7 +35,7 @@ def words_of(text):
 
 
 def with_clashes(rows):
-    return rows.withColumns({name: F.lit("extra") for name in _CLASHING})
+    return rows.withColumns({name: F.lit("extra") for name in _CLASHING.split()})
 
 
 def documents(spark, rows, more=""):
