@@ -1,6 +1,5 @@
 """What is wrong with the bad messages, and what can be saved from those that no fixed repair mends."""
 
-import re
 from functools import reduce
 from operator import and_, or_
 
@@ -8,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.books import BOOK_SCHEMA, RECORD, book_records
-from leafline.functions.layout import FlatField, flat_fields
 from leafline.functions.xml_repair import escape_bare_ampersands, readable_text, repaired
+from leafline.functions.xml_salvage import salvage_fields
 from leafline.functions.xml_write import wrap
 from leafline.operators.dedup import keep_first
 from leafline.operators.flatten import check_documents, flatten_declared
@@ -18,7 +17,6 @@ from leafline.runtime import materialize
 from leafline.sources.topics import POSITION
 
 _ROOT_TAG = r"\A\x{FEFF}?\s*+(?:<\?[^>]*+>\s*+)*+<([\p{L}_][^\s<>/]*+)"
-_CDATA = r"<!\[CDATA\[.*?\]\]>"
 
 
 def triage(log: DataFrame) -> DataFrame:
@@ -49,9 +47,10 @@ def triage(log: DataFrame) -> DataFrame:
 def salvage_records(log: DataFrame) -> DataFrame:
     """One row per message that no fixed repair mends, with its ``damage`` and what could be saved.
 
-    A value is taken only if its end can be seen, so half a name never passes for a whole one. What
-    a cut took away is filled in from the good messages, if they know just one record with that
-    title and it agrees with the rest. ``outcome`` is whole, completed, partial or lost.
+    A message that holds different books gets a row for each of which something is left. A value is taken
+    only from its own path in its own book, and only if its end can be seen, so half a name never passes
+    for a whole one. What a cut took away is filled in from the good messages, if they know just one
+    record with that title and it agrees with the rest. ``outcome`` is whole, completed, partial or lost.
     """
     bad = F.col("xml_error").isNotNull()
     checked = materialize(
@@ -62,8 +61,11 @@ def salvage_records(log: DataFrame) -> DataFrame:
     refused = checked.where("bad").select(*POSITION, "payload", repaired(F.col("payload")).alias("mended"))
     text = F.regexp_replace(readable_text(_without_half_character(F.col("payload"))), r"(?s)<!--.*?(?:-->|\z)", "")
     broken = check_documents(refused, "mended", "mark").where(bad).withColumn("text", text)
-    pieces = [wrap(field.name, _last_whole_value(F.col("text"), field)) for field in flat_fields(BOOK_SCHEMA)]
-    rebuilt = broken.select(*POSITION, _damage().alias("damage"), wrap("book", F.concat_ws("", *pieces)).alias("xml"))
+    broken = broken.withColumn("books", salvage_fields(F.col("text"), RECORD, "book"))
+    distinct = F.array_distinct("books")
+    broken = broken.select(*POSITION, _damage().alias("damage"), "books").withColumn("book", F.explode_outer(distinct))
+    pieces = [wrap(name, _escaped(F.col("book")[number])) for number, name in enumerate(RECORD)]
+    rebuilt = broken.select(*POSITION, "damage", wrap("book", F.concat_ws("", *pieces)).alias("xml"))
     # Entities that a DOCTYPE defines stay unexpanded, so such a message's values can't be trusted.
     rebuilt = rebuilt.withColumn("xml", F.when(F.col("damage") != "doctype", F.col("xml")))
     return _complete(flatten_declared(rebuilt, "xml", BOOK_SCHEMA, "mark"), checked.where(~F.col("bad")))
@@ -86,12 +88,7 @@ def _damage() -> Column:
     )
 
 
-def _last_whole_value(text: Column, field: FlatField) -> Column:
-    """The markup of a field's leading text, skipping stray tags before it; null unless a tag follows it."""
-    names = "|".join(map(re.escape, sorted({field.name, field.tags[-1]})))
-    stray_tags = rf"(?:(?:<[^/!?<>][^<>]*+>)++(?=(?:[^<]++|{_CDATA})*+(?:</(?:{names})|<[^/])))?"
-    pattern = rf"(?s)<(?:{names})(?:\s[^<>]*+)?(?<!/)>{stray_tags}((?:[^<]++|{_CDATA})*+)(?=<[^!])"
-    value = F.try_element_at(F.regexp_extract_all(text, F.lit(pattern), 1), F.lit(-1))
+def _escaped(value: Column) -> Column:
     return F.when(value.contains("<![CDATA["), value).otherwise(escape_bare_ampersands(value))
 
 

@@ -139,3 +139,23 @@ def test_salvage_completes_a_cut_only_from_an_unambiguous_twin(spark):
     assert_same(
         rows_of(salvage_records(log_of(spark, [(text, NOON) for text in good + broken])).drop("partition_id")), expected
     )
+
+
+def test_salvage_follows_paths_and_never_mixes_books_wherever_the_cut_falls(spark):
+    def author(first, last, tag="author"):
+        return f"<{tag}><fname>{first}</fname><lname>{last}</lname></{tag}>"
+
+    nested = f"<book><title>Real</title>{author('Ann', 'Lee')}{author('Tom', 'Ray', 'translator')}"
+    one, two = (f"<book><title>{title}</title>{author(*name)}</book>" for title, *name in ("1AL", "2BK"))
+    truths = {
+        f"{nested}<series><title>Saga</title></series><price>1</price></book>": [("Real", "Ann", "Lee")],
+        f"<catalog>{one}{two}</catalog>": [tuple("1AL"), tuple("2BK")],
+        f"<book>{author('A', 'L')}{author('B', 'K')}</book>": [(None, "A", "L"), (None, "B", "K")],
+    }
+    cuts = [(text[:length], books) for text, books in truths.items() for length in range(1, len(text))]
+    cuts.append((f"{nested}<series><title>Saga</title></book>", [("Real", "Ann", "Lee")]))
+    rows = rows_of(salvage_records(log_of(spark, [(text, NOON) for text, _ in cuts])))
+    for _, offset, _, _, *record in rows:
+        assert any(all(value in (None, true) for value, true in zip(record, truth)) for truth in cuts[offset][1])
+    assert {row[1] for row in rows} == set(range(len(cuts)))
+    assert {row[4:] for row in rows} >= {truth for books in truths.values() for truth in books}
