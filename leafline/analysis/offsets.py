@@ -7,15 +7,11 @@ are unique, which bounds a block, and only one summary per block is ordered alon
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafline.functions.text import constant
 from leafline.functions.utc import floor_div
 from leafline.runtime import materialize
 
 BLOCK_SIZE = 65_536
 
-# Far more partitions than any broker gives one topic.
-MAX_PARTITIONS = 100_000
-
 
 def offset_gaps(log: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each run of offsets that a partition lacks, and when the message after it arrived."""
@@ -50,7 +46,7 @@ def latest_commits(commits: DataFrame) -> DataFrame:
 def saved_offsets(commits: DataFrame, group: str) -> dict[int, int]:
     """One group's position by partition, as starting offsets for a stream."""
     positions = latest_commits(commits.where(F.col("consumer_group") == group)).drop("consumer_group")
-    return dict(_per_partition(positions))
+    return dict(positions.collect())
 
 
 def consumer_lag(log: DataFrame, commits: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -60,9 +56,11 @@ def consumer_lag(log: DataFrame, commits: DataFrame, block_size: int = BLOCK_SIZ
     blocks = materialize(messages.groupBy("partition_id", "block").agg(*totals, F.min("msg_offset").alias("least")))
 
     # Every group gets a row for every partition of the log, also where it has never committed.
-    numbers = [number for (number,) in _per_partition(blocks.select("partition_id").distinct())]
-    partitions = constant(numbers, "array<bigint>")
-    uncommitted = commits.select("consumer_group").distinct().withColumn("partition_id", F.explode(partitions))
+    names = ["consumer_group", "partition_id"]
+    uncommitted = commits.select("consumer_group").unionByName(blocks.select("partition_id"), allowMissingColumns=True)
+    uncommitted = uncommitted.agg(*[F.collect_set(name).alias(name) for name in names])
+    for name in names:
+        uncommitted = uncommitted.withColumn(name, F.explode(name))
     positions = latest_commits(commits.unionByName(uncommitted, allowMissingColumns=True))
     positions = materialize(positions.select("*", _block("next_offset", block_size)))
 
@@ -94,10 +92,3 @@ def consumer_lag(log: DataFrame, commits: DataFrame, block_size: int = BLOCK_SIZ
 
 def _block(offset: str, block_size: int) -> Column:
     return floor_div(F.col(offset), block_size).alias("block")
-
-
-def _per_partition(rows: DataFrame) -> list:
-    found = rows.take(MAX_PARTITIONS + 1)
-    if len(found) > MAX_PARTITIONS:
-        raise ValueError(f"Over {MAX_PARTITIONS} distinct partition ids: this can't be one topic")
-    return found

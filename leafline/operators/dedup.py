@@ -2,21 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.functions.names import quoted
-from leafline.functions.utc import floor_div, micros
+from leafline.functions.utc import micros
 from leafline.operators.joins import lookup
-from leafline.runtime import materialize
+from leafline.operators.ordered import with_slices
+from leafline.runtime import Scratch, materialize, materialize_measured
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column) -> DataFrame:
     """One row per key: the keys, the least values of ``order`` taken together, and any ``measures``."""
-    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_first"), *measures)
-    return firsts.select(*keys, "_first.*", *firsts.columns[len(keys) + 1 :])
+    firsts = rows.groupBy(*map(quoted, keys)).agg(F.min(F.struct(*map(quoted, order))).alias("_first"), *measures)
+    return firsts.select(*map(quoted, keys), "_first.*", *firsts.columns[len(keys) + 1 :])
 
 
 def count_differences(left: DataFrame, right: DataFrame, left_count: str, right_count: str) -> DataFrame:
@@ -27,47 +27,52 @@ def count_differences(left: DataFrame, right: DataFrame, left_count: str, right_
 
 
 def keep_spaced(
-    rows: DataFrame, keys: Sequence[str], time: str, delay: timedelta | None, max_instants: int = 250_000
+    rows: DataFrame, keys: Sequence[str], time: str, delay: timedelta | None, max_instants: int = 10_000
 ) -> DataFrame:
     """Per key, keep the first copy and then each one that is over ``delay`` after the last one kept.
 
-    Each choice depends on the one before, so a key's times have to be walked in order. To bound
-    that walk for a key with any number of copies, history is cut into stretches of about
-    ``max_instants`` distinct times, and each stretch starts from what the previous one kept. At a
-    batch every ten seconds, a month is one stretch. ``rows`` are read more than once. Without a
-    delay only the first copy is kept.
+    Each choice depends on the one before, so one task walks a key's distinct times in order. Only a
+    key with over ``max_instants`` of them is split over many tasks instead, with the same result.
+    ``rows`` are read once. Without a delay only the first copy is kept.
     """
     if delay is None:
         return keep_first(rows, keys, [time])
-    gap, at = micros(delay), F.col("_at")
-    copies = rows.select(*keys, F.unix_micros(time).alias("_at"))
-    stretches = _stretches(copies, gap, max_instants)
-    kept: list[DataFrame] = []
-    for first_cell, last_cell in stretches:
-        candidates = copies.where(at.between(first_cell * gap, (last_cell + 1) * gap - 1))
-        if kept:
-            kept[-1] = materialize(kept[-1])
-            blocking = kept[-1].where(at >= (first_cell - 1) * gap).withColumnRenamed("_at", "_kept_at")
-            free = F.col("_kept_at").isNull() | (at > F.col("_kept_at") + gap)
-            candidates = lookup(candidates, blocking, keys).where(free)
-        # Within a single cell, as long as the delay, only the earliest candidate can be kept.
-        chosen = F.array(F.min(at)) if first_cell == last_cell else _spaced(F.sort_array(F.collect_set(at)), gap)
-        kept.append(candidates.groupBy(*keys).agg(chosen.alias("_at")).withColumn("_at", F.explode(at)))
-    return reduce(DataFrame.union, kept).select(*keys, F.timestamp_micros(at).alias(time))
-
-
-def _stretches(copies: DataFrame, gap: int, max_instants: int) -> list[tuple[int, int]]:
-    """Runs of neighbouring cells that stay within the limit together, or single cells beyond it."""
-    cells = copies.groupBy(floor_div(F.col("_at"), gap)).agg(F.approx_count_distinct("_at")).collect()
-    stretches, room = [], 0
-    for cell, instants in sorted(cells):
-        if stretches and instants <= room:
-            stretches[-1] = (stretches[-1][0], cell)
-        else:
-            stretches.append((cell, cell))
-            room = max_instants
-        room -= instants
-    return stretches or [(0, 0)]
+    gap, key = micros(delay), F.struct(*map(quoted, keys)).alias("key")
+    instants = materialize(rows.select(key, F.unix_micros(time).alias("at")).dropna().distinct())
+    hot = instants.groupBy("key").count().where(F.col("count") > max_instants).drop("count")
+    hot, seen = materialize_measured(hot, keys=F.count("*"))
+    walked = _spaced(F.sort_array(F.collect_list("at")), gap).alias("at")
+    kept = lookup(instants, hot, ["key"], "anti").groupBy("key").agg(walked).withColumn("at", F.explode("at"))
+    if seen["keys"]:
+        kept = kept.union(_spaced_by_jumps(lookup(instants, hot, ["key"], "semi"), gap))
+    return kept.select("key.*", F.timestamp_micros("at").alias(time))
+
+
+def _spaced_by_jumps(instants: DataFrame, gap: int) -> DataFrame:
+    """Follow each key from its first instant by jumps that double in length, in logarithmically many passes."""
+    with Scratch(instants.sparkSession) as scratch:
+        jumps = scratch.store(_successors(instants, gap, scratch))
+        kept = scratch.store(instants.groupBy("key").agg(F.min("at").alias("at")))
+        while True:
+            reached = lookup(jumps, kept, ["key", "at"], "semi").select("key", F.col("next").alias("at"))
+            reached, seen = scratch.store_measured(reached, instants=F.count("*"))
+            if not seen["instants"]:
+                return materialize(kept)
+            kept = kept.union(reached)
+            doubled = lookup(jumps, jumps.toDF("key", "next", "beyond"), ["key", "next"], "inner")
+            jumps = scratch.store(doubled.select("key", "at", F.col("beyond").alias("next")))
+
+
+def _successors(instants: DataFrame, gap: int, scratch: Scratch) -> DataFrame:
+    """For each instant, the ``next`` of its key that is over ``gap`` later, if there is one."""
+    asking = instants.select("key", (F.col("at") + gap).alias("at"), F.lit(True).alias("asks"))
+    marks = scratch.store(with_slices(asking.union(instants.withColumn("asks", F.lit(False))), asking.columns))
+    offered = F.min(F.when(~F.col("asks"), F.col("at")))
+    in_slice = Window.partitionBy("key", "slice").orderBy(F.desc("at"), F.desc("asks"))
+    later_slices = Window.partitionBy("key").orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = marks.groupBy("key", "slice").agg(F.min(offered).over(later_slices).alias("beyond"))
+    answered = lookup(marks.withColumn("next", offered.over(in_slice)).where("asks"), beyond, ["key", "slice"])
+    return answered.select("key", (F.col("at") - gap).alias("at"), F.coalesce("next", "beyond").alias("next")).dropna()
 
 
 def _spaced(times: Column, gap: int) -> Column:

@@ -1,5 +1,6 @@
 """Turn table rows into XML documents, and read documents of our own making back."""
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -22,6 +23,8 @@ _FROM_XML_OPTIONS = {
     "nullValue": "",
 }
 
+_CHILDREN_PER_PIECE = 64
+
 
 def row_content(
     rows: DataFrame, attributes: Mapping[str, str] | None = None, item_tags: Mapping[str, str] | None = None
@@ -116,6 +119,19 @@ def decode_trusted(document: Column, schema: Schema) -> Column:
     return F.from_xml(document, _as_text(declared), _FROM_XML_OPTIONS).cast(declared.toNullable())
 
 
+def split_nested(documents: DataFrame, root: str, tag: str) -> DataFrame:
+    """Cut each ``xml_content`` from ``encode_nested`` into documents with the parent and a few of its children.
+
+    This keeps ``decode_trusted`` linear however many children a message has. They must have no wrapper.
+    """
+    name, document = re.escape(tag), F.col("xml_content")
+    parent = F.regexp_extract(document, rf"(?s)\A.*?(?=<{name}[ />]|</{re.escape(root)}>\z)", 0)
+    runs = rf"(?s)(?:<{name}(?: [^>]*)?/>|<{name}[ >].*?</{name}>){{1,{_CHILDREN_PER_PIECE}}}"
+    cut = documents.select(parent.alias("parent"), F.regexp_extract_all(document, F.lit(runs), 0).alias("runs"))
+    pieces = cut.select("parent", F.explode_outer("runs").alias("run"))
+    return pieces.select(F.concat_ws("", "parent", "run", F.lit(f"</{root}>")).alias("xml_content"))
+
+
 def type_of(rows: DataFrame, value: Column) -> T.DataType:
     """The type that an expression has on these rows."""
     return rows.select(value).schema[0].dataType

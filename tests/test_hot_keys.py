@@ -4,10 +4,12 @@ import random
 from datetime import timedelta
 from itertools import groupby, pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from leafline.analysis.offsets import consumer_lag, offset_gaps
+from leafline.operators import encode
 from leafline.operators.dedup import keep_spaced
 from leafline.operators.graphs import chain_ends, least_connected
 from leafline.operators.joins import lookup
@@ -36,7 +38,7 @@ def test_a_lookup_splits_its_hot_key(spark):
 
 
 @pytest.mark.parametrize("max_instants", [1, 25, 10_000])
-def test_spacing_is_the_same_in_stretches_of_any_length(spark, max_instants):
+def test_spacing_is_the_same_whichever_keys_are_split(spark, max_instants):
     pick, delay = random.Random(1), timedelta(hours=1)
     minutes = [*range(0, 240, 5), *range(420, 500, 5)]
     copies = [(pick.choice(["hot"] * 9 + [None, "b"]), at(f"0:{pick.choice(minutes)}")) for _ in range(250)]
@@ -49,6 +51,31 @@ def test_spacing_is_the_same_in_stretches_of_any_length(spark, max_instants):
     assert_same(rows_of(kept), expected)
 
 
+def test_spacing_reads_its_rows_once_however_many_hours_they_span(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("bigint")
+    def counted(numbers: pa.Array) -> pa.Array:
+        scanned.add(len(numbers))
+        return numbers
+
+    minute = counted.asNondeterministic()("id")
+    rows = spark.range(61 * 40).select(F.lit("hot").alias("key"), F.timestamp_seconds(minute * 60).alias("time"))
+    kept = keep_spaced(rows, ["key"], "time", timedelta(hours=1), max_instants=10)
+    assert_same(rows_of(kept.select(F.unix_seconds("time"))), zip(range(0, 3_660 * 40, 3_660)))
+    assert scanned.value == 61 * 40
+
+
+def test_a_parent_with_very_many_children_is_one_message_that_is_read_in_pieces(spark):
+    lines = spark.range(20_000).select(F.lit(0).cast("bigint").alias("key"), F.nullif("id", F.lit(7)).alias("no"))
+    children = encode.encode_children(lines, ["key"], "line", F.struct("no"))
+    messages = encode.encode_nested(spark.range(2).toDF("key"), children, ["key"], "order", F.struct("key"))
+    order = encode.decode_trusted(F.col("xml_content"), "key int, line array<struct<no: int>>")
+    received = encode.split_nested(messages, "order", "line").select(order["key"], F.explode_outer(order["line"]["no"]))
+    assert messages.count() == 2
+    assert_same(rows_of(received), [*rows_of(lines), (1, None)])
+
+
 @pytest.mark.parametrize("slices", [1, 40])
 def test_runs_are_the_same_in_any_number_of_slices(spark, slices):
     pick = random.Random(2)
