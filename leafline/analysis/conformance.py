@@ -9,9 +9,8 @@ from pyspark.sql import types as T
 from leafline.functions.text import constant, matches, strip_xml_space
 from leafline.functions.typed import from_text
 from leafline.operators.flatten import list_elements
-
-# Declared schemas are configuration. A table beyond this size is something else.
-MAX_DECLARED_FIELDS = 10_000
+from leafline.operators.joins import lookup
+from leafline.runtime import materialize
 
 _INTEGER = r"-?[0-9]{1,18}"
 
@@ -21,9 +20,7 @@ Declared = Mapping[str, Mapping[str, str]]
 
 def read_declared_schemas(fields: DataFrame) -> Declared:
     """Load a table of ``schema_label``, ``field_pos``, ``field_name`` and ``field_type``."""
-    rows = fields.select("schema_label", "field_pos", "field_name", "field_type").take(MAX_DECLARED_FIELDS + 1)
-    if len(rows) > MAX_DECLARED_FIELDS:
-        raise ValueError(f"Over {MAX_DECLARED_FIELDS} fields are declared")
+    rows = fields.select("schema_label", "field_pos", "field_name", "field_type").collect()
     schemas: dict[str, dict[str, str]] = {}
     for label, _, name, field_type in sorted(rows):
         schemas.setdefault(label, {})[name] = field_type
@@ -57,11 +54,12 @@ def check_tables(tables: Mapping[str, DataFrame], fields: DataFrame) -> DataFram
     )
 
 
-def validate_documents(documents: DataFrame, schemas: Declared, column: str = "xml_content") -> DataFrame:
-    """Add each document's ``verdict`` under its root's schema, and its missing, mistyped and extra fields."""
+def validate_documents(documents: DataFrame, fields: DataFrame, column: str = "xml_content") -> DataFrame:
+    """Add each document's ``verdict`` by the ``fields`` of its root, and its missing, mistyped and extra ones."""
+    declared = F.map_from_entries(F.collect_set(F.struct("field_name", "field_type"))).alias("types")
+    schemas = materialize(fields.groupBy(F.col("schema_label").alias("root")).agg(declared))
     listed = list_elements(documents, column, ["text", "childless", "last"], "mark", repeats=True)
-    types = F.col("types")
-    listed = listed.withColumn("types", constant(schemas, "map<string, map<string, string>>")[F.col("root")])
+    listed, types = lookup(listed, schemas, ["root"]), F.col("types")
     listed = listed.withColumn("found", F.filter("elements", lambda e: e["last"] & types[e["path"]].isNotNull()))
     undeclared = F.filter("elements", lambda e: e["childless"] & (e["path"] != "") & types[e["path"]].isNull())
     counts = {

@@ -60,6 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     job("compact", Feed.compact, lambda feed, args: feed.compact())
     deduplicate = job("deduplicate", Feed.deduplicate, lambda feed, args: feed.deduplicate(args.date))
     deduplicate.add_argument("--date", type=date.fromisoformat, action="append", help="only this date; can be repeated")
+    retention = job("retention", Feed.retention, lambda feed, args: feed.retention(args.cut_off))
+    retention.add_argument("cut_off", type=date.fromisoformat, help="the first date to keep, as YYYY-MM-DD")
     job("replay", Feed.replay, lambda feed, args: feed.replay(args.drain), stream=True)
     rebuild = job("rebuild", Feed.rebuild, lambda feed, args: feed.rebuild(feed.spark.read.parquet(args.table)))
     rebuild.add_argument("table", help="a Parquet table of messages with their processing_time")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leafline.functions.layout import as_struct, flat_schema
 from leafline.functions.names import quoted
-from leafline.jobs import promote, rebuild, upkeep
+from leafline.jobs import promote, rebuild, retention, upkeep
 from leafline.operators.cleaning import Flatten
 from leafline.operators.columns import stamp_processing_time
 from leafline.operators.flatten import flatten_to_map
@@ -20,7 +20,7 @@ from leafline.settings import require_settings
 from leafline.sources.topics import FolderTopic, KafkaTopic, StartingOffsets, Topic
 from leafline.sources.zones import MAX_FILES_PER_DATE, ProcessedZone, Quarantine, RawZone
 from leafline.streaming.ingest import Ingest, any_shape, declared, discovered
-from leafline.streaming.monitors import MONITORS
+from leafline.streaming.monitors import MONITORS, SenderSessions
 from leafline.streaming.promote import start_promotion
 from leafline.streaming.publish import publish_documents, publish_rows
 from leafline.streaming.recovery import QuarantineReplay
@@ -42,6 +42,7 @@ class FeedSettings:
     starting_offsets: StartingOffsets = "earliest"
     root: str | None = None
     schema: str | None = None
+    sep: str = "_"
     discover_columns: bool = False
     raw_zone: str | None = None
     processed_zone: str | None = None
@@ -116,19 +117,20 @@ class Feed:
 
     def promote(self, run_date: date | None = None) -> None:
         """Promote one date, today by default."""
-        promote.promote(self.raw, self.processed, self.settings.schema, run_date, self.settings.max_files_per_date)
+        promote.promote(self.raw, self.processed, run_date=run_date, **self._promotion())
 
     def backfill(self) -> None:
         """Promote every date of the raw zone."""
-        promote.backfill(self.raw, self.processed, self.settings.schema, max_files=self.settings.max_files_per_date)
+        promote.backfill(self.raw, self.processed, **self._promotion())
 
     def catch_up(self) -> DataFrame:
         """Promote the dates whose processed copy is stale."""
-        return promote.catch_up(self.raw, self.processed, self.settings.schema, self.settings.max_files_per_date)
+        return promote.catch_up(self.raw, self.processed, **self._promotion())
 
     def follow(self, drain: bool = False) -> StreamingQuery:
         """Promote raw files as they land, instead of by date."""
-        return start_promotion(self.raw, self.processed, self._schema(), self._options("follow", drain))
+        options = self._options("follow", drain)
+        return start_promotion(self.raw, self.processed, self._schema(), options, sep=self.settings.sep)
 
     def compact(self) -> list[date]:
         """Merge the small files of the processed zone."""
@@ -136,18 +138,24 @@ class Feed:
 
     def deduplicate(self, dates: Sequence[date] | None = None) -> list[date]:
         """Remove the duplicates within each processed date, or within some."""
-        record = flat_schema(self._schema()).fieldNames()
+        record = flat_schema(self._schema(), self.settings.sep).fieldNames()
         return upkeep.drop_duplicates(self.processed, record, dates, self.settings.max_files_per_date)
 
+    def retention(self, cut_off: date) -> DataFrame:
+        """Show which raw days before a date are wholly promoted, and so safe to delete."""
+        record = flat_schema(self._schema(), self.settings.sep)
+        return retention.retention_report(self.raw, self.processed, record, cut_off)
+
     def replay(self, drain: bool = False) -> StreamingQuery:
         """Repair quarantined messages and land the records that this recovers."""
-        require_settings(replay_outcomes=self.settings.replay_outcomes)
-        job = QuarantineReplay(self.quarantine, self.raw, self._schema(), self.settings.replay_outcomes)
+        settings = self.settings
+        require_settings(replay_outcomes=settings.replay_outcomes)
+        job = QuarantineReplay(self.quarantine, self.raw, self._schema(), settings.replay_outcomes, settings.sep)
         return job.start(self._options("replay", drain))
 
     def rebuild(self, log: DataFrame) -> None:
         """Rebuild the raw zone from an archive of the topic's messages."""
-        rebuild.rebuild_raw_zone(log, self.raw, self.quarantine, self._schema(), self.settings.delay)
+        rebuild.rebuild_raw_zone(log, self.raw, self.quarantine, self._schema(), self.settings.delay, self.settings.sep)
 
     def monitor(self, name: str, drain: bool = False) -> StreamingQuery:
         """Keep a table of the senders' volume, alerts, sessions or new paths."""
@@ -156,21 +164,28 @@ class Feed:
 
     def monitored(self, name: str) -> DataFrame:
         """Show what a monitor has found so far."""
-        return self._monitor(name).read()
+        monitor = self._monitor(name)
+        if isinstance(monitor, SenderSessions):
+            return monitor.read(self._options(f"monitor-{name}", drain=False).checkpoint)
+        return monitor.read()
+
+    def _promotion(self) -> dict[str, object]:
+        return {"schema": self.settings.schema, "max_files": self.settings.max_files_per_date, "sep": self.settings.sep}
 
     def _monitor(self, name: str):
         require_settings(monitors=self.settings.monitors)
         return MONITORS[name](self.spark, f"{self.settings.monitors}/{name}")
 
     def _flatten(self) -> Flatten:
+        sep = self.settings.sep
         if self.settings.schema:
-            return declared(self.settings.schema)
+            return declared(self.settings.schema, sep)
         if not self.settings.discover_columns:
-            return any_shape()
-        paths = discover_paths(flatten_to_map(self.topic.read(self.spark), "msg_value", "skip"))
+            return any_shape(sep)
+        paths = discover_paths(flatten_to_map(self.topic.read(self.spark), "msg_value", "skip", sep=sep))
         if not paths:
             raise ValueError("The topic holds no good message yet from which to discover columns")
-        return discovered(columns_for(paths))
+        return discovered(columns_for(paths), sep)
 
     def _schema(self) -> str:
         require_settings(schema=self.settings.schema)

@@ -13,6 +13,7 @@ HOUR_FOLDERS = ("year", "month", "day", "hour")
 TIME_COLUMNS = (*HOUR_FOLDERS, "processing_time", "date_partition")
 
 ROOT_TEXT_COLUMN = "_text"
+OTHER_PATHS_COLUMN = "_other"
 ERROR_COLUMN = "xml_error"
 
 _PLAIN = re.compile(r"[a-z][a-z0-9]*(_[a-z0-9]+)*")
@@ -28,6 +29,11 @@ def quoted(name: str) -> Column:
     return F.col(backticked(name))
 
 
+def prefixed(prefix: str, path: str, sep: str = "_") -> str:
+    """A path or name below a prefix, either of which may be empty."""
+    return sep.join(filter(None, [prefix, path]))
+
+
 def column_name(path: str, reserved: Collection[str] = ()) -> str:
     """The name under which a path is stored in a wide table.
 

@@ -31,6 +31,11 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def later_by(time: Column | str, span: timedelta) -> Column:
+    """An instant moved by an exact span. Adding an interval would follow the session's summer time."""
+    return F.timestamp_micros(F.unix_micros(time) + micros(span))
+
+
 def period_number(time: Column | str, span: timedelta) -> Column:
     """The number of whole spans between the epoch and an instant."""
     return floor_div(F.unix_micros(time), micros(span))

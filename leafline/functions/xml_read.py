@@ -9,6 +9,7 @@ UTF-8, whatever it declares, and well-formed XML without a DOCTYPE. Otherwise it
 (null, encoding, empty, doctype or malformed) and a ``detail``, and the other fields are null.
 """
 
+import json
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from xml.etree import ElementTree
@@ -89,6 +90,11 @@ def read_nodes(payload: Column) -> Column:
     return _read_each(payload, {"nodes": T.ArrayType(_NODE)}, lambda text: (list(_nodes(_parse(text))),))
 
 
+def read_json(payload: Column) -> Column:
+    """``struct<error, json>``: the document as compact JSON with sorted members."""
+    return _read_each(payload, {"json": _TEXT}, lambda text: (_as_json(_parse(text)),))
+
+
 class _Refused(Exception):
     """Carries the reason and detail for a bad document."""
 
@@ -229,3 +235,19 @@ def _nodes(root: Element) -> Iterator[tuple]:
         for place, (name, part) in enumerate(content, 1):
             seen[name] = seen.get(name, 0) + 1
             pending.append((part, f"{location}/{name}[{seen[name]}]", place))
+
+
+def _as_json(root: Element) -> str:
+    """Elements are spelled out from the leaves up, without recursion, so depth has no limit."""
+    quote, spelled = json.JSONEncoder(ensure_ascii=False).encode, {}
+    for element in reversed(list(root.iter())):
+        text = "".join([element.text or "", *[child.tail or "" for child in element]])
+        members = {f"@{name}": [quote(value)] for name, value in element.items()}
+        for child in element:
+            members.setdefault(child.tag, []).append(spelled.pop(child))
+        if members and text.strip(" \t\r\n"):
+            members["#text"] = [quote(text)]
+        values = {name: found[0] if len(found) == 1 else f"[{','.join(found)}]" for name, found in members.items()}
+        listed = ",".join(f"{quote(name)}:{values[name]}" for name in sorted(values))
+        spelled[element] = f"{{{listed}}}" if members else quote(text or None)
+    return f"{{{quote(root.tag)}:{spelled[root]}}}"

@@ -17,7 +17,7 @@ from leafline.operators.columns import stamp_partition_date, today, trim_strings
 from leafline.operators.dedup import count_differences
 from leafline.operators.gates import require_schema
 from leafline.sources.tables import small_table
-from leafline.sources.zones import MAX_FILES_PER_DATE, ProcessedZone, RawZone, rows_by_date
+from leafline.sources.zones import MAX_FILES_PER_DATE, ProcessedZone, RawZone, rows_by_date, with_place
 
 logger = logging.getLogger(__name__)
 
@@ -30,9 +30,10 @@ def promote(
     schema: Schema | None,
     run_date: date | None = None,
     max_files: int = MAX_FILES_PER_DATE,
+    sep: str = "_",
 ) -> None:
     """Promote one date, today by default. Without raw rows for it, nothing is replaced."""
-    backfill(raw, processed, schema, [run_date or today()], max_files)
+    backfill(raw, processed, schema, [run_date or today()], max_files, sep)
 
 
 def backfill(
@@ -41,23 +42,24 @@ def backfill(
     schema: Schema | None,
     dates: Sequence[date] | None = None,
     max_files: int = MAX_FILES_PER_DATE,
+    sep: str = "_",
 ) -> None:
     """Promote many dates, by default all that the raw zone has.
 
-    Every date is checked against the declared nested ``schema`` before the first is written. Since
-    dates are replaced and not added to, a run that stopped can simply be repeated.
+    Every file is checked against the declared nested ``schema``, flattened with ``sep``, before the first
+    date is written. Since dates are replaced and not added to, a run that stopped can simply be repeated.
     """
-    _write(_due_by_date(raw, schema, dates), processed, max_files)
+    _write(_due_by_date(raw, schema, sep, dates), processed, max_files)
 
 
 def catch_up(
-    raw: RawZone, processed: ProcessedZone, schema: Schema | None, max_files: int = MAX_FILES_PER_DATE
+    raw: RawZone, processed: ProcessedZone, schema: Schema | None, max_files: int = MAX_FILES_PER_DATE, sep: str = "_"
 ) -> DataFrame:
     """Promote only the dates whose stored rows differ from their due rows, and report on every date.
 
     ``action`` is added, rewritten, unchanged, or kept for a date that has left the raw zone.
     """
-    due, stored_rows = _due_by_date(raw, schema), processed.row_counts()
+    due, stored_rows = _due_by_date(raw, schema, sep), processed.row_counts()
     due_rows = rows_by_date(_promoted(list(due.values()))) if due else {}
     # Counting reads no column, and leaves only the dates with equal counts to compare row by row.
     equal = {day for day, count in due_rows.items() if stored_rows.get(day) == count}
@@ -78,14 +80,18 @@ def catch_up(
     return small_table(raw.spark, report, "date_partition date, action string, rows_before bigint, rows_after bigint")
 
 
-def _due_by_date(raw: RawZone, schema: Schema | None, dates: Sequence[date] | None = None) -> dict[date, DataFrame]:
+def _due_by_date(
+    raw: RawZone, schema: Schema | None, sep: str, dates: Sequence[date] | None = None
+) -> dict[date, DataFrame]:
     """Each date's raw rows, checked and stamped."""
     if not raw.exists():
         raise FileNotFoundError(f"There is no raw zone at {raw.path}")
-    record = flat_schema(schema) if schema else None
+    record = flat_schema(schema, sep) if schema else None
     found = raw.read_each(raw.dates() if dates is None else dates)
     for rows in found.values():
         require_schema(rows.drop(*TIME_COLUMNS), record)
+    if record:
+        raw.require_in_files([file for rows in found.values() for file in rows.inputFiles()], record)
     return {day: stamp_partition_date(rows, day) for day, rows in found.items()}
 
 
@@ -94,7 +100,7 @@ def _write(due: dict[date, DataFrame], processed: ProcessedZone, max_files: int)
         logger.info("There is nothing to promote")
     for dates in batched(due, _DATES_PER_WRITE):
         started = time.monotonic()
-        processed.replace_dates(_promoted([due[day] for day in dates]), max_files)
+        processed.replace_dates(_promoted([with_place(due[day]) for day in dates]), dates, max_files)
         logger.info("Promoted %s in %.1f s", ", ".join(map(str, dates)), time.monotonic() - started)
 
 

@@ -1,5 +1,6 @@
 """Batch jobs that fill the raw zone and the quarantine from a topic's stored history."""
 
+from collections import defaultdict
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,9 @@ from leafline.operators.cleaning import records_or_refusals
 from leafline.operators.columns import with_hour_folders
 from leafline.operators.dedup import keep_spaced
 from leafline.operators.flatten import check_documents, flatten_to_map
-from leafline.operators.wide import MAX_COLUMNS, columns_for, widen
-from leafline.runtime import materialize, scratch_folder
+from leafline.operators.wide import columns_for, widen
+from leafline.runtime import Scratch, concurrently, scratch_folder
+from leafline.sources.appender import new_token, sizing_files
 from leafline.sources.files import Folder
 from leafline.sources.zones import Quarantine, RawZone
 from leafline.streaming.ingest import DEDUP_DELAY, declared
@@ -28,30 +30,49 @@ def quarantine_bad_messages(log: DataFrame, quarantine: Quarantine) -> None:
 def split_messages(log: DataFrame, good_table: str, quarantine: Quarantine) -> None:
     """Write the good messages to a new table, and the bad ones to the quarantine.
 
-    Checking each message twice is cheaper than storing the whole log once more in between.
+    The log is read and checked once, and written by verdict. Only the bad messages are looked at
+    again, for their reasons.
     """
-    check_documents(log, "msg_value", "skip").write.parquet(good_table)
-    quarantine_bad_messages(log, quarantine)
+    spark, checked = log.sparkSession, check_documents(log, "msg_value", "mark")
+    refused = F.col("xml_error").isNotNull()
+    by_verdict = checked.select(*log.columns, refused.alias("refused")).write.partitionBy("refused")
+    both = Folder(spark, f"{good_table}-{new_token()}")
+    both.write_atomically(by_verdict.parquet)
+    good, bad = (both / f"refused={verdict}" for verdict in ("false", "true"))
+    if bad.exists():
+        quarantine_bad_messages(spark.read.parquet(str(bad)), quarantine)
+    if not good.exists():
+        log.limit(0).write.parquet(str(good))
+    good.rename(Folder(spark, good_table))
+    both.discard()
 
 
 def rebuild_raw_zone(
-    log: DataFrame, raw: RawZone, quarantine: Quarantine, schema: Schema, delay: timedelta | None = DEDUP_DELAY
+    log: DataFrame,
+    raw: RawZone,
+    quarantine: Quarantine,
+    schema: Schema,
+    delay: timedelta | None = DEDUP_DELAY,
+    sep: str = "_",
 ) -> None:
     """Land each record's first copy, and every copy over ``delay`` after the last one landed.
 
     Unlike the stream's, this result doesn't depend on batches. The hours that get rows are
     replaced, so running again changes nothing.
     """
-    checked, good = materialize(records_or_refusals(log, declared(schema))), F.col("refused").isNull()
-    quarantine.add_missing(checked.where(~good).select("refused.*"))
-    landed = keep_spaced(checked.where(good), ["record"], "processing_time", delay)
-    raw.replace_hours(with_hour_folders(landed.select("record.*", "processing_time")))
+    with Scratch(raw.spark) as scratch:
+        checked, good = scratch.store(records_or_refusals(log, declared(schema, sep))), F.col("refused").isNull()
+        quarantine.add_missing(checked.where(~good).select("refused.*"))
+        landed = keep_spaced(checked.where(good), ["record"], "processing_time", delay)
+        raw.finish_rewrites()
+        raw.replace_hours(with_hour_folders(landed.select("record.*", "processing_time")))
 
 
-def land_daily_columns(log: DataFrame, raw: RawZone, max_columns: int = MAX_COLUMNS) -> None:
+def land_daily_columns(log: DataFrame, raw: RawZone) -> None:
     """Land every good message, giving each date only the columns that hold text on it.
 
-    A path has the same column name on every date, so the dates can be read as one table.
+    A path has the same column name on every date, so the dates can be read as one table. Dates with
+    equal columns are written together, and several such groups at a time.
     """
     scratch = Folder(raw.spark, scratch_folder(raw.spark)) / "by_date"
     flat = flatten_to_map(log.select("msg_value", "processing_time"), "msg_value", "skip", keep_interior=True)
@@ -61,12 +82,15 @@ def land_daily_columns(log: DataFrame, raw: RawZone, max_columns: int = MAX_COLU
 
     # The root is in every document, so its row lists all dates, even those without any text.
     in_use = F.map_keys(F.map_filter("fields", lambda path, value: (path == "") | has_text(value)))
-    uses = flat.select("date", F.explode(in_use).alias("path")).groupBy("path").agg(F.collect_set("date"))
-    dates_by_path = dict(uses.take(max_columns + 2))
-    all_dates = dates_by_path.pop("", [])
-    if len(dates_by_path) > max_columns:
-        raise ValueError(f"The documents have over {max_columns} paths; keep them in a map column instead")
-    for day in sorted(all_dates):
-        columns = columns_for(path for path, dates in dates_by_path.items() if day in dates)
-        raw.replace_hours(with_hour_folders(widen(flat.where(F.col("date") == day).drop("date"), columns)))
+    uses = flat.select("date", F.explode(in_use).alias("path")).groupBy("date").agg(F.collect_set("path"))
+    dates_by_paths = defaultdict(list)
+    for day, paths in uses.collect():
+        dates_by_paths[frozenset(paths) - {""}].append(day)
+
+    def land(paths: frozenset[str]) -> None:
+        rows = flat.where(F.col("date").isin(dates_by_paths[paths])).drop("date")
+        raw.replace_hours(with_hour_folders(widen(rows, columns_for(paths))))
+
+    with sizing_files(raw.spark):
+        concurrently(raw.spark, land, dates_by_paths)
     scratch.discard()

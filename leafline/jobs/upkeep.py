@@ -19,7 +19,7 @@ def compact(zone: ProcessedZone, max_files: int = MAX_FILES_PER_DATE) -> list[da
     zone.finish_rewrites(max_files)
     crowded = sorted(day for day, files in zone.file_counts().items() if files > max_files)
     if crowded:
-        zone.rewrite_dates(zone.read(dates=crowded), max_files)
+        zone.rewrite_dates(zone.read(dates=crowded), crowded, max_files)
     return crowded
 
 
@@ -45,7 +45,8 @@ def drop_duplicates(
     )
     rewritten = sorted(seen["dates"])
     if rewritten:
-        zone.rewrite_dates(cleaned.where(on_dates(rewritten)).select(*map(quoted, stored.columns)), max_files)
+        rows = cleaned.where(on_dates(rewritten)).select(*map(quoted, stored.columns))
+        zone.rewrite_dates(rows, rewritten, max_files)
     return rewritten
 
 

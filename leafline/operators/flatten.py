@@ -7,6 +7,9 @@ elements share a path, the last one counts.
 
 ``on_error`` says what becomes of a bad document: ``fail`` stops the job, ``skip`` drops the row,
 and ``mark`` keeps it, with the reason and detail in the column ``xml_error``.
+
+A ``prefix`` goes before the name of every added column, joined by ``sep``, so that one table can
+hold several flattened XML columns beside its own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leafline.functions.layout import FlatField, Schema, flat_fields
-from leafline.functions.names import ERROR_COLUMN, quoted
+from leafline.functions.names import ERROR_COLUMN, prefixed, quoted
 from leafline.functions.text import has_text, strip_xml_space
 from leafline.functions.typed import from_text
-from leafline.functions.xml_read import check_xml, normalize_xml, read_declared, read_elements, read_nodes
+from leafline.functions.xml_read import check_xml, normalize_xml, read_declared, read_elements, read_json, read_nodes
 
 OnError = Literal["fail", "skip", "mark"]
 
@@ -37,6 +40,11 @@ def normalize(rows: DataFrame, column: str, on_error: OnError = "fail") -> DataF
     return _add(rows, normalize_xml(quoted(column)), {"normalized": F.col(_PARSED)["normalized"]}, on_error)
 
 
+def convert_to_json(rows: DataFrame, column: str, on_error: OnError = "fail") -> DataFrame:
+    """Add ``json``, which keeps nesting, attributes as ``@name``, mixed text as ``#text`` and repeats as arrays."""
+    return _add(rows, read_json(quoted(column)), {"json": F.col(_PARSED)["json"]}, on_error)
+
+
 def flatten_declared(
     rows: DataFrame,
     column: str,
@@ -44,6 +52,7 @@ def flatten_declared(
     on_error: OnError = "fail",
     *,
     sep: str = "_",
+    prefix: str = "",
     root_column: str | None = None,
     invalid_column: str | None = None,
 ) -> DataFrame:
@@ -60,7 +69,7 @@ def flatten_declared(
     if invalid_column:
         invalid = [has_text(parsed["record"][f.name]) & added[f.name].isNull() for f in fields if _is_converted(f)]
         added[invalid_column] = sum((flag.cast("int") for flag in invalid), F.lit(0))
-    return _add(rows, read_declared(quoted(column), fields, sep), added, on_error)
+    return _add(rows, read_declared(quoted(column), fields, sep), added, on_error, prefix, sep)
 
 
 def flatten_to_map(
@@ -69,6 +78,7 @@ def flatten_to_map(
     on_error: OnError = "fail",
     *,
     sep: str = "_",
+    prefix: str = "",
     keep_interior: bool = False,
     root_column: str | None = None,
 ) -> DataFrame:
@@ -85,13 +95,16 @@ def flatten_to_map(
     added = {"fields": F.map_from_entries(F.sort_array(entries))}
     if root_column:
         added[root_column] = parsed["root"]
-    return _add(rows, read_elements(quoted(column), facts, sep), added, on_error)
+    return _add(rows, read_elements(quoted(column), facts, sep), added, on_error, prefix, sep)
 
 
-def flatten_paths(rows: DataFrame, column: str, on_error: OnError = "fail", *, sep: str = "_") -> DataFrame:
-    """One row for each ``path`` of a document, with its ``value``. The root's path is ``''``."""
-    listed = list_elements(rows, column, ["text"], on_error, sep=sep)
-    return _unnest(listed, "elements", on_error, "path", "value")
+def flatten_paths(
+    rows: DataFrame, column: str, on_error: OnError = "fail", *, sep: str = "_", prefix: str = ""
+) -> DataFrame:
+    """One row for each ``path`` of a document, with its ``value``. All paths start with the root's, ``prefix``."""
+    flat = _unnest(list_elements(rows, column, ["text"], on_error, sep=sep), "elements", on_error, "path", "value")
+    below = F.when(F.col("path") == "", prefix).otherwise(F.concat(F.lit(prefix + sep), "path"))
+    return flat.withColumn("path", below) if prefix else flat
 
 
 def flatten_lossless(rows: DataFrame, column: str, on_error: OnError = "fail") -> DataFrame:
@@ -128,7 +141,9 @@ def repeated_to_rows(rows: DataFrame, column: str) -> DataFrame:
     return items.select(*others, (F.col("_index") + 1).alias("position"), "_item.*")
 
 
-def _add(rows: DataFrame, reader: Column, added: Mapping[str, Column], on_error: OnError) -> DataFrame:
+def _add(
+    rows: DataFrame, reader: Column, added: Mapping[str, Column], on_error: OnError, prefix: str = "", sep: str = "_"
+) -> DataFrame:
     """Run a reader, deal with bad documents, and add the columns that derive from its result."""
     parsed, error = rows.withColumn(_PARSED, reader), F.col(_PARSED)["error"]
     if on_error == "mark":
@@ -140,6 +155,7 @@ def _add(rows: DataFrame, reader: Column, added: Mapping[str, Column], on_error:
         parsed = parsed.where(F.assert_true(error.isNull(), complaint).isNull())
     else:
         raise ValueError(f"on_error must be 'fail', 'skip' or 'mark', not {on_error!r}")
+    added = {prefixed(prefix, name, sep): value for name, value in added.items()}
     taken = {name.lower() for name in rows.columns}
     if clashes := [name for name in added if name.lower() in taken]:
         raise ValueError(f"The input already has columns named {', '.join(clashes)}")

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leafline.functions.names import backticked, column_name, quoted
+from leafline.functions.names import OTHER_PATHS_COLUMN, backticked, column_name, prefixed, quoted
 from leafline.functions.text import constant
 from leafline.operators.flatten import OnError, flatten_to_map
 from leafline.runtime import materialize
 
-MAX_COLUMNS = 10_000
-
 _WHOLE_JSON = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
 # The stored column name of each path, in the order of the table.
@@ -31,38 +29,51 @@ def wide_schema(columns: Columns) -> T.StructType:
     )
 
 
-def discover_paths(flat: DataFrame, max_columns: int = MAX_COLUMNS) -> list[str]:
-    """The paths in all the ``fields`` maps. More than a table can sensibly hold is an error."""
-    found = flat.select(F.explode(F.map_keys("fields"))).distinct().take(max_columns + 1)
-    if len(found) > max_columns:
+def discover_paths(flat: DataFrame, max_columns: int | None = None, fields: str = "fields") -> list[str]:
+    """The paths in all the ``fields`` maps. If ``max_columns`` is given, more than that are an error."""
+    paths = flat.select(F.explode(F.map_keys(quoted(fields)))).distinct()
+    found = paths.collect() if max_columns is None else paths.take(max_columns + 1)
+    if max_columns is not None and len(found) > max_columns:
         raise ValueError(f"The documents have over {max_columns} paths; keep them in a map column instead")
     return sorted(path for (path,) in found)
 
 
-def widen(flat: DataFrame, columns: Columns) -> DataFrame:
+def widen(flat: DataFrame, columns: Columns, fields: str = "fields") -> DataFrame:
     """Replace the ``fields`` map by the given columns, null where a document lacks the path."""
     if not columns:
-        return flat.drop("fields")
+        return flat.drop(fields)
     # Going through JSON places all values in one pass. A lookup per column is over ten times slower.
     by_path = T.StructType([T.StructField(path, T.StringType()) for path in columns])
-    row = F.from_json(F.to_json("fields"), by_path, _WHOLE_JSON).cast(wide_schema(columns))
-    return flat.select(*[quoted(name) for name in flat.columns if name != "fields"], F.inline(F.array(row)))
+    row = F.from_json(F.to_json(quoted(fields)), by_path, _WHOLE_JSON).cast(wide_schema(columns))
+    return flat.select(*[quoted(name) for name in flat.columns if name != fields], F.inline(F.array(row)))
 
 
 def flatten_to_columns(
     rows: DataFrame, column: str, columns: Columns, on_error: OnError = "fail", *, sep: str = "_"
 ) -> DataFrame:
-    """Add columns that were discovered earlier. This is how a stream, whose schema is fixed, goes wide."""
-    return widen(flatten_to_map(rows, column, on_error, sep=sep), columns)
+    """Add columns that were discovered earlier. This is how a stream, whose schema is fixed, goes wide.
+
+    The values of any newer paths go to the map column ``_other``, which is null without them.
+    """
+    flat, known = flatten_to_map(rows, column, on_error, sep=sep), constant(list(columns), "array<string>")
+    others = F.map_filter("fields", lambda path, value: value.isNotNull() & ~F.array_contains(known, path))
+    return widen(flat.withColumn(OTHER_PATHS_COLUMN, F.when(F.size(others) > 0, others)), columns)
 
 
 def flatten_inferred(
-    rows: DataFrame, column: str, on_error: OnError = "fail", *, sep: str = "_", max_columns: int = MAX_COLUMNS
+    rows: DataFrame,
+    column: str,
+    on_error: OnError = "fail",
+    *,
+    sep: str = "_",
+    prefix: str = "",
+    max_columns: int | None = None,
 ) -> DataFrame:
     """Replace a table's XML column by one column for every path that is a field of any document."""
-    flat = materialize(flatten_to_map(rows, column, on_error, sep=sep).drop(column))
-    others = [name for name in flat.columns if name != "fields"]
-    return widen(flat, columns_for(discover_paths(flat, max_columns), reserved=others))
+    flat = materialize(flatten_to_map(rows, column, on_error, sep=sep, prefix=prefix).drop(column))
+    fields = prefixed(prefix, "fields", sep)
+    others, paths = [name for name in flat.columns if name != fields], discover_paths(flat, max_columns, fields)
+    return widen(flat, {path: column_name(prefixed(prefix, path, sep), others) for path in paths}, fields)
 
 
 def stored_columns(wide: DataFrame) -> Columns:
@@ -74,7 +85,9 @@ def to_cells(wide: DataFrame, columns: Columns, *keep: str) -> DataFrame:
     """The non-null cells as rows of ``path``, the column's ``position`` from 1, and ``value``."""
     values = F.expr(f"array({', '.join(map(backticked, columns.values()))})").cast("array<string>")
     packed = wide.select(*keep, values.alias("_values"))
-    cells = packed.select(*keep, F.posexplode_outer("_values").alias("_index", "value")).dropna(subset="value")
+    numbered = F.transform("_values", lambda value, index: F.when(value.isNotNull(), F.struct(index, value)))
+    filled = F.inline_outer(F.array_compact(numbered)).alias("_index", "value")
+    cells = packed.select(*keep, filled).dropna(subset="value")
     path = F.get(constant(list(columns), "array<string>"), "_index")
     return cells.select(*keep, path.alias("path"), (F.col("_index") + 1).alias("position"), "value")
 

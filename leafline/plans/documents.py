@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.books import BOOK_SCHEMA, RECORD, book_records
+from leafline.books import BOOK_SCHEMA, RECORD, book_records, isbn_digits
 from leafline.functions.names import HOUR_FOLDERS
 from leafline.functions.text import byte_length
 from leafline.jobs.rebuild import split_messages
 from leafline.operators import columns, flatten, wide
+from leafline.operators.joins import lookup
 from leafline.plans.staging import Workspace
 from leafline.runtime import materialize
 from leafline.sources.tables import read_spread, read_table
@@ -82,6 +83,18 @@ def xml_flatten_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.select(*POSITION, F.col("xml_error").isNull().alias("good"), *RECORD)
 
 
+def xml_flatten_prefixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalogue book beside the records of the first and the latest message with its ISBN."""
+    log = flatten.flatten_declared(read_spread(spark, data_dir, "topic_records"), "msg_value", "isbn string", "skip")
+    isbn, arrival = isbn_digits("isbn").alias("isbn"), F.struct("processing_time", *POSITION)
+    ends = [F.min_by("msg_value", arrival).alias("first"), F.max_by("msg_value", arrival).alias("latest")]
+    books = read_table(spark, data_dir, "book_rows").select("book_id", "title", isbn)
+    books = lookup(books, log.where(isbn.isNotNull()).groupBy(isbn).agg(*ends).hint("merge"), ["isbn"]).drop("isbn")
+    for side in ("first", "latest"):
+        books = flatten.flatten_declared(books, side, BOOK_SCHEMA, "mark", prefix=side).drop(side, f"{side}_xml_error")
+    return books
+
+
 def xml_flatten_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers, a date and an attribute from each good message, counting the values that don't convert."""
     log = read_spread(spark, data_dir, "topic_records")

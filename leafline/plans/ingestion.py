@@ -12,23 +12,25 @@ from pyspark.sql.streaming import StreamingQuery
 from leafline.analysis.offsets import saved_offsets
 from leafline.analysis.salvage import salvage_records, triage
 from leafline.books import BOOK_SCHEMA, BOOK_TOPIC, RECORD, RECORD_SCHEMA
+from leafline.functions.layout import flat_schema
 from leafline.functions.names import HOUR_FOLDERS
 from leafline.functions.text import byte_length
 from leafline.functions.utc import HOUR, period_number
 from leafline.jobs import rebuild
+from leafline.jobs.promote import backfill
 from leafline.operators.cleaning import Flatten
 from leafline.operators.dedup import keep_first
 from leafline.operators.flatten import flatten_to_map
 from leafline.operators.wide import column_statistics, columns_for, discover_paths, wide_schema
 from leafline.plans.staging import Workspace
-from leafline.sources.appender import Appender
-from leafline.sources.tables import read_or_empty, read_spread, read_table
+from leafline.sources.appender import Appender, read_appended
+from leafline.sources.tables import read_spread, read_table
 from leafline.sources.topics import POSITION
 from leafline.streaming.catalog import TimelyRecords
 from leafline.streaming.ingest import Ingest, any_shape, bad_position, declared, discovered
 from leafline.streaming.recovery import QuarantineReplay
 from leafline.streaming.replay import Replay
-from leafline.streaming.runner import dropped_as_late, start_stream
+from leafline.streaming.runner import start_stream
 
 logger = logging.getLogger(__name__)
 
@@ -83,6 +85,17 @@ def ingest_restart(
     return work.raw.read(RECORD_SCHEMA).select(*RECORD, run.alias("run"), "processing_time")
 
 
+def ingest_promote_dotted(spark: SparkSession, data_dir: str, sep: str = ".") -> DataFrame:
+    """Land each record's first copy and promote it, with ``sep`` between the tags in the stored column names."""
+    work = Workspace(spark, data_dir)
+    with work.replay() as replay:
+        job = Ingest(replay.topic, work.raw.path, declared(BOOK_SCHEMA, sep), work.quarantine.path, delay=None)
+        _feed(work, replay, job)
+    backfill(work.raw, work.processed, BOOK_SCHEMA, sep=sep)
+    promoted = work.processed.read(flat_schema(BOOK_SCHEMA, sep))
+    return promoted.withColumnsRenamed({f"author{sep}{name}": name for name in ("fname", "lname")})
+
+
 def ingest_stop_on_bad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest strictly, resume with a quarantine, and report where it stopped and what it stored."""
     work = Workspace(spark, data_dir)
@@ -110,8 +123,8 @@ def stream_dedup_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicate on the sender's time, a quarter-day per batch, and count how often each record passed."""
     work = Workspace(spark, data_dir)
     timely = TimelyRecords(spark, work.path("passed"))
-    query = work.stream_log(timely.start, batch_number=period_number("processing_time", 6 * HOUR))
-    logger.warning("Dropped %d messages as late", dropped_as_late(query))
+    work.stream_log(timely.start, batch_number=period_number("processing_time", 6 * HOUR))
+    logger.warning("Dropped %d messages as late", timely.dropped_as_late())
     return timely.read().groupBy(*RECORD).agg(F.count("*").alias("passed"))
 
 
@@ -121,11 +134,11 @@ def topic_read_from_offsets(
     """Subscribe from a consumer group's saved offsets, and return the messages that were delivered."""
     work = Workspace(spark, data_dir)
     offsets = saved_offsets(read_table(spark, data_dir, "offset_commits"), consumer_group)
-    with work.replay(subscribe=topic) as replay:
+    with work.replay(subscribe=topic, offsets=offsets) as replay:
         unread = replay.topic.read_stream(spark, offsets)
         unread = unread.select(*POSITION, "msg_key", byte_length("msg_value").alias("payload_bytes"))
         replay.feed(lambda: start_stream(unread, Appender(spark, work.path("delivered")), work.replay_options()))
-    return read_or_empty(spark, work.path("delivered"), unread.schema)
+    return read_appended(spark, work.path("delivered"), unread.schema)
 
 
 def rebuild_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leafline.analysis.conformance import read_declared_schemas
 from leafline.plans.staging import Workspace, declared_roots
 from leafline.sources.tables import read_table, spread, stream_table, table_path
 from leafline.streaming.catalog import CurrentCatalog, UnseenRecords
@@ -72,7 +73,7 @@ def stream_unseen_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's records that the processed zone has never held."""
     work = Workspace(spark, data_dir)
     unseen = UnseenRecords(spark, work.path("unseen"))
-    history = stream_table(spark, table_path(data_dir, "processed_zone"))
+    history = read_table(spark, data_dir, "processed_zone")
     work.stream_log(lambda messages, options: unseen.start(messages, history, options))
     return unseen.read()
 
@@ -80,7 +81,7 @@ def stream_unseen_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_route_by_root(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the documents to one table per declared root, and return where each one went."""
     work = Workspace(spark, data_dir)
-    router = Router(spark, work.path("routed"), declared_roots(spark, data_dir))
+    router = Router(spark, work.path("routed"), read_declared_schemas(declared_roots(spark, data_dir)))
     path = table_path(data_dir, "xml_messages")
     router.start(spread(stream_table(spark, path), path), work.drain_options()).awaitTermination()
     return router.overview()

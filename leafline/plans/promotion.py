@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.analysis import zones
-from leafline.books import BOOK_SCHEMA, RECORD, RECORD_SCHEMA
-from leafline.jobs import upkeep
+from leafline.books import BOOK_SCHEMA, RECORD, RECORD_SCHEMA, book_records
+from leafline.jobs import retention, upkeep
 from leafline.jobs.promote import backfill, catch_up, promote
 from leafline.jobs.rebuild import land_daily_columns
 from leafline.jobs.register import RecordRegister
@@ -138,6 +138,23 @@ def dedup_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone.read(RECORD_SCHEMA)
 
 
+def expire_raw_zone(spark: SparkSession, data_dir: str, cut_off: date = _NEW_YEAR) -> DataFrame:
+    """Remove the raw days before ``cut_off`` whose every row is promoted, and report on each day."""
+    work = Workspace(spark, data_dir)
+    return retention.expire_days(work.load_raw_zone(), work.load_processed_zone(), RECORD_SCHEMA, cut_off)
+
+
+def erase_withdrawn_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the records that senders have withdrawn from both zones, and return what is left of them."""
+    work = Workspace(spark, data_dir)
+    messages = book_records(read_spread(spark, data_dir, "topic_records"), "status")
+    withdrawn = messages.where("status = 'withdrawn' and trim(title) != ''").select(*RECORD)
+    retention.erase_records(withdrawn, work.load_raw_zone(), work.load_processed_zone())
+    day = [part("date_partition") for part in (F.year, F.month, F.day)]
+    processed = work.processed.read(RECORD_SCHEMA).select(F.lit("processed"), *RECORD, "processing_time", *day, "hour")
+    return work.raw.read(RECORD_SCHEMA).select(F.lit("raw").alias("zone"), "*").union(processed)
+
+
 def reconcile_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that were never promoted, were promoted too often, or have left the raw zone."""
     differences = zones.reconcile(raw_rows(spark, data_dir), processed_rows(spark, data_dir))

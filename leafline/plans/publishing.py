@@ -14,7 +14,7 @@ from leafline.runtime import materialize
 from leafline.sources.tables import read_spread, read_table, row_place, spread, stream_table, table_path
 from leafline.sources.topics import FolderTopic
 from leafline.streaming.ingest import Ingest, declared
-from leafline.streaming.publish import publish_documents, publish_rows
+from leafline.streaming.publish import publish_documents, publish_rows, relay_as_json
 
 # The tag that carries each column of an order and of its lines.
 _ORDER_TAGS = {"o_orderkey": "key", "o_totalprice": "total", "o_orderdate": "placed"}
@@ -126,24 +126,28 @@ def xml_encode_paged(spark: SparkSession, data_dir: str, page_size: int = 50) ->
     return paged.select(*keys, "pages", "xml_content", F.col("n_children").alias("n_offers"))
 
 
-def order_xml_round_trip(spark: SparkSession, data_dir: str, page_size: int = 10_000) -> DataFrame:
+def order_xml_round_trip(spark: SparkSession, data_dir: str, page_size: int | None = None) -> DataFrame:
     """Send each order with its lines as one nested message, and read typed rows from the messages alone.
 
-    Only an order with over ``page_size`` lines, more than a broker takes in a message, gets several.
+    For a broker that limits messages, a ``page_size`` spreads an order with more lines over several.
     """
     lines = read_table(spark, data_dir, "lineitem").withColumn("place", row_place())
     lines = spread(lines, table_path(data_dir, "lineitem")).withColumnRenamed("l_orderkey", "o_orderkey")
-    orders, lines = page_by_hash(read_table(spark, data_dir, "orders"), lines, "o_orderkey", "place", page_size)
+    orders, keys = read_table(spark, data_dir, "orders"), ["o_orderkey"]
+    if page_size:
+        orders, lines = page_by_hash(orders, lines, "o_orderkey", "place", page_size)
+        keys.append("page")
 
     order = F.struct(*[F.col(name).alias(tag) for name, tag in _ORDER_TAGS.items()])
     line = F.struct(*[F.col(name).alias(tag) for name, tag in _LINE_TAGS.items()])
-    keys = ["o_orderkey", "page"]
     messages = encode.encode_nested(orders, encode.encode_children(lines, keys, "line", line), keys, "order", order)
-    # A further page that happened to get no line would read as an order without lines.
-    messages = messages.where((F.col("pages") == 1) | (F.col("n_children") > 0))
+    if page_size:
+        # A further page that happened to get no line would read as an order without lines.
+        messages = messages.where((F.col("pages") == 1) | (F.col("n_children") > 0))
 
     schema = encode.type_of(orders, order).add("line", T.ArrayType(encode.type_of(lines, line)))
-    received = messages.select(F.inline(F.array(encode.decode_trusted(F.col("xml_content"), schema))))
+    pieces = encode.split_nested(messages, "order", "line")
+    received = pieces.select(F.inline(F.array(encode.decode_trusted(F.col("xml_content"), schema))))
     return received.withColumn("line", F.explode_outer("line")).select(
         *[F.col(tag).alias(name) for name, tag in _ORDER_TAGS.items()],
         *[F.col("line")[tag].alias(name) for name, tag in _LINE_TAGS.items()],
@@ -160,6 +164,15 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read(spark).select("topic", "msg_key", text, byte_length("msg_value").alias("payload_bytes"))
 
 
+def stream_xml_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relay the stream of documents to a topic as JSON, for consumers that can't read XML, and return the topic."""
+    work, path = Workspace(spark, data_dir), table_path(data_dir, "xml_messages")
+    topic = FolderTopic(work.path("topic"), f"{BOOK_TOPIC}-json")
+    documents = spread(stream_table(spark, path), path).select("message_id", "xml_content")
+    relay_as_json(documents, topic, work.path("rejects"), work.drain_options()).awaitTermination()
+    return topic.read(spark).selectExpr("bigint(msg_key) as message_id", "string(msg_value) as json_content")
+
+
 def publish_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each catalogue row as a book document, and return the messages."""
     topic = _publish_catalogue(spark, data_dir, Workspace(spark, data_dir))

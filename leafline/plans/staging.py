@@ -2,23 +2,27 @@
 
 import math
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leafline.analysis.conformance import Declared, read_declared_schemas
 from leafline.functions.names import HOUR_FOLDERS
-from leafline.runtime import scratch_folder
+from leafline.functions.utc import period_number
+from leafline.runtime import Scratch
 from leafline.sources.appender import write_by_folder
 from leafline.sources.files import Folder
 from leafline.sources.tables import read_table, spread, table_path
-from leafline.sources.topics import EVERY_TOPIC
+from leafline.sources.topics import EVERY_TOPIC, StartingOffsets, from_offsets
 from leafline.sources.zones import ProcessedZone, Quarantine, RawZone
-from leafline.streaming.replay import Replay, even_batches
+from leafline.streaming.replay import Replay
 from leafline.streaming.runner import StreamOptions
 
-# How much of the stored log a replay gives each core per batch, and each state partition in all.
-_BATCH_BYTES_PER_CORE = 256 * 2**20
+# The arrival time that a replay puts into one batch, whatever the log's size and the cluster.
+REPLAY_SPAN = timedelta(days=2)
+
+# How much of the stored log a replay gives each state partition.
 _LEAST_BYTES_PER_STATE = 2 * 2**20
 _MOST_BYTES_PER_STATE = 512 * 2**20
 
@@ -33,10 +37,9 @@ def processed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "processed_zone").withColumnRenamed("zone_hour", "hour")
 
 
-def declared_roots(spark: SparkSession, data_dir: str) -> Declared:
-    """The declared schemas by root tag. A root in a namespace counts as undeclared."""
-    schemas = read_declared_schemas(read_table(spark, data_dir, "declared_fields"))
-    return {label: fields for label, fields in schemas.items() if not label.startswith("{")}
+def declared_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared fields whose label can be a root tag. A root in a namespace counts as undeclared."""
+    return read_table(spark, data_dir, "declared_fields").where(~F.col("schema_label").startswith("{"))
 
 
 class Workspace:
@@ -46,9 +49,9 @@ class Workspace:
         self._spark, self._data_dir = spark, data_dir
         self._log = Folder(spark, table_path(data_dir, "topic_records"))
         self._cores = spark.sparkContext.defaultParallelism
-        self._root = scratch_folder(spark)
-        self.raw = RawZone(spark, self.path("raw"))
-        self.processed = ProcessedZone(spark, self.path("processed"))
+        self._root = Scratch(spark).folder
+        self.raw = RawZone(spark, self._root / "raw")
+        self.processed = ProcessedZone(spark, self._root / "processed")
         self.quarantine = Quarantine(spark, self.path("quarantine"))
         self.checkpoint = self.path("checkpoint")
 
@@ -64,14 +67,16 @@ class Workspace:
         write_by_folder(rows, ["date_partition"], lambda out: out.parquet(self.processed.path))
         return self.processed
 
-    def replay(self, batch_number: Column | None = None, subscribe: str = EVERY_TOPIC) -> Replay:
-        """The topic's log, ready to arrive: by default in at least two batches, more if it is large."""
-        log = read_table(self._spark, self._data_dir, "topic_records")
+    def replay(
+        self, batch_number: Column | None = None, subscribe: str = EVERY_TOPIC, offsets: StartingOffsets = "earliest"
+    ) -> Replay:
+        """What a subscriber has yet to read of the log, ready to arrive: by default a ``REPLAY_SPAN`` per batch."""
+        log = from_offsets(read_table(self._spark, self._data_dir, "topic_records"), offsets)
+        if subscribe != EVERY_TOPIC:
+            log = log.where(F.col("topic") == subscribe)
         if batch_number is None:
-            batches = max(2, math.ceil(self._log.size() / (self._cores * _BATCH_BYTES_PER_CORE)))
-            batch_number = even_batches(log, batches)
-        else:
-            batches = max(1, log.select(batch_number).distinct().count())
+            batch_number = period_number("processing_time", REPLAY_SPAN)
+        batches = max(1, log.select(batch_number).distinct().count())
         return Replay(spread(log, str(self._log), batches), self.path("replay"), batch_number, subscribe)
 
     def stream_log(

@@ -3,13 +3,17 @@
 import itertools
 import re
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from leafline.sources.files import Folder
 
+_THREADS = 8
+
 
 class Scratch:
     """A new folder under ``spark.checkpoint.dir`` for intermediate tables.
@@ -85,13 +89,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+def concurrently[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Do a few independent listings or jobs at a time, and return their results in order."""
+    with ThreadPoolExecutor(_THREADS) as pool:
+        # Each item gets a copy of the caller's job properties, which Spark changes while a query runs.
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in started]
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the whole application runs on this one machine."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder and not runs_locally(spark):
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not runs_locally(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    return folder or f"file:{tempfile.gettempdir()}"
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="leafline-"))
+    return context.getCheckpointDir()

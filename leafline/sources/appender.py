@@ -1,12 +1,17 @@
 """Exactly-once appends of a stream's batches to a plain Parquet table."""
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from leafline.functions.layout import Schema
 from leafline.runtime import session_settings
 from leafline.sources.files import Folder
+from leafline.sources.tables import small_table
 
 # Takes a batch and a token that is the same only when Spark repeats that very batch.
 BatchWriter = Callable[[DataFrame, str], None]
@@ -18,11 +23,19 @@ _FILE_SIZING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
+# Spark puts one UUID into the names of all files of a write.
+_WRITE_ID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+
+
+def sizing_files(spark: SparkSession) -> AbstractContextManager:
+    """The settings of ``write_by_folder``. Enter them first where several threads write at once."""
+    return session_settings(spark, _FILE_SIZING)
+
 
 def write_by_folder(rows: DataFrame, folders: Sequence[str], save: Callable[[DataFrameWriter], None]) -> None:
     """Write few files of even size: one for a small folder, many in parallel for a crowded one."""
     spark = rows.sparkSession
-    with session_settings(spark, _FILE_SIZING):
+    with sizing_files(spark):
         if folders:
             rows = rows.hint("rebalance", spark.sparkContext.defaultParallelism, *folders)
         save(rows.write.partitionBy(*folders))
@@ -33,6 +46,43 @@ def new_token() -> str:
     return uuid.uuid4().hex
 
 
+def stream_of(token: str) -> str:
+    """The id of the stream whose batch has this token. Any other token stands for itself."""
+    return re.sub(rf"^({_WRITE_ID})-\d+$", r"\1", token)
+
+
+def write_of(file: str) -> str:
+    """The id that a file shares with all others of the same write. One that Spark didn't write stands for itself."""
+    found = re.search(_WRITE_ID, file.rpartition("/")[2])
+    return found[0] if found else file
+
+
+def whole_batches(table: Folder, depth: int, read: Callable[[], DataFrame | None]) -> DataFrame | None:
+    """Call ``read`` on a table with ``depth`` levels of folders, and show each appended batch wholly or not at all.
+
+    If an appender is at work or has stopped midway, the files are listed twice. A batch that had
+    begun to show in the first listing, and then had no file left to move, is whole in the second.
+    """
+
+    def progress() -> tuple[list[str], set[str]]:
+        return table.names("_receipts/[^_]*"), set(map(write_of, table.names(f"_receipts/[^_]*/{'*/' * depth}part-*")))
+
+    before, rows, after = progress(), read(), progress()
+    if rows is None or (before == after and not after[1]):
+        return rows
+    whole, rows = set(map(write_of, rows.inputFiles())) - after[1], read()
+    partial = set(map(write_of, rows.inputFiles())) - whole
+    return rows.where(~F.regexp_extract("_metadata.file_name", _WRITE_ID, 0).isin(*partial)) if partial else rows
+
+
+def read_appended(spark: SparkSession, path: str, schema: Schema, depth: int = 0) -> DataFrame:
+    """The whole batches of a table that a job appends to, which has no rows until the job has written some."""
+    table = Folder(spark, path)
+    if not table.exists():
+        return small_table(spark, [], schema)
+    return whole_batches(table, depth, lambda: spark.read.schema(schema).parquet(path))
+
+
 def consume(rows: DataFrame) -> None:
     """Compute a batch without storing it. A stateful stream saves its state only if this happens."""
     rows.write.format("noop").mode("append").save()
@@ -43,9 +93,10 @@ class Appender:
 
     A batch is written in full under ``_receipts/<token>``, where readers don't look, and its files
     are then moved into the table. The emptied folder stays as the receipt, so a repeated batch only
-    finishes moving. Unlike Spark's file sink, this leaves no commit log that every later writer
-    would have to honour: batch jobs can compact, rebuild and add to the same table, and one stream
-    can feed several tables from a single pass over its input.
+    finishes moving. The last move is the commit: ``whole_batches`` shows nothing of a batch before it.
+    Unlike Spark's file sink, this leaves no commit log that every later writer would have to honour:
+    batch jobs can compact, rebuild and add to the same table, and one stream can feed several tables
+    from a single pass over its input.
     """
 
     def __init__(self, spark: SparkSession, path: str, folders: Sequence[str] = ()):

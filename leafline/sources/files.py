@@ -4,6 +4,7 @@ import copy
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +67,19 @@ class Folder:
         """How many entries below the folder match a glob pattern."""
         return len(self._fs.globStatus((self / pattern)._path) or ())
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries below the folder that match a glob pattern."""
+        entries = self._fs.globStatus((self / pattern)._path) or ()
+        return [entries[index].getPath().getName() for index in range(len(entries))]
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
     def size(self) -> int:
         """The bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -99,7 +113,7 @@ class Folder:
     def discard(self) -> None:
         """Remove what ``create_temporary`` or ``write_atomically`` made, or a part of it."""
         if not self._made_here:
-            raise PermissionError(f"{self} wasn't made by this run")
+            raise PermissionError(f"{self} wasn't made by this run, which therefore won't remove it")
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
 

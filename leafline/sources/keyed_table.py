@@ -1,17 +1,20 @@
 """A Parquet table with one row per key, kept current by merging in sets of changes."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.functions.layout import Schema, as_struct
-from leafline.sources.appender import consume
+from leafline.sources.appender import consume, stream_of
 from leafline.sources.files import Folder
 from leafline.sources.tables import small_table
 
 Combine = Callable[[DataFrame], DataFrame]
 
+_MANIFEST = "_merged.json"
+
 
 def latest_per_key(keys: Sequence[str], version: Sequence[str]) -> Combine:
     """Combine a key's rows by keeping the one that is greatest in the ``version`` columns."""
@@ -27,48 +30,76 @@ def latest_per_key(keys: Sequence[str], version: Sequence[str]) -> Combine:
 class KeyedTable:
     """A merge-on-read table for one writer at a time.
 
-    A merge stores only its changes, so its cost doesn't grow with the table. Readers get the rows
-    combined per key by ``combine``, which must not depend on their order or grouping. After
-    ``fold_after`` merges the table is written out combined, as the base of a new generation.
+    A merge stores only its changes, as a part. Readers get the rows combined per key by ``combine``,
+    which must not depend on their order or grouping. Whenever ``fold_after`` parts hold equally many
+    merges, they are folded into one. So both the number of parts and the number of times that a row
+    is rewritten grow only with the logarithm of the merges. A run removes the folded parts that it
+    wrote itself; the few that it found at its start stay behind, unread.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, combine: Combine, fold_after: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, combine: Combine, fold_after: int = 16):
+        if fold_after < 2:
+            raise ValueError(f"A fold needs at least two parts, not {fold_after}")
         self._spark = spark
         self._root = Folder(spark, path)
         self._schema = as_struct(schema)
         self._combine = combine
         self._fold_after = fold_after
-        self._own_bases: list[Folder] = []
+        self._written: dict[range, Folder] = {}
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = [str(part) for part in self._generation().children()]
-        if not parts:
-            return small_table(self._spark, [], self._schema)
-        return self._combine(self._spark.read.schema(self._schema).parquet(*parts))
+        parts = self._parts()
+        return self._combined(parts) if parts else small_table(self._spark, [], self._schema)
 
     def has_merged(self, name: str) -> bool:
-        return self._root.count(f"generation-*/merge-{name}") > 0
+        return name in self._merged(self._parts()).values()
 
     def merge(self, changes: DataFrame, name: str) -> None:
         """Apply a named set of changes, wholly or not at all. A name that comes again changes nothing."""
-        if self.has_merged(name):
+        parts = self._parts()
+        merged = self._merged(parts)
+        if name in merged.values():
             consume(changes)
             return
-        generation = self._generation()
-        (generation / f"merge-{name}").write_atomically(changes.to(self._schema).write.parquet)
-        if len(generation.children()) > self._fold_after:
-            self.fold()
-
-    def fold(self) -> None:
-        """Write the current rows as one base, so that readers have less to combine."""
-        rows, successor = self.read().to(self._schema), self._generation(ahead=1)
-        successor.write_atomically(lambda draft: rows.write.parquet(f"{draft}/base"))
-        self._own_bases.append(successor / "base")
-        # The base before the newest stays for readers that are still scanning it.
-        if len(self._own_bases) > 2:
-            self._own_bases.pop(0).discard()
-
-    def _generation(self, ahead: int = 0) -> Folder:
-        newest = max((int(folder.name.removeprefix("generation-")) for folder in self._root.children()), default=0)
-        return self._root / f"generation-{newest + ahead:08d}"
+        # Spark repeats only a stream's latest batch, so the names of its earlier ones can be forgotten.
+        merged[stream_of(name)] = name
+        number = parts[-1].stop if parts else 0
+        parts.append(self._write(range(number, number + 1), changes, merged))
+        width = 1
+        while (number + 1) % (width * self._fold_after) == 0:
+            width *= self._fold_after
+        due = [part for part in parts if part.start > number - width]
+        if len(due) > 1:
+            # What the previous fold replaced has stayed until now, for readers that were still scanning it.
+            for part in self._written.keys() - set(parts):
+                self._written.pop(part).discard()
+            self._write(range(due[0].start, number + 1), self._combined(due), merged)
+
+    def _parts(self) -> list[range]:
+        """The merge numbers of each part that no wider part holds too, oldest first."""
+        found = (range(*map(int, folder.name.split("-")[1:])) for folder in self._root.children())
+        parts = []
+        for part in sorted(found, key=lambda part: (part.start, -part.stop)):
+            if not parts or part.start >= parts[-1].stop:
+                parts.append(part)
+        return parts
+
+    def _folder(self, part: range) -> Folder:
+        return self._root / f"merges-{part.start:010d}-{part.stop:010d}"
+
+    def _merged(self, parts: Sequence[range]) -> dict[str, str]:
+        return json.loads((self._folder(parts[-1]) / _MANIFEST).read_text()) if parts else {}
+
+    def _combined(self, parts: Sequence[range]) -> DataFrame:
+        return self._combine(self._spark.read.schema(self._schema).parquet(*[str(self._folder(p)) for p in parts]))
+
+    def _write(self, part: range, rows: DataFrame, merged: dict[str, str]) -> range:
+        def fill(draft: str) -> None:
+            rows.to(self._schema).write.parquet(draft)
+            (Folder(self._spark, draft) / _MANIFEST).write_text(json.dumps(merged))
+
+        folder = self._folder(part)
+        folder.write_atomically(fill)
+        self._written[part] = folder
+        return part

@@ -1,11 +1,14 @@
 """Parquet tables that lie in a folder as ``<name>.parquet``, each a file or a folder of files."""
 
 from collections.abc import Callable, Iterable
+from contextlib import closing
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from leafline.functions.layout import Schema, as_struct
 from leafline.runtime import scratch_folder
@@ -52,15 +55,27 @@ def row_place() -> Column:
     return F.xxhash64("_metadata.file_name", "_metadata.row_index")
 
 
+def file_stream(spark: SparkSession, schema: Schema, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of every file that arrives. By default, Spark ignores one that is a week older than the newest."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream with its own schema: the files it has now, then any that are added."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folder = Folder(spark, path)
+    reader, folder = file_stream(spark, spark.read.parquet(path).schema, files_per_batch), Folder(spark, path)
     return reader.parquet(path if folder.count("*") else folder.as_glob())
 
 
+def missing_columns(spark: SparkSession, file_uri: str, names: Iterable[str]) -> list[str]:
+    """Which of these columns a Parquet file's footer doesn't list. Spark's readers would give nulls for them."""
+    hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(hadoop.fs.Path(unquote(file_uri)), spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        stored = reader.getFileMetaData().getSchema()
+        return [name for name in names if not stored.containsField(name)]
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: Schema) -> DataFrame:
     """A few known rows, or none. Going through Arrow lets the optimiser see them and starts no task."""
     struct = as_struct(schema).toNullable()
@@ -68,13 +83,6 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: Schema) -> D
     return spark.createDataFrame(table, struct)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """A table that a job appends to, which has no rows until the job has written some."""
-    if not Folder(spark, path).exists():
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def read_or_build(spark: SparkSession, path: str | None, build: Callable[[], DataFrame]) -> DataFrame:
     """A summary or model that is stored by the first run and only read by later ones.
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from leafline.functions.text import constant
 from leafline.settings import require_settings
-from leafline.sources.appender import Appender, BatchWriter
+from leafline.sources.appender import Appender, BatchWriter, whole_batches
 from leafline.sources.files import Folder
+from leafline.sources.tables import file_stream
 
 MESSAGE_SCHEMA = (
     "msg_key string, msg_value binary, topic string, partition_id bigint, msg_offset bigint, "
@@ -59,10 +60,11 @@ class KafkaTopic:
         return from_kafka_rows(spark.read.load(format=_KAFKA_FORMAT, **self.source_options("earliest")))
 
     def sender(self, spark: SparkSession) -> BatchWriter:
-        """Sends the ``msg_value`` of each row as a keyless message."""
+        """Sends the ``msg_value`` of each row, under its ``msg_key`` if the rows have that column."""
 
         def send(messages: DataFrame, token: str) -> None:
-            values = messages.select(F.col("msg_value").alias("value"))
+            keys = [F.col("msg_key").alias("key")] if "msg_key" in messages.columns else []
+            values = messages.select(*keys, F.col("msg_value").alias("value"))
             values.write.save(format=_KAFKA_FORMAT, mode="append", **self.sink_options())
 
         return send
@@ -102,26 +104,20 @@ class FolderTopic:
         if starting_offsets == "latest":
             raise ValueError("A folder can be read from 'earliest' or from given offsets, not from 'latest'")
         Folder(spark, self.folder).create()
-        reader = spark.readStream
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        messages = self._subscribe(reader)
-        if isinstance(starting_offsets, str) or not starting_offsets:
-            return messages
-        start = constant(starting_offsets, "map<string, bigint>").cast("map<bigint, bigint>")[F.col("partition_id")]
-        return messages.where(start.isNull() | (F.col("msg_offset") >= start))
+        return from_offsets(self._subscribe(file_stream(spark, self._schema, self.files_per_batch)), starting_offsets)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return self._subscribe(spark.read)
+        return whole_batches(Folder(spark, self.folder), 0, lambda: self._subscribe(spark.read.schema(self._schema)))
 
     def sender(self, spark: SparkSession) -> BatchWriter:
-        """Sends the ``msg_value`` of each row as a keyless message."""
+        """Sends the ``msg_value`` of each row, under its ``msg_key`` if the rows have that column."""
         append = Appender(spark, str(Folder(spark, self.folder).create()))
 
         def send(messages: DataFrame, token: str) -> None:
+            key = F.col("msg_key") if "msg_key" in messages.columns else F.lit(None)
             logged = messages.select(
-                F.lit(None).cast("string").alias("msg_key"),
+                key.cast("string").alias("msg_key"),
                 "msg_value",
                 F.lit(self.name).alias("topic"),
                 F.spark_partition_id().cast("bigint").alias("partition_id"),
@@ -133,15 +129,26 @@ class FolderTopic:
 
         return send
 
+    @property
+    def _schema(self) -> str:
+        return MESSAGE_SCHEMA + (", processing_time timestamp" if self.stamped else "")
+
     def _subscribe(self, reader) -> DataFrame:
-        schema = MESSAGE_SCHEMA + (", processing_time timestamp" if self.stamped else "")
-        messages = reader.schema(schema).option("recursiveFileLookup", True).parquet(self.folder)
+        messages = reader.option("recursiveFileLookup", True).parquet(self.folder)
         return messages if self.name == EVERY_TOPIC else messages.where(F.col("topic") == self.name)
 
 
 Topic = KafkaTopic | FolderTopic
 
 
+def from_offsets(messages: DataFrame, starting_offsets: StartingOffsets) -> DataFrame:
+    """The stored messages from each partition's starting offset on."""
+    if isinstance(starting_offsets, str) or not starting_offsets:
+        return messages
+    start = constant(starting_offsets, "map<string, bigint>").cast("map<bigint, bigint>")[F.col("partition_id")]
+    return messages.where(start.isNull() | (F.col("msg_offset") >= start))
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """The connector's columns under the names of ``MESSAGE_SCHEMA``, which aren't SQL keywords."""
     return rows.select(

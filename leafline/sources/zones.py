@@ -1,27 +1,35 @@
 """The stored tables of a feed: the raw zone by hour, the processed zone by date, and the quarantine."""
 
-from collections.abc import Collection, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from datetime import date
 
-from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leafline.functions.layout import Schema, as_struct
-from leafline.functions.names import HOUR_FOLDERS, quoted
+from leafline.functions.names import HOUR_FOLDERS
+from leafline.functions.text import constant
 from leafline.functions.utc import utc_date
+from leafline.runtime import concurrently
 from leafline.settings import require_settings
-from leafline.sources.appender import Appender, BatchWriter, new_token, write_by_folder
+from leafline.sources.appender import (
+    Appender,
+    BatchWriter,
+    new_token,
+    read_appended,
+    whole_batches,
+    write_by_folder,
+    write_of,
+)
 from leafline.sources.files import Folder
-from leafline.sources.tables import read_or_empty, small_table
+from leafline.sources.tables import file_stream, missing_columns, row_place, small_table
 from leafline.sources.topics import MESSAGE_SCHEMA
 
 MAX_FILES_PER_DATE = 8
 
-_PARALLEL_LISTINGS = 8
+_PLACE = "_place"
 
 # Year, month, day and hour.
 Hour = tuple[int, int, int, int]
@@ -31,13 +39,15 @@ class RawZone:
     """Records as they landed, in Parquet under ``year=/month=/day=/hour=``.
 
     Readers take the record's ``schema`` where the caller knows it. Without one they merge the
-    schemas of the files, and return ``None`` if there are no files.
+    schemas of the files, and return ``None`` if there are no files. They see each landed batch
+    wholly or not at all.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | Folder):
         require_settings(raw_zone=path)
         self.spark, self.path = spark, str(path)
-        self._root = Folder(spark, self.path)
+        self._root = path if isinstance(path, Folder) else Folder(spark, self.path)
+        self._copies = _SafetyCopies(spark, self._root)
 
     def exists(self) -> bool:
         return self._root.exists()
@@ -48,38 +58,53 @@ class RawZone:
 
     def read(self, schema: Schema | None = None) -> DataFrame | None:
         """All rows."""
-        return self._read(self._root.children(), schema)
+        return self._read(self._root.children, schema)
 
     def read_date(self, day: date, schema: Schema | None = None) -> DataFrame | None:
         """The rows in one day's folders. No other day is listed or opened."""
         parts = (day.year, day.month, day.day)
-        return self._read(list(_folders_between(self._root, (), parts, parts)), schema)
+        return self._read(lambda: _folders_between(self._root, (), parts, parts), schema)
 
     def read_each(self, dates: Sequence[date]) -> dict[date, DataFrame]:
         """Each of these dates that has rows, with the columns of its own files."""
-        with ThreadPoolExecutor(_PARALLEL_LISTINGS) as pool:
-            tables = pool.map(inheritable_thread_target(self.spark)(self.read_date), dates)
-            return {day: rows for day, rows in zip(dates, tables) if rows is not None}
+        tables = concurrently(self.spark, self.read_date, dates)
+        return {day: rows for day, rows in zip(dates, tables) if rows is not None}
 
     def read_hours(self, first: Hour, last: Hour, schema: Schema | None = None) -> DataFrame | None:
         """The rows from one hour's folder to another's, both included. No other hour is opened."""
-        return self._read(list(_folders_between(self._root, (), tuple(first), tuple(last))), schema)
+        return self._read(lambda: _folders_between(self._root, (), tuple(first), tuple(last)), schema)
 
     def read_stream(self, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
         """Every file of the zone once, now or whenever it arrives and for whichever hour."""
-        self._root.create()
-        # By default a file stream ignores files that are a week older than the newest it has seen.
-        reader = self.spark.readStream.schema(_raw_schema(schema)).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path)
+        return file_stream(self.spark, _raw_schema(schema), files_per_batch).parquet(str(self._root.create()))
+
+    def require_in_files(self, files: Iterable[str], schema: Schema) -> None:
+        """Raise ``ValueError`` if one of these files lacks a column. Files of one write are alike, so one is opened."""
+        names, files = as_struct(schema).fieldNames(), list({write_of(file): file for file in files}.values())
+        found = concurrently(self.spark, lambda file: missing_columns(self.spark, file, names), files)
+        for file, missing in zip(files, found):
+            if missing:
+                raise ValueError(f"{file} lacks declared columns: {', '.join(missing)}")
 
     def replace_hours(self, rows: DataFrame) -> None:
         """Replace the hours for which there are rows, and leave the others alone."""
         write_by_folder(rows, HOUR_FOLDERS, lambda writer: _replace_folders(writer, self._root))
 
+    def rewrite_hours(self, rows: DataFrame) -> None:
+        """``replace_hours`` for rows that come from this zone and exist nowhere else."""
+        self._copies.rewrite(rows, self.replace_hours)
+
+    def finish_rewrites(self) -> None:
+        """Complete rewrites that were cut short."""
+        self._copies.finish(self.replace_hours)
+
+    def folder(self, *numbers: int) -> Folder:
+        """The folder of a year, month, day or hour."""
+        return self._root / "/".join(f"{name}={number}" for name, number in zip(HOUR_FOLDERS, numbers))
+
     def appender(self) -> Appender:
         """A writer that appends each batch of one stream once, under the hours of its rows."""
+        self.finish_rewrites()
         return Appender(self.spark, str(self._root.create()), HOUR_FOLDERS)
 
     def _folder_dates(self) -> Iterator[date]:
@@ -91,18 +116,22 @@ class RawZone:
                     except ValueError:
                         continue
 
-    def _read(self, folders: list[Folder], schema: Schema | None) -> DataFrame | None:
-        return _read_folders(self.spark, self.path, folders, None if schema is None else _raw_schema(schema))
+    def _read(self, folders: Callable[[], Iterable[Folder]], schema: Schema | None) -> DataFrame | None:
+        def read() -> DataFrame | None:
+            full_schema = None if schema is None else _raw_schema(schema)
+            return _read_folders(self.spark, self.path, list(folders()), full_schema)
+
+        return whole_batches(self._root, len(HOUR_FOLDERS), read)
 
 
 class ProcessedZone:
     """Checked and trimmed records, in Parquet under ``date_partition=``. One writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | Folder):
         require_settings(processed_zone=path)
         self.spark, self.path = spark, str(path)
-        self._root = Folder(spark, self.path)
-        self._rewrites = self._root / "_rewrites"
+        self._root = path if isinstance(path, Folder) else Folder(spark, self.path)
+        self._copies = _SafetyCopies(spark, self._root)
 
     def read(self, schema: Schema | None = None, dates: Collection[date] | None = None) -> DataFrame | None:
         """All dates or just some, by the record's ``schema`` or else with the union of their columns.
@@ -110,17 +139,17 @@ class ProcessedZone:
         Without a schema and without files the result is ``None``. Dates whose rewrite was cut short
         are read from its safety copy, so no row goes missing in the meantime.
         """
-        copies = [self.spark.read.parquet(str(copy)) for copy in self._unfinished_rewrites()]
+        copies = [rows for _, rows in self._copies.unfinished()]
         if dates is not None:
             copies = [rows.where(on_dates(dates)) for rows in copies]
         saved = {day for rows in copies for day in rows_by_date(rows)}
-        wanted = [
-            folder
-            for day, folder in self._date_folders().items()
-            if day not in saved and (dates is None or day in dates)
-        ]
         full_schema = None if schema is None else _processed_schema(schema)
-        stored = _read_folders(self.spark, self.path, wanted, full_schema)
+
+        def read() -> DataFrame | None:
+            days = [day for day in self._date_folders() if day not in saved and (dates is None or day in dates)]
+            return _read_folders(self.spark, self.path, list(map(self.folder, days)), full_schema)
+
+        stored = whole_batches(self._root, 1, read)
         for rows in copies:
             stored = rows if stored is None else stored.unionByName(rows, allowMissingColumns=True)
         return stored.to(full_schema) if copies and full_schema else stored
@@ -133,32 +162,25 @@ class ProcessedZone:
         """The number of data files in each date's folder."""
         return {day: folder.count("[^_.]*") for day, folder in self._date_folders().items()}
 
-    def replace_dates(self, rows: DataFrame, max_files: int = MAX_FILES_PER_DATE) -> None:
-        """Replace the dates for which there are rows, with at most ``max_files`` files for each."""
-        self.finish_rewrites(max_files)
-        self._replace(rows, max_files)
-
-    def rewrite_dates(self, rows: DataFrame, max_files: int = MAX_FILES_PER_DATE) -> None:
-        """``replace_dates`` for rows that come from this zone and exist nowhere else.
+    def replace_dates(self, rows: DataFrame, dates: Sequence[date], max_files: int = MAX_FILES_PER_DATE) -> None:
+        """Replace those of the ``dates`` for which there are rows, which must have been read ``with_place``.
 
-        Spark removes a date's old files just before it moves the new ones in. The rows are first
-        saved as a safety copy, from which the next writer finishes a rewrite that stopped there.
+        Each date is written by ``max_files`` tasks of its own, and so gets at most that many files.
         """
+        self.finish_rewrites(max_files)
+        self._replace(rows, dates, max_files)
+
+    def rewrite_dates(self, rows: DataFrame, dates: Sequence[date], max_files: int = MAX_FILES_PER_DATE) -> None:
+        """``replace_dates`` for any rows that come from this zone and exist nowhere else."""
         _require_file_limit(max_files)
-        copy = self._rewrites / new_token()
-        copy.write_atomically(rows.write.parquet)
-        self._replace(self.spark.read.schema(rows.schema).parquet(str(copy)), max_files)
-        # The mark is removed last, so that a half-removed copy is never taken for an unfinished rewrite.
-        (copy / "_finished").create()
-        for part in copy.children():
-            part.discard()
-        copy.discard()
+        self._copies.rewrite(rows, lambda saved: self._replace(with_place(saved), dates, max_files))
 
     def finish_rewrites(self, max_files: int = MAX_FILES_PER_DATE) -> None:
-        """Complete rewrites that were cut short. Their safety copies are marked, not removed."""
-        for copy in self._unfinished_rewrites():
-            self._replace(self.spark.read.parquet(str(copy)), max_files)
-            (copy / "_finished").create()
+        """Complete rewrites that were cut short."""
+        self._copies.finish(lambda saved: self._replace(with_place(saved), list(rows_by_date(saved)), max_files))
+
+    def folder(self, day: date) -> Folder:
+        return self._root / f"date_partition={day}"
 
     def appender(self) -> Appender:
         """A writer that appends each batch of one stream once, under the dates of its rows."""
@@ -168,17 +190,44 @@ class ProcessedZone:
     def _date_folders(self) -> dict[date, Folder]:
         return {date.fromisoformat(folder.name.partition("=")[2]): folder for folder in self._root.children()}
 
-    def _unfinished_rewrites(self) -> list[Folder]:
-        return [copy for copy in self._rewrites.children() if copy.children() and not (copy / "_finished").exists()]
-
-    def _replace(self, rows: DataFrame, max_files: int) -> None:
+    def _replace(self, rows: DataFrame, dates: Sequence[date], max_files: int) -> None:
         _require_file_limit(max_files)
-        # A shuffle instead of coalesce keeps the scan parallel and gives each date its own writers.
-        # The lane comes from the row's content, so a retried task sends each row the same way.
-        hashable = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
-        lane = F.pmod(F.xxhash64(*hashable), F.lit(max_files))
-        writer = rows.repartition("date_partition", lane).write.partitionBy("date_partition")
-        _replace_folders(writer.option("maxRecordsPerFile", 0), self._root)
+        # A shuffle instead of coalesce keeps the scan parallel. The lane comes from where a row is
+        # stored, so identical rows spread out too and a retried task sends each row the same way.
+        number = F.array_position(constant(list(map(str, dates)), "array<date>"), F.col("date_partition")) - 1
+        task = (number * max_files + F.pmod(_PLACE, F.lit(max_files))).cast("int")
+        writer = rows.repartitionById(max(len(dates), 1) * max_files, task).drop(_PLACE).write
+        _replace_folders(writer.partitionBy("date_partition").option("maxRecordsPerFile", 0), self._root)
+
+
+class _SafetyCopies:
+    """Spark removes a folder's old files just before it moves the new ones in.
+
+    Rows that exist nowhere else are therefore saved first, so that a rewrite which stopped there can be finished.
+    """
+
+    def __init__(self, spark: SparkSession, zone: Folder):
+        self._spark, self._folder = spark, zone / "_rewrites"
+
+    def rewrite(self, rows: DataFrame, replace: Callable[[DataFrame], None]) -> None:
+        copy = self._folder / new_token()
+        copy.write_atomically(rows.write.parquet)
+        replace(self._spark.read.schema(rows.schema).parquet(str(copy)))
+        # The mark is removed last, so that a half-removed copy is never taken for an unfinished rewrite.
+        (copy / "_finished").create()
+        for part in copy.children():
+            part.discard()
+        copy.discard()
+
+    def finish(self, replace: Callable[[DataFrame], None]) -> None:
+        """The copies of earlier runs are marked, not removed."""
+        for copy, rows in self.unfinished():
+            replace(rows)
+            (copy / "_finished").create()
+
+    def unfinished(self) -> list[tuple[Folder, DataFrame]]:
+        copies = [copy for copy in self._folder.children() if copy.children() and not (copy / "_finished").exists()]
+        return [(copy, self._spark.read.parquet(str(copy))) for copy in copies]
 
 
 class Quarantine:
@@ -192,10 +241,10 @@ class Quarantine:
         self._root = Folder(spark, self.path)
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, self.SCHEMA)
+        return read_appended(self.spark, self.path, self.SCHEMA, depth=1)
 
     def read_stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.SCHEMA).parquet(str(self._root.create()))
+        return file_stream(self.spark, self.SCHEMA).parquet(str(self._root.create()))
 
     def add_missing(self, refused: DataFrame) -> None:
         """Add the messages that aren't here yet, so that a batch job can be run again."""
@@ -210,6 +259,11 @@ class Quarantine:
         return lambda refused, token: append(refused.select(*columns), token)
 
 
+def with_place(rows: DataFrame) -> DataFrame:
+    """Note where rows that were just read are stored, by which they are dealt out to their date's writers."""
+    return rows.withColumn(_PLACE, row_place())
+
+
 def on_dates(dates: Collection[date]) -> Column:
     """Whether a row's ``date_partition`` is one of these."""
     return F.col("date_partition").isin(*dates)

@@ -8,14 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leafline.books import RECORD, RECORD_SCHEMA, book_records, isbn_digits
 from leafline.functions.text import digest
-from leafline.functions.utc import HOUR
+from leafline.functions.utc import HOUR, micros
 from leafline.operators.columns import trim_strings
-from leafline.runtime import session_settings
-from leafline.sources.appender import Appender
+from leafline.operators.flatten import check_documents
+from leafline.runtime import Scratch
+from leafline.sources.appender import Appender, read_appended
 from leafline.sources.keyed_table import KeyedTable, latest_per_key
-from leafline.sources.tables import read_or_empty
+from leafline.sources.tables import read_or_build
 from leafline.streaming.runner import StreamOptions, start_stream
-from leafline.streaming.state import drop_copies, first_sightings
+from leafline.streaming.state import DROP_COPIES_SETTINGS, drop_copies
+
+# Spark otherwise applies a watermark one batch late, for the sake of chained stateful steps.
+_PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
 class CurrentCatalog:
@@ -77,18 +81,25 @@ class UnseenRecords:
         self._spark, self._path = spark, path
 
     def start(self, messages: DataFrame, history: DataFrame, options: StreamOptions) -> StreamingQuery:
-        """``history`` is the processed zone as a stream that delivers all its files in the first batch.
+        """The first start stores the digests of ``history``, the processed zone, beside the table.
 
-        That loads it into the state once. A join would scan the whole zone again for every batch.
+        The stream's state holds only the digests of its own records. What is new to it is stored and
+        so measured, which lets Spark look a small batch up in the history without shuffling that.
         """
-        known = history.select(*RECORD, F.lit(True).alias("known"))
-        incoming = book_records(messages).select(*RECORD, F.lit(False).alias("known"))
-        seen = first_sightings(trim_strings(known.union(incoming)), RECORD, F.bool_or("known").alias("known"))
-        unseen = seen.where(~F.col("known")).select(*RECORD)
-        return start_stream(unseen, Appender(self._spark, self._path), options, "update")
+        key, append = digest(*RECORD), Appender(self._spark, self._path)
+        digests = trim_strings(history.select(*RECORD)).select(key.alias("digest"))
+        known = read_or_build(self._spark, f"{self._path}/_history", digests.distinct)
+
+        def write(batch: DataFrame, token: str) -> None:
+            with Scratch(batch.sparkSession) as scratch:
+                new = scratch.store(batch.select(*RECORD, key.alias("digest")))
+                append(new.join(known.join(new, "digest", "semi"), "digest", "anti").select(*RECORD), token)
+
+        records = trim_strings(book_records(messages).select(*RECORD, "msg_time"))
+        return start_stream(drop_copies(records, key, "msg_time", None), write, options, needs=DROP_COPIES_SETTINGS)
 
     def read(self) -> DataFrame:
-        return read_or_empty(self._spark, self._path, RECORD_SCHEMA)
+        return read_appended(self._spark, self._path, RECORD_SCHEMA)
 
 
 class TimelyRecords:
@@ -99,14 +110,38 @@ class TimelyRecords:
 
     def __init__(self, spark: SparkSession, path: str, delay: timedelta = HOUR):
         self._spark, self._path, self._delay = spark, path, delay
+        totals = [F.sum("late").alias("late"), F.max("newest_ms").alias("newest_ms")]
+        schema = "late bigint, newest_ms bigint"
+        self._tally = KeyedTable(spark, f"{path}/_tally", schema, lambda rows: rows.agg(*totals))
 
     def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
-        """Append the records that pass to the table."""
+        """Append the records that pass to the table, and add each batch's late messages to a stored tally."""
         records = book_records(messages).select(*RECORD, "msg_time")
-        passed = drop_copies(records, digest(*RECORD), "msg_time", self._delay, count_late=True)
-        # Spark otherwise applies a watermark one batch late, for the sake of chained stateful steps.
-        with session_settings(self._spark, {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}):
-            return start_stream(passed, Appender(self._spark, self._path), options)
+        passed = drop_copies(records, digest(*RECORD), "msg_time", self._delay).withColumn("passed", F.lit(True))
+        # Spark's own count of late rows is lost in a restart, so the messages' times bypass the watermark.
+        times = check_documents(messages, "msg_value", "skip").select("msg_time", F.lit(False).alias("passed"))
+        append = Appender(self._spark, self._path)
+
+        def write(batch: DataFrame, token: str) -> None:
+            batch.persist()
+            try:
+                append(batch.where("passed").drop("passed"), token)
+                self._tally.merge(self._count_late(batch.where("not passed")), token)
+            finally:
+                batch.unpersist()
+
+        rows = passed.unionByName(times, allowMissingColumns=True)
+        return start_stream(rows, write, options, needs=DROP_COPIES_SETTINGS | _PROMPT_WATERMARK)
 
     def read(self) -> DataFrame:
-        return read_or_empty(self._spark, self._path, f"{RECORD_SCHEMA}, msg_time timestamp")
+        return read_appended(self._spark, self._path, f"{RECORD_SCHEMA}, msg_time timestamp")
+
+    def dropped_as_late(self) -> int:
+        """How many good messages all runs so far have dropped as late."""
+        return sum(late for late, _ in self._tally.read().collect())
+
+    def _count_late(self, times: DataFrame) -> DataFrame:
+        (newest_ms,) = self._tally.read().select("newest_ms").first() or [None]
+        watermark = F.lit(newest_ms).cast("bigint") * 1000 - micros(self._delay)
+        late = F.count_if(F.unix_micros("msg_time") <= watermark)
+        return times.agg(late.alias("late"), F.max(F.unix_millis("msg_time")).alias("newest_ms"))

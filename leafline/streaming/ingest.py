@@ -19,7 +19,7 @@ from leafline.settings import require_settings
 from leafline.sources.topics import POSITION, StartingOffsets, Topic
 from leafline.sources.zones import Quarantine, RawZone
 from leafline.streaming.runner import StreamOptions, start_stream
-from leafline.streaming.state import drop_copies
+from leafline.streaming.state import DROP_COPIES_SETTINGS, drop_copies
 
 DEDUP_DELAY = timedelta(hours=1)
 
@@ -35,7 +35,7 @@ def any_shape(sep: str = "_") -> Flatten:
 
 
 def discovered(columns: Columns, sep: str = "_") -> Flatten:
-    """Land one string column for each path that was found before the start."""
+    """Land one string column for each path that was found before the start, and newer ones in a map."""
     return partial(flatten_to_columns, columns=columns, sep=sep)
 
 
@@ -78,7 +78,7 @@ class Ingest:
 
         outcomes = self.outcomes(self.topic.read_stream(spark, self.starting_offsets))
         counts = [F.count_if(~refused).alias("landed"), F.count_if(refused).alias("quarantined")]
-        return start_stream(outcomes.observe("ingest", *counts), write, options)
+        return start_stream(outcomes.observe("ingest", *counts), write, options, needs=DROP_COPIES_SETTINGS)
 
     def outcomes(self, messages: DataFrame) -> DataFrame:
         """A ``record`` for each message that isn't a copy, or ``refused`` for each bad one."""

@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leafline.functions.text import byte_length
-from leafline.functions.utc import HOUR, MINUTE, interval, micros, micros_between, period_start
+from leafline.functions.utc import HOUR, MINUTE, interval, later_by, micros, micros_between, period_start
 from leafline.operators.flatten import check_documents, list_paths
-from leafline.sources.appender import Appender
+from leafline.sources.appender import Appender, read_appended
 from leafline.sources.files import Folder
 from leafline.sources.keyed_table import KeyedTable, latest_per_key
-from leafline.sources.tables import read_or_empty
 from leafline.sources.topics import POSITION
 from leafline.streaming.runner import StreamOptions, start_stream
-from leafline.streaming.state import first_sightings
+from leafline.streaming.state import SHIFTED_TIME, WATERMARK_SHIFT, first_sightings, with_watermark
 
 # Arrival times only go forward, so this is a margin for clocks that get set back.
-_ARRIVAL_SLACK = interval(HOUR)
+_ARRIVAL_SLACK = HOUR
 
 
 class HourlyVolume:
@@ -64,11 +63,11 @@ class BadRateAlerts:
         alerts = (
             check_documents(messages, "msg_value", "mark")
             .select("msg_key", "processing_time", F.col("xml_error").isNotNull().alias("is_bad"))
-            .withWatermark("processing_time", _ARRIVAL_SLACK)
-            .groupBy("msg_key", F.window("processing_time", interval(HOUR), interval(15 * MINUTE)))
+            .transform(with_watermark, "processing_time", _ARRIVAL_SLACK)
+            .groupBy("msg_key", F.window(SHIFTED_TIME, interval(HOUR), interval(15 * MINUTE)))
             .agg(F.count("*").alias("messages"), F.count_if("is_bad").alias("bad"))
             .where(bad >= self._min_bad)
-            .select("msg_key", F.col("window.start").alias("window_start"), total, bad)
+            .select("msg_key", later_by("window.start", -WATERMARK_SHIFT).alias("window_start"), total, bad)
             .withColumn("raised", bad * self._one_in >= total)
         )
         return start_stream(alerts, self._table.merge, options, "update")
@@ -94,8 +93,8 @@ class SenderSessions:
         sessions = (
             messages.where(F.col("msg_key").isNotNull())
             .select("msg_key", "processing_time", _payload_size().alias("size"))
-            .withWatermark("processing_time", _ARRIVAL_SLACK)
-            .groupBy("msg_key", F.session_window("processing_time", interval(self._gap)))
+            .transform(with_watermark, "processing_time", _ARRIVAL_SLACK)
+            .groupBy("msg_key", F.session_window(SHIFTED_TIME, interval(self._gap)))
             .agg(
                 F.min("processing_time").alias("session_start"),
                 F.max("processing_time").alias("session_end"),
@@ -108,7 +107,7 @@ class SenderSessions:
 
     def read(self, checkpoint: str | None = None) -> DataFrame:
         """The closed sessions and, given the stream's ``checkpoint``, those that it still holds open."""
-        closed = read_or_empty(self._spark, self._path, self._SCHEMA)
+        closed = read_appended(self._spark, self._path, self._SCHEMA)
         if not checkpoint or not (Folder(self._spark, checkpoint) / "commits").children():
             return closed
         state = self._spark.read.format("statestore").load(str(checkpoint))
@@ -133,7 +132,7 @@ class NewPaths:
         return start_stream(announcements, Appender(self._spark, self._path), options, "update")
 
     def read(self) -> DataFrame:
-        return read_or_empty(self._spark, self._path, self._SCHEMA)
+        return read_appended(self._spark, self._path, self._SCHEMA)
 
 
 MONITORS = {"volume": HourlyVolume, "alerts": BadRateAlerts, "sessions": SenderSessions, "paths": NewPaths}

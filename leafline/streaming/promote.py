@@ -1,5 +1,7 @@
 """Continuous promotion, so that rows which land after a day's last batch run aren't left behind."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leafline.functions.layout import Schema, flat_schema
@@ -11,16 +13,28 @@ from leafline.streaming.runner import StreamOptions, start_stream
 
 
 def start_promotion(
-    raw: RawZone, processed: ProcessedZone, schema: Schema, options: StreamOptions, files_per_batch: int | None = None
+    raw: RawZone,
+    processed: ProcessedZone,
+    schema: Schema,
+    options: StreamOptions,
+    files_per_batch: int | None = None,
+    sep: str = "_",
 ) -> StreamingQuery:
     """Append each raw file's rows once, trimmed, under their own date.
 
     The files that are there at the start must fit the declared ``schema``, and their extra columns
-    are kept. A later file with a column of another type fails its batch.
+    are kept. Any file that lacks a declared column, or has it with another type, fails its batch
+    before anything of that is written.
     """
-    record = flat_schema(schema)
+    declared = record = flat_schema(schema, sep)
     stored = raw.read()
     if stored is not None:
-        record = require_schema(stored.drop(*TIME_COLUMNS), record).schema
-    rows = trim_strings(date_from_folders(raw.read_stream(record, files_per_batch)))
-    return start_stream(rows, processed.appender(), options)
+        record = require_schema(stored.drop(*TIME_COLUMNS), declared).schema
+    rows = raw.read_stream(record, files_per_batch).withColumn("_file", F.col("_metadata.file_path"))
+    append = processed.appender()
+
+    def write(batch: DataFrame, token: str) -> None:
+        raw.require_in_files([file for (file,) in batch.select("_file").distinct().collect()], declared)
+        append(batch.drop("_file"), token)
+
+    return start_stream(trim_strings(date_from_folders(rows)), write, options)

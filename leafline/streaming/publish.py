@@ -1,4 +1,4 @@
-"""The publish job: send XML documents to a topic as keyless messages, from a table or a stream."""
+"""The publish job: send documents to a topic from a table or a stream, as keyless XML or as keyed JSON."""
 
 import logging
 from dataclasses import replace
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leafline.operators.encode import encodable, encode_rows, row_content
+from leafline.operators.flatten import convert_to_json
 from leafline.settings import require_settings
 from leafline.sources.appender import Appender, BatchWriter, new_token
 from leafline.sources.topics import Topic
@@ -55,6 +56,25 @@ def publish_rows(
     return _run(rows, write, options)
 
 
+def relay_as_json(
+    documents: DataFrame, topic: Topic, rejects: str, options: StreamOptions | None = None
+) -> StreamingQuery | None:
+    """Send each good ``xml_content`` as JSON, keyed by ``message_id``. Bad rows go to ``rejects`` with their error."""
+    require_settings(topic=topic, rejects=rejects)
+    send, set_aside = topic.sender(documents.sparkSession), Appender(documents.sparkSession, rejects)
+    message = [F.col("message_id").cast("string").alias("msg_key"), F.col("json").cast("binary").alias("msg_value")]
+
+    def write(batch: DataFrame, token: str) -> None:
+        converted = convert_to_json(batch, "xml_content", "mark").persist()
+        try:
+            set_aside(converted.where("xml_error is not null").drop("json"), token)
+            send(converted.where("xml_error is null").select(*message), token)
+        finally:
+            converted.unpersist()
+
+    return _run(documents, write, options)
+
+
 def _as_messages(documents: DataFrame, column: str) -> DataFrame:
     return documents.select(F.col(column).cast("binary").alias("msg_value"))
 

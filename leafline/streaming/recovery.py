@@ -10,8 +10,7 @@ from leafline.functions.names import quoted
 from leafline.functions.xml_repair import repaired
 from leafline.operators.columns import with_hour_folders
 from leafline.operators.flatten import flatten_declared
-from leafline.sources.appender import Appender
-from leafline.sources.tables import read_or_empty
+from leafline.sources.appender import Appender, read_appended
 from leafline.sources.topics import POSITION
 from leafline.sources.zones import Quarantine, RawZone
 from leafline.streaming.runner import StreamOptions, start_stream
@@ -24,16 +23,16 @@ class QuarantineReplay:
     what has been quarantined since, and lands nothing twice.
     """
 
-    def __init__(self, quarantine: Quarantine, raw: RawZone, schema: Schema, outcomes: str):
+    def __init__(self, quarantine: Quarantine, raw: RawZone, schema: Schema, outcomes: str, sep: str = "_"):
         self._quarantine, self._raw, self._schema, self._outcomes = quarantine, raw, schema, outcomes
-        self._record = flat_schema(schema)
+        self._record, self._sep = flat_schema(schema, sep), sep
 
     def start(self, options: StreamOptions) -> StreamingQuery:
         """Land each recovered record under the hour in which its message first arrived."""
         mended = self._quarantine.read_stream().select(
             "topic", *POSITION, "processing_time", repaired(F.col("msg_value")).alias("_xml")
         )
-        tried = flatten_declared(mended, "_xml", self._schema, "mark")
+        tried = flatten_declared(mended, "_xml", self._schema, "mark", sep=self._sep)
         record = [quoted(name) for name in self._record.fieldNames()]
         recovered = F.col("xml_error").isNull().alias("recovered")
         tried = tried.select("topic", *POSITION, recovered, *record, "processing_time")
@@ -52,7 +51,7 @@ class QuarantineReplay:
     def outcomes(self) -> DataFrame:
         """Each message that was tried: whether it was ``recovered``, and if so its record."""
         place = as_struct("topic string, partition_id bigint, msg_offset bigint, recovered boolean")
-        return read_or_empty(self._raw.spark, self._outcomes, T.StructType([*place, *self._record]))
+        return read_appended(self._raw.spark, self._outcomes, T.StructType([*place, *self._record]))
 
     def unresolved(self) -> DataFrame:
         """The quarantined messages that no replay has recovered."""

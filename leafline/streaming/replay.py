@@ -3,21 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leafline.functions.utc import floor_div
 from leafline.sources.files import Folder
 from leafline.sources.topics import EVERY_TOPIC, FolderTopic
 
 
-def even_batches(log: DataFrame, batches: int) -> Column:
-    """A batch number that cuts the log's arrival times into spans of equal length."""
-    arrival = F.unix_micros("processing_time")
-    first, last = log.agg(F.min(arrival), F.max(arrival)).first()
-    return F.lit(0) if first is None else floor_div(arrival - first, (last - first) // batches + 1)
-
-
 class Replay:
     """A folder topic that receives a log one batch at a time.
 

@@ -11,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from leafline.functions.names import column_name
 from leafline.operators.flatten import flatten_to_map
 from leafline.operators.wide import wide_schema, widen
-from leafline.sources.appender import Appender
+from leafline.sources.appender import Appender, read_appended
 from leafline.sources.files import Folder
-from leafline.sources.tables import read_or_empty
 from leafline.streaming.runner import StreamOptions, start_stream
 
 BAD, UNDECLARED = "_bad", "_undeclared"
@@ -62,7 +61,7 @@ class Router:
         """One destination's table."""
         columns = self._columns.get(destination, {"": "xml_content"})
         schema = T.StructType([T.StructField("message_id", T.LongType()), *wide_schema(columns)])
-        return read_or_empty(self._spark, self._path(destination), schema)
+        return read_appended(self._spark, self._path(destination), schema)
 
     def overview(self) -> DataFrame:
         """Where each message went, and how many of its declared fields are ``filled``."""

@@ -1,6 +1,7 @@
 """Starting streams: checkpoint, trigger and state settings in one place."""
 
 import logging
+from collections.abc import Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import timedelta
@@ -58,8 +59,14 @@ class StreamOptions:
         require_settings(checkpoint=self.checkpoint)
 
 
-def start_stream(rows: DataFrame, write: BatchWriter, options: StreamOptions, mode: str = "append") -> StreamingQuery:
-    """Start a stream that hands each batch to ``write``."""
+def start_stream(
+    rows: DataFrame,
+    write: BatchWriter,
+    options: StreamOptions,
+    mode: str = "append",
+    needs: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Start a stream that hands each batch to ``write``, with any SQL settings that it ``needs``."""
     spark, started = rows.sparkSession, Future()
 
     def write_batch(batch: DataFrame, number: int) -> None:
@@ -79,7 +86,7 @@ def start_stream(rows: DataFrame, write: BatchWriter, options: StreamOptions, mo
     settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = options.state_partitions
-    with session_settings(spark, settings):
+    with session_settings(spark, settings | dict(needs or {})):
         started.set_result(writer.start(checkpointLocation=str(options.checkpoint)))
     return started.result()
 
@@ -95,19 +102,10 @@ def await_logged(query: StreamingQuery) -> None:
                 logger.info("Batch %d took %d ms: %s", logged, batch.batchDuration, _describe(batch))
 
 
-def dropped_as_late(query: StreamingQuery) -> int:
-    """How many rows the query's recent batches, by default a hundred, dropped as behind the watermark."""
-    return sum(map(_late_rows, query.recentProgress))
-
-
 def _describe(batch: StreamingQueryProgress) -> str:
     counts = {"read": batch.numInputRows}
     for observed in batch.observedMetrics.values():
         counts |= observed.asDict()
     for state in batch.stateOperators:
-        counts |= {"dropped as late": _late_rows(batch), "keys in state": state.numRowsTotal}
+        counts |= {"dropped as late": state.numRowsDroppedByWatermark, "keys in state": state.numRowsTotal}
     return ", ".join(f"{count} {label}" for label, count in counts.items())
-
-
-def _late_rows(batch: StreamingQueryProgress) -> int:
-    return sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)

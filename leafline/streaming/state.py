@@ -11,42 +11,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.names import quoted
-from leafline.functions.utc import interval
+from leafline.functions.utc import interval, later_by
 
 # The Arrow step travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Keys per input task for the rows that are only there to be counted.
-_SCATTER = 16
+# Spark's first watermark is the epoch, and drops whatever is timed at or before it. Watermarks are
+# therefore put on a time that is shifted by whole days, far enough to lift the year 1 past 1970.
+WATERMARK_SHIFT = timedelta(days=730_000)
+SHIFTED_TIME = "_shifted_time"
 
+# Spark refuses any sort in a stream, even that of one batch within its tasks, which ``drop_copies`` needs.
+DROP_COPIES_SETTINGS = {"spark.sql.streaming.unsupportedOperationCheck": "false"}
 
-def drop_copies(
-    rows: DataFrame, key: Column, time: str, delay: timedelta | None, count_late: bool = False
-) -> DataFrame:
-    """Pass on one row for each binary ``key``, such as a ``digest`` of the record.
+
+def with_watermark(rows: DataFrame, time: str, delay: timedelta) -> DataFrame:
+    """Add ``SHIFTED_TIME`` with a watermark, under which no row of the first batch is late."""
+    shifted = rows.withColumn(SHIFTED_TIME, later_by(time, WATERMARK_SHIFT))
+    return shifted.withWatermark(SHIFTED_TIME, interval(delay))
+
+
+def drop_copies(rows: DataFrame, key: Column, time: str, delay: timedelta | None) -> DataFrame:
+    """Pass on the earliest timely row for each binary ``key``, such as a ``digest`` of the record.
 
     With a ``delay``, a key is remembered for that long after the ``time`` of the row that passed,
     and rows that far behind the stream's newest time are dropped as late. A row without a time is
-    never late and isn't remembered. With no delay, keys are remembered for ever.
+    never late and isn't remembered. With no delay, keys are remembered for ever. Start the stream
+    with ``DROP_COPIES_SETTINGS``.
 
     Spark's operator sends all copies of a key to one task. So each input task first picks the
     earliest and latest copy of a key from every Arrow batch, and only those are shuffled. The latest
-    is there in case the earliest is late. With ``count_late`` the others go along as empty rows
-    under scattered keys, so that the stream's count of late rows includes them.
+    is there in case the earliest is late. The operator keeps the first that it meets, hence the sort.
     """
-    pick, picked = F.arrow_udf(_earliest_or_latest, "boolean").asNondeterministic(), F.col("_picked")
-    keyed = rows.withColumn("_key", key).withColumn("_picked", pick("_key", F.coalesce(F.unix_micros(time), F.lit(0))))
-    if count_late:
-        emptied = [F.when(picked, quoted(name)).alias(name) for name in rows.columns if name != time]
-        scattered = F.concat_ws("-", F.spark_partition_id(), F.floor(F.rand(0) * _SCATTER)).cast("binary")
-        keyed = keyed.select(*emptied, time, picked, F.when(picked, F.col("_key")).otherwise(scattered).alias("_key"))
-    else:
-        keyed = keyed.where(picked)
+    pick = F.arrow_udf(_earliest_or_latest, "boolean").asNondeterministic()
+    keyed = rows.withColumn("_key", key).where(pick("_key", F.coalesce(F.unix_micros(time), F.lit(0))))
+    ordered = keyed.repartition("_key").sortWithinPartitions(time)
     if delay is None:
-        passed = keyed.dropDuplicates(["_key"])
+        passed = ordered.dropDuplicates(["_key"])
     else:
-        passed = keyed.withWatermark(time, interval(delay)).dropDuplicatesWithinWatermark(["_key"])
-    return passed.where(picked).select(*map(quoted, rows.columns))
+        passed = with_watermark(ordered, time, delay).dropDuplicatesWithinWatermark(["_key"])
+    return passed.select(*map(quoted, rows.columns))
 
 
 def first_sightings(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:

@@ -5,8 +5,8 @@ from decimal import Decimal
 
 from leafline.plans import documents
 from tests.support.odd_tables import SCHEMAS
-from tests.support.plain_xml import real_date, stripped, why_bad
-from tests.support.tables import assert_same
+from tests.support.plain_xml import isbn, real_date, stripped, why_bad
+from tests.support.tables import assert_same, grouped
 
 POSITION = "partition_id bigint, msg_offset bigint"
 RECORD = "title string, author_fname string, author_lname string"
@@ -146,3 +146,11 @@ def test_xml_split_envelopes(tables):
         books = {"catalog": doc.named("book"), "book": [doc]}.get(doc.tag, [])
         expected += [(number, place, *book.record()) for place, book in enumerate(books, 1)]
     assert_same(rows, expected)
+
+
+def test_xml_flatten_prefixed(tables):
+    sides = [f"{side}_{field}" for side in ("first", "latest") for field in RECORD.split(", ")]
+    rows = tables.run(documents.xml_flatten_prefixed, ", ".join(["book_id bigint, title string", *sides]))
+    records, none = grouped((isbn(m.doc.values().get("isbn")), m.doc.record()) for m in tables.good), [(None,) * 3]
+    found = ((row, records.get(isbn(row.isbn) or "none", none)) for row in tables.rows("book_rows"))
+    assert_same(rows, [(row.book_id, row.title, *sent[0], *sent[-1]) for row, sent in found])

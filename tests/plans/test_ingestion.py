@@ -2,7 +2,7 @@ import re
 from datetime import UTC, datetime, timedelta
 
 from leafline.plans import ingestion
-from tests.support.plain_xml import FORBIDDEN, parse, why_bad
+from tests.support.plain_xml import FORBIDDEN, parse, trimmed, why_bad
 from tests.support.tables import assert_same, grouped
 
 HOUR = timedelta(hours=1)
@@ -20,6 +20,7 @@ def test_ingest_books(tables):
     assert_same([row[:3] for row in rows], arrivals)
     for row in rows:
         times, (landed, first, *folder) = arrivals[row[:3]], row[3:]
+        assert first == times[0]
         assert 1 <= landed <= (len(times) if times[-1] - times[0] > HOUR else 1)
         assert first in times and tuple(folder) == first.timetuple()[:4]
 
@@ -60,7 +61,7 @@ def test_ingest_stop_on_bad(tables):
 def test_stream_dedup_event_time(tables):
     rows = tables.run(ingestion.stream_dedup_event_time, f"{RECORD}, passed bigint")
     batches = grouped(((m.processing_time.date(), m.processing_time.hour // 6), m) for m in tables.log)
-    newest = [datetime(1970, 1, 1, tzinfo=UTC)] * 2
+    newest = [datetime(1, 1, 2, tzinfo=UTC)] * 2
     timely, chances = set(), []
     for number, batch in enumerate(batches.values()):
         good = [m for m in batch if m.doc]
@@ -128,3 +129,12 @@ def test_repair_broken_markup(tables):
     rows = tables.run(ingestion.repair_broken_markup, f"{POSITION}, damage string, outcome string, {RECORD}")
     assert_same([row[:2] for row in rows], [m.position for m in tables.log if not m.doc and not _repaired(m.msg_value)])
     assert all((outcome == "lost") == (record == [None] * 3) for _, _, _, outcome, *record in rows)
+
+
+def test_ingest_promote_dotted(tables):
+    schema = "title string, fname string, lname string, processing_time timestamp, hour int, date_partition date"
+    values = (({".".join(route): node.text for route, node in m.doc.routes()}, m.processing_time) for m in tables.good)
+    paths = ["title", "author.fname", "author.lname"]
+    arrivals = grouped((tuple(map(found.get, paths)), time) for found, time in values)
+    expected = [(*trimmed(record), first, first.hour, first.date()) for record, (first, *_) in arrivals.items()]
+    assert_same(tables.run(ingestion.ingest_promote_dotted, schema), expected)

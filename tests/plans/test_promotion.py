@@ -2,7 +2,7 @@ import unicodedata
 from collections import Counter
 
 from leafline.plans import promotion
-from tests.support.plain_xml import stripped, trimmed
+from tests.support.plain_xml import real_date, stripped, trimmed
 from tests.support.tables import assert_same, grouped
 
 RECORD = "title string, author_fname string, author_lname string"
@@ -84,3 +84,31 @@ def test_merge_record_register(tables):
         promotion.merge_record_register, f"{RECORD}, first_date date, last_date date, n_rows bigint, status string"
     )
     assert_same(rows, tables.sql(promotion.RECORD_REGISTER_SQL))
+
+
+def _zone_rows(tables):
+    def content(row):
+        return row.title, row.author_fname, row.author_lname, row.processing_time
+
+    raw = [(*content(r), r.zone_year, r.zone_month, r.zone_day, r.zone_hour) for r in tables.rows("raw_zone")]
+    return raw, [(*content(r), *r.date_partition.timetuple()[:3], r.zone_hour) for r in tables.rows("processed_zone")]
+
+
+def test_expire_raw_zone(tables):
+    schema = "year int, month int, day int, action string, rows_before bigint, unpromoted bigint, rows_after bigint"
+    (raw, processed), expected = _zone_rows(tables), []
+    for day, rows in grouped((row[4:7], (*trimmed(row[:3]), *row[3:])) for row in raw).items():
+        left = (Counter(rows) - Counter(processed)).total()
+        action = "recent" if day >= (2025, 1, 1) else "held" if left else "expired"
+        action = action if real_date("{:04d}-{:02d}-{:02d}".format(*day)) else "invalid"
+        expected.append((*day, action, len(rows), left, len(rows) * (action != "expired")))
+    assert_same(tables.run(promotion.expire_raw_zone, schema), expected)
+
+
+def test_erase_withdrawn_records(tables):
+    schema = f"zone string, {RECORD}, processing_time timestamp, year int, month int, day int, hour int"
+    withdrawn = {trimmed(m.doc.record()) for m in tables.good if m.doc.values().get("status") == "withdrawn"}
+    withdrawn = {record for record in withdrawn if record[0]}
+    zones = zip(("raw", "processed"), _zone_rows(tables))
+    expected = [(zone, *row) for zone, rows in zones for row in rows if trimmed(row[:3]) not in withdrawn]
+    assert_same(tables.run(promotion.erase_withdrawn_records, schema), expected)

@@ -1,5 +1,7 @@
 """Hand-made messages, a topic to put them in, and ways to look at what jobs did."""
 
+import os
+import time
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -57,6 +59,11 @@ class HandFedTopic:
         pq.write_table(arrow_table(rows, SCHEMAS["topic_records"]), self.folder / f"{next(self._files)}.parquet")
 
 
+def backdate(path, days=30):
+    """Give a file the old modification time that a copy or a move can leave it with."""
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 def forget_last_commit(options):
     """Put a checkpoint back to just before its last commit, so that Spark repeats that batch."""
     commits = Path(options.checkpoint) / "commits"

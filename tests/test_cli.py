@@ -34,6 +34,24 @@ def processed(spark, folder):
     return rows_of(spark.read.parquet(str(folder / "processed_zone")).select("title", "author_lname"))
 
 
+def test_every_job_follows_the_separator(spark, tmp_path, capsys):
+    settings = write_settings(tmp_path, sep=".")
+    texts = [book("A", author="<lname>L</lname>"), book("A ", **{"author.lname": "L"}), book("Q & A", author_lname="N")]
+    main(["load", settings, write_table(frame(spark, zip(texts), "xml_content string"), tmp_path / "documents")])
+    for command in (["replay", "--drain"], ["backfill"], ["deduplicate"], ["retention", "9999-01-01"]):
+        main([command[0], settings, *command[1:]])
+    stored = spark.read.parquet(str(tmp_path / "processed_zone")).select("title", "`author.lname`")
+    assert_same(rows_of(stored), [("A", "L"), ("Q & A", None)])
+    assert "held" in capsys.readouterr().out
+
+
+def test_open_sessions_are_shown(spark, tmp_path):
+    feed = Feed(spark, FeedSettings.load(write_settings(tmp_path, monitors=tmp_path / "monitors")))
+    log_of(spark, [(book("a"), at("10:00"))]).write.parquet(str(tmp_path / "topic_folder"))
+    feed.monitor("sessions", drain=True).awaitTermination()
+    assert rows_of(feed.monitored("sessions").select("msg_key", "messages")) == [("sender", 1)]
+
+
 def test_all_jobs_work_on_the_same_zones(spark, tmp_path):
     settings = write_settings(tmp_path)
     rows = frame(spark, [(1, " A", {"lname": "L"}), (2, "A ", {"lname": "L"})], f"id int, {BOOK_SCHEMA}")
@@ -49,7 +67,7 @@ def test_all_jobs_work_on_the_same_zones(spark, tmp_path):
     assert_same(processed(spark, tmp_path), [("A", "L"), ("B", None), ("Q & A", None), ("Old", None)])
 
 
-@pytest.mark.parametrize("discover, columns", [(False, ["fields"]), (True, ["isbn", "title"])])
+@pytest.mark.parametrize("discover, columns", [(False, ["fields"]), (True, ["_other", "isbn", "title"])])
 def test_a_feed_without_a_schema(spark, tmp_path, discover, columns):
     feed = Feed(spark, replace(FeedSettings.load(write_settings(tmp_path, schema=None)), discover_columns=discover))
     feed.publish(frame(spark, [("a", "1"), ("b", None)], "title string, isbn string"))

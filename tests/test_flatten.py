@@ -14,6 +14,7 @@ from leafline import (
     flatten_to_map,
     normalize,
 )
+from leafline.analysis.conformance import validate_documents
 from leafline.books import BOOK_SCHEMA
 from leafline.functions.layout import flat_schema
 from leafline.functions.names import TIME_COLUMNS, column_name
@@ -171,3 +172,23 @@ def test_column_names_never_clash():
 def test_cleaning_drops_copies_before_it_trims(spark):
     rows = documents(spark, "<b><t> x</t></b>", "<c>\n<t>&#32;x</t></c>", "<b><t>x </t></b>")
     assert rows_of(clean_records(rows, "xml", "t string")) == [("x",), ("x",)]
+
+
+def test_prefixes_let_one_table_flatten_two_columns(spark):
+    first, second = "<b><title>1</title></b>", "<b><title>2</title></b>"
+    rows = frame(spark, [("own", first, second)], "title string, a string, b string")
+    for flatten, options in ((flatten_declared, {"schema": "title string"}), (flatten_inferred, {})):
+        both = flatten(flatten(rows, "a", on_error="mark", prefix="old", **options), "b", prefix="new", **options)
+        assert rows_of(both.select("title", "old_title", "old_xml_error", "new_title")) == [("own", "1", None, "2")]
+    assert rows_of(flatten_paths(rows, "a", sep=".", prefix="p").select("path")) == [("p",), ("p.title",)]
+
+
+def test_there_is_no_limit_on_paths_or_declared_fields(spark):
+    names = [f"t{number}" for number in range(10_001)]
+    content = "".join(f"<{name}>{name}</{name}>" for name in names)
+    rows = frame(spark, [(f"<r>{content}</r>",)], "xml_content string")
+    wide = flatten_inferred(rows, "xml_content")
+    assert len(wide.columns) == 10_001 and wide.select("t10000").first() == ("t10000",)
+    declared = [("r", name, "string") for name in [*names, "absent"]]
+    fields = frame(spark, declared, "schema_label string, field_name string, field_type string")
+    assert rows_of(validate_documents(rows, fields).drop("xml_content")) == [("invalid", 1, 0, 0)]

@@ -3,17 +3,21 @@
 from dataclasses import replace
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from leafline.jobs.rebuild import rebuild_raw_zone, split_messages
+from leafline.operators.wide import columns_for
+from leafline.runtime import session_settings
 from leafline.settings import MissingSettings
 from leafline.sources.zones import Quarantine, RawZone
 from leafline.streaming.catalog import TimelyRecords
-from leafline.streaming.ingest import Ingest, any_shape, bad_position, declared
+from leafline.streaming.ingest import Ingest, any_shape, bad_position, declared, discovered
 from leafline.streaming.recovery import QuarantineReplay
-from leafline.streaming.runner import StreamOptions, dropped_as_late
-from tests.support.feeds import HandFedTopic, at, book, data_files, forget_last_commit, log_of
+from leafline.streaming.runner import StreamOptions
+from tests.support.feeds import HandFedTopic, at, backdate, book, data_files, forget_last_commit, log_of
 from tests.support.tables import assert_same, rows_of
 
 SCHEMA = "title string"
@@ -125,14 +129,14 @@ def test_the_job_refuses_incomplete_settings(feed):
 
 
 def test_every_late_message_is_counted_and_a_timely_copy_still_passes(spark, feed, tmp_path):
-    timely, dropped = TimelyRecords(spark, str(tmp_path / "passed")), 0
+    timely = TimelyRecords(spark, str(tmp_path / "passed"))
     late_copies = [("b", f"8:{minute}") for minute in range(30)]
     for batch in ([("a", "12:00")], [("a", "12:01"), ("d", "10:59")], [*late_copies, ("b", "12:02"), ("c", "9:00")]):
         feed.add(*[(book(title), at("13:00"), at(sent)) for title, sent in batch])
-        query = timely.start(feed.topic.read_stream(spark), feed.options)
-        query.awaitTermination()
-        dropped += dropped_as_late(query)
-    assert dropped == 32
+        with session_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": 1}):
+            timely.start(feed.topic.read_stream(spark), feed.options).awaitTermination()
+        forget_last_commit(feed.options)
+    assert TimelyRecords(spark, str(tmp_path / "passed")).dropped_as_late() == 32
     assert_same(rows_of(timely.read().select("title", "msg_time")), [("a", at("12:00")), ("b", at("12:02"))])
 
 
@@ -167,7 +171,50 @@ def test_a_rebuild_replaces_its_hours_and_can_be_repeated(spark, feed):
 
 def test_good_and_bad_messages_together_are_the_whole_log(spark, feed, tmp_path):
     log = log_of(spark, [(text, at("10:00")) for text in (book("a"), b"\x1f\x8b\xff", None, book("a"))])
-    split_messages(log, str(tmp_path / "good"), feed.quarantine)
+    scanned = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("binary")
+    def counted(payloads: pa.Array) -> pa.Array:
+        scanned.add(len(payloads))
+        return payloads
+
+    watched = log.withColumn("msg_value", counted.asNondeterministic()("msg_value"))
+    split_messages(watched, str(tmp_path / "good"), feed.quarantine)
+    assert scanned.value == 4
     good = spark.read.parquet(str(tmp_path / "good"))
     assert good.count() == 2
     assert_same(rows_of(good.union(feed.quarantine.read().select(log.columns))), rows_of(log))
+
+
+def test_a_month_old_file_that_arrives_after_a_restart_is_ingested(feed):
+    feed.run((book("a"), at("10:00")))
+    feed.add((book("b"), at("10:01")))
+    backdate(feed.folder / "1.parquet")
+    feed.run()
+    assert_same(feed.landed(), [("a", at("10:00")), ("b", at("10:01"))])
+
+
+def test_messages_timed_at_and_before_the_epoch_pass(spark, feed, tmp_path):
+    times = [datetime(1970, 1, 1, tzinfo=UTC), datetime.fromtimestamp(-0.001, UTC), datetime(1901, 1, 1, tzinfo=UTC)]
+    expected = list(zip("abc", times))
+    feed.run(*[(book(title), time) for title, time in expected])
+    timely = TimelyRecords(spark, str(tmp_path / "passed"))
+    options = replace(feed.options, checkpoint=str(tmp_path / "own"))
+    timely.start(feed.topic.read_stream(spark), options).awaitTermination()
+    assert_same(feed.landed(), expected)
+    assert_same(rows_of(timely.read().select("title", "msg_time")), expected)
+
+
+@pytest.mark.parametrize("changes", [{}, {"delay": None}])
+def test_the_earliest_copy_of_a_batch_lands(feed, changes):
+    for hours in ([30, 29], [12, 2, 40], [31]):
+        feed.add(*[(book(title), at(f"{hour}:00")) for hour in hours for title in "abc"])
+    feed.run(**changes)
+    assert_same(feed.landed(), [(title, at("2:00")) for title in "abc"])
+
+
+def test_a_path_that_is_newer_than_the_columns_is_kept_and_tells_messages_apart(feed):
+    texts = [book("a"), book("a", isbn=1), book("a", isbn=2), book("a", isbn=2)]
+    feed.run(*[(text, at("10:00")) for text in texts], flatten=discovered(columns_for(["title"])))
+    expected = [("a", None), ("a", {"isbn": "1"}), ("a", {"isbn": "2"})]
+    assert_same(rows_of(feed.raw.read().select("title", "_other")), expected)

@@ -2,13 +2,14 @@
 
 import pytest
 
+from leafline.functions.utc import HOUR, period_number
 from leafline.sources.tables import stream_table
 from leafline.streaming.catalog import CurrentCatalog, UnseenRecords
 from leafline.streaming.monitors import BadRateAlerts, HourlyVolume, NewPaths, SenderSessions
-from leafline.streaming.replay import Replay, even_batches
+from leafline.streaming.replay import Replay
 from leafline.streaming.routing import BAD, UNDECLARED, Router
 from leafline.streaming.runner import StreamOptions, start_stream
-from tests.support.feeds import HandFedTopic, at, book, forget_last_commit, frame, log_of
+from tests.support.feeds import HandFedTopic, at, backdate, book, forget_last_commit, frame, log_of
 from tests.support.tables import assert_same, rows_of
 
 
@@ -76,11 +77,14 @@ def test_an_older_message_does_not_revive_a_withdrawn_book(spark, table, run):
 def test_known_records_stay_known_in_later_batches(spark, table, tmp_path, run):
     zone, unseen = str(tmp_path / "zone"), UnseenRecords(spark, table)
     frame(spark, [("known ", None, None)], "title string, author_fname string, author_lname string").write.parquet(zone)
+    queries = []
 
     def start(messages, options):
-        return unseen.start(messages, stream_table(spark, zone), options)
+        queries.append(unseen.start(messages, spark.read.parquet(zone), options))
+        return queries[-1]
 
     run(start, (book("new"), at("10:00")))
+    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
     run(start, *[(book(title), at("10:00", day=20)) for title in (" known", " new", "newer")])
     assert_same(rows_of(unseen.read().select("title")), zip(["new", "newer"]))
 
@@ -88,7 +92,10 @@ def test_known_records_stay_known_in_later_batches(spark, table, tmp_path, run):
 def test_each_document_is_routed_to_one_table(spark, table, feed, tmp_path):
     source, router = str(tmp_path / "source"), Router(spark, table, {"book": ["title", "isbn"], "unused": ["x"]})
     for rows in ([(1, book(" a", isbn=7)), (2, "<other/>")], [(3, "<book>"), (4, "<book/>")]):
+        earlier = set(tmp_path.glob("source/*.parquet"))
         frame(spark, rows, "message_id bigint, xml_content string").write.mode("append").parquet(source)
+        for path in set(tmp_path.glob("source/*.parquet")) - earlier if earlier else ():
+            backdate(path)
         router.start(stream_table(spark, source), feed.options).awaitTermination()
         forget_last_commit(feed.options)
     assert router.read("book").columns == ["message_id", "title", "isbn"]
@@ -105,7 +112,7 @@ def test_a_replay_delivers_whole_batches_in_arrival_order(spark, tmp_path):
     def note(batch, token):
         seen.append(rows_of(batch.select("processing_time")))
 
-    with Replay(log, str(tmp_path / "replay"), even_batches(log, 12)) as replay:
+    with Replay(log, str(tmp_path / "replay"), period_number("processing_time", HOUR)) as replay:
         replay.feed(lambda: start_stream(replay.topic.read_stream(spark), note, options))
     assert seen == [[(at(f"{hour}:00"),)] * 3 for hour in range(12)]
     assert not (tmp_path / "replay").exists()

@@ -4,20 +4,22 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from leafline.jobs.promote import backfill, catch_up, promote
 from leafline.jobs.register import RecordRegister
+from leafline.jobs.retention import erase_records, expire_days
 from leafline.jobs.upkeep import compact, drop_duplicates
 from leafline.operators.columns import today
-from leafline.runtime import session_settings
+from leafline.runtime import Scratch, session_settings
 from leafline.settings import MissingSettings
 from leafline.sources.appender import new_token
 from leafline.sources.files import Folder
 from leafline.sources.zones import ProcessedZone, RawZone
 from leafline.streaming.promote import start_promotion
 from leafline.streaming.runner import StreamOptions
-from tests.support.feeds import arrow_table, at, data_files, forget_last_commit
+from tests.support.feeds import arrow_table, at, data_files, forget_last_commit, frame
 from tests.support.tables import assert_same, rows_of
 
 SCHEMA = "title string"
@@ -111,6 +113,59 @@ def test_a_date_gets_several_writers_but_no_more_than_the_limit(spark, raw, proc
     assert 1 < len(files_of(processed, FIRST)) <= 8 and len(titles(processed)) == 600
 
 
+def test_identical_rows_fill_all_writers_evenly_even_with_fewer_shuffle_partitions(raw, processed):
+    for day in (FIRST, SECOND):
+        land(raw, day, *["same"] * 12_000)
+    backfill(raw, processed, SCHEMA, max_files=12)
+    for day in (FIRST, SECOND):
+        sizes = [pq.read_metadata(Path(processed.path, path)).num_rows for path in files_of(processed, day)]
+        assert len(sizes) == 12 and 850 < min(sizes) <= max(sizes) < 1_150
+
+
+@pytest.mark.parametrize("day, hour", [(SECOND, 0), (FIRST, 1), (FIRST, 0)])
+def test_a_good_file_does_not_hide_one_that_lacks_a_column(raw, processed, tmp_path, day, hour):
+    land(raw, FIRST, "fine", None)
+    query = start_promotion(raw, processed, SCHEMA, StreamOptions(str(tmp_path / "checkpoint")))
+    query.processAllAvailable()
+    unfit = raw.spark.sql(f"SELECT 'a' note, now() processing_time, 2024 year, 1 month, {day.day} day, {hour} hour")
+    raw.appender()(unfit, "batch")
+    with pytest.raises(StreamingQueryException, match="lacks declared columns: title"):
+        query.awaitTermination(60)
+    with pytest.raises(ValueError, match="lacks declared columns: title"):
+        backfill(raw, processed, SCHEMA)
+    assert_same(titles(processed), [(FIRST, "fine"), (FIRST, None)])
+
+
+def test_an_erasure_that_stops_midway_is_finished_by_the_next_run(spark, monkeypatch):
+    own = Scratch(spark).folder
+    raw, processed = RawZone(spark, own / "raw"), ProcessedZone(spark, own / "processed")
+    rows = [(" gone", 1, 0), ("a", 1, 0), ("a", 1, 0), ("gone", 2, 0), ("b", 3, 0), (None, 3, 1)]
+    schema = "title string, day int, hour int, processing_time timestamp, year int, month int"
+    raw.replace_hours(frame(spark, [(*row, at("0:00"), 2024, 1) for row in rows], schema))
+    backfill(raw, processed, SCHEMA)
+    erased, untouched = frame(spark, [("gone ",)], SCHEMA), set(raw.read_date(THIRD).inputFiles())
+
+    def stop_after_removing_the_old_files(*_):
+        raw.folder(2024, 1, 1, 0).discard()
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("leafline.sources.zones._replace_folders", stop_after_removing_the_old_files)
+        erase_records(erased, raw, processed)
+    erase_records(erased, raw, processed)
+    for zone in (raw, processed):
+        assert_same(rows_of(spark.read.parquet(zone.path).select("title")), zip(["a", "a", "b", None]))
+    assert set(raw.read_date(THIRD).inputFiles()) == untouched
+
+
+def test_no_folder_is_removed_from_a_zone_that_this_run_did_not_make(raw, processed):
+    land(raw, FIRST, "a")
+    promote(raw, processed, SCHEMA, FIRST)
+    with pytest.raises(PermissionError, match="day=1"):
+        expire_days(raw, processed, SCHEMA, SECOND)
+    assert raw.read().count() == 1
+
+
 def test_catching_up_writes_only_stale_dates_and_then_nothing(raw, processed):
     land(raw, FIRST, "same")
     store(processed, FIRST, "same")

@@ -1,14 +1,16 @@
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from leafline.runtime import materialize, scratch_folder, session_settings
-from leafline.sources.appender import Appender
+from leafline.runtime import Scratch, materialize, scratch_folder, session_settings
+from leafline.sources.appender import Appender, read_appended, whole_batches
 from leafline.sources.files import Folder
 from leafline.sources.keyed_table import KeyedTable, latest_per_key
 from leafline.sources.tables import read_or_build, read_spread
+from leafline.sources.zones import RawZone
 from tests.support.feeds import data_files, executed_plan, frame
 from tests.support.tables import assert_same, rows_of
 
@@ -52,13 +54,62 @@ def test_a_batch_that_stopped_while_moving_is_finished_from_its_first_attempt(sp
 
 def test_a_keyed_table_keeps_the_latest_rows_through_folds(spark, tmp_path):
     schema = "key string, version int, value string"
-    table = KeyedTable(spark, tmp_path, schema, latest_per_key(["key"], ["version"]), fold_after=1)
+    table = KeyedTable(spark, tmp_path, schema, latest_per_key(["key"], ["version"]), fold_after=2)
     assert table.read().isEmpty()
     for version in (1, 5, 2, 3, 4):
         table.merge(frame(spark, [(None, version, f"v{version}"), (f"k{version}", 0, None)], schema), str(version))
     table.merge(frame(spark, [(None, 9, "repeated name")], schema), "1")
     assert_same(rows_of(table.read()), [(None, 5, "v5"), *[(f"k{n}", 0, None) for n in range(1, 6)]])
-    assert len(list(tmp_path.glob("*/base"))) == 2
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_a_keyed_table_does_not_grow_with_its_merges(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, "id bigint", lambda rows: rows.agg(F.sum("id").alias("id")), fold_after=3)
+    stream = uuid.uuid4()
+    for number in range(20):
+        for _ in range(2):
+            table.merge(spark.range(number, number + 1, 1, 1), f"{stream}-{number}")
+        assert len(list(tmp_path.iterdir())) <= 10
+    assert rows_of(table.read()) == [(sum(range(20)),)]
+    assert all(path.stat().st_size < 100 for path in tmp_path.glob("*/_merged.json"))
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_a_read_after_a_stop_at_any_rename_sees_nothing_of_the_batch(spark, tmp_path, monkeypatch, renames):
+    raw, rename, allowed = RawZone(spark, tmp_path), Folder.rename, iter(range(renames))
+
+    def landed(*hours):
+        return frame(spark, [(0, 2024, 1, 1, hour) for hour in hours], "id int, year int, month int, day int, hour int")
+
+    def stopping(source, target):
+        if next(allowed, None) is None:
+            raise OSError("stopped")
+        rename(source, target)
+
+    raw.appender()(landed(1), "earlier")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "rename", stopping)
+        raw.appender()(landed(1, 2, 3), "batch")
+    assert raw.read().count() == raw.read_date(raw.dates()[0], "id int").count() == 1
+    raw.appender()(landed(1, 2, 3), "batch")
+    assert raw.read().count() == 4
+
+
+def test_a_batch_that_lands_during_a_listing_is_seen_whole(spark, tmp_path):
+    append, listings = Appender(spark, tmp_path, ["part"]), iter([tmp_path / "part=0", tmp_path])
+
+    def overtaken():
+        append(numbers(spark, 6), "batch")
+        return spark.read.parquet(str(next(listings)))
+
+    assert whole_batches(Folder(spark, tmp_path), 1, overtaken).count() == 6
+    assert read_appended(spark, str(tmp_path), "id bigint", 1).count() == 6
+
+
+def test_a_block_removes_its_scratch_tables(spark):
+    with Scratch(spark) as scratch:
+        assert scratch.store(spark.range(3)).count() == 3
+    assert not scratch.folder.exists()
 
 
 def test_a_folder_from_elsewhere_cannot_be_removed(spark, tmp_path):
