@@ -36,6 +36,8 @@ _SPACE = np.arange(256) == ord(" ")
 # No UTF-8 text holds this byte.
 _BETWEEN_CHUNKS = b"\xff"
 _PORTION_ITEMS = 2**18
+# One task holds a bucket, whose chunks come to a fraction of this much text.
+_TEXT_BYTES_PER_BUCKET = 2**28
 
 
 def load_piece_model(path: str) -> SentencePieceProcessor:
@@ -65,10 +67,11 @@ def encode_pieces(
 
     Null and empty texts have the end id alone. Ids are only carried along, so null and repeated ones
     get their rows like any other. A text of over ``block_bytes`` is a block of its own. Other columns
-    are ignored, and an empty table gives no rows. There is one bucket per shuffle partition.
+    are ignored, and an empty table gives no rows.
     """
     spark = documents.sparkSession
-    scratch, buckets = Scratch(spark), shuffle_partitions(spark)
+    size = documents.agg(F.sum(F.octet_length(quoted(text_column)))).first()[0] or 0
+    scratch, buckets = Scratch(spark), max(shuffle_partitions(spark), size // _TEXT_BYTES_PER_BUCKET)
     texts = documents.select(
         quoted(id_column).alias("id"), text_of(text_column).alias("text"), F.monotonically_increasing_id().alias("row")
     )
