@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from leafline.llm.arrays import offsets_of, strings
+from leafline.llm.arrays import offsets_of, portions, strings
 from leafline.llm.descent import minimize
 
 # A kind, and where it starts and ends in code points.
@@ -21,6 +21,9 @@ Span = tuple[str, int, int]
 _REACH = 2
 _OUTSIDE = 0
 _LINES_AT_ONCE = 2048
+_CHARACTERS_AT_ONCE = 2**20
+# Whole lines of about this length together. Lines are independent, so a long text can be tagged in such parts.
+_SOME_LINES = re.compile(r".{1,65536}[^\n]*", re.DOTALL)
 _OPENING, _CLOSING = "\"'`([{<", "\"'`)]}>.,;:!?#*$%&|"
 
 
@@ -53,6 +56,13 @@ class ShapeTagger:
 
     def find(self, texts: Sequence[str]) -> Iterator[tuple[int, Span]]:
         """The spans on each line's most probable path, with the numbers of their texts."""
+        parts = [(number, part) for number, text in enumerate(texts) for part in _SOME_LINES.finditer(text)]
+        for some in portions(np.array([part.end() - part.start() for _, part in parts]), _CHARACTERS_AT_ONCE):
+            for index, (kind, start, end) in self._tag([part[0] for _, part in parts[some]]):
+                number, part = parts[some.start + index]
+                yield number, (kind, part.start() + start, part.start() + end)
+
+    def _tag(self, texts: Sequence[str]) -> Iterator[tuple[int, Span]]:
         words = _Words(texts, self.cues)
         scores = _emissions(self.weights, words.trait_rows(self.traits), words.neighbours())
         path = viterbi(scores, words.line_starts, self.transitions)

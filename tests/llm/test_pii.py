@@ -81,6 +81,7 @@ def test_masking_replaces_personal_data_and_nothing_else(spark, tagger):
         "ask Mrs. Ann Lee or call (555) 010-0199.": "ask Mrs. [NAME] or call [PHONE].",
         "use password=3fa9c1d27be04a55c8 there": "use password=[SECRET] there",
         "1.2.3.4@host.test and 4111 1111 1111 1111": "[EMAIL] and [CARD]",
+        "a short line\n" * 100_000 + "Dr. Lee": "a short line\n" * 100_000 + "Dr. [NAME]",
         "word " * 60_000 + "+1 (555) 010-0199": "word " * 60_000 + "[PHONE]",
     }
     clean = [*ODD_TEXTS, "order 4111111111111112 at 300.1.1.1 on 2024-01-01", "Apache License, Version 2.0."]
