@@ -32,7 +32,7 @@ def with_watermark(rows: DataFrame, time: str, delay: timedelta) -> DataFrame:
 
 
 def drop_copies(rows: DataFrame, key: Column, time: str, delay: timedelta | None) -> DataFrame:
-    """Pass on the earliest timely row for each binary ``key``, such as a ``digest`` of the record.
+    """Pass on one row for each binary ``key``, such as a ``digest`` of the record: the earliest, unless that is late.
 
     With a ``delay``, a key is remembered for that long after the ``time`` of the row that passed,
     and rows that far behind the stream's newest time are dropped as late. A row without a time is
