@@ -3,6 +3,9 @@
 A document is a bag of sentences and is toxic if any of them is. Each sentence gets a logistic score
 from its words and their stems, and the document gets their noisy-or, ``1 - product(1 - score)``.
 Maximising the likelihood of the documents' labels then teaches the sentence model.
+
+In training, the small score of sentences without a telling word absorbs the labels that no word
+explains. Afterwards such a sentence scores 0, so that no text becomes toxic by its length alone.
 """
 
 import string
@@ -58,7 +61,7 @@ def train_toxicity(
     each text to their occurrences. Of those, at most ``max_occurrences`` are collected for the fit.
 
     Null ids and labels are ignored, an id with both labels is toxic, and copies of a text count once.
-    Without examples of both labels, the model finds nothing toxic. No other column is read.
+    Without both labels, or without a telling word, the model finds nothing toxic. No other column is read.
     """
     known = labels.select(quoted(id_column).alias("id"), quoted(label_column).cast("boolean").alias("toxic")).dropna()
     drawn = known.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_documents)
@@ -157,6 +160,7 @@ def _score(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.Array:
     sentences, features = cut.occurrences(pa.array(model.features, pa.string()))
     # A hazard is -log(1 - score), so the noisy-or of scores is a sum of hazards.
     hazards = np.logaddexp(0, model.bias + np.bincount(sentences, model.weights[features], len(cut.text)))
+    hazards *= np.bincount(sentences, minlength=len(hazards)) > 0
     own, whole = 1 - np.exp(-hazards), 1 - np.exp(-np.bincount(cut.text, hazards, len(texts)))
     worst = np.zeros(len(texts))
     np.maximum.at(worst, cut.text, own)

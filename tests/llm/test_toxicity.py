@@ -38,14 +38,14 @@ def test_offending_sentences_are_learnt_from_document_labels(spark):
 def test_the_score_is_the_noisy_or_of_the_sentences(spark):
     texts = ["Fine. Meh!\nmeh, v1.2 “meh” fine", "Fine. meh. meh? ok", "fine " * 300_000 + "\nZorkish"]
     scored = dict(rows_of(score_toxicity(documents(spark, enumerate(texts)), BY_HAND).select("doc_id", "toxicity")))
-    for number, logits in enumerate([[-10, -0.5, 9], [-10, -0.5, -0.5, -10], [-10, 1]]):
+    for number, logits in enumerate([[-0.5, 9], [-0.5, -0.5], [1]]):
         assert scored[number]["score"] == pytest.approx(1 - np.prod(1 / (1 + np.exp(logits))))
     found = [[text[span["start"] : span["end"]] for span in scored[n]["offending"]] for n, text in enumerate(texts)]
     assert found == [["meh, v1.2 “meh” fine"], ["meh.", "meh?"], ["Zorkish"]]
 
 
 def test_odd_and_repeated_rows_stay_with_all_their_columns(spark):
-    clean = [*enumerate(ODD_TEXTS), (None, "a"), (None, "a")]
+    clean = [*enumerate(ODD_TEXTS), (None, "a"), (None, "a"), (99, "Fine. " * 200_000)]
     kept = drop_toxic(documents(spark, [*clean, (1, "grub"), (1, "grub")]), BY_HAND)
     assert_same(rows_of(kept), rows_of(documents(spark, clean)))
     empty = score_toxicity(documents(spark, [(1, None, 7), (2, "", 7)], ", toxicity int"), BY_HAND)
