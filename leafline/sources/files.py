@@ -3,11 +3,14 @@
 import copy
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_RENAMES = 8
+
 
 class Folder:
     """A path and the few file operations that Spark's readers and writers don't offer.
@@ -103,12 +106,8 @@ class Folder:
 
     def move_content_to(self, target: "Folder") -> None:
         """Move a table's files into another table, merging partition folders that both have."""
-        for entry in self.children():
-            twin = target / entry.name
-            if "=" in entry.name and twin.exists():
-                entry.move_content_to(twin)
-            else:
-                entry.rename(twin)
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(lambda move: Folder.rename(*move), self._moves_to(target)))
 
     def discard(self) -> None:
         """Remove what ``create_temporary`` or ``write_atomically`` made, or a part of it."""
@@ -121,6 +120,14 @@ class Folder:
     def _path(self):
         return self._to_hadoop(self._text)
 
+    def _moves_to(self, target: "Folder") -> Iterator[tuple["Folder", "Folder"]]:
+        for entry in self.children():
+            twin = target / entry.name
+            if "=" in entry.name and twin.exists():
+                yield from entry._moves_to(twin)
+            else:
+                yield entry, twin
+
     def _sibling(self, name: str) -> "Folder":
         return self._at(self._text.removesuffix(self.name) + name)
 
