@@ -66,8 +66,8 @@ def train_toxicity(
     known = labels.select(quoted(id_column).alias("id"), quoted(label_column).cast("boolean").alias("toxic")).dropna()
     drawn = known.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_documents)
     texts = documents.select(quoted(id_column).alias("id"), text_of(text_column).alias("text"))
-    sample = texts.join(F.broadcast(drawn), "id").select("text", "toxic")
-    sample = sample.repartition(shuffle_partitions(documents.sparkSession), "text").distinct()
+    sample = texts.join(F.broadcast(drawn), "id").select("text", "toxic").distinct()
+    sample = sample.repartition(shuffle_partitions(documents.sparkSession), "text")
     length = F.octet_length("text")
     with Scratch(documents.sparkSession) as scratch:
         share = F.try_divide(F.sum(F.when(F.col("toxic"), length)), F.sum(length))
