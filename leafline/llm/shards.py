@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from leafline.functions.names import quoted
 from leafline.functions.utc import floor_div
-from leafline.llm.arrays import text_portions
+from leafline.llm.arrays import lists, offsets_of, text_portions
 from leafline.llm.feistel import FeistelPermutation
 from leafline.llm.offsets import lottery, with_offsets
 from leafline.llm.pieces import cut_chunks, id_dtype, join_ids, segment_chunks
@@ -155,18 +155,19 @@ def _token_bytes(text: Column, model: SentencePieceProcessor) -> Column:
 def _pieces(stream: DataFrame, shards: ShardSet) -> DataFrame:
     """Cut the documents at the sequences' borders, and give each piece its sequence's ``slot``."""
 
-    @F.arrow_udf("bigint")
-    def slot_of(sequences: pa.Array) -> pa.Array:
-        return pa.array(shards.order.apply(sequences.to_numpy()))
+    @F.arrow_udf("array<bigint>")
+    def slots_of(sequences: pa.Array) -> pa.Array:
+        slots = shards.order.apply(sequences.flatten().to_numpy())
+        return lists(offsets_of(sequences.value_lengths().to_numpy()), slots)
 
     offset, stride = F.col("offset"), shards.stride
     touched = F.sequence(floor_div(offset, stride), floor_div(offset + F.col("size") - 1, stride))
-    border = F.col("sequence") * stride - offset
+    # Rows wait whole for a Python step, so after the cutting it would queue a long document once per piece.
+    placed = stream.select("offset", "tokens", F.posexplode_outer(slots_of(touched)).alias("number", "slot"))
+    border = F.col("number").cast("bigint") * stride - offset % stride
     start = F.greatest(border, F.lit(0))
     piece = F.substring("tokens", (start + 1).cast("int"), (border + stride - start).cast("int"))
-    pieces = stream.withColumn("sequence", F.explode(touched)).select("sequence", "offset", piece.alias("piece"))
-    # Marked so that the slots are found after the cutting, and a long document isn't queued once per piece.
-    return pieces.select(slot_of.asNondeterministic()("sequence").alias("slot"), "offset", "piece")
+    return placed.select("slot", "offset", piece.alias("piece"))
 
 
 def _write_wave(pieces: DataFrame, shards: ShardSet, wave: range) -> None:

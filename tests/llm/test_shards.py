@@ -68,6 +68,11 @@ def test_the_bytes_depend_on_the_key_and_not_on_the_cluster(spark, model, shards
     assert contents(write_shards(docs, model, str(tmp_path / "other"), **SMALL, key=1)) != contents(shards)
 
 
+def test_a_very_long_document_is_not_copied_for_each_of_its_sequences(spark, model, tmp_path):
+    shards = write_shards(documents(spark, [(1, "a " * 2_000_000)]), model, str(tmp_path), sequence_length=512)
+    assert sum((batch == model.piece_to_id("▁a")).sum() for batch in shards.batches(1_000)) == 2_000_000
+
+
 def test_an_empty_table_gives_a_manifest_and_a_used_folder_is_refused(spark, model, tmp_path):
     assert write_shards(documents(spark, []), model, str(tmp_path)).read(spark).isEmpty()
     assert list(ShardSet.open(str(tmp_path)).batches(1)) == []
