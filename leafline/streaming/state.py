@@ -45,11 +45,10 @@ def drop_copies(rows: DataFrame, key: Column, time: str, delay: timedelta | None
     """
     pick = F.arrow_udf(_earliest_or_latest, "boolean").asNondeterministic()
     keyed = rows.withColumn("_key", key).where(pick("_key", F.coalesce(F.unix_micros(time), F.lit(0))))
-    ordered = keyed.repartition("_key").sortWithinPartitions(time)
-    if delay is None:
-        passed = ordered.dropDuplicates(["_key"])
-    else:
-        passed = with_watermark(ordered, time, delay).dropDuplicatesWithinWatermark(["_key"])
+    # Spark forgets a partitioning at a watermark, so placing that after the sort would shuffle twice.
+    timed = keyed if delay is None else with_watermark(keyed, time, delay)
+    ordered = timed.repartition("_key").sortWithinPartitions(time)
+    passed = ordered.dropDuplicates(["_key"]) if delay is None else ordered.dropDuplicatesWithinWatermark(["_key"])
     return passed.select(*map(quoted, rows.columns))
 
 

@@ -206,10 +206,12 @@ def test_messages_timed_at_and_before_the_epoch_pass(spark, feed, tmp_path):
 
 
 @pytest.mark.parametrize("changes", [{}, {"delay": None}])
-def test_the_earliest_copy_of_a_batch_lands(feed, changes):
+def test_the_earliest_copy_of_a_batch_lands_after_one_shuffle(feed, changes, capsys):
     for hours in ([30, 29], [12, 2, 40], [31]):
         feed.add(*[(book(title), at(f"{hour}:00")) for hour in hours for title in "abc"])
-    feed.run(**changes)
+    feed.run(**changes).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
     assert_same(feed.landed(), [(title, at("2:00")) for title in "abc"])
 
 
