@@ -12,8 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafline.llm.arrays import expand
 from leafline.operators.joins import lookup
 
+_COLUMNS_AT_ONCE = 2**12
+
 # Given a bucket, a tile's members and the indexes of two sets of them: which pairs are linked.
 Comparison = Callable[[pa.Scalar, pa.StructArray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -51,6 +54,22 @@ def link_in_buckets(members: DataFrame, payloads: DataFrame, compare: Comparison
     return tiles.mapInArrow(check, "node bigint, least bigint, links bigint")
 
 
+def count_shared(items: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many items two different sets share, as a matrix product over the items that occur twice."""
+    order = np.argsort(items)
+    items, owners = items[order], expand(sizes)[0][order]
+    as_before = np.diff(items, prepend=~items[:1]) == 0
+    repeated = as_before | np.roll(as_before, -1)
+    owners, columns = owners[repeated], np.cumsum(~as_before[repeated]) - 1
+    shared, column_count = np.zeros((len(left), len(right))), columns.max(initial=-1) + 1
+    for first in range(0, column_count, _COLUMNS_AT_ONCE):
+        entries = slice(*np.searchsorted(columns, [first, first + _COLUMNS_AT_ONCE]))
+        holds = np.zeros((len(sizes), min(_COLUMNS_AT_ONCE, column_count - first)), np.float32)
+        holds[owners[entries], columns[entries] - first] = 1
+        shared += holds[left] @ holds[right].T
+    return shared
+
+
 def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
     """A row for each member and tile, named by its ``low`` and ``high`` block.
 

@@ -1,15 +1,20 @@
 """Group embeddings that point nearly the same way, by Euclidean p-stable hashing (Datar et al., 2004).
 
-Unit vectors with a high cosine lie close together, so their Gaussian projections tend to fall into
-the same cell of a grid. Each of several tables buckets the vectors by such a cell, and the pairs in a
-bucket are checked by their exact cosine. A pair counts only in the first table that it shares.
+1. Unit vectors with a high cosine lie close together, so their Gaussian projections tend to fall into
+   the same cell of a grid. Each of several tables buckets the vectors by such a cell.
+2. Only a 16-byte sketch of each vector goes to its buckets. There, members with alike sketches form a
+   circle, which is named after one of them. A family forms much the same circles in every table, so
+   each of its members is in just a few, and a vector without a likely partner is in none.
+3. The vectors go to their circles and are checked by their exact cosine. A pair counts only in the
+   least circle that it shares.
 
 Large families never need their pairs. Equal vectors are one node, and vectors within half the
 linking angle of one pivot form a clique, since the triangle inequality links every two of them.
 """
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,49 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.names import quoted
-from leafline.llm.arrays import lists, portions, scramble
-from leafline.llm.buckets import Comparison, link_in_buckets, with_pivots
+from leafline.functions.text import digest
+from leafline.llm.arrays import expand, lists, portions, scramble
+from leafline.llm.buckets import Comparison, count_shared, link_in_buckets, with_pivots
+from leafline.llm.projections import SKETCH_WORDS, SignSketch, StableHash
 from leafline.operators.graphs import least_connected
 from leafline.operators.joins import lookup
 from leafline.runtime import Scratch, materialize
 
-# A cell is this many times as wide as the distance of two vectors that are just linked.
-_CELL_WIDTH = 4
-# Unrelated vectors that one may expect in its bucket. Comparing so few costs less than another table.
-_CHANCE_MATES = 64
 _NUMBERS_AT_ONCE = 2**21
-
-
-@dataclass(frozen=True)
-class StableHash:
-    """``tables`` random grids, each over ``projections`` Gaussian projections cut into steps of ``width``."""
-
-    tables: int
-    projections: int
-    width: float
-    seed: int = 0
-    _drawn: dict = field(default_factory=dict, compare=False, repr=False)
-
-    @classmethod
-    def tuned(cls, vectors: int, threshold: float, recall: float, seed: int = 0) -> "StableHash":
-        """Grids that keep buckets small among so many vectors, and find a pair at the threshold with this chance."""
-        width = _CELL_WIDTH * math.sqrt(max(2 - 2 * threshold, 1e-6))
-        near, far = _same_step_chance(_CELL_WIDTH), _same_step_chance(width / math.sqrt(2))
-        projections = math.ceil(math.log(_CHANCE_MATES / max(vectors, 2 * _CHANCE_MATES), far))
-        return cls(math.ceil(math.log(1 - recall, 1 - near**projections)), projections, width, seed)
-
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """For each unit vector, a hash of its cell in each table."""
-        dimensions, count = units.shape[1], self.tables * self.projections
-        if dimensions not in self._drawn:
-            draw = np.random.default_rng(self.seed)
-            directions = np.rint(draw.standard_normal((dimensions, count)) * 2**16)
-            self._drawn[dimensions] = directions, draw.random(count), draw.integers(2**63, size=count, dtype=np.uint64)
-        directions, shifts, salts = self._drawn[dimensions]
-        # Whole numbers add up exactly in any order, so every task finds the same cells.
-        steps = np.floor(np.rint(units * 2**24) @ directions / (2**40 * self.width) + shifts).astype(np.int64)
-        hashes = scramble(steps.view(np.uint64) + salts).reshape(len(units), self.tables, self.projections)
-        return hashes.sum(axis=2).view(np.int64)
+# The sketches' share of the pairs that may be missed. The tables have the rest.
+_SKETCH_MISSES = 0.1
+# Sketches are small, so one task takes a bucket of this many blocks. A larger one is a circle as it is.
+_SKETCHED_BLOCKS = 4
 
 
 def embedding_components(
@@ -87,21 +62,27 @@ def embedding_components(
     usable = label.isNotNull() & _has_direction(quoted(vector_column))
     rows = embeddings.select(quoted(id_column).cast("bigint").alias("id"), F.when(usable, point).alias("point"))
     with Scratch(embeddings.sparkSession) as scratch:
-        rows = scratch.store(rows.where("id is not null").groupBy("id").agg(F.max("point").alias("point")))
-        nodes = rows.dropna().groupBy("point").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-        nodes = scratch.store(nodes)
-        payloads = nodes.select("node", "copies", "point.vector")
-        largest = nodes.groupBy("point.label").count().agg(F.max("count")).first()[0]
-        family = StableHash.tuned(largest or 0, threshold, recall, seed)
-        members = scratch.store(_members(nodes, family))
+        rows = rows.where("id is not null").groupBy("id").agg(F.max("point").alias("point"))
+        rows = scratch.store(rows.withColumn("digest", digest("point")))
+        nodes = rows.dropna().groupBy("digest", "point").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+        nodes = scratch.store(nodes.select("digest", "node", "copies", "point.*"))
+
+        largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0]
+        grids = StableHash.tuned(largest or 0, threshold, 1 - (1 - recall) * (1 - _SKETCH_MISSES), seed)
+        sketch = SignSketch.tuned(threshold, 1 - (1 - recall) * _SKETCH_MISSES, seed)
+        circles = _circles(_hashed(nodes, grids, sketch), sketch, _SKETCHED_BLOCKS * block_vectors, scratch)
+        candidates = scratch.store(nodes.drop("digest").join(circles, "node").withColumn("length", F.size("vector")))
+        payloads = candidates.select("node", "copies", "vector", "circles")
+        members = candidates.select("node", "label", "length", F.explode("circles").alias("circle"))
+        members = members.select("node", F.struct("label", "length", "circle").alias("bucket"))
 
         cliques = _cliques(with_pivots(members, block_vectors), payloads, threshold)
-        groups = lookup(nodes.drop("point"), cliques, ["node"]).withColumn("group", F.coalesce("group", "node"))
-        groups = scratch.store(groups)
+        groups = lookup(nodes.select("node", "copies"), cliques, ["node"])
+        groups = scratch.store(groups.withColumn("group", F.coalesce("group", "node")))
         members = members.join(groups.drop("copies"), "node").withColumn("weight", F.lit(1))
-        links = scratch.store(link_in_buckets(members, payloads, _comparison(family, threshold), block_vectors))
+        links = scratch.store(link_in_buckets(members, payloads, _comparison(threshold), block_vectors))
 
-        found = lookup(rows, nodes.drop("copies"), ["point"]).drop("point")
+        found = lookup(rows.select("id", "digest"), nodes.select("digest", "node"), ["digest"]).drop("digest")
         found = lookup(found, groups, ["node"])
         found = lookup(found, groups.groupBy("group").agg((F.sum("copies") - 1).alias("within")), ["group"])
         found = lookup(found, links.groupBy("node").agg(F.sum("links").alias("beyond")), ["node"])
@@ -117,11 +98,6 @@ def embedding_components(
         )
 
 
-def _same_step_chance(ratio: float) -> float:
-    """The chance that one projection doesn't part two points, given the width of a step over their distance."""
-    return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
-
-
 def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
 
@@ -140,19 +116,55 @@ def _rows_by_length(vectors: pa.ListArray, extra: int = 0) -> list[np.ndarray]:
     return [rows[part] for rows in alike for part in portions(lengths[rows] + extra, _NUMBERS_AT_ONCE)]
 
 
-def _members(nodes: DataFrame, family: StableHash) -> DataFrame:
-    @F.arrow_udf("array<bigint>")
-    def cells_of(vectors: pa.Array) -> pa.Array:
-        cells = np.empty((len(vectors), family.tables), np.int64)
-        for rows in _rows_by_length(vectors, family.tables * family.projections):
-            cells[rows] = family.cells(_units(vectors.take(rows)))
-        return lists(np.arange(len(vectors) + 1) * family.tables, cells.ravel())
-
-    hashed = nodes.select(
-        "node", "point.label", F.size("point.vector").alias("length"), F.posexplode(cells_of("point.vector"))
-    )
-    bucket = F.struct("label", "length", F.col("pos").alias("table"), F.col("col").alias("cell"))
-    return hashed.select("node", bucket.alias("bucket"))
+def _hashed(nodes: DataFrame, grids: StableHash, sketch: SignSketch) -> DataFrame:
+    """Each ``node`` with its ``cells``, its ``sketch``, and a hash of its label and length as ``kind``."""
+
+    @F.arrow_udf("cells array<bigint>, sketch array<bigint>")
+    def hashes(vectors: pa.Array) -> pa.Array:
+        cells, words = (np.empty((len(vectors), width), np.int64) for width in (grids.tables, SKETCH_WORDS))
+        for rows in _rows_by_length(vectors, grids.tables * grids.projections):
+            units = _units(vectors.take(rows))
+            cells[rows], words[rows] = grids.cells(units), sketch.words(units)
+        fields = [lists(np.arange(len(vectors) + 1) * matrix.shape[1], matrix.ravel()) for matrix in (cells, words)]
+        return pa.StructArray.from_arrays(fields, ["cells", "sketch"])
+
+    kind = F.xxhash64("label", F.size("vector")).alias("kind")
+    return nodes.select("node", kind, hashes("vector").alias("hashes")).select("node", "kind", "hashes.*")
+
+
+def _circles(hashed: DataFrame, sketch: SignSketch, most_members: int, scratch: Scratch) -> DataFrame:
+    """Each ``node`` that may have a partner, with its ``circles``: at most one for each table."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members, bounds = batch["members"].values, batch["members"].offsets.to_pylist()
+            nodes = members.field("node").to_numpy()
+            words = members.field("sketch").flatten().to_numpy().reshape(-1, SKETCH_WORDS)
+            found = [_split_bucket(nodes[start:end], words[start:end], sketch) for start, end in pairwise(bounds)]
+            yield pa.record_batch(list(np.hstack(found)), ["node", "circle"])
+
+    members = scratch.store(hashed).select("node", "sketch", "kind", F.explode("cells").alias("cell"))
+    members = members.select("node", "sketch", F.xxhash64("kind", "cell").alias("bucket"))
+    crowded = scratch.store(members.groupBy("bucket").count().where(F.col("count") > most_members))
+    buckets = members.join(crowded, "bucket", "anti").groupBy("bucket")
+    buckets = buckets.agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
+    screened = buckets.where(F.size("members") > 1).mapInArrow(screen, "node bigint, circle bigint")
+    circles = screened.union(members.join(crowded, "bucket", "semi").select("node", "bucket"))
+    return scratch.store(circles.groupBy("node").agg(F.collect_set("circle").alias("circles")))
+
+
+def _split_bucket(nodes: np.ndarray, words: np.ndarray, sketch: SignSketch) -> np.ndarray:
+    """Rows of the nodes that alike sketches connect to others, and of the least lot among those connected."""
+    alike, lots = sketch.alike(words), scramble(nodes.view(np.uint64)).view(np.int64)
+    paired = alike.sum(axis=1) > 1
+    waiting, circles = paired.copy(), np.zeros_like(nodes)
+    while waiting.any():
+        least = lots[waiting].min()
+        reached = lots == least
+        while reached.any():
+            circles[reached], waiting[reached] = least, False
+            reached = alike[reached].any(axis=0) & waiting
+    return np.stack([nodes[paired], circles[paired]])
 
 
 def _cliques(members: DataFrame, payloads: DataFrame, threshold: float) -> DataFrame:
@@ -173,17 +185,12 @@ def _cliques(members: DataFrame, payloads: DataFrame, threshold: float) -> DataF
     return close.groupBy("node").agg(F.min_by("pivot", F.xxhash64("pivot")).alias("group"))
 
 
-def _comparison(family: StableHash, threshold: float) -> Comparison:
+def _comparison(threshold: float) -> Comparison:
     def compare(bucket: pa.Scalar, tile: pa.StructArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        units = _units(tile.field("vector"))
-        rows, columns = np.nonzero((units[left] @ units[right].T >= threshold) & (left[:, None] != right))
-        involved, cells = np.union1d(left[rows], right[columns]), np.zeros((family.tables, len(units)), np.int64)
-        cells[:, involved] = family.cells(units[involved]).T
-        for earlier in cells[: bucket["table"].as_py()]:
-            parted = earlier[left[rows]] != earlier[right[columns]]
-            rows, columns = rows[parted], columns[parted]
-        linked = np.zeros((len(left), len(right)), bool)
-        linked[rows, columns] = True
-        return linked
+        units, circles = _units(tile.field("vector")), tile.field("circles").flatten().to_numpy()
+        owners, _ = expand(tile.field("circles").value_lengths().to_numpy())
+        lesser = circles < bucket["circle"].as_py()
+        met_before = count_shared(circles[lesser], np.bincount(owners[lesser], minlength=len(units)), left, right)
+        return (units[left] @ units[right].T >= threshold) & (met_before == 0)
 
     return compare

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.names import quoted
 from leafline.llm.arrays import STRIDE, each_utf8, expand, lists, offsets_of
-from leafline.llm.buckets import link_in_buckets, with_pivots
+from leafline.llm.buckets import count_shared, link_in_buckets, with_pivots
 from leafline.llm.dart_minhash import DartMinHash
 from leafline.llm.words import shingle_hashes, text_of
 from leafline.operators.graphs import least_connected
@@ -28,7 +28,6 @@ from leafline.runtime import Scratch, materialize
 # A block holds about this many shingles. Short texts count for more, which bounds their number too.
 _BLOCK_SHINGLES = 2**17
 _LEAST_WEIGHT = 2**7
-_COLUMNS_AT_ONCE = 2**12
 
 
 def near_duplicate_classes(
@@ -156,7 +155,7 @@ def _remaining_links(
 
     def compare(_: pa.Scalar, tile: pa.StructArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         sizes = tile.field("size").to_numpy()
-        shared = _count_shared(tile.field("shingles").flatten().to_numpy(), sizes, left, right)
+        shared = count_shared(tile.field("shingles").flatten().to_numpy(), sizes, left, right)
         return _similar(shared, sizes[left, None] + sizes[right], threshold)
 
     links = link_in_buckets(members, shingles.withColumn("copies", F.lit(1)), compare, block_shingles)
@@ -177,19 +176,3 @@ def _without_hopeless(members: DataFrame, shingles: DataFrame, threshold: float,
     shared = F.col("size") - F.col("own")
     hopeful = _similar(shared, F.col("size") + shared + F.col("least_own"), threshold)
     return scratch.store(counted.where(hopeful).select(members.columns))
-
-
-def _count_shared(items: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many items two different sets share, as a matrix product over the items that occur twice."""
-    order = np.argsort(items)
-    items, owners = items[order], expand(sizes)[0][order]
-    as_before = np.append(False, items[1:] == items[:-1])
-    repeated = as_before | np.roll(as_before, -1)
-    owners, columns = owners[repeated], np.cumsum(~as_before[repeated]) - 1
-    shared, column_count = np.zeros((len(left), len(right))), columns.max(initial=-1) + 1
-    for first in range(0, column_count, _COLUMNS_AT_ONCE):
-        entries = slice(*np.searchsorted(columns, [first, first + _COLUMNS_AT_ONCE]))
-        holds = np.zeros((len(sizes), min(_COLUMNS_AT_ONCE, column_count - first)), np.float32)
-        holds[owners[entries], columns[entries] - first] = 1
-        shared += holds[left] @ holds[right].T
-    return shared

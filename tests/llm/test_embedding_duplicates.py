@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from leafline.llm import plans
-from leafline.llm.embedding_duplicates import StableHash, embedding_components
+from leafline.llm.embedding_duplicates import embedding_components
+from leafline.llm.projections import SignSketch, StableHash
 from tests.llm.graphs import least_reached
 from tests.llm.texts import with_clashes
 from tests.support.feeds import frame
@@ -37,7 +38,7 @@ def random_units(draw, count, dimensions):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize("block_vectors", [25, 512])
+@pytest.mark.parametrize("block_vectors", [8, 25, 512])
 def test_links_and_components_are_those_of_all_pairs(spark, block_vectors):
     draw = np.random.default_rng(4)
     base = random_units(draw, 100, 16)
@@ -61,6 +62,14 @@ def test_the_recall_at_the_threshold_holds_at_any_size(vectors):
     assert (cells == family.cells(at_cosine(draw, units, 0))).mean() < max(100 / vectors, 1e-4)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.93, 1.0])
+def test_sketches_keep_pairs_at_the_threshold_and_part_unrelated_ones(threshold):
+    draw, sketch = np.random.default_rng(6), SignSketch.tuned(threshold, 0.999)
+    units = random_units(draw, 2_000, 64)
+    alike = sketch.alike(sketch.words(np.vstack([units, at_cosine(draw, units, threshold)])))
+    assert alike.diagonal(len(units)).mean() > 0.995 and alike.mean() < 0.01
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embedding_components(frame(spark, [], SCHEMA), label_column=None).isEmpty()
 
