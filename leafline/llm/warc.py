@@ -11,7 +11,7 @@ import gzip
 import hashlib
 import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, count
 from typing import BinaryIO
@@ -72,7 +72,7 @@ def page_records(
     headers = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.col("record_id"),
-        "WARC-Date": F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"),
+        "WARC-Date": _warc_date(captured_at),
         "WARC-Target-URI": F.col("url"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
         "WARC-Profile": F.when(revisit, _REVISIT_PROFILE),
@@ -80,10 +80,9 @@ def page_records(
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Page-ID": F.col("id").cast("string"),
     }
-    fields = F.array(*[F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in headers.items()])
     return lookup(rows, materialize(shared.dropna()), ["digest"]).select(
         "record_id",
-        F.filter(fields, lambda field: field["value"].isNotNull()).alias("headers"),
+        _header_list(headers).alias("headers"),
         F.format_string(_HTTP_HEAD, F.length("payload")).cast("binary").alias("http_head"),
         F.when(revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
     )
@@ -98,6 +97,36 @@ def chunk_records(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFra
     return numbered.select("record_id", number, "headers", "http_head", size.alias("payload_bytes"), data.alias("data"))
 
 
+def chunk_files(spark: SparkSession, folder: str, captured_at: datetime, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The chunk table of a folder's files as ``resource`` records, for payloads too large to be one value.
+
+    Each file is streamed by one task. Hidden and empty files are passed over, as by all of Spark's readers.
+    """
+
+    def chunks_of(record: dict) -> Iterator[dict]:
+        with open_file(record["path"]) as file:
+            for number, start in enumerate(range(0, record["payload_bytes"], chunk_bytes)):
+                data = file.read(min(chunk_bytes, record["payload_bytes"] - start))
+                yield record | {"chunk_number": number, "data": data}
+
+    record_id = _uuid_urn(F.concat_ws(" ", "path", "length", F.unix_millis("modificationTime")))
+    headers = {
+        "WARC-Type": F.lit("resource"),
+        "WARC-Record-ID": record_id,
+        "WARC-Date": _warc_date(captured_at),
+        "WARC-Target-URI": F.col("_metadata.file_path"),
+        "Content-Type": F.lit("application/octet-stream"),
+    }
+    records = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
+        "path",
+        record_id.alias("record_id"),
+        _header_list(headers).alias("headers"),
+        F.lit(b"").alias("http_head"),
+        F.col("length").alias("payload_bytes"),
+    )
+    return _stream_chunks(records, chunks_of, _WRITTEN)
+
+
 def in_record_order(chunks: DataFrame, archives: int) -> DataFrame:
     """Deal chunks in any order out to so many archives, with each record's chunks in a row."""
     return chunks.repartition(archives, "record_id").sortWithinPartitions("record_id", "chunk_number")
@@ -130,21 +159,8 @@ def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES
     The payload of an HTTP record is what follows its head; that of any other is the whole block. A
     file that is cut short, or a response that doesn't match its SHA-1 digest, fails the job.
     """
-    schema = T.StructType.fromDDL(_READ)
-
-    def read(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for path in chain.from_iterable(batch["path"].to_pylist() for batch in files):
-            for row in _read_file(path, chunk_bytes):
-                rows.append(row)
-                size += _ROW_BYTES + len(row["http_head"]) + len(row["data"])
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
-                    rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
-
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return files.select("path").mapInArrow(read, schema)
+    return _stream_chunks(files.select("path"), lambda file: _read_file(file["path"], chunk_bytes), _READ)
 
 
 def header(name: str) -> Column:
@@ -173,6 +189,34 @@ def index_records(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _stream_chunks(files: DataFrame, chunks_of: Callable[[dict], Iterator[dict]], columns: str) -> DataFrame:
+    """The chunks of each row of ``files``, handed to Spark in batches of bounded size."""
+    schema = T.StructType.fromDDL(columns)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for row in chunks_of(file):
+                rows.append(row)
+                size += _ROW_BYTES + len(row["http_head"]) + len(row["data"])
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+
+    return files.mapInArrow(read, schema)
+
+
+def _header_list(headers: dict[str, Column]) -> Column:
+    """The headers that have a value, in order."""
+    fields = F.array(*[F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in headers.items()])
+    return F.filter(fields, lambda field: field["value"].isNotNull())
+
+
+def _warc_date(time: datetime) -> Column:
+    return F.lit(f"{time.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
+
+
 def _uuid_urn(name: Column) -> Column:
     """A name-based UUID, so that a retried task gives a record the same identifier."""
     return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")

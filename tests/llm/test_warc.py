@@ -83,6 +83,19 @@ def test_an_oversized_record_is_never_held_whole(tmp_path):
     assert size == 2**26 and peak < 2**21
 
 
+def test_files_are_archived_chunk_by_chunk(spark, tmp_path):
+    payloads = {"large file.bin": bytes(range(251)) * 40_000, "even.bin": bytes(2 * warc.CHUNK_BYTES), "empty.bin": b""}
+    (tmp_path / "files").mkdir()
+    for name, payload in payloads.items():
+        (tmp_path / "files" / name).write_bytes(payload)
+    chunks = warc.chunk_files(spark, str(tmp_path / "files"), datetime(2025, 1, 1, tzinfo=UTC))
+    assert chunks.agg(F.max(F.length("data"))).first()[0] == warc.CHUNK_BYTES
+    assert warc.write_archives(chunks, str(tmp_path / "archives")) == 2
+    ends = warc.read_chunks(spark, str(tmp_path / "archives")).where("is_last")
+    expected = [("resource", len(data), hashlib.sha1(data).hexdigest()) for data in payloads.values() if data]
+    assert_same(rows_of(ends.select(warc.header("WARC-Type"), "payload_bytes", "running_sha1")), expected)
+
+
 def test_no_pages_give_no_rows(spark, tmp_path):
     frame(spark, [], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert Tables(spark, tmp_path).run(plans.warc_round_trip, INDEX) == []
