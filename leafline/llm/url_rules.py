@@ -5,14 +5,14 @@ Everything runs in the JVM. Both kinds of rules are tables of any size and are m
 
 from collections.abc import Sequence
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.functions.names import quoted
 from leafline.functions.text import ascii_lower
+from leafline.llm.itemsets import candidate_itemsets
 from leafline.operators.joins import lookup
-from leafline.runtime import Scratch, materialize, shuffle_partitions
+from leafline.runtime import Scratch, materialize
 from leafline.sources.tables import small_table
 
 _RULES = "items array<string>, anchor string, support bigint, confidence double"
@@ -56,30 +56,35 @@ def mine_url_rules(
     the blocked share of all examples that hold them. A rule goes if a part of it is as confident.
     Its ``anchor`` is its rarest token, under which it is indexed.
 
-    FP-growth lists every subset of a frequent URL, so it is given each blocked URL's ``mined_tokens``
-    most telling tokens; support and confidence are then counted on all tokens. Null labels are ignored,
-    a null URL has no tokens, repeated rows each count, and too few blocked examples give no rules.
+    Tokens that occur in the very same examples are mined as one, and FP-growth gets at most
+    ``mined_tokens`` at a time. Neither changes the rules, which are those of counting every combination.
+
+    Null labels are ignored, a null URL has no tokens, repeated rows each count, and too few blocked
+    examples give no rules.
     """
     spark = examples.sparkSession
     labelled = examples.select(url_tokens(quoted(url_column)), quoted(label_column).cast("boolean"))
     baskets = labelled.toDF("tokens", "label").dropna().groupBy("tokens")
     baskets = baskets.agg(F.count("*").alias("seen"), F.count_if("label").alias("blocked"))
+    baskets = baskets.withColumn("lot", F.xxhash64("tokens"))
     measures = [F.sum("blocked").alias("support"), (F.sum("blocked") / F.sum("seen")).alias("confidence")]
     with Scratch(spark) as scratch:
         baskets, totals = scratch.store_measured(baskets, blocked=F.zeroifnull(F.sum("blocked")))
         needed = max(least_examples, least_support * totals["blocked"], 1)
         if needed > totals["blocked"]:
             return small_table(spark, [], _RULES)
-        postings = baskets.withColumn("token", F.explode("tokens"))
-        frequent = postings.groupBy("token").agg(*measures).where(F.col("support") >= needed)
-        frequent = scratch.store(frequent)
-        transactions = scratch.store(_transactions(postings, frequent, mined_tokens))
-        itemsets = scratch.store(_anchored(_frequent_itemsets(transactions, needed, max_items), frequent))
+        postings = baskets.select("lot", "seen", "blocked", F.explode("tokens").alias("token"))
+        frequent = postings.groupBy("token").agg(*measures, F.bit_xor("lot").alias("holders"))
+        frequent = scratch.store(frequent.where(F.col("support") >= needed))
+        mined = scratch.store(frequent.groupBy("holders", "confidence").agg(F.min("token").alias("token")))
+        itemsets = candidate_itemsets(_blocked_baskets(postings, mined), needed, max_items, mined_tokens, scratch)
+        itemsets = scratch.store(_anchored(itemsets, frequent))
         rules = _matches(baskets, itemsets).groupBy("items", "anchor").agg(*measures)
         rules = scratch.store(rules.where((F.col("support") >= needed) & (F.col("confidence") >= least_confidence)))
         parts = _matches(rules.selectExpr("items tokens", "confidence own_confidence"), rules)
         redundant = parts.where("items != tokens and confidence >= own_confidence").selectExpr("tokens items")
-        return materialize(rules.join(redundant, "items", "anti"))
+        rules = _with_twins(rules.join(redundant, "items", "anti").drop("anchor"), frequent, mined, max_items)
+        return materialize(_anchored(rules, frequent).select("items", "anchor", "support", "confidence"))
 
 
 def judge_urls(
@@ -122,30 +127,27 @@ def _part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL, number)
 
 
-def _transactions(postings: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """For each blocked example, the ``size`` most confident of its frequent tokens."""
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
-    baskets = postings.where("blocked > 0").join(frequent, "token").groupBy("tokens", "blocked")
-    baskets = baskets.agg(F.slice(ranked["token"], 1, size).alias("items"))
-    # A hot basket is repeated in runs of bounded length, which are dealt out over the tasks.
-    runs = baskets.select("items", F.explode(F.sequence("blocked", F.lit(1), F.lit(-1024))).alias("left"))
-    runs = runs.repartition(shuffle_partitions(postings.sparkSession), "items", "left")
-    return runs.select(F.explode(F.array_repeat("items", F.least("left", F.lit(1024)).cast("int"))).alias("items"))
+def _blocked_baskets(postings: DataFrame, mined: DataFrame) -> DataFrame:
+    """The ``mined`` tokens of the blocked examples. One of full confidence stands alone, as no longer rule beats it."""
+    alone = F.when(F.col("confidence") == 1, F.col("token")).alias("alone")
+    baskets = postings.where("blocked > 0").join(mined, "token").groupBy("lot", "blocked", alone)
+    return baskets.agg(F.sort_array(F.collect_list("token")).alias("tokens")).selectExpr("tokens", "blocked copies")
 
 
-def _frequent_itemsets(transactions: DataFrame, needed: float, max_items: int) -> DataFrame:
-    count = transactions.count()
-    if not count:
-        return transactions
-    miner = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=shuffle_partitions(transactions.sparkSession))
-    itemsets = miner.fit(transactions).freqItemsets
-    return itemsets.where(F.size("items") <= max_items).select(F.sort_array("items").alias("items"))
+def _with_twins(rules: DataFrame, frequent: DataFrame, mined: DataFrame, max_items: int) -> DataFrame:
+    """Each rule once for every choice among the tokens that its items were ``mined`` for."""
+    twins = frequent.selectExpr("holders", "token twin").join(mined, "holders").select("token", "twin")
+    for place in range(max_items):
+        swapped = F.transform("items", lambda item: F.when(item == F.col("token"), F.col("twin")).otherwise(item))
+        rules = rules.withColumn("token", F.get("items", place)).join(twins, "token", "left")
+        rules = rules.withColumn("items", swapped).drop("token", "twin")
+    return rules.withColumn("items", F.sort_array("items"))
 
 
 def _anchored(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
-    rarity = F.struct(F.col("support") / F.col("confidence"), "token")
-    postings = itemsets.withColumn("token", F.explode("items")).join(frequent, "token")
-    return postings.groupBy("items").agg(F.min_by("token", rarity).alias("anchor"))
+    counts = frequent.selectExpr("token", "support / confidence as seen")
+    postings = itemsets.withColumn("token", F.explode("items")).join(counts, "token")
+    return postings.groupBy(itemsets.columns).agg(F.min_by("token", F.struct("seen", "token")).alias("anchor"))
 
 
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
